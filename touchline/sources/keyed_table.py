@@ -1,0 +1,65 @@
+"""A Parquet table that a stream upserts after every batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.operators.skew import latest
+from touchline.sources.storage import Versions
+from touchline.sources.tables import Tables
+
+# Every so many batches the whole table is written, so that a read never merges more versions than this.
+SNAPSHOT_EVERY = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key. A batch writes only the rows that it changes, and a read keeps each key's newest."""
+
+    tables: Tables
+    name: str
+    keys: list[str]
+    schema: str
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a batch; ``only`` those with the given key values."""
+        paths = []
+        for batch, path in self._versions().newest_first():
+            if before is None or batch < before:
+                paths.append(path)
+                if batch % SNAPSHOT_EVERY == 0:
+                    break
+        changes = self._changes(paths)
+        if only is not None:
+            changes = changes.join(only, only.columns, "semi").select(*changes.columns)
+        return self._live(self._merged(changes))
+
+    def upsert(self, rows: DataFrame, batch: int, remove: DataFrame | None = None) -> DataFrame:
+        """Drop the keys in ``remove``, then put in ``rows``, and return those rows as written.
+
+        A batch that was already applied is not applied again.
+        """
+        changes = rows.withColumn("_live", F.lit(True))
+        if remove is not None:
+            dropped = remove.select(*self.keys).distinct().withColumn("_live", F.lit(False))
+            changes = changes.unionByName(dropped, allowMissingColumns=True)
+        changes = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
+        if batch > 0 and batch % SNAPSHOT_EVERY == 0:
+            kept = self.read(before=batch).withColumns({"_live": F.lit(True), "_batch": F.lit(batch - 1)})
+            changes = self._merged(kept.unionByName(changes))
+        written = self._changes([self._versions().write_once(batch, changes.write.parquet)])
+        return self._live(written.where(F.col("_batch") == batch))
+
+    def _versions(self) -> Versions:
+        return Versions(self.tables.spark, f"{self.tables.folder}/{self.name}")
+
+    def _changes(self, paths: list[str]) -> DataFrame:
+        return self.tables.spark.read.schema(f"{self.schema}, _live boolean, _batch bigint").parquet(*paths)
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, self.keys, ["_batch", "_live"])
+
+    @staticmethod
+    def _live(changes: DataFrame) -> DataFrame:
+        return changes.where("_live").drop("_live", "_batch")
