@@ -1,12 +1,14 @@
 """Comparing results, whichever engine they come from."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.definitions import definition
 
@@ -22,7 +24,7 @@ def duck(folder, sql: str) -> pa.Table:
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.timestamp().as_integer_ratio()
+        return value.astimezone(UTC)
     return tuple(value) if isinstance(value, list) else value
 
 
@@ -49,3 +51,21 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
 
 def assert_as_defined(result: DataFrame, job: str, folder) -> None:
     assert_same(result, duck(folder, definition(job)))
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark ended up with after running a DataFrame."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings that the session leaves at their default, for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)

@@ -27,8 +27,12 @@ def _views_in(sql: str) -> dict[str, str]:
     return views
 
 
-def definition(job: str) -> str:
-    """One self-contained statement for a job."""
-    sql = _DEFINITIONS[job].read_text(encoding="utf-8")
+def with_views(sql: str) -> str:
+    """A statement made self-contained by putting the shared views that it names in front of it."""
     views = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in _views_in(sql).items())
     return f"WITH {views}\nSELECT * FROM (\n{sql})" if views else sql
+
+
+def definition(job: str) -> str:
+    """One self-contained statement for a job."""
+    return with_views(_DEFINITIONS[job].read_text(encoding="utf-8"))

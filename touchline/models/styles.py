@@ -53,7 +53,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     points = materialize(profiles.groupBy(*STYLE).count().orderBy(*STYLE))
     if points.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    learner = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster", maxIter=50, tol=1e-3)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(
+        k=clusters, seed=seed, weightCol="count", predictionCol="cluster", maxIter=50, tol=1e-3, solver="row"
+    )
     model = learner.fit(points.select(features, "count"))
     return model.transform(profiles.select("*", features)).drop("features")
 
