@@ -5,9 +5,10 @@ import pytest
 from tests.builders import RULES, capture, frame, match, page, stored, team_request, write_tables
 from tests.compare import rows
 from touchline.domain import BUDGETED
+from touchline.errors import RejectedInput
 from touchline.operators.allowances import allowances
 from touchline.plans.budget import allowance_scan, remaining_bonuses, team_remaining_bonuses
-from touchline.plans.ingestion import RejectedInput, ingest_matches
+from touchline.plans.ingestion import ingest_matches
 
 
 def left(result, request_id: int) -> list[int]:

@@ -9,11 +9,13 @@ from py4j.protocol import Py4JJavaError
 
 from tests.builders import board, capture, league_request, match, page, results_page, stored, write_tables
 from tests.compare import assert_same, rows
+from touchline.errors import RejectedInput, SchemaMismatch
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.plans import extraction, ingestion
 from touchline.plans.audits import backfill_plan
+from touchline.sources import storage
 from touchline.sources.schemas import BONUS_COLUMNS, GAMES_COLUMNS, SCHEMAS
-from touchline.sources.tables import SchemaMismatch, Tables
+from touchline.sources.tables import Tables
 
 GOOD = capture(1, page(goals=(2, 1), home_cards=["Miroir", "Miroir", "Capitaine"]))
 BAD = capture(2, page(visitor_cards=["Joker"]))
@@ -34,9 +36,24 @@ def test_pages_are_appended_to_both_tables_and_rejects_quarantined(spark, tmp_pa
     assert_tables_hold(out, ingestion.ingest_matches(spark, data, out), times=2)
 
 
+def test_an_append_that_stops_between_the_tables_is_finished_by_the_next_job(spark, tmp_path, monkeypatch):
+    data, out = write_tables(tmp_path / "data", match_pages=[GOOD]), str(tmp_path / "out")
+    publish_files = storage.publish_files
+
+    def publish_and_stop(*arguments):
+        publish_files(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "publish_files", publish_and_stop)
+        ingestion.ingest_matches(spark, data, out)
+    assert len(list(tmp_path.glob("out/*.parquet"))) == 1
+    assert_tables_hold(out, ingestion.ingest_matches(spark, data, out), times=2)
+
+
 def test_a_strict_run_names_the_fault_and_writes_nothing(spark, tmp_path):
     data = write_tables(tmp_path / "data", match_pages=[GOOD, BAD])
-    with pytest.raises(ingestion.RejectedInput, match="fault=bad_card, unknown_label=joker"):
+    with pytest.raises(RejectedInput, match="fault=bad_card, unknown_label=joker"):
         ingestion.ingest_matches(spark, data, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
 
@@ -113,7 +130,7 @@ def test_extracted_boards_are_stored_or_quarantined_with_a_reason(spark, tmp_pat
         bonus_cards=[{"board_id": 1, "pos": 0, "label": "Joker"}, {"board_id": 4, "pos": 0, "team": "home"}],
     )
     out = str(tmp_path / "out")
-    with pytest.raises(ingestion.RejectedInput, match="no_team"):
+    with pytest.raises(RejectedInput, match="no_team"):
         ingestion.ingest_extracted_matches(spark, data, out, strict=True)
     result = ingestion.ingest_extracted_matches(spark, data, out)
     assert rows(result, "board_id", "h_total_goals", "h_own_goals") == [(1, 3, 0)]

@@ -9,9 +9,10 @@ from tests.builders import arrow_table, capture, match, page, stored, write_tabl
 from tests.compare import assert_same, duck, rows
 from tests.messy import MessyLeagues
 from touchline.domain import FIXTURE
+from touchline.errors import SchemaMismatch
 from touchline.plans import maintenance
 from touchline.plans.audits import validate_history
-from touchline.sources.tables import HISTORY, SchemaMismatch, Tables
+from touchline.sources.tables import HISTORY, Tables
 
 
 def contents(spark, folder) -> list[list[tuple]]:

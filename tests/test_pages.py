@@ -110,12 +110,13 @@ class TreeReader(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.open = [{"tag": "", "children": []}]
+        self.open = [{"tag": "", "children": [], "path": ()}]
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        node = {"tag": tag, "children": [], **dict(reversed(attrs))}
+        number = sum(child["tag"] not in (None, "style") for child in self.open[-1]["children"])
+        node = {"tag": tag, "children": [], "path": (*self.open[-1]["path"], (tag, number)), **dict(reversed(attrs))}
         self.open[-1]["children"].append(node)
         if tag not in VOID_TAGS:
             self.open.append(node)
@@ -125,7 +126,8 @@ class TreeReader(HTMLParser):
         del self.open[max(depths, default=len(self.open)) :]
 
     def handle_data(self, data):
-        self.open[-1]["children"].append({"tag": None, "children": [], "data": data})
+        if self.open[-1]["tag"] not in ("script", "style"):
+            self.open[-1]["children"].append({"tag": None, "children": [], "data": data})
 
     def below(self, node):
         return [found for child in node["children"] for found in (child, *self.below(child))]
@@ -134,16 +136,14 @@ class TreeReader(HTMLParser):
         return re.sub(r"\s+", " ", "".join(part.get("data", "") for part in self.below(node))).strip()
 
     def marked(self):
-        everything = [self.open[0], *self.below(self.open[0])]
-        families = [[child for child in node["children"] if child.get("class") == "x"] for node in everything]
         return [
             {
-                "first_sibling": any(family[0] is node for family in families if family),
+                "path": node["path"],
                 "text": self.text(node),
                 "paragraphs": [self.text(inner) for inner in self.below(node) if inner["tag"] == "p"],
                 "icons": [inner.get("fill") for inner in self.below(node) if inner["tag"] == "svg"],
             }
-            for node in everything
+            for node in self.below(self.open[0])
             if node.get("class") == "x"
         ]
 
@@ -158,11 +158,21 @@ def random_markup(random: Random, depth: int, sloppy: bool) -> str:
     return f"<{tag}{attributes}>{inside}</{tag}>"
 
 
+def is_one_to_one(pairs: set[tuple]) -> bool:
+    return len({left for left, _ in pairs}) == len({right for _, right in pairs}) == len(pairs)
+
+
 def test_random_pages_read_as_with_the_standard_parser(spark):
     random = Random(5)
     htmls = [random_markup(random, 5, sloppy=number % 2 == 0) * 2 for number in range(600)]
     captures = frame(spark, "match_pages", [capture(number, html) for number, html in enumerate(htmls)])
-    found = captures.select("html", find_elements("html", {"x": "marked"})["marked"].alias("marked"))
-    for row in found.toArrow().to_pylist():
-        described = [{key: value for key, value in e.items() if key not in ("start", "end")} for e in row["marked"]]
-        assert described == TreeReader(row["html"]).marked(), row["html"]
+    marked = find_elements("html", marked=(("x",), ("parent", "place", "text", "paragraphs", "icons")))["marked"]
+    places = set()
+    for row in captures.select("html", marked.alias("marked")).toArrow().to_pylist():
+        parents = set()
+        for got, wanted in zip(row["marked"], TreeReader(row["html"]).marked(), strict=True):
+            parents.add((got.pop("parent"), wanted["path"][:-1]))
+            places.add((got.pop("place"), wanted.pop("path")))
+            assert got == wanted, row["html"]
+        assert is_one_to_one(parents), row["html"]
+    assert len(places) > 100 and is_one_to_one(places)

@@ -37,6 +37,13 @@ def test_pages_are_parsed_once(plan_of, job):
     assert plan_of(job).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(
+    "job", ["league_standings", "standings_by_week", "luckiest_teams", "team_streaks", "score_versions"]
+)
+def test_reports_on_small_groups_shuffle_once(plan_of, job):
+    assert plan_of(JOBS[job]).count("Exchange") == 1
+
+
 def test_resolving_slots_reads_no_match_html(plan_of):
     assert "html" not in plan_of(extraction.matchweek_select)
 

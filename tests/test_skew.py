@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import write_tables
+from tests.builders import frame, write_tables
 from tests.compare import assert_as_defined, assert_same, final_plan, rows, settings
 from tests.messy import MessyLeagues
-from touchline.operators import captures, history, standings
+from touchline.catalog import JOBS
+from touchline.models.examples import outcome_examples
+from touchline.operators import history, skew
 from touchline.operators.sequences import number_runs
 from touchline.operators.skew import bundle_groups, lookup, rank_within
-from touchline.sources.tables import Tables
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -38,8 +39,8 @@ def test_rank_within_equals_a_rank_window(spark):
     assert_same(rank_within(scores, ["part"], ["first", "second"], "rank"), scores.withColumn("rank", rank))
 
 
-@pytest.mark.parametrize("limit", [1, 10_000])
-def test_runs_are_numbered_alike_whole_or_in_slices(spark, limit):
+@pytest.mark.parametrize("crowded", [True, False])
+def test_runs_are_numbered_alike_whole_or_in_slices(spark, crowded):
     random = Random(4)
     series = {"hot": random.choices("aab", k=400), "constant": ["a"] * 300, "single": ["b"]}
     given = [(key, place, value) for key, values in series.items() for place, value in enumerate(values)]
@@ -51,16 +52,34 @@ def test_runs_are_numbered_alike_whole_or_in_slices(spark, limit):
     ]
     table = spark.createDataFrame(random.sample(given, len(given)), "key string, place int, value string")
     with settings(spark, UNCOALESCED):
-        numbered = number_runs(table, ["key"], ["place"], {"run": "value"}, limit)
+        numbered = number_runs(table, ["key"], ["place"], {"run": "value"}, crowded)
         assert rows(numbered, "key", "place", "run") == sorted(expected)
 
 
-def test_streaks_and_score_versions_hold_when_groups_are_sliced(spark, tmp_path):
-    tables = Tables(spark, write_tables(tmp_path, **MessyLeagues(4).tables()))
+@pytest.fixture
+def all_groups_crowded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 1)
     with settings(spark, UNCOALESCED):
-        streaks = standings.streaks(history.results(tables["games"]), group_limit=1)
-        assert_as_defined(streaks, "team_streaks", tmp_path)
-        assert_as_defined(captures.score_versions(tables["scoreboards"], group_limit=1), "score_versions", tmp_path)
+        yield
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["league_standings", "standings_by_week", "luckiest_teams", "team_streaks", "opponent_bonuses_left", "score_versions"],
+)
+def test_results_hold_when_groups_count_as_crowded(spark, tmp_path, all_groups_crowded, job):
+    folder = write_tables(tmp_path, **MessyLeagues(4).tables())
+    assert_as_defined(JOBS[job](spark, folder), job, folder)
+
+
+def test_model_features_are_the_same_either_way(spark):
+    results = history.results(frame(spark, "games", MessyLeagues(4).tables()["games"]))
+    assert_same(outcome_examples(results, crowded=True), outcome_examples(results, crowded=False))
+
+
+def test_a_key_with_a_third_of_the_rows_is_crowded(spark):
+    table = spark.range(3 * skew.GROUP_LIMIT + 3).selectExpr("id div 100 AS even", "if(id % 3 = 0, -1, id div 100) AS hot")
+    assert skew.is_crowded(table, ["hot"]) and not skew.is_crowded(table, ["even"])
 
 
 def test_oversized_groups_are_kept_out_of_bundles(spark):

@@ -6,10 +6,9 @@ import logging
 from pathlib import Path
 
 from touchline.catalog import JOBS
+from touchline.errors import InputError
 from touchline.page_classes import PageClasses
-from touchline.plans.ingestion import RejectedInput
 from touchline.session import build_session
-from touchline.sources.tables import SchemaMismatch
 
 
 def classes_file(path: str) -> PageClasses:
@@ -52,7 +51,7 @@ def main(arguments: list[str] | None = None) -> None:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (RejectedInput, SchemaMismatch) as error:
+    except InputError as error:
         raise SystemExit(f"touchline: {error}") from error
     if save:
         result.write.parquet(save)

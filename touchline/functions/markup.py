@@ -1,15 +1,18 @@
-"""Finding the elements of an HTML page by class.
+"""Finding the elements of HTML pages by class.
 
-Spark's XML functions reject HTML, so this one step runs in Python, on Arrow batches. It only reports
-where elements lie and what they hold; what they mean is decided by Spark expressions.
+Spark's XML functions reject HTML, so this one step runs in Python. It works on the bytes of a whole Arrow batch
+at once, and only reports where elements lie and what they hold; what they mean is decided by Spark expressions.
 """
 
 import re
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable
+from functools import cached_property
 from html import unescape
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,119 +23,207 @@ ship_with_tasks(__name__)
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# What can be asked about an element. Each is a method of ``_Tags``.
+FIELDS = {
+    "start": pa.int32(),
+    "end": pa.int32(),
+    "parent": pa.int32(),
+    "place": pa.int64(),
+    "css_class": pa.string(),
+    "text": pa.string(),
+    "paragraphs": pa.list_(pa.string()),
+    "icons": pa.list_(pa.string()),
+}
+
+# One piece of markup: a script or style with its content, a tag, a comment or a declaration, whole or cut off.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
-_HIDDEN = "|".join(
-    rf"{name}(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/{name}[\s/>]))*+[^>]*+>?" for name in ("script", "style")
-)
 _MARKUP = re.compile(
-    rf"(<(?:(?=[sS])(?i:{_HIDDEN})|/?[a-zA-Z]{_TAG_REST}|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?))",
-    re.ASCII | re.DOTALL,
+    rf"<(?:(script|style)(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/\1[\s/>]))*+[^>]*+>?"
+    rf"|/?[a-z]{_TAG_REST}|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)".encode(),
+    re.IGNORECASE | re.DOTALL,
 )
-_TAG = re.compile(r"<(/?[a-zA-Z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
+_TAG = re.compile(r"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*)(.*)>", re.ASCII | re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
-_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-
-ELEMENT = pa.struct(
-    {
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "first_sibling": pa.bool_(),
-        "text": pa.string(),
-        "paragraphs": pa.list_(pa.string()),
-        "icons": pa.list_(pa.string()),
-    }
-)
-PLACEMENT = pa.struct({"css_class": pa.string(), "path": pa.string(), "text": pa.string()})
+_PAGE_END = "</>"
+_PAGES_AT_ONCE = 1000
 
 
-def _read_tag(markup: str) -> tuple[str, bool, str | None, str | None]:
-    """A tag's name (``/p`` for an end tag), whether it stays open, and its class and fill."""
+def _read_tag(markup: str) -> tuple[str, int, str | None, str | None]:
+    """A tag's name, its step in depth (1 opens, -1 closes), its class and its fill. Other markup has no name."""
     tag = _TAG.fullmatch(markup)
-    name = tag[1].lower() if tag else ""
-    if name in ("", "script", "style") or name[0] == "/":
-        return name, False, None, None
-    attributes = {}
-    for key, *value, closing_slash in _ATTRIBUTE.findall(tag[2]):
+    if not tag or tag[1]:
+        return (tag[2].lower(), -1, None, None) if tag else ("", 0, None, None)
+    name, attributes = tag[2].lower(), {}
+    for key, *value, closing_slash in _ATTRIBUTE.findall(tag[3]):
         attributes.setdefault(closing_slash or key.lower(), unescape("".join(value)))
-    stays_open = name not in VOID_TAGS and "/" not in attributes
-    return name, stays_open, attributes.get("class"), attributes.get("fill")
-
-
-class _Page:
-    """A page as a list of tags. An element is known by the position of its start tag."""
-
-    def __init__(self, html: str, read_tag: Callable):
-        pieces = _MARKUP.split(html)
-        self.texts = pieces[0::2]
-        self.tags = tags = list(map(read_tag, pieces[1::2]))
-        self.ends = ends = list(range(len(tags)))
-        self.parents = parents = []
-        open_starts, open_names = [-1], []
-        for at, (name, stays_open, _, _) in enumerate(tags):
-            parents.append(open_starts[-1])
-            if stays_open:
-                open_starts.append(at)
-                open_names.append("/" + name)
-            elif name in open_names:
-                ends[open_starts.pop()] = at
-                while open_names.pop() != name:
-                    ends[open_starts.pop()] = at
-        for start in open_starts[1:]:
-            ends[start] = len(tags)
-
-    def text(self, start: int) -> str:
-        runs = self.texts[start + 1 : self.ends[start] + 1]
-        text = "".join(runs)
-        return _WHITE_SPACE.sub(" ", "".join(map(unescape, runs)) if "&" in text else text).strip(" ")
-
-    def elements(self, kinds: dict[str, str], containers: frozenset[str]) -> dict[str, list[tuple]]:
-        found = {kind: [] for kind in kinds.values()}
-        tags, families = self.tags, {}
-        for start, kind in [(at, kinds[tag[2]]) for at, tag in enumerate(tags) if tag[2] in kinds]:
-            end = self.ends[start]
-            first_sibling = families.setdefault((self.parents[start], kind), start) == start
-            text = paragraphs = icons = None
-            if kind not in containers:
-                text = self.text(start)
-                paragraphs = [self.text(at) for at in range(start + 1, end) if tags[at][0] == "p"]
-                icons = [fill for name, _, _, fill in tags[start + 1 : end] if name == "svg"]
-            found[kind].append((start, end, first_sibling, text, paragraphs, icons))
-        return found
-
-    def placements(self) -> Iterator[tuple[str, str, str]]:
-        paths, children = {-1: ""}, {}
-        for at, ((name, _, css_class, _), parent) in enumerate(zip(self.tags, self.parents)):
-            if name[:1].isalpha():
-                children[parent] = children.get(parent, 0) + 1
-                paths[at] = f"{paths[parent]}/{name}[{children[parent]}]"
-                if css_class:
-                    yield css_class, paths[at], self.text(at)
-
-
-def _per_page(html: Column | str, describe: Callable[[_Page], object], result: pa.DataType) -> Column:
-    def read_pages(pages: pa.Array) -> pa.Array:
-        distinct = pages.fill_null("").dictionary_encode()
-        read_tag = cache(_read_tag)
-        described = (describe(_Page(page.as_py(), read_tag)) for page in distinct.dictionary)
-        return pa.array(described, result).take(distinct.indices)
-
-    # Marked nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
-    return F.arrow_udf(read_pages, from_arrow_type(result)).asNondeterministic()(html)
-
-
-def find_elements(
-    html: Column | str, kinds: dict[str, str], containers: frozenset[str] = frozenset()
-) -> Column:
+    return name, int(name not in VOID_TAGS and "/" not in attributes), attributes.get("class"), attributes.get("fill")
+
+
+def _slices(data: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The texts at ascending, separate byte ranges."""
+    bounds = pa.py_buffer(np.column_stack([starts, stops]).astype(np.int32))
+    with_gaps = pa.Array.from_buffers(pa.string(), 2 * len(starts) - 1, [None, bounds, data])
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
+def _split(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """All pieces of markup, the text after each, and the position of the piece that marks each page's end."""
+    pages = pc.binary_join_element_wise(pages, _PAGE_END, "")
+    data, limits = pages.buffers()[2], np.cumsum(pc.binary_length(pages)) - len(_PAGE_END)
+    raw = np.frombuffer(data, np.uint8, limits[-1] + len(_PAGE_END))
+    brackets = np.flatnonzero((raw == ord("<")) | (raw == ord(">")))
+    opening = np.flatnonzero(raw[brackets] == ord("<"))
+    starts, stops = brackets[opening], brackets[opening + 1] + (raw[brackets[opening + 1]] == ord(">"))
+
+    # Most markup ends at the next angle bracket. Only the rest is matched one by one, and hides the brackets in it.
+    heads = _slices(data, starts, stops).dictionary_encode()
+    trials = [_MARKUP.match(head.encode() + b"<") for head in heads.dictionary.to_pylist()]
+    is_markup = np.array([bool(trial) for trial in trials])[heads.indices]
+    longer = np.flatnonzero(np.array([bool(trial) and trial[0].endswith(b"<") for trial in trials])[heads.indices])
+    page_limits, covered = limits[np.searchsorted(limits, starts[longer])], 0
+    for at, start, limit in zip(longer.tolist(), starts[longer].tolist(), page_limits.tolist()):
+        if start >= covered:
+            stops[at] = covered = _MARKUP.match(raw, start, limit).end()
+    is_markup[1:] &= starts[1:] >= np.maximum.accumulate(stops)[:-1]
+
+    starts, stops = starts[is_markup], stops[is_markup]
+    texts = _slices(data, stops, np.append(starts[1:], stops[-1]))
+    return _slices(data, starts, stops), texts, np.searchsorted(starts, limits)
+
+
+def _ranges(firsts: np.ndarray, stops: np.ndarray, values: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+    """For each range of positions, the list of their values."""
+    offsets = np.append(0, np.cumsum(stops - firsts))
+    positions = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], stops - firsts)
+    return pa.ListArray.from_arrays(offsets, values(positions))
+
+
+class _Tags:
+    """The tags of many pages, as arrays. An element is known by the position of its start tag."""
+
+    def __init__(self, pages: pa.Array):
+        markup, self.texts, self.page_ends = _split(pages)
+        markup = markup.dictionary_encode()
+        names, steps, classes, fills = zip(*map(_read_tag, markup.dictionary.to_pylist()))
+        self.spellings = markup.indices.to_numpy()
+        self.classes, self.fills = pa.array(classes, pa.string()), pa.array(fills, pa.string())
+        self.names = np.array([crc32(name.encode()) for name in names])[self.spellings]
+        self.steps = np.array(steps, np.int8)[self.spellings]
+        self.pages = np.repeat(np.arange(len(pages)), np.diff(self.page_ends, prepend=-1))
+        self.page_starts = np.append(0, self.page_ends + 1)
+        self.ends = np.where(self.steps > 0, self.page_ends[self.pages], np.arange(len(markup)))
+        for page in self._pair_by_depth():
+            self._pair_by_name(self.page_starts[page], self.page_ends[page])
+
+    def _pair_by_depth(self) -> np.ndarray:
+        """End each element at the next end tag of its depth. Returns the pages on which names then disagree."""
+        nesting = np.flatnonzero(self.steps)
+        depths = np.cumsum(self.steps[nesting]) + (self.steps[nesting] < 0)
+        by_depth = nesting[np.argsort(depths, kind="stable")]
+        closing = np.flatnonzero(self.steps[by_depth] < 0)
+        starts, ends = by_depth[closing - 1], by_depth[closing]
+        sound = (self.steps[starts] > 0) & (self.names[starts] == self.names[ends])
+        sound &= (starts < ends) & (self.pages[starts] == self.pages[ends])
+        self.ends[starts[sound]] = ends[sound]
+        return np.unique(self.pages[ends[~sound]])
+
+    def _pair_by_name(self, first: int, last: int) -> None:
+        """Repair one page: an end tag ends the nearest open element of its name and all within it, or nothing."""
+        starts, names = [], []
+        for at, name, step in zip(range(first, last), self.names[first:last].tolist(), self.steps[first:last].tolist()):
+            if step > 0:
+                starts.append(at)
+                names.append(name)
+            elif step < 0 and name in names:
+                while True:
+                    self.ends[starts.pop()] = at
+                    if names.pop() == name:
+                        break
+        self.ends[starts] = last
+
+    def _over_ancestors(self, values: np.ndarray) -> np.ndarray:
+        """At each tag, the sum of the values of the elements around it."""
+        ended = np.zeros_like(values)
+        np.add.at(ended, self.ends, values)
+        return np.cumsum(values - ended) - np.where(self.steps > 0, values, 0)
+
+    @cached_property
+    def _family(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each element, its parent (for want of one, its page's end) and its number among its siblings."""
+        count, elements = len(self.steps), np.flatnonzero((self.steps >= 0) & (self.names != 0))
+        by_depth = np.sort(self._over_ancestors(np.ones(count, int))[elements] * count + elements)
+        elements, order = by_depth % count, np.arange(len(elements))
+        above = elements[np.searchsorted(by_depth, by_depth - count) - 1]
+        parents, numbers = np.zeros((2, count), int)
+        parents[elements] = np.where(by_depth < count, self.page_ends[self.pages[elements]], above)
+        numbers[elements] = order - np.maximum.accumulate(order * (np.diff(parents[elements], prepend=-1) != 0))
+        return parents, numbers
+
+    def _inside(self, elements: np.ndarray, name: bytes, values: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+        named = np.flatnonzero((self.names == crc32(name)) & (self.steps >= 0))
+        firsts, stops = np.searchsorted(named, [elements, self.ends[elements]], side="right")
+        return _ranges(firsts, stops, lambda positions: values(named[positions]))
+
+    def start(self, elements: np.ndarray) -> pa.Array:
+        """The position among the tags of the page."""
+        return pa.array(elements - self.page_starts[self.pages[elements]], pa.int32())
+
+    def end(self, elements: np.ndarray) -> pa.Array:
+        return self.start(self.ends[elements])
+
+    def parent(self, elements: np.ndarray) -> pa.Array:
+        return self.start(self._family[0][elements])
+
+    def place(self, elements: np.ndarray) -> pa.Array:
+        """A hash of the tag names and sibling numbers on the way down from the top of the page."""
+        turns = (self.names + 1009 * self._family[1] + self._over_ancestors(np.ones_like(self.names))) ** 5
+        return pa.array((self._over_ancestors(turns) + turns)[elements])
+
+    def css_class(self, elements: np.ndarray) -> pa.Array:
+        return self.classes.take(self.spellings[elements])
+
+    def text(self, elements: np.ndarray) -> pa.Array:
+        """All text inside, entities decoded, each run of white space made one space, trimmed."""
+
+        def decoded(positions: np.ndarray) -> pa.Array:
+            runs = self.texts.take(positions)
+            escaped = pc.match_substring(runs, "&")
+            plain = pa.array(map(unescape, runs.filter(escaped).to_pylist()), pa.string())
+            return pc.replace_with_mask(runs, escaped, plain)
+
+        joined = pc.binary_join(_ranges(elements, self.ends[elements], decoded), "")
+        return pc.utf8_trim(pc.replace_substring_regex(joined, r"[\t-\r\x85\pZ]+", " "), " ")
+
+    def paragraphs(self, elements: np.ndarray) -> pa.Array:
+        """The text of each ``p`` inside."""
+        return self._inside(elements, b"p", self.text)
+
+    def icons(self, elements: np.ndarray) -> pa.Array:
+        """The fill of each ``svg`` inside."""
+        return self._inside(elements, b"svg", lambda icons: self.fills.take(self.spellings[icons]))
+
+    def describe(self, classes: tuple[str, ...] | None, fields: tuple[str, ...]) -> pa.Array:
+        wanted = pc.is_in(self.classes, pa.array(classes)) if classes else self.classes.is_valid()
+        elements = np.flatnonzero(wanted.to_numpy(zero_copy_only=False)[self.spellings])
+        described = pa.StructArray.from_arrays([getattr(self, field)(elements) for field in fields], fields)
+        return pa.ListArray.from_arrays(np.searchsorted(elements, self.page_starts), described)
+
+
+def find_elements(html: Column | str, **kinds: tuple[tuple[str, ...] | None, tuple[str, ...]]) -> Column:
     """A struct with one array of elements per kind, in document order.
 
-    ``kinds`` maps whole class values to kinds. An element has its span (``start``, ``end``), whether
-    it is the first of its kind among its siblings, its ``text``, the texts of the ``paragraphs``
-    inside it and the fill of the ``icons`` inside it. ``containers`` are reported without content.
+    Each kind is given as ``(classes, fields)``: the whole class values that mark it, or None for any class, and
+    the ``FIELDS`` to report. Null HTML has no elements.
     """
-    result = pa.struct({kind: pa.list_(ELEMENT) for kind in kinds.values()})
-    return _per_page(html, lambda page: page.elements(kinds, containers), result)
 
+    def read_part(pages: pa.Array) -> pa.Array:
+        tags = _Tags(pages.fill_null("").cast(pa.string()))
+        return pa.StructArray.from_arrays([tags.describe(*kind) for kind in kinds.values()], list(kinds))
 
-def class_placements(html: Column | str) -> Column:
-    """An array of all elements that have a class: ``css_class``, ``text`` and a ``path`` from the root."""
-    return _per_page(html, lambda page: list(page.placements()), pa.list_(PLACEMENT))
+    def read_pages(pages: pa.Array) -> pa.Array:
+        parts = [pages.slice(first, _PAGES_AT_ONCE) for first in range(0, len(pages), _PAGES_AT_ONCE)]
+        return pa.concat_arrays([read_part(part) for part in parts])
+
+    lists = {kind: pa.list_(pa.struct({name: FIELDS[name] for name in fields})) for kind, (_, fields) in kinds.items()}
+    # Marked nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
+    return F.arrow_udf(read_pages, from_arrow_type(pa.struct(lists))).asNondeterministic()(html)

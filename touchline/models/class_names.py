@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import first_name_where
-from touchline.functions.markup import class_placements
 from touchline.operators.pages import parse_pages
 from touchline.operators.skew import lookup
 from touchline.page_classes import PageClasses
@@ -30,7 +29,7 @@ def outline_pages(pages: DataFrame, classes: PageClasses) -> DataFrame:
     def described(element: Column) -> Column:
         pattern = F.regexp_replace(F.regexp_replace(element["text"], r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
         clues = {
-            "place": F.xxhash64(element["path"]),
+            "place": element["place"],
             "pattern": F.xxhash64(pattern),
             "text": F.xxhash64(element["text"]),
             "same_match": F.xxhash64("game_link", element["text"]),
@@ -41,8 +40,8 @@ def outline_pages(pages: DataFrame, classes: PageClasses) -> DataFrame:
             F.create_map(*[part for clue, value in clues.items() for part in (F.lit(clue), value)]).alias("clues"),
         )
 
-    outlined = parse_pages(pages, classes).withColumn("elements", class_placements("html"))
-    outlined = outlined.select("capture_id", "fault", F.transform("elements", described).alias("elements"))
+    outlined = parse_pages(pages, classes, classed=(None, ("css_class", "place", "text")))
+    outlined = outlined.select("capture_id", "fault", F.transform("found.classed", described).alias("elements"))
     return outlined.dropDuplicates(["capture_id"])
 
 

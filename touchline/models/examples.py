@@ -3,16 +3,15 @@
 No feature of a test example depends on what it is to predict.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, DIVISION, FIXTURE, SIDES, TEAM, WEEK
+from touchline.domain import BUDGETED, DIVISION, FIXTURE, SEASON, SIDES, TEAM, WEEK
 from touchline.functions.calendar import season_weeks
-from touchline.functions.columns import sums
 from touchline.models.fitting import hold_out_latest
 from touchline.operators import ledger
-from touchline.operators.sides import OWN_COUNTERS, by_side
-from touchline.operators.skew import lookup
+from touchline.operators.sides import OWN_COUNTERS, by_side, each_side
+from touchline.operators.skew import with_group_values
 
 # A short record says little, so it is read as if the team had also played this many ordinary matches.
 ORDINARY_MATCHES = 4
@@ -27,30 +26,33 @@ GOAL_FEATURES = ["at_home", "attack", "leakiness", "opponent_attack", "opponent_
 PLAY_FEATURES = ["at_home", "empty_handed", "urgency", "stock", "progress", "habit"]
 
 
-def _with_records(matches: DataFrame) -> DataFrame:
+def _with_records(matches: DataFrame, crowded: bool) -> DataFrame:
     """Hold out each division's latest week and add both teams' ``attack`` and ``leakiness``.
 
-    Those are goals scored and conceded per training match, above the ordinary. A training match is left
-    out of its own record, so that it looks to the model like one that is yet to be played.
+    Those are goals scored and conceded per training match, above the ordinary. A training match is left out of its
+    own record, so that it looks to the model like one that is yet to be played.
     """
-    matches = hold_out_latest(matches, DIVISION, WEEK)
-    record = F.struct(F.count("*").alias("played"), *sums(["goals_for", "goals_against"]))
-    records = by_side(matches.where("NOT is_test")).groupBy(*TEAM).agg(record.alias("record"))
-    for own, other in zip(SIDES.values(), reversed(SIDES.values())):
-        team = f"{own}_teamid"
-        matches = lookup(matches, records.withColumnRenamed("team_id", team), [*DIVISION, team], "left")
-        played = "(record.played - if(is_test, 0, 1))"
-        for feature, total, scorer in (("attack", "goals_for", own), ("leakiness", "goals_against", other)):
-            goals = f"record.{total} - if(is_test, 0, {scorer}_total_goals)"
-            surplus = f"({goals} - {ORDINARY_GOALS}D * {played}) / ({played} + {ORDINARY_MATCHES})"
-            matches = matches.withColumn(f"{own}_{feature}", F.expr(f"coalesce({surplus}, 0)"))
-        matches = matches.drop("record")
-    return matches
-
-
-def outcome_examples(results: DataFrame) -> DataFrame:
+    matches = hold_out_latest(matches, DIVISION, WEEK, crowded)
+    sides = matches.withColumn("side", each_side()).selectExpr(
+        "*",
+        "if(side = 'home', h_teamid, v_teamid) AS team_id",
+        "if(is_test, 0, 1) AS played",
+        f"if(is_test, 0, if(side = 'home', h_total_goals, v_total_goals) - {ORDINARY_GOALS}D) AS attack",
+        f"if(is_test, 0, if(side = 'home', v_total_goals, h_total_goals) - {ORDINARY_GOALS}D) AS leakiness",
+    )
+    totals = {f"all_{name}": f"sum({name})" for name in ("played", "attack", "leakiness")}
+    others = f"(all_played - played + {ORDINARY_MATCHES})"
+    features = [
+        F.expr(f"max((all_{name} - {name}) / {others}) FILTER (WHERE side = '{side}') AS {prefix}_{name}")
+        for side, prefix in SIDES.items()
+        for name in ("attack", "leakiness")
+    ]
+    return with_group_values(sides, TEAM, totals, crowded).groupBy(*matches.columns).agg(*features)
+
+
+def outcome_examples(results: DataFrame, crowded: bool = True) -> DataFrame:
     """One example per fixture; the label is the outcome's position in ``OUTCOMES``."""
-    return _with_records(results).selectExpr(
+    return _with_records(results, crowded).selectExpr(
         *FIXTURE,
         "is_test",
         "int(1 - sign(h_total_goals - v_total_goals)) AS label",
@@ -59,35 +61,33 @@ def outcome_examples(results: DataFrame) -> DataFrame:
     )
 
 
-def goal_examples(matches: DataFrame) -> DataFrame:
+def goal_examples(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """One example per side of a clean match; the label is its goals."""
-    sides = by_side(_with_records(matches)).withColumn("at_home", F.expr("int(side = 'home')"))
+    sides = by_side(_with_records(matches, crowded)).withColumn("at_home", F.expr("int(side = 'home')"))
     return sides.select("match_id", "side", "team_id", "is_test", F.col("goals_for").alias("label"), *GOAL_FEATURES)
 
 
-def play_examples(matches: DataFrame, bonus_rules: DataFrame) -> DataFrame:
-    """One example per side of a sized match; the label is 1 if it played a budgeted bonus.
+def play_examples(matches: DataFrame, bonus_rules: DataFrame, crowded: bool = True) -> DataFrame:
+    """One example per side of a sized match, not yet split; the label is 1 if it played a budgeted bonus.
 
-    Each league's latest season is held out. Features describe the team before the match's week.
+    Features describe the team before the match's week.
     """
     sides = by_side(matches).withColumn("label", ledger.played_any().cast("int"))
-    weekly = sides.groupBy(*ledger.SIZED_TEAM, WEEK).agg(*sums(BUDGETED), F.max("label").alias("played"))
-    weeks_left = F.greatest(season_weeks() - F.col(WEEK) + 1, F.lit(1))
-    allowance = F.expr(" + ".join(f"allowed_{bonus}" for bonus in BUDGETED))
-    situation = ledger.opening_balances(weekly, bonus_rules).withColumns(
-        {
-            "empty_handed": (F.col("bonuses_left") == 0).cast("int"),
-            "urgency": F.least(F.col("bonuses_left") / weeks_left, F.lit(1.0)),
-            "stock": F.least(F.col("bonuses_left") / F.greatest(allowance, F.lit(1)), F.lit(1.0)),
-            "progress": F.greatest(1 - weeks_left / season_weeks(), F.lit(0.0)),
-        }
-    )
-    # The habit is how much more often the team has played so far than even spending would have it.
-    before = Window.partitionBy(*TEAM).orderBy(WEEK).rowsBetween(Window.unboundedPreceding, -1)
-    habit = F.sum(F.col("played") - F.col("urgency")).over(before) / (F.count("*").over(before) + 2)
-    features = situation.withColumn("habit", F.coalesce(habit, F.lit(0.0))).select(*TEAM, WEEK, *PLAY_FEATURES[1:])
+    allowance = " + ".join(f"allowed_{bonus}" for bonus in BUDGETED)
     return (
-        lookup(hold_out_latest(sides, ["league_id"], "season_nb"), features, [*TEAM, WEEK], "left")
-        .withColumn("at_home", F.expr("int(side = 'home')"))
-        .select("match_id", "side", "team_id", "is_test", "label", *PLAY_FEATURES)
+        ledger.opening_balances(sides, bonus_rules, crowded, plays="label", matches="1")
+        .withColumns({"weeks": season_weeks(), "weeks_left": F.greatest(season_weeks() - F.col(WEEK) + 1, F.lit(1))})
+        .selectExpr(
+            "match_id",
+            "side",
+            "team_id",
+            *SEASON,
+            "label",
+            "int(side = 'home') AS at_home",
+            "int(bonuses_left = 0) AS empty_handed",
+            "least(bonuses_left / weeks_left, 1) AS urgency",
+            f"least(bonuses_left / greatest({allowance}, 1), 1) AS stock",
+            "greatest(1 - weeks_left / weeks, 0) AS progress",
+            "(plays_below + 1) / (matches_below + 2) AS habit",
+        )
     )

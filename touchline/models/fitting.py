@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import lookup
+from touchline.operators.skew import with_group_values
 
 RIDGE = 0.001
 FEATURE_DECIMALS = 1
@@ -19,10 +19,10 @@ FEATURE_DECIMALS = 1
 DOUBT = 0.0001
 
 
-def hold_out_latest(rows: DataFrame, group: list[str], time: str) -> DataFrame:
+def hold_out_latest(rows: DataFrame, group: list[str], time: str, crowded: bool = True) -> DataFrame:
     """Add ``is_test``: whether the row has the greatest ``time`` of its group."""
-    last = rows.groupBy(*group).agg(F.max(time).alias("last"))
-    return lookup(rows, last, group, "left").withColumn("is_test", F.col(time) == F.col("last")).drop("last")
+    dated = with_group_values(rows, group, {"latest": f"max({time})"}, crowded)
+    return dated.withColumn("is_test", F.col(time) == F.col("latest")).drop("latest")
 
 
 def _vector(features: list[str]) -> Column:

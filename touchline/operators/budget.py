@@ -45,7 +45,7 @@ def _credited_to_teams(games: DataFrame, per_match: DataFrame) -> DataFrame:
 def bonuses_played(games: DataFrame, bonus: DataFrame) -> DataFrame:
     """Per ``team_id``, one column per budgeted bonus. Teams that played none may be absent."""
     per_match = _with_budgeted_card(bonus).groupBy("match_id").agg(*sums(BUDGETED_COUNTERS))
-    return _credited_to_teams(games, per_match).groupBy("team_id").agg(*sums(BUDGETED))
+    return _credited_to_teams(games, per_match).where(any_of(BUDGETED, "!= 0")).groupBy("team_id").agg(*sums(BUDGETED))
 
 
 def accounts(

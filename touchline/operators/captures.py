@@ -7,19 +7,19 @@ from touchline.domain import DIVISION, LEAGUE_SIZES, WEEK
 from touchline.functions.calendar import MICROS_PER_MINUTE, matches_per_week, time_slot
 from touchline.operators import boards
 from touchline.operators.sequences import number_runs
-from touchline.operators.skew import GROUP_LIMIT, lookup
+from touchline.operators.skew import lookup
 
 RUN_GAP_MINUTES = 10
 VISIT = ["league_id", "slot", "game_link"]
 DIVISION_WEEK = [*DIVISION, WEEK]
 
 
-def score_versions(scoreboards: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def score_versions(scoreboards: DataFrame, crowded: bool = True) -> DataFrame:
     """Each run of equal scores on a link's boards, numbered, with the period in which it held."""
     scored = boards.with_score(scoreboards).select(
         "game_link", *boards.BOARD_ORDER, F.struct("h_score", "v_score").alias("score")
     )
-    numbered = number_runs(scored.distinct(), ["game_link"], boards.BOARD_ORDER, {"run": "score"}, group_limit)
+    numbered = number_runs(scored.distinct(), ["game_link"], boards.BOARD_ORDER, {"run": "score"}, crowded)
     runs = numbered.groupBy("game_link", "run", "score").agg(
         F.count("*").alias("captures"), F.min("captured_at").alias("since")
     )

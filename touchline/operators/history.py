@@ -29,16 +29,18 @@ def division_teams(games: DataFrame) -> DataFrame:
 
 
 def all_equal(*columns: str) -> Column:
-    """Aggregate: whether the group's rows agree on the columns, found without gathering them."""
-    return F.min(F.struct(*columns)) == F.max(F.struct(*columns))
+    """Aggregate: whether the group's rows agree on the columns, told by a 64-bit fingerprint of each row."""
+    fingerprint = f"xxhash64({', '.join(columns)})"
+    return F.expr(f"min({fingerprint}) = max({fingerprint})")
 
 
 def per_match_id(table: DataFrame) -> DataFrame:
-    """One row per match id of ``games`` or ``bonus``: its least row, and whether all are ``alike``."""
-    others = [name for name in table.columns if name != "match_id"]
-    least = F.min(F.struct(*others)).alias("least")
-    summary = table.groupBy("match_id").agg(least, all_equal(*others).alias("alike"))
-    return summary.select("match_id", "least.*", "alike")
+    """One row per match id of ``games`` or ``bonus``. It is the id's row if all its rows are ``alike``.
+
+    Copies collapse before the shuffle, and columns that no later step uses are not shuffled at all.
+    """
+    values = [F.expr(f"max({name}) AS {name}") for name in table.columns if name != "match_id"]
+    return table.groupBy("match_id").agg(*values, all_equal(*table.columns).alias("alike"))
 
 
 def clean_matches(games: DataFrame, bonus: DataFrame) -> DataFrame:

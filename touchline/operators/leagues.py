@@ -25,7 +25,7 @@ def division_sizes(league_requests: DataFrame) -> DataFrame:
 
 def with_matchweek(result_pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
     """Results pages with their ``heading`` and its ``matchweek`` in place of their HTML."""
-    found = find_elements("html", dict.fromkeys(classes.heading, "heading"))
+    found = find_elements("html", heading=(classes.heading, ("text",)))
     return (
         result_pages.withColumn("heading", F.get(found["heading"]["text"], 0))
         .withColumn("matchweek", text.heading_week("heading"))

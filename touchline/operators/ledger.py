@@ -1,10 +1,10 @@
 """Bonus budgets week by week.
 
-All functions take clean matches that carry their division's ``nb_players``. A team's matches are summed
-per week before any window runs, so a window never sees more rows than a season has weeks.
+All functions take clean matches that carry their division's ``nb_players``. Unless divisions are known to be small,
+a team's matches are summed per week first, so a window never sees more rows than a season has weeks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.domain import BUDGETED, DIVISION, TEAM, WEEK
@@ -14,7 +14,7 @@ from touchline.operators.allowances import with_allowances
 from touchline.operators.history import clean_matches
 from touchline.operators.leagues import division_sizes
 from touchline.operators.sides import by_bonus, by_side
-from touchline.operators.skew import lookup
+from touchline.operators.skew import lookup, running_totals
 
 SIZED_TEAM = [*TEAM, "nb_players"]
 
@@ -24,7 +24,7 @@ def sized_matches(games: DataFrame, bonus: DataFrame, league_requests: DataFrame
     return lookup(clean_matches(games, bonus), division_sizes(league_requests), DIVISION)
 
 
-def _team_weeks():
+def _team_weeks() -> WindowSpec:
     return Window.partitionBy(*TEAM).orderBy(WEEK)
 
 
@@ -32,25 +32,22 @@ def _weekly(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*SIZED_TEAM, WEEK).agg(*sums(BUDGETED))
 
 
-def opening_balances(weekly: DataFrame, bonus_rules: DataFrame) -> DataFrame:
-    """Add to per-week sums what the team held before that week: ``left_<bonus>`` and ``bonuses_left``.
+def opening_balances(sides: DataFrame, bonus_rules: DataFrame, crowded: bool = True, **more_totals: str) -> DataFrame:
+    """Add to each side what its team held before that week: ``left_<bonus>`` and ``bonuses_left``.
 
-    A single balance may be negative; the total counts such a balance as 0.
+    A single balance may be negative; the total counts such a balance as 0. ``more_totals`` are summed over the
+    team's weeks in the same pass, as by ``running_totals``.
     """
-    before = _team_weeks().rowsBetween(Window.unboundedPreceding, -1)
-    spent = {f"spent_{bonus}": F.coalesce(F.sum(bonus).over(before), F.lit(0)) for bonus in BUDGETED}
-    left = {f"left_{bonus}": F.expr(f"allowed_{bonus} - spent_{bonus}") for bonus in BUDGETED}
-    total = F.expr(" + ".join(f"greatest({name}, 0)" for name in left))
-    balances = with_allowances(weekly.withColumns(spent), bonus_rules).withColumns(left)
-    return balances.withColumn("bonuses_left", total)
+    spent = running_totals(sides, TEAM, [WEEK], {bonus: bonus for bonus in BUDGETED} | more_totals, crowded)
+    left = [f"allowed_{bonus} - {bonus}_below AS left_{bonus}" for bonus in BUDGETED]
+    total = " + ".join(f"greatest(left_{bonus}, 0)" for bonus in BUDGETED)
+    return with_allowances(spent, bonus_rules).selectExpr("*", *left).selectExpr("*", f"{total} AS bonuses_left")
 
 
-def opponent_bonuses_left(matches: DataFrame, bonus_rules: DataFrame) -> DataFrame:
+def opponent_bonuses_left(matches: DataFrame, bonus_rules: DataFrame, crowded: bool = True) -> DataFrame:
     """For each side of each match, what its opponent still held at kick-off."""
-    sides = by_side(matches)
-    balances = opening_balances(_weekly(sides), bonus_rules).select(*TEAM, WEEK, "left_miroir", "bonuses_left")
     # Each side carries its own balance, which is what the side facing it wants to know.
-    return lookup(sides, balances, [*TEAM, WEEK], "left").selectExpr(
+    return opening_balances(by_side(matches), bonus_rules, crowded).selectExpr(
         "match_id",
         "if(side = 'home', 'visitor', 'home') AS side",
         "opponent_id AS team_id",

@@ -39,7 +39,7 @@ def page_facts(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> Data
             others = f"array_remove({prefix}_bonuses, '{bonus}')"
             facts[counter(prefix, bonus)] = f"bigint(size({prefix}_bonuses) - size({others}))"
     parsed = parse_pages(pages, classes).withColumns({name: F.expr(sql) for name, sql in facts.items()})
-    return parsed.select(*pages.columns, *FACTS, *VERDICT).dropDuplicates(["capture_id"])
+    return parsed.select(*pages.columns, *FACTS, *VERDICT).distinct()
 
 
 def board_facts(scoreboards: DataFrame, scorers: DataFrame, cards: DataFrame) -> DataFrame:

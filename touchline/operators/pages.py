@@ -12,7 +12,14 @@ from touchline.functions.markup import find_elements
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, MATCH_PAGE_KINDS, PageClasses
 
-CONTAINERS = frozenset({"panel", "block", "home_list", "visitor_list"})
+# What the rules below need to know about each kind of element.
+ELEMENT_FIELDS = {
+    **dict.fromkeys(["team", "manager", "score"], ("text",)),
+    **dict.fromkeys(["panel", "home_list", "visitor_list"], ("start", "end")),
+    "block": ("start", "end", "parent"),
+    **dict.fromkeys(["home_scorer", "visitor_scorer"], ("start", "paragraphs", "icons")),
+    **dict.fromkeys(["home_card", "visitor_card"], ("paragraphs",)),
+}
 
 # Where each name stands among the elements of its kind, counting from 0.
 NAME_POSITIONS = {
@@ -32,7 +39,8 @@ def _inside(elements: Column | str, containers: Column) -> Column:
 
 
 def _scorers(side: str) -> Column:
-    blocks = F.filter("found.block", lambda block: block["first_sibling"])
+    """A side's scorers inside its list, inside a block that is the first under its parent."""
+    blocks = F.filter("found.block", lambda block, at: F.array_position("found.block.parent", block["parent"]) > at)
     return _inside(f"found.{side}_scorer", _inside(f"found.{side}_list", blocks))
 
 
@@ -44,12 +52,13 @@ def _card_bonuses(side: str) -> Column:
     return F.transform(f"found.{side}_card", lambda card: text.canonical_label(_paragraph(card, 0)))
 
 
-def parse_pages(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+def parse_pages(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES, **more_kinds: tuple) -> DataFrame:
     """Add what each match page says to its row. There is no shuffle, so streams can use this too.
 
     Adds the elements ``found`` and, per side with prefix ``h_`` or ``v_``: ``team``, ``player``,
     ``score``, ``scorers`` (elements), ``icons`` (their fills) and ``bonuses`` (canonical labels).
     ``fault`` is null on an accepted page; ``unknown_label`` tells which card made it ``bad_card``.
+    ``more_kinds``, given as to ``find_elements``, are found in the same pass.
     """
     parts = text.score(F.get("found.score.text", 0))
     for name, (kind, position) in NAME_POSITIONS.items():
@@ -69,8 +78,9 @@ def parse_pages(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> Dat
         }
     )
     icons = {f"{prefix}_icons": F.flatten(f"{prefix}_scorers.icons") for prefix in SIDES.values()}
+    kinds = {kind: (getattr(classes, kind), fields) for kind, fields in ELEMENT_FIELDS.items()}
     return (
-        pages.withColumn("found", find_elements("html", classes.kinds(), CONTAINERS))
+        pages.withColumn("found", find_elements("html", **kinds, **more_kinds))
         .withColumns(parts)
         .withColumns({"fault": fault, **icons})
         .withColumn("unknown_label", F.when(F.col("fault") == "bad_card", F.get(unknown, 0)))

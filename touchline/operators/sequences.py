@@ -1,22 +1,21 @@
 """Runs of equal values in ordered groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import GROUP_LIMIT, largest_group
 from touchline.sources.storage import materialize
 
 
 def number_runs(
-    rows: DataFrame, keys: list[str], order: list[str], runs: dict[str, str], limit: int = GROUP_LIMIT
+    rows: DataFrame, keys: list[str], order: list[Column | str], runs: dict[str, str], crowded: bool = True
 ) -> DataFrame:
     """Number, from 1 within each key, the runs of consecutive rows with an equal value.
 
-    ``runs`` maps each column to add to the non-null column whose runs it numbers. ``order`` must
-    identify a row within its key. If no key has more than ``limit`` rows one window does the work.
-    Otherwise the sorted rows are cut into even slices, numbered slice by slice and stitched together.
+    ``runs`` maps each column to add to the non-null column whose runs it numbers. ``order`` must identify a row
+    within its key. If a key may be ``crowded``, the sorted rows are cut into even slices, numbered slice by slice
+    and stitched together. Otherwise one window does the work.
     """
-    if largest_group(rows, keys) <= limit:
+    if not crowded:
         return _number_in_groups(rows, keys, order, runs)
 
     # Range bounds come from a sample, so the slices are written down before anything relies on them.
@@ -28,7 +27,7 @@ def number_runs(
     return numbered.join(offsets, [*keys, "slice"], "left").withColumns(shifted).select(*rows.columns, *runs)
 
 
-def _number_in_groups(rows: DataFrame, keys: list[str], order: list[str], runs: dict[str, str]) -> DataFrame:
+def _number_in_groups(rows: DataFrame, keys: list[str], order: list[Column | str], runs: dict[str, str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     starts = {run: ~F.col(value).eqNullSafe(F.lag(value).over(in_order)) for run, value in runs.items()}

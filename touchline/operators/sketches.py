@@ -76,12 +76,12 @@ def frequent_names(scorers: DataFrame, one_in: int = 222) -> DataFrame:
     shards = listings.groupBy(F.pmod(F.spark_partition_id(), F.lit(NAME_SHARDS))).agg(
         F.expr(f"approx_top_k_accumulate(name, {NAMES_TRACKED}) AS sketch"), F.count("*").alias("listings")
     )
-    merged = shards.agg(
+    # Grouped by a constant, because Spark fails to merge an empty set of sketches.
+    merged = shards.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {NAMES_TRACKED}) AS sketch"), F.sum("listings").alias("total_listings")
     )
     return (
-        merged.where("total_listings > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (name, listings)", "total_listings")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (name, listings)", "total_listings")
         .where(F.col("listings") * one_in >= F.col("total_listings"))
     )
 

@@ -1,11 +1,18 @@
-"""Joins, picks and ranks that stay parallel when one key holds a large share of all rows."""
+"""Joins, picks and windows that stay parallel when one key holds a large share of all rows.
+
+A window sends each group to one task. That is the cheapest plan as long as every group is small, so jobs measure
+their groups first (:func:`gather`) and tell the operators here whether any is ``crowded``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows of one group that a single task is asked to sort or to hold.
+# The most rows of one group that a single task is ever asked to sort or to hold.
 GROUP_LIMIT = 1_000_000
 
+# A group of up to this many rows is not worth splitting, whatever its share of the table.
+SMALL_GROUP = 20_000
+
 # Rows to aim for when several groups are handed to Python together.
 BUNDLE_ROWS = 250_000
 
@@ -13,53 +20,101 @@ BUNDLE_ROWS = 250_000
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides of a join come straight out of a
-    shuffle, and a table that was just aggregated on the keys does not. Joining on the keys' hash as
-    well gives that table, by now the small side, a shuffle of its own and so makes the split possible.
+    Adaptive execution splits a hot partition only if both sides of a join come straight out of a shuffle, and a
+    table that was just aggregated on the keys does not. Joining on the keys' hash as well gives that table, by now
+    the small side, a shuffle of its own and so makes the split possible. It also sorts faster than long ids do.
     """
-    key_hash = F.hash(*keys).alias("key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "key_hash"], how)
+    key_hash = f"hash({', '.join(keys)}) AS key_hash"
+    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["key_hash", *keys], how)
     return joined.drop("key_hash")
 
 
 def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The last row of each key in the given order. Tasks shuffle one candidate per key."""
     others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+    last = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS last_row")
+    return rows.groupBy(*keys).agg(last).select(*keys, "last_row.*")
+
+
+def _group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
+    """The number of all rows, and the greatest number that share a key."""
+    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+    return total or 0, largest or 0
 
 
-def rank_within(rows: DataFrame, group: list[str], descending: list[str], name: str) -> DataFrame:
-    """Add each row's rank in its group, from 1; ties share a rank and the next is skipped.
+def is_crowded(rows: DataFrame, keys: list[str]) -> bool:
+    """Whether some key has more rows than a task should take, or than a core's share of the table."""
+    total, largest = _group_sizes(rows, keys)
+    fair_share = total // rows.sparkSession.sparkContext.defaultParallelism
+    return largest > min(GROUP_LIMIT, max(SMALL_GROUP, fair_share))
 
-    Only a group's distinct scores are sorted, each with its number of rows, never the rows themselves.
+
+def gather(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
+    """The rows, and whether a key is crowded. If none is, they come partitioned by key.
+
+    That one shuffle then serves every later aggregate and window whose keys include these.
     """
-    ahead = (
-        Window.partitionBy(*group)
-        .orderBy(*[F.desc(column) for column in descending])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    ranks = rows.groupBy(*group, *descending).count().withColumn(name, rank.cast("int")).drop("count")
-    return lookup(rows, ranks, [*group, *descending], "left").select(*rows.columns, name)
+    crowded = is_crowded(rows, keys)
+    return (rows if crowded else rows.repartition(*keys)), crowded
 
 
-def largest_group(rows: DataFrame, keys: list[str]) -> int:
-    """The greatest number of rows that share a key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def running_totals(
+    rows: DataFrame, group: list[str], order: list[str], amounts: dict[str, str], crowded: bool = True
+) -> DataFrame:
+    """For each amount, given in SQL, add its sums over the rows of the group that are ordered below the row
+    (``<name>_below``), level with it (``<name>_level``, the row included) and above it (``<name>_above``).
+
+    If groups may be crowded, rows are first summed per distinct ``order`` value, and only those sums are sorted.
+    """
+    target = rows
+    if crowded:
+        target = rows.groupBy(*group, *order).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()])
+        amounts = {name: name for name in amounts}
+
+    whole = f"PARTITION BY {', '.join(group)}" if group else ""
+    so_far = f"{whole} ORDER BY {', '.join(order)}"
+    level = f"{so_far} RANGE CURRENT ROW"
+    totals = []
+    for name, sql in amounts.items():
+        totals += [
+            f"sum({sql}) OVER ({so_far}) - sum({sql}) OVER ({level}) AS {name}_below",
+            f"sum({sql}) OVER ({level}) AS {name}_level",
+            f"sum({sql}) OVER ({whole}) - sum({sql}) OVER ({so_far}) AS {name}_above",
+        ]
+    if not crowded:
+        return rows.selectExpr("*", *totals)
+    return lookup(rows, target.selectExpr(*group, *order, *totals), [*group, *order])
+
+
+def rank_within(
+    rows: DataFrame, group: list[str], descending: list[str], name: str, crowded: bool = True
+) -> DataFrame:
+    """Add each row's rank in its group by non-null scores, from 1; ties share a rank and the next is skipped."""
+    if not crowded:
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(*map(F.desc, descending))))
+    counted = running_totals(rows, group, descending, {"rows": "1"})
+    return counted.selectExpr(*rows.columns, f"int(rows_above + 1) AS {name}")
+
+
+def with_group_values(
+    rows: DataFrame, group: list[str], aggregates: dict[str, str], crowded: bool = True
+) -> DataFrame:
+    """Add to each row the values of named SQL aggregates over its group."""
+    if not crowded:
+        return rows.withColumns({name: F.expr(sql).over(Window.partitionBy(*group)) for name, sql in aggregates.items()})
+    return lookup(rows, rows.groupBy(*group).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()]), group)
 
 
 def bundle_groups(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can hold from those of more than ``limit`` rows.
 
-    Returns the rows of the former with a ``bundle`` number, which packs many whole groups into one
-    unit of work, and the rows of the latter, or None if there are none.
+    Returns the rows of the former with a ``bundle`` number, which packs many whole groups into one unit of work,
+    and the rows of the latter, or None if there are none.
     """
-    sizes = rows.groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, (total or 0) // BUNDLE_ROWS)
+    total, largest = _group_sizes(rows, keys)
+    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)
     ordinary, oversized = rows, None
-    if (largest or 0) > limit:
-        hot_keys = sizes.where(F.col("count") > limit).select(*keys)
+    if largest > limit:
+        hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
         ordinary, oversized = lookup(rows, hot_keys, keys, "anti"), lookup(rows, hot_keys, keys, "semi")
     return ordinary.withColumn("bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles))), oversized

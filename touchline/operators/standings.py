@@ -1,4 +1,7 @@
-"""League tables and records, from the final results of fixtures (see ``history.results``)."""
+"""League tables and records, from the final results of fixtures (see ``history.results``).
+
+Where a function takes ``crowded``, it says whether a division may be too large for one task (see ``skew``).
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +12,13 @@ from touchline.functions.columns import first_name_where, sums
 from touchline.functions.results import DRAW_POINTS, WIN_POINTS, drew, lost, points, record, won
 from touchline.operators.sequences import number_runs
 from touchline.operators.sides import by_side
-from touchline.operators.skew import GROUP_LIMIT, lookup, rank_within
+from touchline.operators.skew import lookup, rank_within, running_totals, with_group_values
 
 TABLE_ORDER = ["points", "goal_difference", "goals_for"]
 FORM_MATCHES = 5
 
 
-def league_table(matches: DataFrame) -> DataFrame:
+def league_table(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """Each team's record, points and position in its division."""
     totals = (
         by_side(matches)
@@ -27,56 +30,61 @@ def league_table(matches: DataFrame) -> DataFrame:
         )
         .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
     )
-    return rank_within(totals, DIVISION, TABLE_ORDER, "position").drop("goal_difference")
+    return rank_within(totals, DIVISION, TABLE_ORDER, "position", crowded).drop("goal_difference")
 
 
-def weekly_tables(matches: DataFrame) -> DataFrame:
+def weekly_tables(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """Each division's table after every week in which it has a match, with the places gained."""
-    sides = by_side(matches).select(
-        *TEAM, WEEK, points().alias("points"), F.expr("goals_for - goals_against AS goal_difference"), "goals_for"
-    )
-    # A line of zeros for every team and week of its division carries idle teams through the table.
-    calendars = matches.groupBy(*DIVISION).agg(F.collect_set(WEEK).alias("weeks"))
-    idle = lookup(sides.select(*TEAM).distinct(), calendars, DIVISION, "left").select(
-        *TEAM, F.explode("weeks").alias(WEEK), *[F.lit(0).alias(name) for name in TABLE_ORDER]
-    )
     team_weeks = Window.partitionBy(*TEAM).orderBy(WEEK)
-    running = (
-        sides.unionByName(idle)
-        .groupBy(*DIVISION, WEEK, "team_id")
+    played = (
+        by_side(matches)
+        .withColumns({"points": points(), "goal_difference": F.col("goals_for") - F.col("goals_against")})
+        .groupBy(*TEAM, WEEK)
         .agg(*sums(TABLE_ORDER))
-        .withColumns({name: F.sum(name).over(team_weeks) for name in TABLE_ORDER})
+        .withColumns(
+            {
+                "is_first": F.row_number().over(team_weeks) == 1,
+                "next_week": F.lead(WEEK).over(team_weeks),
+                **{name: F.sum(name).over(team_weeks) for name in TABLE_ORDER},
+            }
+        )
     )
-    ranked = rank_within(running, [*DIVISION, WEEK], TABLE_ORDER, "position")
+    # A team's totals hold until it plays again, and are 0 in the division's weeks before it first does.
+    held = f"filter(calendar, week -> (is_first OR week >= {WEEK}) AND (next_week IS NULL OR week < next_week))"
+    running = (
+        with_group_values(played, DIVISION, {"calendar": f"collect_set({WEEK})"}, crowded)
+        .withColumn("week", F.explode(F.expr(held)))
+        .selectExpr(
+            *DIVISION, f"week AS {WEEK}", "team_id", *[f"if(week < {WEEK}, 0, {x}) AS {x}" for x in TABLE_ORDER]
+        )
+    )
+    ranked = rank_within(running, [*DIVISION, WEEK], TABLE_ORDER, "position", crowded)
     return ranked.withColumn("places_gained", F.lag("position").over(team_weeks) - F.col("position"))
 
 
-def luck(matches: DataFrame) -> DataFrame:
+def luck(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """Points won against the points that the same goals would earn against the week's other sides.
 
-    Sides are not compared one by one: a week's tally of goal counts says how many each would beat.
+    Sides are not compared one by one: it is enough to know how many scored less, as many, and more.
     """
-    week = [*DIVISION, WEEK]
-    sides = by_side(matches)
-    whole_week = Window.partitionBy(*week)
-    beaten = F.sum("count").over(whole_week.orderBy("goals_for")) - F.col("count")
-    others = F.sum("count").over(whole_week) - 1
-    expected = (WIN_POINTS * beaten + DRAW_POINTS * (F.col("count") - 1)) / others
-    worth = sides.groupBy(*week, "goals_for").count().select(*week, "goals_for", expected.alias("expected"))
+    expected = (
+        f"({WIN_POINTS} * sides_below + {DRAW_POINTS} * (sides_level - 1))"
+        " / (sides_below + sides_level + sides_above - 1)"
+    )
     seasons = (
-        lookup(sides, worth, [*week, "goals_for"], "left")
+        running_totals(by_side(matches), [*DIVISION, WEEK], ["goals_for"], {"sides": "1"}, crowded)
         .groupBy(*TEAM)
         .agg(
             F.count("*").alias("played"),
             F.sum(points()).alias("points"),
-            F.sum("expected").alias("expected_points"),
+            F.sum(F.expr(expected)).alias("expected_points"),
         )
         .withColumn("luck", F.round(F.col("points") - F.col("expected_points"), 6))
     )
-    return rank_within(seasons, DIVISION, ["luck"], "luck_rank")
+    return rank_within(seasons, DIVISION, ["luck"], "luck_rank", crowded)
 
 
-def streaks(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def streaks(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """Each team's longest runs, the run it is on and its latest results as letters."""
     sides = by_side(matches).select(
         *TEAM,
@@ -84,32 +92,31 @@ def streaks(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
         first_name_where({"W": won(), "D": drew()}, otherwise="L").alias("letter"),
         lost().alias("lost"),
     )
-    counted = {"match": "fixture", "run": "letter", "spell": "lost"}
-    numbered = number_runs(sides, TEAM, ["fixture"], counted, group_limit)
-
-    runs = numbered.groupBy(*TEAM, "spell", "run", "letter").agg(
-        F.count("*").alias("length"), F.max("match").alias("last_match")
-    )
-    spells = runs.groupBy(*TEAM, "spell").agg(
-        F.expr("max(if(letter = 'W', length, 0)) AS wins"),
-        F.expr("sum(if(letter = 'L', 0, length)) AS unbeaten"),
-        F.expr("sum(if(letter = 'L', length, 0)) AS losses"),
-    )
-    longest = spells.groupBy(*TEAM).agg(
-        *[F.max(name).alias(f"longest_{name}") for name in ("wins", "unbeaten", "losses")]
-    )
-
-    # The last five matches lie within the last five runs. Spark applies such a limit before the shuffle.
-    age = F.row_number().over(Window.partitionBy(*TEAM).orderBy(F.desc("run")))
-    letters = F.struct("run", F.expr(f"repeat(letter, int(least(length, {FORM_MATCHES}))) AS letters"))
-    joined = F.array_join(F.sort_array(F.collect_list(letters))["letters"], "")
-    recent = (
-        runs.withColumn("age", age)
-        .where(F.col("age") <= FORM_MATCHES)
+    # Counted backwards, so that the current run is run 1 and the form is matches 1 to 5.
+    # A spell is a run of losses or an unbeaten one.
+    counted = {"age": "fixture", "run": "letter", "spell": "lost"}
+    recent = {f"letter_{age}": f"if(age = {age}, letter, '')" for age in range(FORM_MATCHES, 0, -1)}
+    keep_recent = [F.expr(f"max({name}) AS {name}") for name in recent]
+    return (
+        number_runs(sides, TEAM, [F.desc("fixture")], counted, crowded)
+        .withColumns({name: F.expr(f"nullif(ascii({sql}), 0)") for name, sql in recent.items()})
+        .groupBy(*TEAM, "spell", "run", "letter")
+        .agg(F.count("*").alias("length"), *keep_recent)
+        .groupBy(*TEAM, "spell")
+        .agg(
+            F.expr("max(if(letter = 'W', length, 0)) AS wins"),
+            F.expr("sum(if(letter = 'L', 0, length)) AS unbeaten"),
+            F.expr("sum(if(letter = 'L', length, 0)) AS losses"),
+            F.expr("max(if(run = 1, length, 0)) AS current_run"),
+            *keep_recent,
+        )
         .groupBy(*TEAM)
-        .agg(F.right(joined, F.lit(FORM_MATCHES)).alias("form"), F.max_by("length", "run").alias("current_run"))
+        .agg(
+            *[F.max(name).alias(f"longest_{name}") for name in ("wins", "unbeaten", "losses")],
+            F.concat_ws("", *[F.expr(f"char(max({name}))") for name in recent]).alias("form"),
+            F.max("current_run").alias("current_run"),
+        )
     )
-    return longest.join(recent, TEAM)
 
 
 def club_matches(matches: DataFrame) -> DataFrame:
@@ -140,7 +147,9 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 def division_moves(games: DataFrame) -> DataFrame:
     """Where each club went after a season, for the seasons that have a stored successor."""
     placed = by_side(club_matches(games)).groupBy(*SEASON, "club").agg(F.min("division").alias("division"))
-    next_season = placed.selectExpr("league_id", "season_nb - 1 AS season_nb", "club", "division AS next_division")
+    # A club has one row per season here, so this window stays small.
+    next_season = Window.partitionBy("league_id", "club").orderBy("season_nb").rangeBetween(1, 1)
+    followed = placed.withColumn("next_division", F.min("division").over(next_season))
     continued = games.selectExpr("league_id", "season_nb - 1 AS season_nb").distinct()
     move = first_name_where(
         {
@@ -150,5 +159,4 @@ def division_moves(games: DataFrame) -> DataFrame:
         },
         otherwise="stayed",
     )
-    followed = placed.join(next_season, [*SEASON, "club"], "left")
     return lookup(followed, continued, SEASON, "semi").withColumn("move", move)

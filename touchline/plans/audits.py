@@ -18,7 +18,7 @@ def validate_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     tables = Tables(spark, data_dir)
     games, bonus = tables.checked("games"), tables.checked("bonus")
-    failures = Tables.for_output(spark, out_dir).create("failing_rows", audits.rule_failures(games, bonus))
+    (failures,) = Tables.for_output(spark, out_dir).create(failing_rows=audits.rule_failures(games, bonus))
     return audits.rule_summary(games, bonus, failures)
 
 
@@ -69,5 +69,5 @@ def backfill_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     span = requests.agg(F.max("request_id") - F.min("request_id") + 1).scalar()
     last_ids = requests.groupBy(*DIVISION).agg(F.max("request_id").alias("last_id"))
     numbered = plan.join(last_ids, DIVISION).withColumn("request_id", F.col("last_id") + span)
-    Tables.for_output(spark, out_dir).create("league_requests", numbered.select(SCHEMAS["league_requests"].names))
+    Tables.for_output(spark, out_dir).create(league_requests=numbered.select(SCHEMAS["league_requests"].names))
     return plan

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import boards, captures, managers, scorers, twins
+from touchline.operators.skew import gather
 from touchline.sources.tables import Tables
 
 
@@ -25,7 +26,7 @@ def match_bonus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each match's displayed score, with the period in which each version held."""
-    return captures.score_versions(Tables(spark, data_dir)["scoreboards"])
+    return captures.score_versions(*gather(Tables(spark, data_dir)["scoreboards"], ["game_link"]))
 
 
 def top_scorers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import LEAGUE_SIZES, RULES_IN_FORCE
+from touchline.domain import DIVISION, LEAGUE_SIZES, RULES_IN_FORCE
+from touchline.errors import RejectedInput, refuse_any
 from touchline.operators import allowances, budget, ledger, suggestions
-from touchline.plans.ingestion import RejectedInput, refuse_any
+from touchline.operators.skew import is_crowded
 from touchline.sources.tables import Tables
 
 
@@ -15,7 +16,7 @@ def answerable_requests(team_requests: DataFrame, out: Tables, strict: bool) ->
     if strict:
         bad_sizes = invalid.where("problem = 'invalid_size'").select("request_id", "nb_players")
         refuse_any(bad_sizes, f"League size is not one of {LEAGUE_SIZES}")
-    out.append("invalid_requests", invalid)
+    out.append(invalid_requests=invalid)
     return budget.valid_requests(team_requests)
 
 
@@ -67,7 +68,7 @@ def allowance_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     rules = Tables(spark, data_dir)["bonus_rules"]
     skipped = allowances.rule_entries(rules).where(F.isnotnull("problem"))
-    Tables.for_output(spark, out_dir).append("skipped_rules", skipped.drop("nb_players", "allowance"))
+    Tables.for_output(spark, out_dir).append(skipped_rules=skipped.drop("nb_players", "allowance"))
     return allowances.allowances(rules)
 
 
@@ -97,7 +98,8 @@ def sized_matches(tables: Tables) -> DataFrame:
 def opponent_bonuses_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every match whether the opponent still had a mirror, and how many bonuses in all."""
     tables = Tables(spark, data_dir)
-    return ledger.opponent_bonuses_left(sized_matches(tables), tables["bonus_rules"])
+    crowded = is_crowded(tables["games"], DIVISION)
+    return ledger.opponent_bonuses_left(sized_matches(tables), tables["bonus_rules"], crowded)
 
 
 def bonus_balance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def approx_active_managers(spark: SparkSession, data_dir: str, out_dir: str | No
     The scoreboards are read once, into ``monthly_activity`` in ``out_dir``; all answers come from there.
     """
     monthly = sketches.monthly_activity(Tables(spark, data_dir)["scoreboards"])
-    return sketches.activity_by_period(Tables.for_output(spark, out_dir).create("monthly_activity", monthly))
+    return sketches.activity_by_period(*Tables.for_output(spark, out_dir).create(monthly_activity=monthly))
 
 
 def approx_team_goal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_already_stored(
 ) -> DataFrame:
     """Summarise the stored match ids as ``stored_id_filter`` in ``out_dir`` and screen the pages with it."""
     out = Tables.for_output(spark, out_dir)
-    out.create("stored_id_filter", sketches.id_filter(Tables(spark, data_dir)["games"]))
+    out.create(stored_id_filter=sketches.id_filter(Tables(spark, data_dir)["games"]))
     return screen_captures(spark, data_dir, out.folder, classes)
 
 

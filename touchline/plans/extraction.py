@@ -19,7 +19,7 @@ def page_rejects(
 ) -> DataFrame:
     """Say why each bad match page cannot be ingested, and keep it in ``rejected_pages`` in ``out_dir``."""
     rejects = pages.rejected(_parsed(spark, data_dir, classes)).select(QUARANTINE_COLUMNS)
-    quarantine = Tables.for_output(spark, out_dir).create("rejected_pages", rejects.dropDuplicates(["capture_id"]))
+    (quarantine,) = Tables.for_output(spark, out_dir).create(rejected_pages=rejects.dropDuplicates(["capture_id"]))
     return quarantine.select("capture_id", "game_link", "fault", "unknown_label")
 
 
@@ -91,9 +91,9 @@ def import_page_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     absent or empty are also written to ``missing_pages``.
     """
     folder, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    loaded = out.create("match_pages", page_folder.read_pages(folder))
+    (loaded,) = out.create(match_pages=page_folder.read_pages(folder))
     report = page_folder.load_report(folder, loaded)
-    out.create("missing_pages", report.where("NOT loaded").drop("loaded", "n_bytes", "sha256"))
+    out.create(missing_pages=report.where("NOT loaded").drop("loaded", "n_bytes", "sha256"))
     return report.drop("file_name", "captured_at")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, WEEK
+from touchline.errors import refuse_any
 from touchline.operators import audits, leagues, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
@@ -22,25 +23,13 @@ from touchline.sources.tables import HISTORY, Tables
 log = logging.getLogger(__name__)
 
 
-class RejectedInput(ValueError):
-    """A strict run met input that it would otherwise have set aside."""
-
-
-def refuse_any(problems: DataFrame, what: str) -> None:
-    """Fail, describing the least row of ``problems``, unless there is none."""
-    example = problems.orderBy(*problems.columns).first()
-    if example:
-        details = ", ".join(f"{name}={value}" for name, value in example.asDict().items() if value is not None)
-        raise RejectedInput(f"{what}: {details}")
-
-
-def validated_captures(pages: DataFrame, out: Tables, classes: PageClasses, strict: bool = False) -> DataFrame:
-    """Parse pages, quarantine the rejected ones and return the accepted ones with their history columns."""
+def validated_captures(pages: DataFrame, classes: PageClasses, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse pages once. Returns the accepted ones with their history columns, and the rejected ones."""
     batch = materialize(matches.page_facts(pages, classes))
     if strict:
         refuse_any(rejected(batch).select("capture_id", "game_link", *matches.VERDICT), "Rejected page")
-    out.append("rejected_pages", rejected(batch).select(QUARANTINE_COLUMNS))
-    return matches.with_history_columns(accepted(batch).drop("html", *matches.VERDICT))
+    captures = matches.with_history_columns(accepted(batch).drop("html", *matches.VERDICT))
+    return captures, rejected(batch).select(QUARANTINE_COLUMNS)
 
 
 def ingest_matches(
@@ -56,8 +45,8 @@ def ingest_matches(
     fault; with ``strict``, the first of them fails the run and nothing is written.
     """
     out = Tables.for_history(spark, out_dir)
-    captures = validated_captures(Tables(spark, data_dir).pages(), out, classes, strict)
-    out.append_matches(captures)
+    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes, strict)
+    out.append_matches(captures, rejected_pages=rejects)
     return captures.select("capture_id", *MATCH_COLUMNS)
 
 
@@ -80,13 +69,17 @@ def ingest_leagues(
     slots = materialize(requested_slots(requests, tables, classes))
 
     wanted = tables.pages().join(slots.select("capture_id").distinct(), "capture_id", "semi")
-    facts = validated_captures(wanted, out, classes, strict).select("capture_id", *matches.FACTS)
+    captures, rejects = validated_captures(wanted, classes, strict)
+    facts = captures.select("capture_id", *matches.FACTS)
     ingested = slots.select("request_id", "slot", "capture_id", *DIVISION, "matchweek").join(facts, "capture_id")
     rows = matches.with_history_columns(ingested.withColumnRenamed("matchweek", WEEK))
 
-    out.append("missing_slots", slots.where("status != 'found'").drop("capture_id"))
-    out.append_matches(rows)
-    out.append("finished_weeks", leagues.finished_weeks(requests, slots, ingested))
+    out.append_matches(
+        rows,
+        rejected_pages=rejects,
+        missing_slots=slots.where("status != 'found'").drop("capture_id"),
+        finished_weeks=leagues.finished_weeks(requests, slots, ingested),
+    )
     return rows.select("request_id", "slot", "capture_id", *MATCH_COLUMNS)
 
 
@@ -108,9 +101,8 @@ def ingest_extracted_matches(
     batch = materialize(matches.board_facts(tables["scoreboards"], tables["scorers"], tables["bonus_cards"]))
     if strict:
         refuse_any(rejected(batch).select("board_id", "game_link", *matches.VERDICT), "Rejected scoreboard")
-    out.append("rejected_boards", rejected(batch).select(*SCHEMAS["scoreboards"].names, *matches.VERDICT))
     rows = matches.with_history_columns(accepted(batch))
-    out.append_matches(rows)
+    out.append_matches(rows, rejected_boards=rejected(batch).select(*SCHEMAS["scoreboards"].names, *matches.VERDICT))
     return rows.select("board_id", *MATCH_COLUMNS)
 
 

@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import FIXTURE, RULES_IN_FORCE
+from touchline.errors import SchemaMismatch, refuse_any
 from touchline.operators import audits, budget, matches, merging
 from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.plans.budget import answerable_requests
-from touchline.plans.ingestion import ingest_leagues, refuse_any, validated_captures
+from touchline.plans.ingestion import ingest_leagues, validated_captures
 from touchline.sources.schemas import BONUS_COLUMNS, MATCH_COLUMNS, SCHEMAS
 from touchline.sources.storage import materialize
-from touchline.sources.tables import HISTORY, SchemaMismatch, Tables
+from touchline.sources.tables import HISTORY, Tables
 
 
 def _working_history(spark: SparkSession, data_dir: str, history_dir: str | None) -> Tables:
     """The history to change, checked and with both of its tables present."""
     history, source = Tables.for_history(spark, history_dir), Tables(spark, history_dir or data_dir)
-    absent = {name: source.checked_or_empty(name) for name in HISTORY if not history.has(name)}
-    for name, rows in absent.items():
-        history.create(name, rows)
+    history.create(**{name: source.checked_or_empty(name) for name in HISTORY if not history.has(name)})
     return history
 
 
@@ -36,8 +35,8 @@ def append_history(
     Returns control totals per match id from the tables as written.
     """
     history = _working_history(spark, data_dir, history_dir)
-    captures = validated_captures(Tables(spark, data_dir).pages(), history, classes)
-    history.append_matches(captures)
+    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
+    history.append_matches(captures, rejected_pages=rejects)
     return audits.match_totals(history["games"], history["bonus"], added=captures)
 
 
@@ -50,10 +49,10 @@ def ingest_new_matches(
     go to ``conflicting_captures``.
     """
     history = _working_history(spark, data_dir, history_dir)
-    captures = validated_captures(Tables(spark, data_dir).pages(), history, classes)
+    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
     judged = materialize(merging.insert_actions(captures, history["games"], history["bonus"]))
-    history.append("conflicting_captures", judged.where("action = 'conflict'").drop("action"))
-    history.append_matches(judged.where("action = 'inserted'"))
+    conflicts = judged.where("action = 'conflict'").drop("action")
+    history.append_matches(judged.where("action = 'inserted'"), rejected_pages=rejects, conflicting_captures=conflicts)
     return judged.select("capture_id", "match_id", "action")
 
 
@@ -65,13 +64,13 @@ def upsert_recaptured_matches(
     Both tables switch to the merged rows in one step, so a stop loses nothing. Captures of a match id
     that covers several fixtures go to ``ambiguous_captures``. Returns the merged ``games`` rows.
     """
-    before, history = Tables(spark, history_dir or data_dir), Tables.for_output(spark, history_dir)
+    before, history = Tables(spark, history_dir or data_dir), Tables.for_history(spark, history_dir)
     games, bonus = (before.checked_or_empty(name) for name in HISTORY)
-    captures = validated_captures(Tables(spark, data_dir).pages(), history, classes)
+    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
 
     actions = materialize(merging.upsert_actions(captures, games))
     ambiguous, replacements = actions.where("action = 'ambiguous'"), actions.where("action != 'ambiguous'")
-    history.append("ambiguous_captures", captures.join(ambiguous, "match_id", "semi"))
+    history.append(rejected_pages=rejects, ambiguous_captures=captures.join(ambiguous, "match_id", "semi"))
     history.replace_history(*(merging.replace_matches(table, replacements) for table in (games, bonus)))
     return merging.upsert_report(history["games"], history["bonus"], replacements)
 
@@ -88,9 +87,11 @@ def repair_orphan_games(
     orphans = materialize(merging.orphans(history["games"], history["bonus"]))
     pages = merging.pages_of_orphans(Tables(spark, data_dir).pages(), orphans)
     repairs = materialize(merging.repairs(orphans, accepted(matches.from_pages(pages, classes))))
-    history.append("bonus", repairs.where("status = 'repaired'").select(BONUS_COLUMNS))
     remaining = repairs.where("status != 'repaired'").select("match_id", "games_rows", "status")
-    history.append("remaining_orphans", remaining.withColumn("checked_at", F.current_timestamp()))
+    history.append(
+        bonus=repairs.where("status = 'repaired'").select(BONUS_COLUMNS),
+        remaining_orphans=remaining.withColumn("checked_at", F.current_timestamp()),
+    )
     return repairs
 
 
@@ -122,12 +123,15 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``quarantined_bonus`` with the reason. Returns the kept matches as read back.
     """
     source, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    stored = {name: source.checked(name) for name in HISTORY}
-    verdicts = materialize(merging.compaction_verdicts(*stored.values()))
-    kept, reasons = verdicts.where(F.isnull("reason")), verdicts.where(F.isnotnull("reason"))
-    for name, rows in stored.items():
-        out.create(name, kept.select(*rows.columns))
-        out.create(f"quarantined_{name}", rows.join(reasons.select("match_id", "reason"), "match_id"))
+    games, bonus = source.checked("games"), source.checked("bonus")
+    verdicts = materialize(merging.compaction_verdicts(games, bonus))
+    kept, reasons = verdicts.where("reason IS NULL"), verdicts.where("reason IS NOT NULL").select("match_id", "reason")
+    out.create(
+        games=kept.select(*games.columns),
+        bonus=kept.select(*bonus.columns),
+        quarantined_games=games.join(reasons, "match_id"),
+        quarantined_bonus=bonus.join(reasons, "match_id"),
+    )
     return out["games"].join(out["bonus"], "match_id")
 
 
@@ -138,9 +142,8 @@ def rekey_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     which leads from the old ids to the new keys.
     """
     out = Tables.for_output(spark, out_dir)
-    keys = out.create("key_map", merging.key_map(Tables(spark, data_dir)["games"]))
-    teams = out.create("teams", merging.keyed_teams(keys))
-    written = out.create("matches", merging.keyed_matches(keys))
+    (keys,) = out.create(key_map=merging.key_map(Tables(spark, data_dir)["games"]))
+    teams, written = out.create(teams=merging.keyed_teams(keys), matches=merging.keyed_matches(keys))
     references = by_side(written).select("match_key", "team_key")
     refuse_any(references.join(teams, "team_key", "anti"), "A match refers to a team that was not written")
     return keys.select("match_id", *FIXTURE, "games_rows", "match_key", "h_team_key", "v_team_key")
@@ -157,4 +160,5 @@ def import_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for name, rows in foreign.items():
         if [field.dataType for field in rows.schema] != [field.dataType for field in SCHEMAS[name]]:
             raise SchemaMismatch(f"{source.path(name)} is not laid out as {SCHEMAS[name].simpleString()}")
-    return audits.match_totals(*(out.create(name, rows.toDF(*SCHEMAS[name].names)) for name, rows in foreign.items()))
+    renamed = {name: rows.toDF(*SCHEMAS[name].names) for name, rows in foreign.items()}
+    return audits.match_totals(*out.create(**renamed))

@@ -29,7 +29,7 @@ def selector_recovery(
     """
     pages, out = Tables(spark, data_dir).pages(), Tables.for_output(spark, out_dir)
     outlines = materialize(class_names.outline_pages(pages, classes))
-    verdicts = out.create("class_verdicts", class_names.judge_classes(outlines))
+    (verdicts,) = out.create(class_verdicts=class_names.judge_classes(outlines))
     learned = class_names.with_learned(classes, verdicts)
     write_text(spark, f"{out.folder}/page_classes.json", learned.to_json())
 

@@ -5,7 +5,9 @@ A fixture of two different teams counts once, with each side's greatest stored g
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.domain import DIVISION
 from touchline.operators import history, ratings, standings
+from touchline.operators.skew import gather
 from touchline.sources.tables import Tables
 
 
@@ -13,24 +15,29 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.results(Tables(spark, data_dir)["games"])
 
 
+def _results_by_division(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    games, crowded = gather(Tables(spark, data_dir)["games"], DIVISION)
+    return history.results(games), crowded
+
+
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the league table of every division, ranked by points, goal difference and goals scored."""
-    return standings.league_table(_results(spark, data_dir))
+    return standings.league_table(*_results_by_division(spark, data_dir))
 
 
 def standings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every division's table week by week, with each team's rise or fall."""
-    return standings.weekly_tables(_results(spark, data_dir))
+    return standings.weekly_tables(*_results_by_division(spark, data_dir))
 
 
 def luckiest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell who was luckiest: points won against what the same goals would earn against everyone that week."""
-    return standings.luck(_results(spark, data_dir))
+    return standings.luck(*_results_by_division(spark, data_dir))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team's longest winning, unbeaten and losing runs and its latest form."""
-    return standings.streaks(_results(spark, data_dir))
+    return standings.streaks(*_results_by_division(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

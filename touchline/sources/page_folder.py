@@ -43,7 +43,8 @@ def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
             _save_batch(files, base, batch)
             yield batch.select(columns)
 
-    return folder.create("manifest", entries.mapInArrow(save, SCHEMAS["manifest"]))
+    (manifest,) = folder.create(manifest=entries.mapInArrow(save, SCHEMAS["manifest"]))
+    return manifest
 
 
 def _save_batch(files: pyarrow.fs.FileSystem, base: str, batch: pa.RecordBatch) -> None:

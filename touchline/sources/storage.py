@@ -121,7 +121,15 @@ class Versions:
             if exists(self.spark, f"{self.folder}/{name}/{COMPLETE_MARKER}"):
                 yield int(name.partition("-")[0]), f"{self.folder}/{name}"
 
-    def write_once(self, number: int, write: Callable[[str], None]) -> str:
+    def latest(self) -> str | None:
+        """Path of the newest complete version."""
+        return next((path for _, path in self.newest_first()), None)
+
+    def write_next(self, write: Callable[[str], object]) -> str:
+        """Have ``write`` fill a version that follows the newest, and return its path."""
+        return self.write_once(next((number for number, _ in self.newest_first()), 0) + 1, write)
+
+    def write_once(self, number: int, write: Callable[[str], object]) -> str:
         """Path of a version, which ``write`` fills first unless an earlier attempt completed it."""
         path = dict(takewhile(lambda version: version[0] >= number, self.newest_first())).get(number)
         if path is None:

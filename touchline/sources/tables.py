@@ -1,10 +1,16 @@
-"""A folder of Parquet tables, each kept as ``<name>.parquet`` (a file or a folder of files)."""
+"""A folder of Parquet tables, each kept as ``<name>.parquet`` (a file or a folder of files).
+
+Any number of jobs may read a folder, but only one at a time may change the history in it.
+"""
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import SchemaMismatch
+from touchline.session import run_together
 from touchline.sources import storage
 from touchline.sources.schemas import SCHEMAS
 
@@ -13,10 +19,6 @@ HISTORY = ("games", "bonus")
 log = logging.getLogger(__name__)
 
 
-class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
-
-
 @dataclass(frozen=True)
 class Tables:
     """The tables in one folder. ``tables["games"]`` reads one with its declared schema."""
@@ -33,15 +35,20 @@ class Tables:
 
     @classmethod
     def for_history(cls, spark: SparkSession, folder: str | None) -> "Tables":
-        """Like :meth:`for_output`, but fails at once if the folder holds a history that is not sound."""
+        """Like :meth:`for_output`, for a job that changes the history.
+
+        An append that was interrupted is finished first, and a stored table that is not sound fails at once.
+        """
         out = cls.for_output(spark, folder)
+        out._finish_append()
         for name in filter(out.has, HISTORY):
             out.checked(name)
         return out
 
     def path(self, name: str) -> str:
         """Where a table is. A history that was rewritten is found in its latest generation."""
-        return f"{self._latest_generation()[1] if name in HISTORY else self.folder}/{name}.parquet"
+        rewritten = name in HISTORY and self._versions("generations").latest()
+        return f"{rewritten or self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, self.path(name))
@@ -52,8 +59,8 @@ class Tables:
     def pages(self, name: str = "match_pages") -> DataFrame:
         """A table of pages, ready for parsing.
 
-        HTML compresses so well that a table too small to be split can still keep a core busy for
-        long. Only such a table is shuffled over the cores; a larger one is parsed where it is read.
+        HTML compresses so well that a table too small to be split can still keep a core busy for long. Only such
+        a table is shuffled over the cores; a larger one is parsed where it is read.
         """
         pages, cores = self[name], self.spark.sparkContext.defaultParallelism
         too_few_splits = 2 * pages.rdd.getNumPartitions() <= cores
@@ -61,58 +68,62 @@ class Tables:
 
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing its stored schema with the declared one."""
-        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        declared, stored = self[name], dict(self.spark.read.parquet(self.path(name)).dtypes)
         problems = [
-            f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-            for field in SCHEMAS[name]
-            if stored.get(field.name) != field.dataType.simpleString()
+            f"{column} should be {wanted} but is {stored.get(column, 'missing')}"
+            for column, wanted in declared.dtypes
+            if stored.get(column) != wanted
         ]
         if problems:
             raise SchemaMismatch(f"{self.path(name)}: {'; '.join(problems)}")
-        return self[name]
+        return declared
 
     def checked_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`checked`, but an absent table has no rows. An unreadable one still fails."""
         return self.checked(name) if self.has(name) else self.spark.createDataFrame([], SCHEMAS[name])
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a new table, failing if it exists, and read it back."""
-        return self._write(name, rows, "errorifexists")
+    def create(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write new tables, failing if one exists, and read them back."""
+        return self._write(tables, "errorifexists")
+
+    def append(self, **tables: DataFrame) -> list[DataFrame]:
+        """Add rows to tables, creating those that are absent, and read the whole tables back."""
+        return self._write(tables, "append")
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if absent, and read the whole table back."""
-        return self._write(name, rows, "append")
+    def append_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
+        """Add matches, given with the columns of both history tables, to both, and rows to any ``reports``.
 
-    def append_matches(self, rows: DataFrame) -> None:
-        """Add matches, given with the columns of both history tables, to ``games`` and then to ``bonus``."""
-        for name in HISTORY:
-            rows.select(SCHEMAS[name].names).write.parquet(self.path(name), mode="append")
+        Everything is staged before anything is moved in. A stop therefore either changes nothing or leaves
+        files that the next job moves in, so the tables never lastingly disagree.
+        """
+        tables = {name: matches.select(SCHEMAS[name].names) for name in HISTORY} | reports
+        self._versions("_appends").write_next(lambda staging: Tables(self.spark, staging).create(**tables))
+        self._finish_append()
 
     def append_once(self, name: str, rows: DataFrame, writer: str, batch: int) -> bool:
         """Add a writer's numbered batch to a table exactly once, however often this is called.
 
         The batch is staged in full and its files are then moved in. Returns whether any were left to move.
         """
-        batches = storage.Versions(self.spark, f"{self.folder}/_batches/{writer}/{name}")
-        staged = batches.write_once(batch, rows.write.parquet)
+        staged = self._versions(f"_batches/{writer}/{name}").write_once(batch, rows.write.parquet)
         return storage.publish_files(self.spark, staged, self.path(name)) > 0
 
     def replace_history(self, games: DataFrame, bonus: DataFrame) -> None:
         """Switch both history tables to new contents in one step. The earlier generation stays on disk."""
+        self._versions("generations").write_next(lambda new: Tables(self.spark, new).create(games=games, bonus=bonus))
 
-        def write(folder: str) -> None:
-            for name, rows in zip(HISTORY, (games, bonus)):
-                rows.select(SCHEMAS[name].names).write.parquet(f"{folder}/{name}.parquet")
-
-        self._generations().write_once(self._latest_generation()[0] + 1, write)
+    def _versions(self, subfolder: str) -> storage.Versions:
+        return storage.Versions(self.spark, f"{self.folder}/{subfolder}")
 
-    def _generations(self) -> storage.Versions:
-        return storage.Versions(self.spark, f"{self.folder}/generations")
+    def _finish_append(self) -> None:
+        staged = self._versions("_appends").latest()
+        for table in storage.list_names(self.spark, staged) if staged else []:
+            if table.endswith(".parquet"):
+                storage.publish_files(self.spark, f"{staged}/{table}", self.path(table.removesuffix(".parquet")))
 
-    def _latest_generation(self) -> tuple[int, str]:
-        return next(self._generations().newest_first(), (0, self.folder))
+    def _write(self, tables: dict[str, DataFrame], mode: str) -> list[DataFrame]:
+        def write(path: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(path, mode=mode)
+            return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
-        path = self.path(name)
-        rows.write.parquet(path, mode=mode)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return run_together(self.spark, *[partial(write, self.path(name), rows) for name, rows in tables.items()])
