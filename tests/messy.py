@@ -14,7 +14,8 @@ TYPED = [*TEAMS, "fc nantes", "FC Nants", "L'Equip", " Ab", "Renards", "Nobody a
 RAW_NAMES = [*TEAMS, "\nAb ", "Ab \tc", "", None]
 MANAGERS = [*[f"Coach {number}" for number in range(60)], "Coach_1", "", "🦊", "Ａ", None]
 FOOTBALLERS = [*[f"Player {number}" for number in range(14)], "player 1", " Player 1", "", None]
-LABELS = ["La Valise à Nanard", "UBER EATS", "Suarez", "Miroir", "Chapron  Rouge", "5 DÉFENSEURS", "Capitaine", "Ton ton"]
+LABELS = ["La Valise à Nanard", "UBER EATS", "Suarez", "Miroir", "Chapron  Rouge", "5 DÉFENSEURS"]
+LABELS += ["Capitaine", "Ton ton"]
 BAD_LABELS = ["Joker", "Suárez", "", "Miroir\n"]
 SCORES = ["0 - 0", "1 - 0", "01 : 00 (fin)", "1 - 2", "3  1", "2 - 2"]
 BAD_SCORES = ["2-1", " 2 - 1", "2 - 1\n", "٢ - ١", "1234567890 - 1", "2 - ", "", None]

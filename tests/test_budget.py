@@ -80,7 +80,8 @@ def test_only_json_integers_under_proper_size_keys_are_allowances(spark):
     files = {
         "values": '{"4_players": {"a": 0, "b": "1", "c": 1.0, "d": 1e2, "e": true, "f": [1], "g": -3, "h": null}}',
         "width": '{"4_players": {"fits": 9223372036854775807, "too wide": 9223372036854775808}}',
-        "sizes": '{"04_players": {"a": 1}, "1234567890_players": {"a": 1}, "4_players ": {"a": 1}, "7_players": {"a": 1}}',
+        "sizes": '{"04_players": {"a": 1}, "1234567890_players": {"a": 1},'
+        ' "4_players ": {"a": 1}, "7_players": {"a": 1}}',
         "repeats": '{"4_players": {"a": 1}, "4_players": {"b": 1, "b": 2, "c": 3, "c": null}, "6_players": {"a": 1},'
         ' "6_players": 5}',
         "quoting": '{"4\\u005fplayers": {"d\\u00e9\\"j\\\\": 1, "": 2}, "6_players": "{\\"a\\": 1}"}',
@@ -109,7 +110,8 @@ def test_only_json_integers_under_proper_size_keys_are_allowances(spark):
 
 def test_skipped_rules_are_reported(spark, tmp_path):
     files = {"draft": '{"4_players"', "festive": '{"final": {"a": 1}, "4_players": {"a": 1, "b": null}}'}
-    folder = write_tables(tmp_path, bonus_rules=[{"rule_set": name, "rules_json": text} for name, text in files.items()])
+    rules = [{"rule_set": name, "rules_json": text} for name, text in files.items()]
+    folder = write_tables(tmp_path, bonus_rules=rules)
     assert rows(allowance_scan(spark, folder, folder)) == [("festive", 4, "a", 1)]
     assert rows(stored(folder, "skipped_rules")) == [
         ("draft", None, None, "unreadable_file"),

@@ -33,3 +33,9 @@ def test_one_teams_answer_is_printed(tmp_path, capsys):
     data = write_tables(tmp_path, history=[match("Les_Bleus", "Away", h_chapron=1)], bonus_rules=RULES)
     main(["team_remaining_bonuses", data, "L", "1", "Les Bleus", "6"])
     assert "|L_1_Les_Bleus|chapron|0|1|-1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_tables_can_be_asked_in_sql(tmp_path, capsys):
+    data = write_tables(tmp_path, history=[match("Home", "Away", h_5defenseurs=1)] * 2)
+    main(["run_sql", data, "SELECT sum(h_5defenseurs) AS n FROM games JOIN bonus USING (match_id)"])
+    assert "|4|" in capsys.readouterr().out.replace(" ", "")

@@ -58,7 +58,8 @@ def test_goal_rate_quantiles_are_within_one_point_of_rank(spark, samples, tmp_pa
         for size, rate in rows(exact):
             rates[size].append(rate)
         quantiles = rows(estimates.approx_team_goal_quantiles(spark, folder))
-        assert [row[:3] for row in quantiles] == [(size, p, len(rates[size])) for size in rates for p in sketches.PERCENTS]
+        expected = [(size, percent, len(rates[size])) for size in rates for percent in sketches.PERCENTS]
+        assert [row[:3] for row in quantiles] == expected
         for size, percent, teams, value in quantiles:
             assert 100 * sum(rate < value for rate in rates[size]) <= (percent + 1) * teams
             assert 100 * sum(rate <= value for rate in rates[size]) >= (percent - 1) * teams

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import board, capture, league_request, match, page, results_page, stored, write_tables
+from tests.builders import arrow_table, board, capture, league_request, match, page, results_page, stored, write_tables
 from tests.compare import assert_same, rows
+from tests.messy import MessyLeagues
 from touchline.errors import RejectedInput, SchemaMismatch
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.plans import extraction, ingestion
@@ -139,6 +140,17 @@ def test_extracted_boards_are_stored_or_quarantined_with_a_reason(spark, tmp_pat
     assert reasons == [(2, "no_team"), (3, "bad_score"), (4, "bad_card")]
 
 
+def test_extracting_first_stores_the_same_matches_as_ingesting_directly(spark, tmp_path):
+    data = write_tables(tmp_path / "data", match_pages=MessyLeagues(8).tables()["match_pages"])
+    extracted = str(tmp_path / "extracted")
+    extraction.extract_pages(spark, data, extracted)
+    in_two_steps = ingestion.ingest_extracted_matches(spark, extracted).withColumnRenamed("board_id", "capture_id")
+    by_colour = [f"{side}_{kind}_goals" for side in "hv" for kind in ("real", "awarded")]
+    assert_same(in_two_steps.drop(*by_colour), ingestion.ingest_matches(spark, data).drop(*by_colour))
+    home_icons = extraction.goal_icon_kinds(spark, data).where("team = 'home'")
+    assert rows(in_two_steps, "capture_id", "h_awarded_goals") == rows(home_icons, "capture_id", "awarded_goals")
+
+
 @pytest.mark.parametrize("writes_before_stop", [1, 2, 3, 4])
 def test_a_stopped_run_does_only_the_remaining_writes(spark, tmp_path, writes_before_stop):
     captures = [capture(n, page(f"T{n}", goals=(n, 0), home_cards=["Zahia"])) for n in range(10, 20)]
@@ -168,5 +180,5 @@ def test_pages_survive_the_trip_through_loose_files_byte_for_byte(spark, tmp_pat
 
     assert rows(report.where("loaded"), "capture_id", "n_bytes") == [(-1, 18), (0, 5)]
     assert stored(out, "match_pages").column_names == SCHEMAS["match_pages"].names
-    assert_same(Tables(spark, out)["match_pages"], Tables(spark, data)["match_pages"].where("capture_id < 1").distinct())
+    assert_same(Tables(spark, out)["match_pages"], arrow_table("match_pages", captures[:2]))
     assert rows(stored(out, "missing_pages"), "file_name") == [("1.html",), ("2.html",), ("3.html",)]

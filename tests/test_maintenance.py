@@ -37,8 +37,8 @@ def test_only_new_matches_are_inserted_and_a_second_run_adds_nothing(spark, tmp_
         capture(6, page("Old", "Away"), week=2),
     ]
     folder = write_tables(tmp_path, history=[match("Old", "Away")], match_pages=captures)
-    actions = [action for _, action in rows(maintenance.ingest_new_matches(spark, folder, folder), "capture_id", "action")]
-    assert actions == ["stored", "superseded", "inserted", "conflict", "conflict", "conflict"]
+    actions = dict(rows(maintenance.ingest_new_matches(spark, folder, folder), "capture_id", "action"))
+    assert list(actions.values()) == ["stored", "superseded", "inserted", "conflict", "conflict", "conflict"]
     assert rows(stored(folder, "conflicting_captures"), "capture_id") == [(4,), (5,), (6,)]
     assert rows(stored(folder, "games"), "match_id", "h_total_goals") == [("L_1_1_New_Away", 1), ("L_1_1_Old_Away", 0)]
 
@@ -141,7 +141,7 @@ def test_a_history_with_other_column_spellings_can_be_imported(spark, tmp_path):
     history = [match("Home", "Away", goals=(2, 1), h_5defenseurs=1)]
     for name in HISTORY:
         table = arrow_table(name, history)
-        respelled = [column.replace("defenseurs", "défenseurs").replace("awarded", "game") for column in table.column_names]
+        respelled = [old.replace("defenseurs", "défenseurs").replace("awarded", "game") for old in table.column_names]
         pq.write_table(table.rename_columns(respelled), tmp_path / f"{name}.parquet")
     out = str(tmp_path / "out")
     assert rows(maintenance.import_history(spark, str(tmp_path), out)) == [("L_1_1_Home_Away", 1, 1, 3, 1)]

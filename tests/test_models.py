@@ -81,7 +81,8 @@ def test_changing_held_out_goals_changes_no_prediction(spark, tmp_path):
 def test_a_play_is_predicted_from_earlier_weeks_only(spark, tmp_path):
     def predicted(name: str, from_week_3: dict):
         history = [
-            match("A", f"T{week}", week, season_nb=season, h_valise=week % 2) | (from_week_3 if (season, week) > (2, 2) else {})
+            match("A", f"T{week}", week, season_nb=season, h_valise=week % 2)
+            | (from_week_3 if (season, week) > (2, 2) else {})
             for season in (1, 2)
             for week in range(1, 6)
         ]
@@ -95,7 +96,8 @@ def test_a_play_is_predicted_from_earlier_weeks_only(spark, tmp_path):
 
 
 def test_models_predict_even_with_nothing_to_train_on(spark, tmp_path):
-    folder = write_tables(tmp_path, history=[match("A", "B")], league_requests=[league_request(1, 4)], bonus_rules=RULES)
+    requests = [league_request(1, 4)]
+    folder = write_tables(tmp_path, history=[match("A", "B")], league_requests=requests, bonus_rules=RULES)
     assert rows(predictions.match_outcome_model(spark, folder), *OUTCOMES) == [pytest.approx((1 / 3,) * 3)]
     assert rows(predictions.bonus_play_model(spark, folder), "probability") == [pytest.approx((0.5,))] * 2
     assert all(goals >= 0 for (goals,) in rows(predictions.expected_goals_model(spark, folder), "expected_goals"))
@@ -131,7 +133,9 @@ def test_a_single_style_is_one_cluster(spark, tmp_path):
 
 def test_recommendations_come_from_peers_and_leave_out_the_own_squad(spark, tmp_path):
     squads = {("Ab", 1, "L"): "Old Star Both", ("Ab", 2, "L"): "Both", ("Cd", 2, "L"): "Star", ("Ef", 1, "M"): "Far"}
-    boards = [board(n, team, None, season_nb=season, league_id=league) for n, (team, season, league) in enumerate(squads)]
+    boards = [
+        board(n, team, None, season_nb=season, league_id=league) for n, (team, season, league) in enumerate(squads)
+    ]
     scorers = [
         {"board_id": n, "pos": pos, "team": "home", "name": name}
         for n, names in enumerate(squads.values())

@@ -5,6 +5,7 @@ from html.parser import HTMLParser
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import block, capture, card, element, frame, page, panel, scorer
 from tests.compare import rows
@@ -56,6 +57,7 @@ def test_elements_are_found_however_they_are_written(spark):
         f'<a href=/x/ class="{TEAM}">Open<a href=/y/>er</a>!</a>?': ["Opener!"],
         f'<img class="{TEAM}">After a void tag<b class="{TEAM}"></b>': ["", ""],
         f'<b class="{TEAM}">Stray</i> end tag</b>': ["Stray end tag"],
+        f'<b class="{TEAM}">&#{"0" * 5000}233; &#{"9" * 5000};</b>': ["é \ufffd"],
         f'<b class="{TEAM}">Cut <i>off': ["Cut off"],
         f'<b class="{TEAM}">Cut in a tag<b class="{TEAM}': ["Cut in a tag"],
         f'<b class="{TEAM}">Cut in a comment<!-- <b class="{TEAM}">': ["Cut in a comment"],
@@ -82,6 +84,12 @@ def test_first_panel_leaves_out_earlier_meetings(spark):
     assert rows(pages.first_panel_scorers(parsed)) == [(0, 0, "visitor", "Now", 2, (12, 93))]
 
 
+def test_bytes_that_are_not_utf8_spoil_only_their_own_characters(spark):
+    latin = page("Été", "Away").replace("<body>", '<body title="é">').encode("latin-1")
+    captures = frame(spark, "match_pages", [capture(1, None)]).withColumn("html", F.lit(latin).cast("string"))
+    assert rows(pages.parse_pages(captures).select("h_team", "fault")) == [("\ufffdt\ufffd", None)]
+
+
 def test_a_long_page_is_read_to_its_end(spark):
     html = panel() + "<li><p>bravo</p></li>" * 50_000 + card("home", "Miroir")
     assert rows(pages.cards(parse(spark, html)), "bonus") == [("miroir",)]

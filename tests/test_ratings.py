@@ -51,7 +51,8 @@ def colley_by_hand(results: list[tuple]) -> list[tuple]:
         target[pair] += np.sign(home_goals - visitor_goals) * np.array([0.5, -0.5])
     played = meetings.sum(axis=1)
     rating = np.linalg.solve(np.diag(2 + played) - meetings, target)
-    return [(*team, int(n), own, faced) for team, n, own, faced in zip(teams, played, rating, meetings @ rating / played)]
+    faced = meetings @ rating / played
+    return [(*team, int(played[n]), rating[n], faced[n]) for n, team in enumerate(teams)]
 
 
 @pytest.mark.parametrize("rate, by_hand", [(ratings.elo, elo_by_hand), (ratings.schedule_adjusted, colley_by_hand)])
@@ -69,11 +70,14 @@ class TestTeamRatings:
 
     def test_with_a_league_too_large_for_one_task(self, spark, rate, by_hand):
         random = Random(6)
+        # League, division, clubs and matches per week. Clubs A and K each link two divisions.
+        divisions = [("Huge", 1, "ABCDEFGH", 9), ("Huge", 2, "AIJ", 2), ("Huge", 3, "XYZ", 2)]
+        divisions += [("Large", 1, "KLM", 2), ("Large", 2, "KNO", 2), ("Large", 3, "XYZ", 2), ("Small", 1, "AB", 1)]
         games = [
-            match(*random.sample("ABCDEFGHIJ", 2), week, (random.randrange(3), 1), league_id=league, season_nb=season)
-            for league, per_week in (("Huge", 9), ("Large", 8), ("Small", 1))
-            for season, week in ((1, 0), (1, 10), (2, 2 + len(league)), (2, 9))
-            for _ in range(per_week)
+            match(*random.sample(clubs, 2), week, (random.randrange(3), 1), league_id=league, **place)
+            for league, division, clubs, per_week in divisions
+            for season, week in ((1, 0), (1, 10), (10, 2), (2, 9))
+            for place in [{"season_nb": season, "division": division}] * per_week
         ]
         self.check(frame(spark, "games", games), rate, by_hand, group_limit=10)
 
@@ -82,9 +86,11 @@ def test_win_rank_solves_its_equations(spark):
     random = Random(7)
     names = [f"M{number}" for number in range(30)]
     played = [(*random.sample(names[:24], 2), random.randrange(3), 1) for _ in range(70)]
-    played += [("M24", "M0", 1, 0), ("M25", "M26", 1, 1), ("M27", "M28", 0, 1), ("M28", "M29", 0, 1), ("M29", "M27", 0, 1)]
+    played += [("M24", "M0", 1, 0), ("M25", "M26", 1, 1)]
+    played += [("M27", "M28", 0, 1), ("M28", "M29", 0, 1), ("M29", "M27", 0, 1)]
     boards = [board(n, score=f"{a} - {b}", h_player=home, v_player=away) for n, (home, away, a, b) in enumerate(played)]
-    ignored = [board(-1, score="9 - 0", link="link/0"), board(-2, h_player=None), board(-3, h_player="A B", v_player="A_B")]
+    ignored = [board(-1, score="9 - 0", link="link/0"), board(-2, h_player=None)]
+    ignored.append(board(-3, h_player="A B", v_player="A_B"))
 
     defeats = np.zeros((30, 30))
     for home, away, home_goals, away_goals in played:

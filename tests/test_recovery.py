@@ -17,7 +17,8 @@ def match_page(number: int) -> str:
     random, sides = Random(number // 2), ["home", "visitor"][:: 1 if number % 2 else -1]
     cards = "".join(card(side, label) for side, label in zip(sides, random.sample(LABELS, 2)))
     goals = block(*[scorer(side, f"Player {random.randrange(30)}", random.randrange(1, 3)) for side in sorted(sides)])
-    return f'<main><h1 class="banner">Match</h1>{panel(f"H{number}", f"V{number}", "1 - 1", goals)}<div>{cards}</div></main>'
+    board = panel(f"H{number}", f"V{number}", "1 - 1", goals)
+    return f'<main><h1 class="banner">Match</h1>{board}<div>{cards}</div></main>'
 
 
 def redesigned(html: str, kinds) -> str:
@@ -53,7 +54,8 @@ def test_card_sides_are_not_guessed_without_evidence(spark, tmp_path):
 
 
 def test_both_redesigns_in_the_samples_are_learned(spark, samples):
-    learned = rows(learned_page_classes(spark, str(samples / "sf0.01")).where("verdict = 'learned'"), "kind", "css_class")
+    verdicts = learned_page_classes(spark, str(samples / "sf0.01"))
+    learned = rows(verdicts.where("verdict = 'learned'"), "kind", "css_class")
     assert [kind for kind, _ in learned] == sorted([*MATCH_PAGE_KINDS, *CARDS])
     # One redesign changed only the first token of each class, which shows what the right answer is.
     by_ending = {name.partition(" ")[2]: kind for name, kind in DEFAULT_CLASSES.kinds().items()}

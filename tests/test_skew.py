@@ -20,7 +20,7 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
+    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     totals = facts.groupBy("key").count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,7 +65,17 @@ def all_groups_crowded(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "job",
-    ["league_standings", "standings_by_week", "luckiest_teams", "team_streaks", "opponent_bonuses_left", "score_versions"],
+    [
+        "league_standings",
+        "standings_by_week",
+        "luckiest_teams",
+        "team_streaks",
+        "title_race",
+        "schedule_conflicts",
+        "opponent_bonuses_left",
+        "bonus_balance_by_week",
+        "score_versions",
+    ],
 )
 def test_results_hold_when_groups_count_as_crowded(spark, tmp_path, all_groups_crowded, job):
     folder = write_tables(tmp_path, **MessyLeagues(4).tables())
@@ -78,7 +88,7 @@ def test_model_features_are_the_same_either_way(spark):
 
 
 def test_a_key_with_a_third_of_the_rows_is_crowded(spark):
-    table = spark.range(3 * skew.GROUP_LIMIT + 3).selectExpr("id div 100 AS even", "if(id % 3 = 0, -1, id div 100) AS hot")
+    table = spark.range(3 * skew.GROUP_LIMIT + 3).selectExpr("id div 100 AS even", "if(id % 3 = 0, -1, even) AS hot")
     assert skew.is_crowded(table, ["hot"]) and not skew.is_crowded(table, ["even"])
 
 

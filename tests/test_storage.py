@@ -24,10 +24,10 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     def stop_halfway(path: str) -> None:
-        Path(path).mkdir()
+        Path(path).mkdir(parents=True)
         raise InterruptedError
 
-    versions = storage.Versions(spark, str(tmp_path))
+    versions = storage.Versions(spark, str(tmp_path / "odd [name] {1,2}"))
     with pytest.raises(InterruptedError):
         versions.write_once(1, stop_halfway)
     assert list(versions.newest_first()) == []

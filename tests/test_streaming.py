@@ -62,7 +62,7 @@ def test_partners_pair_whichever_comes_first(spark, tmp_path):
 
 def test_played_totals_add_up_once_per_arriving_row(spark, tmp_path):
     played = match("A", "B", h_ubereats=1)
-    still = write_tables(tmp_path / "still", games=[played] * 2, team_requests=[team_request(1, "A")], bonus_rules=RULES)
+    still = write_tables(tmp_path, games=[played] * 2, team_requests=[team_request(1, "A")], bonus_rules=RULES)
     feed = Feed(spark, tmp_path, history.track_remaining_bonuses, tables_dir=still)
 
     def left(answers):

@@ -44,10 +44,16 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*)(.*)>", re.ASCII | re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _PAGE_END = "</>"
 _PAGES_AT_ONCE = 1000
 
 
+def _decode(text: str) -> str:
+    """Resolve entities. A number too long for Python to read is shortened to one that is just as invalid."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _read_tag(markup: str) -> tuple[str, int, str | None, str | None]:
     """A tag's name, its step in depth (1 opens, -1 closes), its class and its fill. Other markup has no name."""
     tag = _TAG.fullmatch(markup)
@@ -55,7 +61,7 @@ def _read_tag(markup: str) -> tuple[str, int, str | None, str | None]:
         return (tag[2].lower(), -1, None, None) if tag else ("", 0, None, None)
     name, attributes = tag[2].lower(), {}
     for key, *value, closing_slash in _ATTRIBUTE.findall(tag[3]):
-        attributes.setdefault(closing_slash or key.lower(), unescape("".join(value)))
+        attributes.setdefault(closing_slash or key.lower(), _decode("".join(value)))
     return name, int(name not in VOID_TAGS and "/" not in attributes), attributes.get("class"), attributes.get("fill")
 
 
@@ -188,7 +194,7 @@ class _Tags:
         def decoded(positions: np.ndarray) -> pa.Array:
             runs = self.texts.take(positions)
             escaped = pc.match_substring(runs, "&")
-            plain = pa.array(map(unescape, runs.filter(escaped).to_pylist()), pa.string())
+            plain = pa.array(map(_decode, runs.filter(escaped).to_pylist()), pa.string())
             return pc.replace_with_mask(runs, escaped, plain)
 
         joined = pc.binary_join(_ranges(elements, self.ends[elements], decoded), "")
@@ -226,4 +232,4 @@ def find_elements(html: Column | str, **kinds: tuple[tuple[str, ...] | None, tup
 
     lists = {kind: pa.list_(pa.struct({name: FIELDS[name] for name in fields})) for kind, (_, fields) in kinds.items()}
     # Marked nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
-    return F.arrow_udf(read_pages, from_arrow_type(pa.struct(lists))).asNondeterministic()(html)
+    return F.arrow_udf(read_pages, from_arrow_type(pa.struct(lists))).asNondeterministic()(F.make_valid_utf8(html))

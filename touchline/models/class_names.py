@@ -1,21 +1,24 @@
 """Learning which new class names replaced the known ones after the site was rebuilt.
 
-A rebuild changes the names but hardly the pages: a score still stands in the same place and reads like a
-score, and a match captured before and after shows the same cards. Known elements on accepted pages tell
-which kinds each such clue points to, and the elements of an unknown class then vote with their clues.
+A rebuild changes the names but hardly the pages: a score still stands in the same place and reads like a score, and
+a match captured before and after shows the same cards. Known elements on accepted pages tell which kinds each such
+clue points to, and the elements of an unknown class then vote with their clues.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.errors import InputError
 from touchline.functions.columns import first_name_where
 from touchline.operators.pages import parse_pages
 from touchline.operators.skew import lookup
 from touchline.page_classes import PageClasses
 
+CLUES = ["place", "pattern", "text", "same_match"]
+
 # A class is taken for a kind only if this share of its elements stand where that kind is known to stand,
 MIN_COVERAGE = 0.5
-# and if its votes for that kind lead those for the next by this much. Otherwise nothing is guessed.
+# and if its score for that kind leads that for the next by this much. Otherwise nothing is guessed.
 MIN_LEAD = 0.03
 
 # A rebuild renames a dozen classes. Thousands mean that the pages are not what this method assumes.
@@ -26,67 +29,71 @@ def outline_pages(pages: DataFrame, classes: PageClasses) -> DataFrame:
     """Each distinct capture's ``fault`` and its ``elements`` that have a class, with their ``kind`` if known."""
     kinds = F.create_map(*[F.lit(part) for pair in classes.kinds().items() for part in pair])
 
-    def described(element: Column) -> Column:
+    def with_clues(element: Column) -> Column:
         pattern = F.regexp_replace(F.regexp_replace(element["text"], r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
-        clues = {
-            "place": element["place"],
-            "pattern": F.xxhash64(pattern),
-            "text": F.xxhash64(element["text"]),
-            "same_match": F.xxhash64("game_link", element["text"]),
-        }
         return F.struct(
             element["css_class"].alias("css_class"),
             F.try_element_at(kinds, element["css_class"]).alias("kind"),
-            F.create_map(*[part for clue, value in clues.items() for part in (F.lit(clue), value)]).alias("clues"),
+            element["place"].alias("place"),
+            F.xxhash64(pattern).alias("pattern"),
+            F.xxhash64(element["text"]).alias("text"),
+            F.xxhash64("game_link", element["text"]).alias("same_match"),
         )
 
-    outlined = parse_pages(pages, classes, classed=(None, ("css_class", "place", "text")))
-    outlined = outlined.select("capture_id", "fault", F.transform("found.classed", described).alias("elements"))
-    return outlined.dropDuplicates(["capture_id"])
+    parsed = parse_pages(pages, classes, classed=(None, ("css_class", "place", "text")))
+    outlines = parsed.select("capture_id", "fault", F.transform("found.classed", with_clues).alias("elements"))
+    return outlines.dropDuplicates(["capture_id"])
 
 
-def judge_classes(outlines: DataFrame) -> DataFrame:
-    """For each unknown class, its likeliest ``kind`` and a ``verdict``: ``learned``, ``unsure`` or ``unrelated``."""
-    elements = outlines.select("fault", F.col("elements.kind").alias("kinds_on_page"), F.inline("elements"))
-    clues = elements.select("fault", "css_class", "kind", F.explode("clues").alias("clue", "value"))
-    examples = elements.where("fault IS NULL AND kind IS NOT NULL")
-    kind_sizes = examples.groupBy("kind").agg(F.count("*").alias("examples"))
-
-    # A clue's vote is split by how typical it is of each kind, so that common kinds have no head start.
-    known = clues.where("fault IS NULL AND kind IS NOT NULL").groupBy("clue", "value", "kind").count()
-    unknown = clues.where(F.isnull("kind")).groupBy("clue", "value", "css_class").agg(F.count("*").alias("voters"))
+def _scores(examples: DataFrame, strangers: DataFrame) -> DataFrame:
+    """Per unknown class and kind, the mean ``score`` over the clues and how many elements are ``in_place``."""
+
+    def tally(elements: DataFrame, label: str) -> DataFrame:
+        return elements.unpivot(label, CLUES, "clue", "value").groupBy("clue", "value", label).count()
+
+    voters = tally(strangers, "css_class").withColumnRenamed("count", "voters")
+    # A clue's vote is split by how typical it is of each of the eleven kinds, so common kinds have no head start.
+    kind_sizes = F.broadcast(examples.groupBy("kind").agg(F.count("*").alias("examples")))
     typical = F.col("count") / F.col("examples")
     pointers = (
-        lookup(known, unknown.select("clue", "value").distinct(), ["clue", "value"], "semi")
-        .join(F.broadcast(kind_sizes), "kind")
+        lookup(tally(examples, "kind"), voters.select("clue", "value").distinct(), ["clue", "value"], "semi")
+        .join(kind_sizes, "kind")
         .withColumn("share", typical / F.sum(typical).over(Window.partitionBy("clue", "value")))
     )
-    votes = (
-        unknown.join(pointers, ["clue", "value"])
+    # One abstention per clue keeps a single voter from deciding it.
+    turnout = F.sum("votes").over(Window.partitionBy("css_class", "clue")) + 1
+    return (
+        voters.join(pointers, ["clue", "value"])
         .groupBy("css_class", "clue", "kind")
-        .agg(F.sum(F.col("voters") * F.col("share")).alias("votes"), F.sum("voters").alias("voters"))
-        .withColumn("vote", F.col("votes") / (F.sum("votes").over(Window.partitionBy("css_class", "clue")) + 1))
+        .agg(F.expr("sum(voters * share) AS votes"), F.sum("voters").alias("voters"))
+        .withColumn("vote", F.col("votes") / turnout)
         .groupBy("css_class", "kind")
-        .agg((F.sum("vote") / 4).alias("score"), F.expr("sum(if(clue = 'place', voters, 0)) AS in_place"))
+        .agg((F.sum("vote") / len(CLUES)).alias("score"), F.expr("sum(if(clue = 'place', voters, 0)) AS in_place"))
     )
 
-    # A class that replaced a kind is not found on pages that still have that kind's known class.
-    strangers = elements.where(F.isnull("kind"))
+
+def judge_classes(outlines: DataFrame) -> DataFrame:
+    """For each unknown class, its likeliest ``kind`` and a ``verdict``: ``learned``, ``unsure`` or ``unrelated``."""
+    elements = outlines.select("fault", F.array_distinct("elements.kind").alias("kinds_on_page"), F.inline("elements"))
+    examples, strangers = elements.where("fault IS NULL AND kind IS NOT NULL"), elements.where("kind IS NULL")
     sizes = strangers.groupBy("css_class").agg(F.count("*").alias("elements"))
-    beside = (
-        strangers.select("css_class", F.explode(F.array_distinct("kinds_on_page")).alias("kind"))
-        .groupBy("css_class", "kind")
-        .agg(F.count("*").alias("beside"))
-    )
-    by_score = Window.partitionBy("css_class").orderBy(F.desc("eligible"), F.desc("score"), "kind")
-    runner_up = F.lead(F.when(F.col("eligible"), F.col("score"))).over(by_score)
-    verdict = first_name_where({"unrelated": ~F.col("eligible"), "unsure": F.col("lead") < MIN_LEAD}, "learned")
-    return (
-        votes.join(beside, ["css_class", "kind"], "left")
+
+    # A class that replaced a kind is not found on pages that still have that kind's known class.
+    beside = strangers.select("css_class", F.explode("kinds_on_page").alias("kind"))
+    beside = beside.groupBy("css_class", "kind").agg(F.count("*").alias("beside"))
+    options = (
+        _scores(examples, strangers)
+        .join(beside, ["css_class", "kind"], "left")
         .join(sizes, "css_class")
         .withColumn("coverage", F.col("in_place") / F.col("elements"))
         .withColumn("eligible", F.expr(f"coverage >= {MIN_COVERAGE} AND 2 * coalesce(beside, 0) < elements"))
-        .withColumns({"choice": F.row_number().over(by_score), "lead": F.col("score") - F.coalesce(runner_up, F.lit(0))})
+    )
+
+    best_first = Window.partitionBy("css_class").orderBy(F.desc("eligible"), F.desc("score"), "kind")
+    runner_up = F.coalesce(F.lead(F.when(F.col("eligible"), F.col("score"))).over(best_first), F.lit(0))
+    verdict = first_name_where({"unrelated": ~F.col("eligible"), "unsure": F.col("lead") < MIN_LEAD}, "learned")
+    return (
+        options.withColumns({"choice": F.row_number().over(best_first), "lead": F.col("score") - runner_up})
         .where("choice = 1")
         .select("css_class", "kind", verdict.alias("verdict"), "elements", "coverage", "score", "lead")
     )
@@ -96,16 +103,15 @@ def with_learned(classes: PageClasses, verdicts: DataFrame) -> PageClasses:
     """The known classes together with those that :func:`judge_classes` learned."""
     learned = verdicts.where("verdict = 'learned'").select("css_class", "kind").take(MAX_LEARNED_CLASSES + 1)
     if len(learned) > MAX_LEARNED_CLASSES:
-        raise ValueError(f"More than {MAX_LEARNED_CLASSES} class names seem to have replaced the known ones")
+        raise InputError(f"More than {MAX_LEARNED_CLASSES} class names seem to have replaced the known ones")
     return classes.extended(dict(learned))
 
 
 def affected_captures(outlines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Captures that hold a renamed class: the ``old_fault``, ``renamed_kinds`` and whether any is ``unsure``."""
-    renamed = verdicts.where("verdict != 'unrelated'").select("css_class", "kind", "verdict")
-    held = outlines.select("capture_id", F.col("fault").alias("old_fault"), F.explode("elements.css_class").alias("css_class"))
     return (
-        held.join(renamed, "css_class")
+        outlines.selectExpr("capture_id", "fault AS old_fault", "explode(elements.css_class) AS css_class")
+        .join(verdicts.where("verdict != 'unrelated'"), "css_class")
         .groupBy("capture_id", "old_fault")
         .agg(
             F.expr("array_sort(collect_set(kind) FILTER (WHERE verdict = 'learned')) AS renamed_kinds"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, FIXTURE, LONGEST_SEASON, STORED_COUNTERS, TEAM, WEEK
 from touchline.functions.columns import any_of, first_name_where, names_where, row_total, sums
+from touchline.operators.history import all_equal
 from touchline.operators.sides import by_side
-from touchline.operators.skew import lookup
+from touchline.operators.skew import lookup, with_group_values
 
 
 def _rules() -> dict[str, dict[str, Column]]:
@@ -93,18 +94,18 @@ def match_totals(games: DataFrame, bonus: DataFrame, added: DataFrame | None = N
 
 def match_id_collisions(games: DataFrame) -> DataFrame:
     """Match ids under which more than one ordered pair of teams is stored."""
-    pairs = games.groupBy("match_id", "h_teamid", "v_teamid").agg(
+    colliding = games.groupBy("match_id").agg(all_equal("h_teamid", "v_teamid").alias("alike")).where("NOT alike")
+    pairs = lookup(games, colliding, ["match_id"], "semi").groupBy("match_id", "h_teamid", "v_teamid").agg(
         F.count("*").alias("games_rows"), F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week")
     )
     team_ids = F.sort_array(F.array_union(F.collect_set("h_teamid"), F.collect_set("v_teamid")))
-    per_id = pairs.groupBy("match_id").agg(
+    return pairs.groupBy("match_id").agg(
         F.count("*").alias("pairings"),
         F.sum("games_rows").alias("games_rows"),
         team_ids.alias("team_ids"),
         F.min("first_week").alias("first_week"),
         F.max("last_week").alias("last_week"),
     )
-    return per_id.where("pairings > 1")
 
 
 def team_id_collisions(games: DataFrame) -> DataFrame:
@@ -119,11 +120,13 @@ def team_id_collisions(games: DataFrame) -> DataFrame:
     ).where("divisions > 1")
 
 
-def schedule_conflicts(games: DataFrame) -> DataFrame:
-    """Teams with more than one appearance in a week of their division."""
+def schedule_conflicts(games: DataFrame, crowded: bool = True) -> DataFrame:
+    """Teams with more than one appearance in a week of their division. Only their opponents are gathered."""
+    team_week = [*DIVISION, WEEK, "team_id"]
+    sides = by_side(games.select(*FIXTURE).distinct())
     return (
-        by_side(games.select(*FIXTURE).distinct())
-        .groupBy(*DIVISION, WEEK, "team_id")
-        .agg(F.count("*").alias("appearances"), F.sort_array(F.collect_set("opponent_id")).alias("opponents"))
+        with_group_values(sides, team_week, {"appearances": "count(*)"}, crowded)
         .where("appearances > 1")
+        .groupBy(*team_week, "appearances")
+        .agg(F.sort_array(F.collect_set("opponent_id")).alias("opponents"))
     )

@@ -4,57 +4,71 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import lookup
+from touchline.operators.skew import is_crowded
 from touchline.sources.storage import materialize
 
 STEPS_PER_CYCLE = 10
 MAX_CYCLES = 200
 
+# What is left of each equation before a cycle, and after each of its steps.
+_ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+_GAINS = [f"({before} - {after})" for before, after in zip(_ERRORS, _ERRORS[1:])]
+
 
 def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The ``value`` of each ``node`` such that value = constant + sum of weight x value of source.
 
-    ``constants`` has one row ``(node, constant)`` per unknown and ``terms`` has ``(node, source, weight)``.
-    The weights must shrink any error that is passed through them again and again.
+    ``constants`` has one row ``(node, constant)`` per unknown and ``terms`` has ``(node, source, weight)``. The
+    weights must shrink any error that is passed through them again and again.
 
-    A cycle passes the remaining error through the weights several times, one join each, then takes the
-    combination of those steps that leaves the least error (restarted GMRES; Saad and Schultz, 1986).
-    That needs about half the joins of plain iteration. Only a few sums per cycle leave the executors.
+    A cycle passes the remaining error through the weights several times, one join each, then takes the combination
+    of those steps that leaves the least error (restarted GMRES; Saad and Schultz, 1986). That needs about half the
+    joins of plain iteration. Only a few sums per cycle leave the executors.
     """
     # A weightless term from each node to itself carries the node's earlier steps through the joins.
     own = constants.selectExpr("node", "node AS source", "0D AS weight", "true AS own")
     links = materialize(terms.withColumn("own", F.lit(False)).unionByName(own))
+    cycle = _cycle_sql(is_crowded(links, ["source"]))
     state = constants.selectExpr("node", "0D AS value", "double(constant) AS error_0")
-    errors = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
     for _ in range(MAX_CYCLES):
-        for last, following in zip(errors, errors[1:]):
-            carried = [F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in ["value", *errors[: errors.index(following)]]]
-            passed = lookup(links, state.withColumnRenamed("node", "source"), ["source"])
-            state = passed.groupBy("node").agg(*carried, F.expr(f"sum(weight * {last}) AS {following}"))
-        state = materialize(state)
-
-        extra, worst_error = _best_combination(state, errors)
-        steps = list(zip(extra.tolist(), errors, errors[1:]))
-        value = " + ".join(["value", *[f"{1 + share!r}D * {error}" for share, error, _ in steps]])
-        left = " - ".join([errors[-1], *[f"({share!r}D) * ({error} - {after})" for share, error, after in steps]])
-        state = state.selectExpr("node", f"{value} AS value", f"{left} AS error_0")
+        steps = materialize(links.sparkSession.sql(cycle, links=links, state=state))
+        shares, worst_error = _best_combination(steps)
+        gained = " + ".join(f"{1 + share!r}D * {error}" for share, error in zip(shares, _ERRORS))
+        cancelled = " + ".join(f"{share!r}D * {gain}" for share, gain in zip(shares, _GAINS))
+        state = steps.selectExpr("node", f"value + {gained} AS value", f"{_ERRORS[-1]} - ({cancelled}) AS error_0")
         if worst_error <= tolerance:
             return state.drop("error_0")
     raise ArithmeticError(f"The equations did not settle within {MAX_CYCLES} cycles")
 
 
-def _best_combination(state: DataFrame, errors: list[str]) -> tuple[np.ndarray, float]:
+def _cycle_sql(crowded: bool) -> str:
+    """One cycle as one statement, so that the links are shuffled once for all its steps.
+
+    Each step's result is already partitioned for the next join. With a crowded source that is given up for a join
+    that can be split, as in ``skew.lookup``.
+    """
+    splittable = "hash(link.source) = hash(state.node) AND" if crowded else ""
+    sql = "SELECT * FROM {state}"
+    for step in range(STEPS_PER_CYCLE):
+        carried = ", ".join(f"sum(if(own, {name}, 0)) AS {name}" for name in ["value", *_ERRORS[: step + 1]])
+        sql = f"""
+            SELECT /*+ SHUFFLE_HASH(state) */ link.node, {carried}, sum(weight * error_{step}) AS error_{step + 1}
+            FROM {{links}} link JOIN ({sql}) state ON {splittable} link.source = state.node
+            GROUP BY link.node"""
+    return sql
+
+
+def _best_combination(steps: DataFrame) -> tuple[list[float], float]:
     """How much more of each step best cancels the last error, and the greatest size of that error."""
-    gains = [f"({error} - {after})" for error, after in zip(errors, errors[1:])]
-    vectors = [*gains, errors[-1]]
+    vectors = [*_GAINS, _ERRORS[-1]]
     upper = np.triu_indices(len(vectors))
     products = ", ".join(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in zip(*upper))
-    totals, worst = state.selectExpr(f"array({products})", f"coalesce(max(abs({errors[-1]})), 0)").first()
+    totals, worst = steps.selectExpr(f"array({products})", f"coalesce(max(abs({_ERRORS[-1]})), 0)").first()
 
     gram = np.zeros((len(vectors), len(vectors)))
     gram[upper] = gram.T[upper] = totals
     scale = np.sqrt(np.diag(gram)[:-1])
     scale[scale == 0] = 1
-    scaled = gram[:-1, :-1] / scale / scale[:, None]
-    return np.linalg.lstsq(scaled, gram[:-1, -1] / scale, rcond=1e-13)[0] / scale, worst
+    shares = np.linalg.lstsq(gram[:-1, :-1] / scale / scale[:, None], gram[:-1, -1] / scale, rcond=1e-13)[0]
+    return (shares / scale).tolist(), worst

@@ -9,7 +9,7 @@ from touchline.functions.calendar import has_valid_size, matches_per_week, seaso
 from touchline.functions.columns import first_name_where
 from touchline.functions.markup import find_elements
 from touchline.operators.history import division_teams
-from touchline.operators.matches import CAPTURE_ORDER
+from touchline.operators.pages import CAPTURE_ORDER
 from touchline.operators.skew import latest, lookup
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 

@@ -7,23 +7,16 @@ a team's matches are summed per week first, so a window never sees more rows tha
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, DIVISION, TEAM, WEEK
+from touchline.domain import BUDGETED, TEAM, WEEK
 from touchline.functions.calendar import season_weeks
 from touchline.functions.columns import any_of, sums
 from touchline.operators.allowances import with_allowances
-from touchline.operators.history import clean_matches
-from touchline.operators.leagues import division_sizes
 from touchline.operators.sides import by_bonus, by_side
-from touchline.operators.skew import lookup, running_totals
+from touchline.operators.skew import running_totals
 
 SIZED_TEAM = [*TEAM, "nb_players"]
 
 
-def sized_matches(games: DataFrame, bonus: DataFrame, league_requests: DataFrame) -> DataFrame:
-    """Clean matches of the divisions with a valid size, with that size."""
-    return lookup(clean_matches(games, bonus), division_sizes(league_requests), DIVISION)
-
-
 def _team_weeks() -> WindowSpec:
     return Window.partitionBy(*TEAM).orderBy(WEEK)
 

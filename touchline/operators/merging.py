@@ -11,7 +11,7 @@ from touchline.domain import DIVISION, FIXTURE, SIDES, STORED_COUNTERS, WEEK
 from touchline.functions import ids
 from touchline.functions.columns import first_name_where, row_total
 from touchline.operators.history import all_equal, per_match_id
-from touchline.operators.matches import CAPTURE_ORDER
+from touchline.operators.pages import CAPTURE_ORDER
 from touchline.operators.sides import by_side
 from touchline.operators.skew import latest, lookup
 from touchline.sources.schemas import MATCH_COLUMNS

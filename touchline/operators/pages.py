@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.domain import ICON_COLOURS, SIDES
+from touchline.domain import DIVISION, ICON_COLOURS, SIDES, WEEK
 from touchline.functions import text
 from touchline.functions.calendar import utc_day
 from touchline.functions.columns import first_name_where
 from touchline.functions.ids import underscored
 from touchline.functions.markup import find_elements
 from touchline.operators.sides import by_side
+from touchline.operators.skew import latest
 from touchline.page_classes import DEFAULT_CLASSES, MATCH_PAGE_KINDS, PageClasses
 
+CAPTURE_ORDER = ["captured_at", "capture_id"]
+
 # What the rules below need to know about each kind of element.
 ELEMENT_FIELDS = {
     **dict.fromkeys(["team", "manager", "score"], ("text",)),
@@ -152,21 +155,70 @@ def first_panel_scorers(parsed: DataFrame) -> DataFrame:
     )
 
 
-def icon_kinds(parsed: DataFrame) -> DataFrame:
-    """Each side's icons on accepted pages, counted by the kind of goal that their colour means."""
+def _icons_of(icons: str, kind: str) -> Column:
+    """How many of the icons have the colour of a kind of goal."""
+    return F.size(F.filter(icons, lambda fill: F.lower(fill) == ICON_COLOURS[kind].lower())).cast("bigint")
 
-    def icons_of(colour: str) -> Column:
-        return F.size(F.filter("icons", lambda fill: F.lower(fill) == colour.lower())).cast("bigint")
 
+def icon_kinds(parsed: DataFrame) -> DataFrame:
+    """Each side's icons on accepted pages, counted by the kind of goal that their colour means."""
     return (
         by_side(accepted(parsed).select("capture_id", "h_icons", "v_icons"))
-        .withColumns({kind: icons_of(colour) for kind, colour in ICON_COLOURS.items()})
+        .withColumns({kind: _icons_of("icons", kind) for kind in ICON_COLOURS})
         .withColumn("other_icons", F.size("icons") - sum(map(F.col, ICON_COLOURS)))
         .select("capture_id", F.col("side").alias("team"), *ICON_COLOURS, "other_icons")
         .distinct()
     )
 
 
+def as_boards(parsed: DataFrame) -> DataFrame:
+    """Each distinct accepted capture as a ``scoreboards`` row, with its ``scorers`` and ``cards`` as lists."""
+    names = [F.get(f"found.{kind}.text", position).alias(name) for name, (kind, position) in NAME_POSITIONS.items()]
+    boards = accepted(parsed).select(
+        F.col("capture_id").alias("board_id"),
+        *DIVISION,
+        WEEK,
+        "game_link",
+        *names,
+        F.get("found.score.text", 0).alias("score_text"),
+        "captured_at",
+        _listed("h_scorers", "v_scorers").alias("scorers"),
+        _listed("found.home_card", "found.visitor_card").alias("cards"),
+    )
+    return boards.dropDuplicates(["board_id"])
+
+
+def board_tables(boards: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``scoreboards``, ``scorers`` and ``bonus_cards`` from the rows of :func:`as_boards`.
+
+    An icon in the colour of a game-awarded goal is one. Any other is a real goal, so totals equal those of ingestion.
+    """
+
+    def elements(listed: str, *values: Column) -> DataFrame:
+        rows = boards.select("board_id", F.posexplode(listed).alias("pos", "element"))
+        return rows.select("board_id", "pos", "element.team", *values)
+
+    element, awarded = F.col("element"), _icons_of("element.icons", "awarded_goals")
+    return {
+        "scoreboards": boards.drop("scorers", "cards"),
+        "scorers": elements(
+            "scorers",
+            _paragraph(element, 1).alias("name"),
+            (F.size("element.icons") - awarded).alias("real_goals"),
+            awarded.alias("awarded_goals"),
+            F.lit(0).cast("bigint").alias("own_goals"),
+        ),
+        "bonus_cards": elements("cards", _paragraph(element, 0).alias("label")),
+    }
+
+
+def recapture_queue(parsed: DataFrame) -> DataFrame:
+    """Links whose latest capture is rejected, with their ``attempts`` and whether one was ``accepted_before``."""
+    captures = parsed.select("game_link", *DIVISION, WEEK, "capture_id", "captured_at", "fault").distinct()
+    tally = [F.count("*").alias("attempts"), F.bool_or(F.isnull("fault")).alias("accepted_before")]
+    return rejected(latest(captures, ["game_link"], CAPTURE_ORDER, *tally))
+
+
 def score_mismatches(parsed: DataFrame) -> DataFrame:
     """Accepted captures whose displayed score is not their icon count."""
     return (

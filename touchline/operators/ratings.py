@@ -1,18 +1,21 @@
 """Ratings of clubs and teams, from the final results of fixtures (see ``history.results``).
 
-Leagues are rated independently of each other, and so are divisions. Those of ordinary size are bundled
-and rated many at a time inside tasks. One that is too large for a task is rated with joins instead.
+Leagues are rated independently of each other, and so are divisions. Those of ordinary size are bundled and rated
+many at a time inside tasks. One that is too large for a task is taken apart, and in the end rated with joins.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, TEAM, WEEK
+from touchline.domain import DIVISION, SIDES, WEEK
+from touchline.functions.columns import sums
 from touchline.operators.equations import solve
 from touchline.operators.sides import by_side
-from touchline.operators.skew import GROUP_LIMIT, bundle_groups, lookup
+from touchline.operators.skew import GROUP_LIMIT, bundle_groups, lookup, with_group_values
 from touchline.operators.standings import club_matches
 from touchline.session import ship_with_tasks
 from touchline.sources.storage import materialize
@@ -24,7 +27,7 @@ ELO_STAKE = 20.0
 ELO_SCALE = 400.0
 
 CLUB = ["league_id", "club"]
-MATCHDAY = ["season_nb", WEEK]
+_ELO_PROGRESS = "league_id string, club string, played bigint, gain double, peak double"
 
 
 def _elo_gain(result, own, opponent):
@@ -32,7 +35,7 @@ def _elo_gain(result, own, opponent):
     return ELO_STAKE * (result - 1 / (1 + 10 ** ((opponent - own) / ELO_SCALE)))
 
 
-def _number_entrants(matches: pd.DataFrame, group: list[str], stem: str):
+def _number_entrants(matches: pd.DataFrame, group: list[str], stem: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The distinct entrants in columns ``h_<stem>`` and ``v_<stem>``, and each match's two row numbers."""
     sides = pd.concat([matches[group].assign(**{stem: matches[f"{p}_{stem}"]}) for p in "hv"], ignore_index=True)
     numbers = sides.groupby([*group, stem], sort=False).ngroup().to_numpy()
@@ -45,50 +48,73 @@ def elo(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
 
     All matches of a week use the ratings from before that week.
     """
-    home_result = F.expr("(sign(h_total_goals - v_total_goals) + 1) / 2").alias("result")
-    meetings = materialize(club_matches(matches).select("league_id", *MATCHDAY, "h_club", "v_club", home_result))
+    home_result = "(sign(h_total_goals - v_total_goals) + 1) / 2 AS result"
+    meetings = materialize(club_matches(matches).selectExpr(*DIVISION, WEEK, "h_club", "v_club", home_result))
     ordinary, oversized = bundle_groups(meetings, ["league_id"], group_limit)
-    schema = "league_id string, club string, played bigint, rating double, peak double"
-    rated = ordinary.groupBy("bundle").applyInPandas(_elo_in_task, schema)
-    return rated if oversized is None else rated.unionByName(_elo_with_joins(oversized))
-
-
-def _elo_in_task(meetings: pd.DataFrame) -> pd.DataFrame:
-    clubs, home, visitor = _number_entrants(meetings, ["league_id"], "club")
-    result = meetings["result"].to_numpy()
-    rating, peak = np.full(len(clubs), ELO_START), np.full(len(clubs), ELO_START)
-    for _, rows in sorted(meetings.groupby(MATCHDAY).indices.items()):
-        gain = _elo_gain(result[rows], rating[home[rows]], rating[visitor[rows]])
-        playing = np.concatenate([home[rows], visitor[rows]])
-        np.add.at(rating, playing, np.concatenate([gain, -gain]))
-        peak[playing] = np.maximum(peak[playing], rating[playing])
-    return clubs.assign(played=np.bincount(np.concatenate([home, visitor])), rating=rating, peak=peak)
-
-
-def _elo_with_joins(meetings: DataFrame) -> DataFrame:
-    """Advance all leagues one week at a time; a week's matches and the ratings stay spread over tasks."""
-    turn = F.row_number().over(Window.partitionBy("league_id").orderBy(*MATCHDAY))
-    calendar = meetings.select("league_id", *MATCHDAY).distinct().withColumn("turn", turn)
-    scheduled = lookup(meetings, calendar, ["league_id", *MATCHDAY]).drop(*MATCHDAY)
-    scheduled = materialize(scheduled.hint("rebalance", "turn"), partition_by="turn")
-
-    ratings = by_side(scheduled).select(*CLUB).distinct()
-    ratings = materialize(ratings.selectExpr(*CLUB, "0L AS played", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak"))
-    for number in range(1, scheduled.agg(F.max("turn")).first()[0] + 1):
-        week = scheduled.where(F.col("turn") == number)
-        for prefix in "hv":
-            before = ratings.selectExpr("league_id", f"club AS {prefix}_club", f"rating AS {prefix}_rating")
-            week = week.join(before, ["league_id", f"{prefix}_club"])
-        gain = _elo_gain(F.col("result"), F.col("h_rating"), F.col("v_rating"))
-        changes = by_side(week.withColumns({"h_gain": gain, "v_gain": -gain}))
-        changes = changes.selectExpr(*CLUB, "1L AS played", "gain AS rating", "NULL AS peak")
-        after = ratings.unionByName(changes).groupBy(*CLUB).agg(
-            F.sum("played").alias("played"),
-            F.sum("rating").alias("rating"),
-            F.greatest(F.max("peak"), F.sum("rating")).alias("peak"),
-        )
-        ratings = materialize(after)
-    return ratings
+    rated = _elo_in_tasks(ordinary.withColumns(dict.fromkeys(["h_rating", "v_rating"], F.lit(ELO_START))))
+    if oversized is not None:
+        rated = rated.unionByName(_elo_by_season(oversized, group_limit))
+    return rated.selectExpr(*CLUB, "played", f"{ELO_START}D + gain AS rating", "peak")
+
+
+def _elo_in_tasks(bundled: DataFrame) -> DataFrame:
+    """Play through bundles of matches that carry both clubs' opening ratings, and give each club's ``gain``."""
+
+    def play(meetings: pd.DataFrame) -> pd.DataFrame:
+        clubs, home, visitor = _number_entrants(meetings, ["league_id"], "club")
+        result, opening = meetings["result"].to_numpy(), np.empty(len(clubs))
+        opening[home], opening[visitor] = meetings["h_rating"], meetings["v_rating"]
+        rating, peak = opening.copy(), opening.copy()
+        for _, rows in sorted(meetings.groupby(["season_nb", WEEK]).indices.items()):
+            gain = _elo_gain(result[rows], rating[home[rows]], rating[visitor[rows]])
+            playing = np.concatenate([home[rows], visitor[rows]])
+            np.add.at(rating, playing, np.concatenate([gain, -gain]))
+            peak[playing] = np.maximum(peak[playing], rating[playing])
+        return clubs.assign(played=np.bincount(np.concatenate([home, visitor])), gain=rating - opening, peak=peak)
+
+    return bundled.groupBy("bundle").applyInPandas(play, _ELO_PROGRESS)
+
+
+def _one_by_one(rows: DataFrame, period: str) -> Iterator[DataFrame]:
+    """The rows of each season or week in turn, each read on its own. There are only as many as the calendar has."""
+    filed = materialize(rows.hint("rebalance", period), partition_by=period)
+    for (value,) in filed.select(period).distinct().orderBy(period).collect():
+        yield filed.where(F.col(period) == value)
+
+
+def _with_ratings(meetings: DataFrame, progress: DataFrame) -> DataFrame:
+    for prefix in SIDES.values():
+        known = progress.selectExpr("league_id", f"club AS {prefix}_club", f"{ELO_START}D + gain AS {prefix}_rating")
+        meetings = meetings.join(known, ["league_id", f"{prefix}_club"], "left")
+    return meetings.fillna(ELO_START, ["h_rating", "v_rating"])
+
+
+def _advanced(progress: DataFrame, changes: DataFrame) -> DataFrame:
+    peak = F.expr(f"greatest(max(peak), {ELO_START}D + sum(gain)) AS peak")
+    return materialize(progress.unionByName(changes).groupBy(*CLUB).agg(*sums(["played", "gain"]), peak))
+
+
+def _elo_by_season(meetings: DataFrame, group_limit: int) -> DataFrame:
+    """Rate leagues that are too large for a task.
+
+    Within a season, divisions affect each other only through namesake clubs, so only the divisions that have one
+    must be played together. Where even those are too many, they advance a week at a time, by joins.
+    """
+    progress = meetings.sparkSession.createDataFrame([], _ELO_PROGRESS)
+    for season in _one_by_one(meetings, "season_nb"):
+        entries = by_side(season).select(*CLUB, "division").distinct()
+        shared = with_group_values(entries, CLUB, {"divisions": "count(*)"}).where("divisions > 1")
+        linked = shared.selectExpr("league_id", "division", "'linked' AS pool").distinct()
+        pooled = lookup(season, linked, ["league_id", "division"], "left")
+        pooled = materialize(pooled.withColumn("pool", F.expr("coalesce(pool, string(division))")))
+
+        ordinary, oversized = bundle_groups(pooled, ["league_id", "pool"], group_limit)
+        progress = _advanced(progress, _elo_in_tasks(_with_ratings(ordinary, progress)))
+        for week in [] if oversized is None else _one_by_one(oversized, WEEK):
+            gain = _elo_gain(F.col("result"), F.col("h_rating"), F.col("v_rating"))
+            sides = by_side(_with_ratings(week, progress).withColumns({"h_gain": gain, "v_gain": -gain}))
+            progress = _advanced(progress, sides.selectExpr(*CLUB, "1L AS played", "gain", "rating AS peak"))
+    return progress
 
 
 def schedule_adjusted(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
@@ -129,7 +155,7 @@ def _colley_in_task(meetings: pd.DataFrame) -> pd.DataFrame:
 
 
 def _colley_with_joins(meetings: DataFrame) -> DataFrame:
-    def team(column: str):
+    def team(column: str) -> Column:
         return F.struct(*DIVISION, F.col(column).alias("team_id"))
 
     pairings = materialize(

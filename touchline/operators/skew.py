@@ -4,7 +4,7 @@ A window sends each group to one task. That is the cheapest plan as long as ever
 their groups first (:func:`gather`) and tell the operators here whether any is ``crowded``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The most rows of one group that a single task is ever asked to sort or to hold.
@@ -29,11 +29,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     return joined.drop("key_hash")
 
 
-def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last row of each key in the given order. Tasks shuffle one candidate per key."""
+def latest(rows: DataFrame, keys: list[str], order: list[str], *aggregates: Column) -> DataFrame:
+    """The last row of each key in the given order, and any aggregates. Tasks shuffle one candidate per key."""
     others = [name for name in rows.columns if name not in keys]
     last = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS last_row")
-    return rows.groupBy(*keys).agg(last).select(*keys, "last_row.*")
+    grouped = rows.groupBy(*keys).agg(last, *aggregates)
+    return grouped.select(*["last_row.*" if name == "last_row" else name for name in grouped.columns])
 
 
 def _group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
@@ -43,10 +44,10 @@ def _group_sizes(rows: DataFrame, keys: list[str]) -> tuple[int, int]:
 
 
 def is_crowded(rows: DataFrame, keys: list[str]) -> bool:
-    """Whether some key has more rows than a task should take, or than a core's share of the table."""
+    """Whether some key has more rows than a task should take, or enough to hold up a stage."""
     total, largest = _group_sizes(rows, keys)
-    fair_share = total // rows.sparkSession.sparkContext.defaultParallelism
-    return largest > min(GROUP_LIMIT, max(SMALL_GROUP, fair_share))
+    per_core = total // rows.sparkSession.sparkContext.defaultParallelism
+    return largest > min(GROUP_LIMIT, max(SMALL_GROUP, per_core // 4))
 
 
 def gather(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
@@ -100,9 +101,10 @@ def with_group_values(
     rows: DataFrame, group: list[str], aggregates: dict[str, str], crowded: bool = True
 ) -> DataFrame:
     """Add to each row the values of named SQL aggregates over its group."""
+    values = {name: F.expr(sql) for name, sql in aggregates.items()}
     if not crowded:
-        return rows.withColumns({name: F.expr(sql).over(Window.partitionBy(*group)) for name, sql in aggregates.items()})
-    return lookup(rows, rows.groupBy(*group).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()]), group)
+        return rows.withColumns({name: value.over(Window.partitionBy(*group)) for name, value in values.items()})
+    return lookup(rows, rows.groupBy(*group).agg(*[value.alias(name) for name, value in values.items()]), group)
 
 
 def bundle_groups(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -5,7 +5,7 @@ one piece more than there may be edits: whatever the edits, one piece survives w
 place (Pass-Join; Li, Deng, Wang and Feng, 2011). Only ids that share such a piece are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import SEASON
@@ -13,6 +13,10 @@ from touchline.functions import ids
 from touchline.operators.budget import named_requests
 from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup
+from touchline.sources.storage import materialize
+
+# The most stored ids that one probe is compared with in one place.
+SHARD_IDS = 2_000
 
 # Stored ids with the same length and the same number of leading characters to skip are cut alike.
 _SHAPE = [*SEASON, "length", "skip"]
@@ -20,46 +24,63 @@ _SHAPE = [*SEASON, "length", "skip"]
 
 def suggest_teams(team_requests: DataFrame, games: DataFrame, max_edits: int = 3) -> DataFrame:
     """For each request whose team is not stored, the nearest id of its league season, ignoring case."""
-    stored = by_side(games).select(*SEASON, "team_id").distinct()
-    unmatched = lookup(named_requests(team_requests), stored.select("team_id"), ["team_id"], "anti")
-    nearest = _nearest(unmatched.select(*SEASON, "team_id").distinct(), stored, max_edits)
+    stored = materialize(by_side(games).select(*SEASON, "team_id").distinct())
+    unmatched = materialize(lookup(named_requests(team_requests), stored.select("team_id"), ["team_id"], "anti"))
+    candidates = lookup(stored, unmatched.select(*SEASON).distinct(), SEASON, "semi")
+    nearest = _nearest(unmatched.select(*SEASON, "team_id").distinct(), candidates, max_edits)
     suggested = lookup(unmatched, nearest, [*SEASON, "team_id"], "left")
     return suggested.select("request_id", "team_id", "suggested_id", "distance")
 
 
-def _piece(text: str, pieces: int, shift: str = "0") -> Column:
+def _piece(text: str, pieces: int, shift: str = "0") -> str:
     """The part of ``text`` where piece number ``part`` of an id of the row's shape lies, shifted."""
     start, end = (f"(length - skip) * ({part}) div {pieces}" for part in ("part", "part + 1"))
-    return F.expr(f"substr({text}, int(skip + {start} + {shift} + 1), int({end} - {start}))")
+    return f"substr({text}, int(skip + {start} + {shift} + 1), int({end} - {start}))"
+
+
+def _letters(text: str) -> str:
+    """The characters of ``text`` after the skipped ones as a set of bits. An edit adds or removes one at most."""
+    each = f"split(substr({text}, skip + 1), '')"
+    return f"aggregate({each}, 0L, (bits, letter) -> bits | if(letter = '', 0, shiftleft(1L, ascii(letter))))"
 
 
 def _nearest(asked: DataFrame, stored: DataFrame, max_edits: int) -> DataFrame:
     pieces = max_edits + 1
-    each_part = F.explode(F.lit(list(range(pieces))))
+    each_part = f"explode(sequence(0, {max_edits})) AS part"
+    bucket = f"xxhash64({', '.join(_SHAPE)}, part, {{piece}}) AS bucket"
 
     # All ids of a season start alike. That adds no distance, and a piece of it would match every id.
-    common = F.lower(ids.season_prefix())
-    candidates = stored.select(*SEASON, F.col("team_id").alias("suggested_id"), F.lower("team_id").alias("known"))
-    candidates = candidates.withColumns(
-        {"length": F.length("known"), "skip": F.when(F.col("known").startswith(common), F.length(common)).otherwise(0)}
+    known, common = F.lower("team_id"), F.lower(ids.season_prefix())
+    skip = F.when(known.startswith(common), F.length(common)).otherwise(0)
+    index = materialize(
+        stored.withColumns({"known": known, "length": F.length(known), "skip": skip})
+        .selectExpr(*_SHAPE, "team_id AS suggested_id", "known", f"{_letters('known')} AS known_letters")
+        .selectExpr("*", each_part)
+        .selectExpr("*", bucket.format(piece=_piece("known", pieces)))
     )
-    index = candidates.withColumn("part", each_part).withColumn("piece", _piece("known", pieces))
 
     # Some surviving piece has no more edits before it than pieces before it, and likewise after it.
-    shifts = F.expr(f"sequence(greatest(-part, surplus - {max_edits} + part), least(part, surplus + {max_edits} - part))")
-    lengths = (
-        asked.withColumn("typed", F.lower("team_id"))
-        .withColumn("surplus", F.explode(F.lit(list(range(-max_edits, max_edits + 1)))))
-        .withColumn("length", F.length("typed") - F.col("surplus"))
-    )
+    shifts = f"sequence(greatest(-part, surplus - {max_edits} + part), least(part, surplus + {max_edits} - part))"
+    lengths = asked.selectExpr(
+        "*", "lower(team_id) AS typed", f"explode(sequence(-{max_edits}, {max_edits})) AS surplus"
+    ).withColumn("length", F.length("typed") - F.col("surplus"))
     probes = (
-        lookup(lengths, candidates.select(*_SHAPE).distinct(), [*SEASON, "length"])
-        .withColumn("part", each_part)
-        .withColumn("shift", F.explode(shifts))
-        .withColumn("piece", _piece("typed", pieces, "shift"))
+        lookup(lengths, index.select(*_SHAPE).distinct(), [*SEASON, "length"])
+        .selectExpr("*", f"{_letters('typed')} AS typed_letters")
+        .selectExpr("*", each_part)
+        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr(*SEASON, "team_id", "typed", "typed_letters", bucket.format(piece=_piece("typed", pieces, "shift")))
     )
+
+    # A common piece, such as a popular ending, is dealt into shards that different tasks take.
+    shards = index.groupBy("bucket").agg(F.expr(f"count(*) div {SHARD_IDS} + 1 AS shards"))
+    dealt = lookup(index, shards, ["bucket"]).withColumn("shard", F.pmod(F.xxhash64("suggested_id"), "shards"))
     return (
-        probes.join(index, [*_SHAPE, "part", "piece"])
+        lookup(probes, shards, ["bucket"])
+        .selectExpr(*probes.columns, "explode(sequence(0, shards - 1)) AS shard")
+        .join(dealt, ["bucket", "shard", *SEASON])
+        .where(f"bit_count(typed_letters & ~known_letters) <= {max_edits}")
+        .where(f"bit_count(known_letters & ~typed_letters) <= {max_edits}")
         .withColumn("distance", F.levenshtein("typed", "known", max_edits))
         .where("distance >= 0")
         .groupBy(*SEASON, "team_id")

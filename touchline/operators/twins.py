@@ -1,47 +1,53 @@
 """For each squad, the most similar other squad by Jaccard similarity.
 
-A few footballers score for a large share of all teams, so comparing the squads that share a name would
-compare nearly every two. Instead each squad announces the subsets of itself that are large enough to
-make a twin, and the smallest squad behind a subset is the best partner for all others behind it. That
-is an aggregate, whose cost grows in step with the number of squads however alike they are.
+A few footballers score for a large share of all teams, so comparing the squads that share a name would compare
+nearly every two. Instead each squad announces the subsets of itself that are large enough to make a twin, and the
+smallest squad behind a subset is the best partner for all others behind it. That is an aggregate, whose cost grows
+in step with the number of squads however alike they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import lookup, rank_within
+from touchline.operators.skew import gather, lookup, rank_within, with_group_values
 from touchline.sources.storage import materialize
 
-# Squads up to this size are matched through their subsets, larger ones through their rarest names.
+# Squads up to this size are matched through their subsets, the few larger ones through their rarest names.
 SUBSET_SQUAD_SIZE = 12
 
+# A squad's number is its size followed by this many bits of hash, so a group's least number is its smallest squad.
+_HASH_BITS = 59
+
+_SIMILARITY = "shared / (size + other_size - shared) AS similarity"
+
 
 def closest_twins(members: DataFrame, min_size: int = 5, min_percent: int = 60) -> DataFrame:
     """``twin_id``, ``shared`` names and ``similarity`` for each team with a twin of ``min_percent`` or more.
 
     ``members`` holds distinct ``(team_id, name)``. Squads of fewer than ``min_size`` names are left out.
     """
-    # A squad's number starts with its size, so the least number of a group is its smallest squad.
-    size_code = F.least(F.count("*"), F.lit(SUBSET_SQUAD_SIZE + 1))
-    number = F.shiftleft(size_code, 59) + F.shiftrightunsigned(F.xxhash64("team_id"), 5)
-    content = F.struct(F.bit_xor(F.xxhash64("name")), F.bit_xor(F.xxhash64(F.lit(1), "name")))
-    squads = members.groupBy("team_id").agg(
-        F.count("*").alias("size"), number.alias("squad"), content.cast("string").alias("content")
+    size_bits = f"shiftleft(least(size, {SUBSET_SQUAD_SIZE + 1}), {_HASH_BITS})"
+    members = materialize(
+        with_group_values(members, ["team_id"], {"size": "count(*)", "content": "bit_xor(xxhash64(name))"})
+        .where(F.col("size") >= min_size)
+        .withColumn("squad", F.expr(f"{size_bits} + shiftrightunsigned(xxhash64(team_id), {64 - _HASH_BITS})"))
     )
-    members = materialize(lookup(members, squads.where(F.col("size") >= min_size), ["team_id"]))
-    squads = members.drop("name").distinct()
 
     # Teams with the same squad are each other's twins, and only one of them takes part in the search.
-    copies = lookup(squads, squads.groupBy("content").agg(F.min("squad").alias("other")), ["content"])
+    copies = with_group_values(members.select("squad", "content").distinct(), ["content"], {"other": "min(squad)"})
     originals = lookup(members, copies.where("squad = other").select("squad"), ["squad"], "semi")
-    originals = materialize(originals.select("squad", "size", F.xxhash64("name").alias("token")))
+    tokens = materialize(originals.selectExpr("squad", "size", "xxhash64(name) AS token"))
 
-    pairs = copies.where("squad != other").selectExpr("squad", "other", "1D AS similarity")
-    pairs = pairs.union(_pairs_by_subset(originals, min_size, min_percent))
-    if not originals.where(F.col("size") > SUBSET_SQUAD_SIZE).isEmpty():
-        pairs = pairs.union(_pairs_by_rare_name(originals, min_percent))
+    overlaps = _overlaps_by_subset(tokens, min_percent)
+    if not tokens.where(F.col("size") > SUBSET_SQUAD_SIZE).isEmpty():
+        overlaps = overlaps.unionByName(_overlaps_by_rare_name(tokens, min_percent))
+    alike_enough = f"100 * shared >= {min_percent} * (size + other_size - shared)"
     best = (
-        pairs.selectExpr("stack(2, squad, other, other, squad) AS (squad, other)", "similarity")
+        overlaps.where(alike_enough)
+        .selectExpr("squad", "other", _SIMILARITY)
+        .union(copies.selectExpr("squad", "other", "1D AS similarity"))
+        .where("squad != other")
+        .selectExpr("stack(2, squad, other, other, squad) AS (squad, other)", "similarity")
         .groupBy("squad")
         .agg(F.max_by("other", F.struct("similarity", "other")).alias("other"))
     )
@@ -53,76 +59,60 @@ def closest_twins(members: DataFrame, min_size: int = 5, min_percent: int = 60)
         .join(theirs, ["other", "name"])
         .groupBy("team_id", "twin_id", "size", "other_size")
         .agg(F.count("*").alias("shared"))
-        .where(_alike_enough(min_percent))
-        .select("team_id", "twin_id", "shared", _similarity())
+        .where(alike_enough)
+        .selectExpr("team_id", "twin_id", "shared", _SIMILARITY)
     )
 
 
-def _similarity() -> Column:
-    return F.expr("shared / (size + other_size - shared) AS similarity")
-
-
-def _alike_enough(min_percent: int) -> Column:
-    return F.expr(f"100 * shared >= {min_percent} * (size + other_size - shared)")
-
-
-def _pairs_by_subset(tokens: DataFrame, min_size: int, min_percent: int) -> DataFrame:
-    """Each small squad with the smallest squad behind each of its subsets.
+def _overlaps_by_subset(tokens: DataFrame, min_percent: int) -> DataFrame:
+    """Each small squad with the smallest squad behind each of its subsets, sharing at least that subset.
 
-    Through the subset that two squads have in common this is their true similarity, so every squad meets
-    a partner at least as good as its best.
+    One of those subsets is all that a squad has in common with its best twin, so either the squad or that twin
+    meets a partner that is at least as good.
     """
-    masks = {
-        size: [mask for mask in range(1 << size) if 100 * mask.bit_count() >= min_percent * size]
-        for size in range(min(min_size, SUBSET_SQUAD_SIZE), SUBSET_SQUAD_SIZE + 1)
-    }
-    masks_by_size = " ".join(f"WHEN {size} THEN '{listed}'" for size, listed in masks.items())
-    places = range(SUBSET_SQUAD_SIZE)
-    signature = " ^ ".join(f"if(mask & {1 << place} = 0, 0L, token_{place})" for place in places)
+    # Which of its places a subset takes, as bits. There are fewer than 2^13 such rows.
+    masks = (
+        tokens.sparkSession.range(1 << SUBSET_SQUAD_SIZE, numPartitions=1)
+        .selectExpr("id AS mask", "bit_count(id) AS shared", f"explode(sequence(1L, {SUBSET_SQUAD_SIZE})) AS size")
+        .where(f"shiftright(mask, int(size)) = 0 AND 100 * shared >= {min_percent} * size")
+    )
+    signature = " ^ ".join(f"if(mask & {1 << place} = 0, 0L, tokens[{place}])" for place in range(SUBSET_SQUAD_SIZE))
     subsets = (
         tokens.where(F.col("size") <= SUBSET_SQUAD_SIZE)
-        .groupBy("squad")
+        .groupBy("squad", "size")
         .agg(F.collect_list("token").alias("tokens"))
-        .selectExpr(
-            "squad",
-            *[f"get(tokens, {place}) AS token_{place}" for place in places],
-            f"explode(from_json(CASE size(tokens) {masks_by_size} END, 'array<int>')) AS mask",
-        )
-        .selectExpr("squad", f"{signature} AS subset", "bit_count(mask) AS shared")
+        .join(F.broadcast(masks), "size")
+        .selectExpr("squad", "size", "shared", f"{signature} AS subset")
     )
     smallest = subsets.groupBy("subset").agg(F.min("squad").alias("other"), F.count("*").alias("squads"))
-    return (
-        lookup(subsets, smallest.where("squads > 1"), ["subset"])
-        .withColumns({"size": F.shiftright("squad", 59), "other_size": F.shiftright("other", 59)})
-        .where((F.col("squad") != F.col("other")) & _alike_enough(min_percent))
-        .select("squad", "other", _similarity())
+    return lookup(subsets, smallest.where("squads > 1"), ["subset"]).selectExpr(
+        "squad", "other", "size", f"shiftright(other, {_HASH_BITS}) AS other_size", "shared"
     )
 
 
-def _pairs_by_rare_name(tokens: DataFrame, min_percent: int) -> DataFrame:
-    """All twins of each large squad.
+def _overlaps_by_rare_name(tokens: DataFrame, min_percent: int) -> DataFrame:
+    """Each large squad with every squad of at most its size that may be its twin.
 
-    A twin lacks at most ``100 - min_percent`` percent of a squad's names, so it holds one of any larger
-    share of them. The rarest names are taken for that, because they lead to the fewest squads.
+    Twins each lack at most ``100 - min_percent`` percent of the other's names. So the rarest name that they share
+    is, in both, among just over that share of rarest names, and only those are joined on (Bayardo et al., 2007).
     """
     comparable = tokens.where(100 * F.col("size") > min_percent * SUBSET_SQUAD_SIZE)
-    rarity = comparable.groupBy("token").agg(F.count("*").alias("squads"))
-    large = lookup(tokens.where(F.col("size") > SUBSET_SQUAD_SIZE), rarity, ["token"])
-    ranked = rank_within(large.withColumn("rarity", -F.col("squads")), ["squad"], ["rarity"], "place")
-    probes = ranked.where(f"100 * (size - place + 1) >= {min_percent} * size AND squads > 1")
-
-    theirs = comparable.selectExpr("squad AS other", "size AS other_size", "token")
+    rated = materialize(with_group_values(comparable, ["token"], {"rarity": "-count(*)"}))
+    rated, crowded = gather(rated, ["squad"])
+    rarest = rank_within(rated, ["squad"], ["rarity"], "place", crowded).where(
+        f"100 * (size - place + 1) >= {min_percent} * size AND rarity < -1"
+    )
+    as_other = ["squad AS other", "size AS other_size", "token"]
     candidates = (
-        probes.join(theirs, "token")
+        rarest.where(F.col("size") > SUBSET_SQUAD_SIZE)
+        .join(rarest.selectExpr(*as_other), "token")
         .where(f"(other_size, other) < (size, squad) AND 100 * other_size >= {min_percent} * size")
         .select("squad", "other")
         .distinct()
     )
     return (
-        candidates.join(theirs, "other")
+        candidates.join(comparable.selectExpr(*as_other), "other")
         .join(comparable, ["squad", "token"])
         .groupBy("squad", "other", "size", "other_size")
         .agg(F.count("*").alias("shared"))
-        .where(_alike_enough(min_percent))
-        .select("squad", "other", _similarity())
     )

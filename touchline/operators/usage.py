@@ -8,7 +8,7 @@ from touchline.functions import results
 from touchline.functions.columns import names_where, sums
 from touchline.operators import boards
 from touchline.operators.ledger import played_any
-from touchline.operators.sides import OWN_COUNTERS, by_bonus, by_side
+from touchline.operators.sides import OWN_COUNTERS, by_side
 from touchline.operators.skew import lookup
 
 
@@ -69,12 +69,29 @@ def duels(matches: DataFrame) -> DataFrame:
 def usage_cube(matches: DataFrame, sizes: DataFrame) -> DataFrame:
     """Cards, teams and leagues by league size, week and bonus, with every subtotal. Size 0 is unknown."""
     sized = lookup(matches, sizes, DIVISION, "left").fillna(0, ["nb_players"])
-    sides = by_side(sized).where(played_any())
-    plays = by_bonus(sides, ["nb_players", WEEK, "league_id", "team_id"], cards="{bonus}").where("cards > 0")
-    return plays.cube("nb_players", WEEK, "bonus").agg(
-        F.sum("cards").alias("cards"),
-        F.count_distinct("team_id").alias("teams"),
-        F.count_distinct("league_id").alias("leagues"),
+    subtotals = [["nb_players", WEEK], ["nb_players"], [WEEK], []]
+    # Bonuses stay columns until each team and each league has been reduced to one row per subtotal.
+    owners = (
+        by_side(sized)
+        .where(played_any())
+        .groupingSets(
+            [[owner, *dimensions] for owner in ("team_id", "league_id") for dimensions in subtotals],
+            "team_id",
+            "league_id",
+            *subtotals[0],
+        )
+        .agg(*[F.expr(f"sum(greatest({bonus}, 0)) AS {bonus}") for bonus in BUDGETED])
+    )
+    cells = [*[f"'{bonus}', {bonus}" for bonus in BUDGETED], f"NULL, {' + '.join(BUDGETED)}"]
+    return (
+        owners.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (bonus, cards)")
+        .where("cards > 0")
+        .groupBy("nb_players", WEEK, "bonus")
+        .agg(
+            F.expr("sum(if(league_id IS NULL, 0, cards)) AS cards"),
+            F.count("team_id").alias("teams"),
+            F.count("league_id").alias("leagues"),
+        )
     )
 
 

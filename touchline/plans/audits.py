@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION
 from touchline.operators import audits, budget, leagues
+from touchline.operators.skew import gather
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.storage import materialize
 from touchline.sources.tables import Tables
@@ -46,7 +47,7 @@ def bonus_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find teams stored with more than one match in a week, the trace of a wrong week number."""
-    return audits.schedule_conflicts(Tables(spark, data_dir)["games"])
+    return audits.schedule_conflicts(*gather(Tables(spark, data_dir)["games"], DIVISION))
 
 
 def league_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +65,7 @@ def backfill_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     requests = tables["league_requests"]
     plan = materialize(leagues.missing_weeks(requests, tables["games"]))
-
-    # Each division reuses its latest request's id, moved past all ids in use: unique, and the same on a retry.
-    span = requests.agg(F.max("request_id") - F.min("request_id") + 1).scalar()
-    last_ids = requests.groupBy(*DIVISION).agg(F.max("request_id").alias("last_id"))
-    numbered = plan.join(last_ids, DIVISION).withColumn("request_id", F.col("last_id") + span)
+    first_free_id = requests.agg(F.max("request_id") + 1).scalar()
+    numbered = plan.withColumn("request_id", first_free_id + F.monotonically_increasing_id())
     Tables.for_output(spark, out_dir).create(league_requests=numbered.select(SCHEMAS["league_requests"].names))
     return plan

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, LEAGUE_SIZES, RULES_IN_FORCE
 from touchline.errors import RejectedInput, refuse_any
-from touchline.operators import allowances, budget, ledger, suggestions
-from touchline.operators.skew import is_crowded
+from touchline.operators import allowances, budget, leagues, ledger, outlook, suggestions
+from touchline.operators.skew import lookup
+from touchline.plans.inputs import clean_matches, sized_matches_by_division
 from touchline.sources.tables import Tables
 
 
@@ -90,31 +91,36 @@ def team_name_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 3
     return suggestions.suggest_teams(tables["team_requests"], tables["games"], max_edits)
 
 
-def sized_matches(tables: Tables) -> DataFrame:
-    """The folder's clean matches in divisions of a valid size."""
-    return ledger.sized_matches(tables["games"], tables["bonus"], tables["league_requests"])
-
-
 def opponent_bonuses_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every match whether the opponent still had a mirror, and how many bonuses in all."""
     tables = Tables(spark, data_dir)
-    crowded = is_crowded(tables["games"], DIVISION)
-    return ledger.opponent_bonuses_left(sized_matches(tables), tables["bonus_rules"], crowded)
+    matches, crowded = sized_matches_by_division(tables)
+    return ledger.opponent_bonuses_left(matches, tables["bonus_rules"], crowded)
+
+
+def return_match_threats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every return match still to be played whether the opponent has a mirror left, and how many bonuses."""
+    tables = Tables(spark, data_dir)
+    sizes = leagues.division_sizes(tables["league_requests"])
+    return outlook.return_matches(tables["games"], clean_matches(tables), sizes, tables["bonus_rules"])
 
 
 def bonus_balance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team's remaining bonuses after each week of its season."""
     tables = Tables(spark, data_dir)
-    return ledger.balance_by_week(sized_matches(tables), tables["bonus_rules"])
+    matches, _ = sized_matches_by_division(tables)
+    return ledger.balance_by_week(matches, tables["bonus_rules"])
 
 
 def overspent_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find teams that played a bonus more often than allowed, and the week in which it first happened."""
     tables = Tables(spark, data_dir)
-    return ledger.overspent(sized_matches(tables), tables["bonus_rules"])
+    matches, _ = sized_matches_by_division(tables)
+    return ledger.overspent(matches, tables["bonus_rules"])
 
 
 def unspent_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many bonuses go unused by the end of a complete season, by league size."""
     tables = Tables(spark, data_dir)
-    return ledger.unspent(sized_matches(tables), tables["bonus_rules"])
+    matches = lookup(clean_matches(tables), leagues.division_sizes(tables["league_requests"]), DIVISION)
+    return ledger.unspent(matches, tables["bonus_rules"])

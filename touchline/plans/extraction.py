@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import leagues, pages
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
-from touchline.plans.ingestion import requested_slots
+from touchline.plans.inputs import requested_slots
 from touchline.sources import page_folder, storage
 from touchline.sources.schemas import QUARANTINE_COLUMNS
 from touchline.sources.tables import Tables
@@ -23,6 +23,24 @@ def page_rejects(
     return quarantine.select("capture_id", "game_link", "fault", "unknown_label")
 
 
+def recapture_queue(spark: SparkSession, data_dir: str, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+    """List the matches to capture again because their latest page is unusable and keeps them from being ingested."""
+    return pages.recapture_queue(_parsed(spark, data_dir, classes))
+
+
+def extract_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, classes: PageClasses = DEFAULT_CLASSES
+) -> DataFrame:
+    """Append the accepted pages to ``scoreboards``, ``scorers`` and ``bonus_cards`` in ``out_dir``, in one parse.
+
+    Those tables keep the managers and footballers that the history drops, and feed all jobs about them. Returns
+    the new scoreboards; a board's id is its capture's.
+    """
+    tables = pages.board_tables(storage.materialize(pages.as_boards(_parsed(spark, data_dir, classes))))
+    Tables.for_output(spark, out_dir).append(**tables)
+    return tables["scoreboards"]
+
+
 def scoreboard_extract(spark: SparkSession, data_dir: str, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
     """Extract teams, managers and the displayed score from every match page that shows them all."""
     return pages.scoreboards(_parsed(spark, data_dir, classes))

@@ -16,6 +16,7 @@ from touchline.errors import refuse_any
 from touchline.operators import audits, leagues, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
+from touchline.plans.inputs import requested_slots, validated_captures
 from touchline.sources.schemas import MATCH_COLUMNS, QUARANTINE_COLUMNS, SCHEMAS
 from touchline.sources.storage import Versions, materialize
 from touchline.sources.tables import HISTORY, Tables
@@ -23,15 +24,6 @@ from touchline.sources.tables import HISTORY, Tables
 log = logging.getLogger(__name__)
 
 
-def validated_captures(pages: DataFrame, classes: PageClasses, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse pages once. Returns the accepted ones with their history columns, and the rejected ones."""
-    batch = materialize(matches.page_facts(pages, classes))
-    if strict:
-        refuse_any(rejected(batch).select("capture_id", "game_link", *matches.VERDICT), "Rejected page")
-    captures = matches.with_history_columns(accepted(batch).drop("html", *matches.VERDICT))
-    return captures, rejected(batch).select(QUARANTINE_COLUMNS)
-
-
 def ingest_matches(
     spark: SparkSession,
     data_dir: str,
@@ -83,12 +75,6 @@ def ingest_leagues(
     return rows.select("request_id", "slot", "capture_id", *MATCH_COLUMNS)
 
 
-def requested_slots(league_requests: DataFrame, tables: Tables, classes: PageClasses) -> DataFrame:
-    """Every requested slot, resolved as far as the saved pages allow. Results pages are parsed once."""
-    weeks = materialize(leagues.week_pages(leagues.with_matchweek(tables.pages("result_pages"), classes)))
-    return leagues.resolve_slots(league_requests, weeks, tables["match_pages"])
-
-
 def ingest_extracted_matches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

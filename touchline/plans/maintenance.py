@@ -14,8 +14,9 @@ from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.plans.budget import answerable_requests
-from touchline.plans.ingestion import ingest_leagues, validated_captures
-from touchline.sources.schemas import BONUS_COLUMNS, MATCH_COLUMNS, SCHEMAS
+from touchline.plans.ingestion import ingest_leagues
+from touchline.plans.inputs import validated_captures
+from touchline.sources.schemas import BONUS_COLUMNS, SCHEMAS
 from touchline.sources.storage import materialize
 from touchline.sources.tables import HISTORY, Tables
 

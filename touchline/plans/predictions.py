@@ -5,12 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, FIXTURE
+from touchline.domain import FIXTURE
 from touchline.models import examples, fitting, recommendations, styles
-from touchline.operators import history, scorers
-from touchline.operators.skew import gather, is_crowded
-from touchline.plans.budget import sized_matches
-from touchline.plans.usage import clean_matches
+from touchline.operators import scorers
+from touchline.plans.inputs import clean_matches_by_division, results_by_division, sized_matches_by_division
 from touchline.sources.storage import materialize
 from touchline.sources.tables import Tables
 
@@ -25,8 +23,7 @@ def _publish(spark: SparkSession, out_dir: str | None, report: DataFrame) -> Non
 
 def match_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn win, draw and loss probabilities from both teams' records and predict each division's latest week."""
-    games, crowded = gather(Tables(spark, data_dir)["games"], DIVISION)
-    rows = materialize(examples.outcome_examples(history.results(games), crowded))
+    rows = materialize(examples.outcome_examples(*results_by_division(Tables(spark, data_dir))))
     predicted = fitting.classify(rows, examples.OUTCOME_FEATURES, len(examples.OUTCOMES))
     _publish(spark, out_dir, fitting.log_loss_report(rows, predicted, len(examples.OUTCOMES)))
     chances = [F.col("chances")[label].alias(name) for label, name in enumerate(examples.OUTCOMES)]
@@ -38,8 +35,7 @@ def expected_goals_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Predicts both sides of the matches in each division's latest week.
     """
-    tables = Tables(spark, data_dir)
-    rows = materialize(examples.goal_examples(clean_matches(tables), is_crowded(tables["games"], DIVISION)))
+    rows = materialize(examples.goal_examples(*clean_matches_by_division(Tables(spark, data_dir))))
     predicted = fitting.regress(rows, examples.GOAL_FEATURES)
     _publish(spark, out_dir, fitting.squared_error_report(rows, predicted))
     return predicted.selectExpr("match_id", "side", "team_id", "label AS goals", "expected AS expected_goals")
@@ -51,8 +47,8 @@ def bonus_play_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Learns from earlier seasons and predicts both sides of the matches in each league's latest one.
     """
     tables = Tables(spark, data_dir)
-    crowded = is_crowded(tables["games"], DIVISION)
-    sides = materialize(examples.play_examples(sized_matches(tables), tables["bonus_rules"], crowded))
+    matches, crowded = sized_matches_by_division(tables)
+    sides = materialize(examples.play_examples(matches, tables["bonus_rules"], crowded))
     rows = materialize(fitting.hold_out_latest(sides, ["league_id"], "season_nb"))
     predicted = fitting.classify(rows, examples.PLAY_FEATURES, labels=2)
     _publish(spark, out_dir, fitting.log_loss_report(rows, predicted, labels=2))
@@ -64,7 +60,8 @@ def bonus_style_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each style's centre and size is written to ``style_centres`` in ``out_dir``.
     """
-    clustered = styles.cluster_profiles(materialize(styles.spending_profiles(clean_matches(Tables(spark, data_dir)))))
+    matches, _ = clean_matches_by_division(Tables(spark, data_dir))
+    clustered = styles.cluster_profiles(materialize(styles.spending_profiles(matches)))
     Tables.for_output(spark, out_dir).create(style_centres=styles.cluster_centres(clustered))
     return clustered
 

@@ -1,5 +1,6 @@
 WITH counters AS (
-    SELECT *, cards > 0 AS used, CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
+    SELECT *, cards > 0 AS used,
+        CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
     FROM clean_sides
     UNPIVOT (cards FOR bonus IN (
         valise, ubereats, suarez, zahia, miroir, chapron, tonton, decat,

@@ -1,6 +1,8 @@
 SELECT
     league_id, a.club AS club_a, b.club AS club_b, count(*) AS meetings,
-    count(*) FILTER (earned = 3) AS a_wins, count(*) FILTER (earned = 1) AS draws, count(*) FILTER (earned = 0) AS b_wins,
+    count(*) FILTER (earned = 3) AS a_wins,
+    count(*) FILTER (earned = 1) AS draws,
+    count(*) FILTER (earned = 0) AS b_wins,
     sum(goals_for)::BIGINT AS a_goals, sum(goals_against)::BIGINT AS b_goals,
     count(DISTINCT season_nb) AS seasons, max(season_nb) AS last_season,
     max(abs(goals_for - goals_against)) AS widest_margin

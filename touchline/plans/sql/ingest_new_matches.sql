@@ -1,5 +1,6 @@
 WITH captures AS (
-    SELECT capture_id, captured_at, match_id, (league_id, season_nb, division, game_season_nb, h_teamid, v_teamid) AS fixture
+    SELECT capture_id, captured_at, match_id,
+        (league_id, season_nb, division, game_season_nb, h_teamid, v_teamid) AS fixture
     FROM captured_matches
 )
 SELECT capture_id, match_id,

@@ -1,5 +1,6 @@
 WITH running AS (
-    SELECT *, sum(cards) OVER (PARTITION BY league_id, season_nb, division, team_id, bonus ORDER BY game_season_nb) AS so_far
+    SELECT *,
+        sum(cards) OVER (PARTITION BY league_id, season_nb, division, team_id, bonus ORDER BY game_season_nb) AS so_far
     FROM clean_counters
 )
 SELECT league_id, season_nb, division, team_id, bonus, allowance, sum(cards)::BIGINT AS played,

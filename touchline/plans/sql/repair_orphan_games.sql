@@ -5,7 +5,8 @@ WITH orphans AS (
     GROUP BY ALL
 ), repairs AS (
     SELECT *
-    FROM captured_matches SEMI JOIN games USING (match_id, league_id, season_nb, division, game_season_nb, h_teamid, v_teamid)
+    FROM captured_matches
+    SEMI JOIN games USING (match_id, league_id, season_nb, division, game_season_nb, h_teamid, v_teamid)
     WHERE match_id IN (SELECT match_id FROM orphans WHERE fixtures = 1)
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY captured_at DESC, capture_id DESC) = 1
 )

@@ -32,9 +32,10 @@ WITH documents AS (
     SELECT *, sum(step) OVER (PARTITION BY source, page_id ORDER BY start) + (step < 1)::INT AS level FROM typed
 ), spans AS (
     SELECT *,
-        if(step = 1, lead(start, 1, 2147483647) OVER (PARTITION BY source, page_id, level, step <> 0 ORDER BY start), start) AS stop
+        if(step = 1, lead(start, 1, 2147483647) OVER same_level, start) AS stop
     FROM levelled
     WHERE tag NOT IN ('', 'script', 'style')
+    WINDOW same_level AS (PARTITION BY source, page_id, level, step <> 0 ORDER BY start)
 ), texts AS (
     SELECT span.source, span.page_id, span.start, string_agg(inside.shown, '' ORDER BY inside.start) AS raw
     FROM spans span

@@ -108,8 +108,9 @@ def history_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_to_copy(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     tables, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    out.create(name, tables.checked_or_empty(name))
-    return out.append(name, _extracted_matches(tables).select(SCHEMAS[name].names))
+    out.create(**{name: tables.checked_or_empty(name)})
+    out.append(**{name: _extracted_matches(tables).select(SCHEMAS[name].names)})
+    return out[name]
 
 
 def games_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,6 +130,14 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.unionByName(bonus, allowMissingColumns=True)
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement in which the folder's tables go by their names."""
+    tables = Tables(spark, data_dir)
+    for name in filter(tables.has, SCHEMAS):
+        tables[name].createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def games_bonus_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the history tables on match id, each distinct joined row once with the ``pairs`` it stands for."""
     tables = Tables(spark, data_dir)

@@ -5,44 +5,41 @@ A fixture of two different teams counts once, with each side's greatest stored g
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.domain import DIVISION
-from touchline.operators import history, ratings, standings
-from touchline.operators.skew import gather
+from touchline.operators import history, leagues, outlook, ratings, standings
+from touchline.plans.inputs import results_by_division
 from touchline.sources.tables import Tables
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.results(Tables(spark, data_dir)["games"])
-
-
-def _results_by_division(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
-    games, crowded = gather(Tables(spark, data_dir)["games"], DIVISION)
-    return history.results(games), crowded
-
-
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the league table of every division, ranked by points, goal difference and goals scored."""
-    return standings.league_table(*_results_by_division(spark, data_dir))
+    return standings.league_table(*results_by_division(Tables(spark, data_dir)))
 
 
 def standings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every division's table week by week, with each team's rise or fall."""
-    return standings.weekly_tables(*_results_by_division(spark, data_dir))
+    return standings.weekly_tables(*results_by_division(Tables(spark, data_dir)))
+
+
+def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which teams have won their division, which still can on points, and which no longer can."""
+    tables = Tables(spark, data_dir)
+    matches, crowded = results_by_division(tables)
+    return outlook.title_race(matches, leagues.division_sizes(tables["league_requests"]), crowded)
 
 
 def luckiest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell who was luckiest: points won against what the same goals would earn against everyone that week."""
-    return standings.luck(*_results_by_division(spark, data_dir))
+    return standings.luck(*results_by_division(Tables(spark, data_dir)))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team's longest winning, unbeaten and losing runs and its latest form."""
-    return standings.streaks(*_results_by_division(spark, data_dir))
+    return standings.streaks(*results_by_division(Tables(spark, data_dir)))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the all-time record between the clubs of a league that met, across seasons and divisions."""
-    return standings.head_to_head(_results(spark, data_dir))
+    return standings.head_to_head(history.results(Tables(spark, data_dir)["games"]))
 
 
 def division_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +49,9 @@ def division_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every club over all seasons of its league with Elo ratings."""
-    return ratings.elo(_results(spark, data_dir))
+    return ratings.elo(history.results(Tables(spark, data_dir)["games"]))
 
 
 def schedule_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate teams by results corrected for the strength of their opponents, fair in unfinished seasons too."""
-    return ratings.schedule_adjusted(_results(spark, data_dir))
+    return ratings.schedule_adjusted(history.results(Tables(spark, data_dir)["games"]))

@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import history, leagues, usage
+from touchline.operators import leagues, usage
+from touchline.plans.inputs import clean_matches
 from touchline.sources.tables import Tables
 
 
-def clean_matches(tables: Tables) -> DataFrame:
-    """The folder's matches that have exactly one distinct row in each history table."""
-    return history.clean_matches(tables["games"], tables["bonus"])
-
-
 def bonus_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare results with and without each bonus, at home and away."""
     return usage.effect(clean_matches(Tables(spark, data_dir)))

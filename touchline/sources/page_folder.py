@@ -24,7 +24,7 @@ FILES_PER_SUBFOLDER = 5_000
 
 def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
     """Have the executors write one UTF-8 file per capture that has HTML, then write the manifest."""
-    if folder.has("manifest"):
+    if folder.has("manifest") or storage.exists(folder.spark, f"{folder.folder}/pages"):
         raise FileExistsError(f"{folder.folder} already holds saved pages")
     root = storage.qualified(folder.spark, f"{folder.folder}/pages")
     subfolders = pages.count() // FILES_PER_SUBFOLDER + 1
@@ -69,8 +69,12 @@ def read_pages(folder: Tables) -> DataFrame:
     if not storage.exists(spark, root):
         return spark.createDataFrame([], SCHEMAS["match_pages"])
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    contents = files.where("length > 0").select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("html")
+    # Spark would give every few dozen small files a task, and so a file of their own in the output.
+    tasks = max(spark.sparkContext.defaultParallelism, folder["manifest"].count() // FILES_PER_SUBFOLDER)
+    contents = (
+        files.where("length > 0")
+        .coalesce(tasks)
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS html")
     )
     return contents.join(_entries(folder), "file_name").select(SCHEMAS["match_pages"].names)
 

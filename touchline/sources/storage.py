@@ -4,21 +4,26 @@ Nothing here overwrites data. New content goes to a folder with a fresh name and
 marker says that it is complete, so a job may stop at any point and run again.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
+PARALLEL_MOVES = 16
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it knows it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,17 +32,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file or folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
     files, location = _locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder, sorted; none if the folder is absent."""
-    files, location = _locate(spark, folder)
-    entries = files.listStatus(location) if files.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+def list_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a pattern, last first; none if the folder is absent."""
+    files, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return (entry.getPath().getName() for entry in reversed(files.globStatus(location) or []))
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -57,11 +67,15 @@ def publish_files(spark: SparkSession, staging: str, table: str) -> int:
     """
     files, target = _locate(spark, table)
     files.mkdirs(target)
-    names = [name for name in list_names(spark, staging) if name.startswith("part-")]
+    names = list(list_names(spark, staging, "part-*"))
     source, unique = _locate(spark, staging)[1], uuid.uuid4().hex[:8]
-    for name in names:
+
+    def move(name: str) -> None:
         if not files.rename(source.suffix(f"/{name}"), target.suffix(f"/{unique}-{name}")):
             raise OSError(f"Could not move {staging}/{name} to {table}")
+
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        list(pool.map(move, names))
     return len(names)
 
 
@@ -117,7 +131,7 @@ class Versions:
 
     def newest_first(self) -> Iterator[tuple[int, str]]:
         """Number and path of each complete version."""
-        for name in reversed(list_names(self.spark, self.folder)):
+        for name in list_names(self.spark, self.folder, "[0-9]*-*"):
             if exists(self.spark, f"{self.folder}/{name}/{COMPLETE_MARKER}"):
                 yield int(name.partition("-")[0]), f"{self.folder}/{name}"
 

@@ -16,6 +16,9 @@ from touchline.sources.schemas import SCHEMAS
 
 HISTORY = ("games", "bonus")
 
+# Half of the least that Spark gives a task to read. With less per core, most cores get nothing.
+SMALL_SPLIT_BYTES = 2 * 2**20
+
 log = logging.getLogger(__name__)
 
 
@@ -63,8 +66,8 @@ class Tables:
         a table is shuffled over the cores; a larger one is parsed where it is read.
         """
         pages, cores = self[name], self.spark.sparkContext.defaultParallelism
-        too_few_splits = 2 * pages.rdd.getNumPartitions() <= cores
-        return pages.repartition(cores, pages.columns[0]) if too_few_splits else pages
+        is_small = storage.size(self.spark, self.path(name)) < cores * SMALL_SPLIT_BYTES
+        return pages.repartition(cores, pages.columns[0]) if is_small else pages
 
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing its stored schema with the declared one."""
@@ -117,9 +120,8 @@ class Tables:
 
     def _finish_append(self) -> None:
         staged = self._versions("_appends").latest()
-        for table in storage.list_names(self.spark, staged) if staged else []:
-            if table.endswith(".parquet"):
-                storage.publish_files(self.spark, f"{staged}/{table}", self.path(table.removesuffix(".parquet")))
+        for table in storage.list_names(self.spark, staged, "*.parquet") if staged else []:
+            storage.publish_files(self.spark, f"{staged}/{table}", self.path(table.removesuffix(".parquet")))
 
     def _write(self, tables: dict[str, DataFrame], mode: str) -> list[DataFrame]:
         def write(path: str, rows: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Each job takes in what its inbox has received since its last run and returns its table as it then stands.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import BUDGETED
 from touchline.operators import budget, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
+from touchline.session import run_together
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import HISTORY, Tables
@@ -31,8 +34,11 @@ def ingest_arriving_pages(
     def store(facts: DataFrame, batch: int) -> None:
         rows = matches.with_history_columns(accepted(facts))
         contents = {"rejected_pages": rejected(facts), **dict.fromkeys([*HISTORY, "ingested_captures"], rows)}
-        for table, content in contents.items():
-            out.append_once(table, content.select(SCHEMAS[table].names), "arriving_pages", batch)
+        appends = [
+            partial(out.append_once, table, content.select(SCHEMAS[table].names), "arriving_pages", batch)
+            for table, content in contents.items()
+        ]
+        run_together(spark, *appends)
 
     new_captures = matches.page_facts(arrivals(spark, inbox_dir, "match_pages"), classes)
     run_batches(new_captures, store, out, "arriving_pages", every)

@@ -64,7 +64,8 @@ def replay(
     spark = source.spark
     waiting, inbox = storage.new_folder(spark, "deliveries"), Tables(spark, storage.new_folder(spark, "inbox"))
     for table in tables:
-        dealt = source[table].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        stored = source.pages() if table == "match_pages" else source[table]
+        dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(f"{waiting}/{table}")
     for delivery in range(deliveries):
         for table in tables:
