@@ -5,17 +5,18 @@ import re
 import pytest
 
 from tests.builders import write_tables
-from tests.compare import final_plan, settings
+from tests.compare import final_plan
 from tests.messy import MessyLeagues
 from touchline.catalog import JOBS
 from touchline.plans import boards, budget, extraction
+from touchline.session import changed_settings
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
 
 @pytest.fixture
 def plan_of(spark, samples):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield lambda job, *arguments: final_plan(job(spark, str(samples / "sf0.001"), *arguments))
 
 
@@ -27,7 +28,7 @@ def test_remaining_bonuses_stay_in_the_jvm_and_broadcast_only_the_allowances(pla
 
 
 def test_one_teams_filter_reaches_the_scan(spark, samples):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(budget.team_remaining_bonuses(spark, str(samples / "sf0.001"), "L", 1, "A b", 6))
     assert re.search(r"PushedFilters: \[[^]]*Or\(EqualTo\(h_teamid,L_1_A_b\),EqualTo\(v_teamid,L_1_A_b\)\)", plan)
 

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import board, frame, match
-from tests.compare import assert_same, rows, settings
+from tests.compare import assert_same, rows
 from tests.messy import MessyLeagues
 from touchline.operators import history, managers, ratings
 from touchline.operators.components import connected_components
 from touchline.operators.equations import solve
 from touchline.operators.skew import GROUP_LIMIT
+from touchline.session import changed_settings
 from touchline.sources.tables import Tables
 
 
@@ -122,7 +123,7 @@ def test_components_of_long_chains_and_hubs_seen_in_small_pieces(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
     }
-    with settings(spark, in_pieces):
+    with changed_settings(spark, in_pieces):
         labels = dict(rows(connected_components(spark.createDataFrame(links, "a string, b string"), chunk_links=20)))
     expected = {node: f"{node[0]}000" for node in ordered + shuffled + spokes}
     assert labels == expected | {"🦊": "Ａ", "Ａ": "Ａ", "alone": "alone"}

@@ -8,13 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import frame, write_tables
-from tests.compare import assert_as_defined, assert_same, final_plan, rows, settings
+from tests.compare import assert_as_defined, assert_same, final_plan, rows
 from tests.messy import MessyLeagues
 from touchline.catalog import JOBS
 from touchline.models.examples import outcome_examples
 from touchline.operators import history, skew
 from touchline.operators.sequences import number_runs
 from touchline.operators.skew import bundle_groups, lookup, rank_within
+from touchline.session import changed_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -27,7 +28,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with changed_settings(spark, as_if_large):
         assert "skew=true" not in final_plan(facts.join(totals, "key"))
         assert "skew=true" in final_plan(lookup(facts, totals, ["key"]))
         assert_same(lookup(facts, totals, ["key"]), facts.join(totals, "key"))
@@ -51,7 +52,7 @@ def test_runs_are_numbered_alike_whole_or_in_slices(spark, crowded):
         for place, _ in members
     ]
     table = spark.createDataFrame(random.sample(given, len(given)), "key string, place int, value string")
-    with settings(spark, UNCOALESCED):
+    with changed_settings(spark, UNCOALESCED):
         numbered = number_runs(table, ["key"], ["place"], {"run": "value"}, crowded)
         assert rows(numbered, "key", "place", "run") == sorted(expected)
 
@@ -59,7 +60,7 @@ def test_runs_are_numbered_alike_whole_or_in_slices(spark, crowded):
 @pytest.fixture
 def all_groups_crowded(spark, monkeypatch):
     monkeypatch.setattr(skew, "GROUP_LIMIT", 1)
-    with settings(spark, UNCOALESCED):
+    with changed_settings(spark, UNCOALESCED):
         yield
 
 

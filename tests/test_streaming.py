@@ -1,5 +1,6 @@
 """Streams across late rows, corrections, restarts and repeated batches."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,14 @@ def test_late_pages_count_in_their_own_hour(spark, tmp_path):
     assert rows(feed.repeat_last_batch()) == [(at(0), 1, 1, 1, 0, 0), (at(60), 2, 1, 2, 0, 2)]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitoring.track_capture_health)
+    feed.deliver(match_pages=[capture(1, None)])
+    write_tables(feed.inbox, match_pages=[capture(2, None)])
+    os.utime(max(feed.inbox.glob("*/*.parquet")), (86_400, 86_400))
+    assert rows(feed.catch_up(), "captures") == [(2,)]
+
+
 def test_a_late_capture_joins_two_runs_and_leaves_older_ones_alone(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitoring.track_capture_runs)
     captures = [capture(minute, None, link=link) for minute, link in ((-90, "z"), (1, "a"), (5, "b"), (25, "a"))]

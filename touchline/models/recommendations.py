@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.domain import SEASON
 from touchline.functions import ids
 from touchline.models.fitting import hold_out_latest
-from touchline.operators.skew import lookup, rank_within
+from touchline.operators.skew import lookup
 from touchline.sources.storage import materialize
 
 SQUAD_HASHES = 3
@@ -41,8 +41,11 @@ def recommend(listings: DataFrame, picks: int = 5) -> DataFrame:
 
     ``listings`` has ``league_id``, ``season_nb``, ``team_id``, ``manager`` and a scorer's ``name``.
     """
+    return _best_of_groups(listings.select("team_id", "name").distinct(), materialize(_peer_groups(listings)), picks)
+
+
+def _best_of_groups(members: DataFrame, groups: DataFrame, picks: int) -> DataFrame:
     group = ["reason", "peers"]
-    members, groups = listings.select("team_id", "name").distinct(), materialize(_peer_groups(listings))
     sizes = groups.groupBy(*group).agg(F.count("*").alias("teams"))
     counts = members.join(groups, "team_id").groupBy(*group, "name").count()
 
@@ -78,20 +81,11 @@ def hit_rates(listings: DataFrame, picks: int = 5) -> DataFrame:
         .where("squad >= 3")
     )
     visible = materialize(listings.join(hidden, ["team_id", "name"], "anti"))
+    members, peers = visible.select("team_id", "name").distinct(), materialize(_peer_groups(visible))
+    everyone = peers.where("reason = 'league'").withColumn("peers", F.lit(0))
 
-    # By popularity, a name is picked if few enough names are more common, not counting the team's own.
-    members = visible.select("team_id", "name").distinct()
-    popularity = rank_within(members.groupBy("name").agg(F.count("*").alias("teams")), [], ["teams"], "place")
-    own_places = lookup(members, popularity, ["name"]).selectExpr("team_id", "place AS own_place")
-    by_popularity = (
-        lookup(hidden, popularity, ["name"], "left")
-        .join(own_places, "team_id")
-        .groupBy("team_id", "name", "place")
-        .agg((F.col("place") - F.count_if(F.col("own_place") < F.col("place")) <= picks).alias("popular"))
-    )
-    tried = by_popularity.join(recommend(visible, picks), ["team_id", "name"], "left")
-    return tried.agg(
-        F.count("*").alias("teams"),
-        F.try_divide(F.count("rank"), F.count("*")).alias("hit_rate"),
-        F.try_divide(F.count_if("popular"), F.count("*")).alias("popularity_hit_rate"),
-    )
+    tried = hidden
+    for rate, groups in (("hit_rate", peers), ("popularity_hit_rate", everyone)):
+        picked = _best_of_groups(members, groups, picks).select("team_id", "name", F.lit(1).alias(rate))
+        tried = tried.join(picked, ["team_id", "name"], "left").fillna(0, [rate])
+    return tried.selectExpr("count(*) AS teams", *[f"avg({rate}) AS {rate}" for rate in tried.columns[-2:]])

@@ -51,7 +51,7 @@ def _cycle_sql(crowded: bool) -> str:
     splittable = "hash(link.source) = hash(state.node) AND" if crowded else ""
     sql = "SELECT * FROM {state}"
     for step in range(STEPS_PER_CYCLE):
-        carried = ", ".join(f"sum(if(own, {name}, 0)) AS {name}" for name in ["value", *_ERRORS[: step + 1]])
+        carried = ", ".join(f"sum({name}) FILTER (WHERE own) AS {name}" for name in ["value", *_ERRORS[: step + 1]])
         sql = f"""
             SELECT /*+ SHUFFLE_HASH(state) */ link.node, {carried}, sum(weight * error_{step}) AS error_{step + 1}
             FROM {{links}} link JOIN ({sql}) state ON {splittable} link.source = state.node

@@ -72,7 +72,7 @@ def running_totals(
         target = rows.groupBy(*group, *order).agg(*[F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()])
         amounts = {name: name for name in amounts}
 
-    whole = f"PARTITION BY {', '.join(group)}" if group else ""
+    whole = f"PARTITION BY {', '.join(group)}"
     so_far = f"{whole} ORDER BY {', '.join(order)}"
     level = f"{so_far} RANGE CURRENT ROW"
     totals = []

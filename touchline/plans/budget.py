@@ -4,23 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, LEAGUE_SIZES, RULES_IN_FORCE
-from touchline.errors import RejectedInput, refuse_any
+from touchline.errors import RejectedInput
 from touchline.operators import allowances, budget, leagues, ledger, outlook, suggestions
 from touchline.operators.skew import lookup
-from touchline.plans.inputs import clean_matches, sized_matches_by_division
+from touchline.plans.inputs import clean_matches, sized_matches_by_division, validated_requests
 from touchline.sources.tables import Tables
 
 
-def answerable_requests(team_requests: DataFrame, out: Tables, strict: bool) -> DataFrame:
-    """The valid requests. The others are written to ``invalid_requests``; a bad size fails a strict run."""
-    invalid = budget.invalid_requests(team_requests)
-    if strict:
-        bad_sizes = invalid.where("problem = 'invalid_size'").select("request_id", "nb_players")
-        refuse_any(bad_sizes, f"League size is not one of {LEAGUE_SIZES}")
-    out.append(invalid_requests=invalid)
-    return budget.valid_requests(team_requests)
-
-
 def remaining_bonuses(
     spark: SparkSession,
     data_dir: str,
@@ -34,7 +24,8 @@ def remaining_bonuses(
     Requests without a name or a valid league size are written to ``invalid_requests`` in ``out_dir``.
     """
     tables = Tables(spark, data_dir)
-    requests = answerable_requests(tables["team_requests"], Tables.for_output(spark, out_dir), strict)
+    requests, invalid = validated_requests(tables["team_requests"], strict)
+    Tables.for_output(spark, out_dir).append(invalid_requests=invalid)
     played = budget.bonuses_played(tables["games"], tables["bonus"])
     return budget.remaining(requests, played, tables["bonus_rules"], rule_set)
 

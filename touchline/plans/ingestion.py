@@ -57,22 +57,28 @@ def ingest_leagues(
     the appended rows, and writes ``missing_slots``, ``rejected_pages`` and ``finished_weeks``.
     """
     tables, out = Tables(spark, data_dir), Tables.for_history(spark, out_dir)
-    requests = Tables(spark, requests_dir or data_dir)["league_requests"]
-    slots = materialize(requested_slots(requests, tables, classes))
+    rows, reports = league_batch(Tables(spark, requests_dir or data_dir)["league_requests"], tables, classes, strict)
+    out.append_matches(rows, **reports)
+    return rows
+
 
+def league_batch(
+    requests: DataFrame, tables: Tables, classes: PageClasses, strict: bool
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The matches that league requests ask for, validated but not yet stored, and the reports that go with them."""
+    slots = materialize(requested_slots(requests, tables, classes))
     wanted = tables.pages().join(slots.select("capture_id").distinct(), "capture_id", "semi")
     captures, rejects = validated_captures(wanted, classes, strict)
+
     facts = captures.select("capture_id", *matches.FACTS)
     ingested = slots.select("request_id", "slot", "capture_id", *DIVISION, "matchweek").join(facts, "capture_id")
     rows = matches.with_history_columns(ingested.withColumnRenamed("matchweek", WEEK))
-
-    out.append_matches(
-        rows,
-        rejected_pages=rejects,
-        missing_slots=slots.where("status != 'found'").drop("capture_id"),
-        finished_weeks=leagues.finished_weeks(requests, slots, ingested),
-    )
-    return rows.select("request_id", "slot", "capture_id", *MATCH_COLUMNS)
+    reports = {
+        "rejected_pages": rejects,
+        "missing_slots": slots.where("status != 'found'").drop("capture_id"),
+        "finished_weeks": leagues.finished_weeks(requests, slots, ingested),
+    }
+    return rows.select("request_id", "slot", "capture_id", *MATCH_COLUMNS), reports
 
 
 def ingest_extracted_matches(

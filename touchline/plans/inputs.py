@@ -6,9 +6,9 @@ division, and whatever is then worked out per division or per team needs no furt
 
 from pyspark.sql import DataFrame
 
-from touchline.domain import DIVISION
+from touchline.domain import DIVISION, LEAGUE_SIZES
 from touchline.errors import refuse_any
-from touchline.operators import history, leagues, matches
+from touchline.operators import budget, history, leagues, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.operators.skew import gather, is_crowded, lookup
 from touchline.page_classes import PageClasses
@@ -49,6 +49,15 @@ def validated_captures(pages: DataFrame, classes: PageClasses, strict: bool = Fa
     return captures, rejected(batch).select(QUARANTINE_COLUMNS)
 
 
+def validated_requests(team_requests: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The team requests that can be answered, and the others. A league size that is not valid fails a strict run."""
+    invalid = budget.invalid_requests(team_requests)
+    if strict:
+        bad_sizes = invalid.where("problem = 'invalid_size'").select("request_id", "nb_players")
+        refuse_any(bad_sizes, f"League size is not one of {LEAGUE_SIZES}")
+    return budget.valid_requests(team_requests), invalid
+
+
 def requested_slots(league_requests: DataFrame, tables: Tables, classes: PageClasses) -> DataFrame:
     """Every requested slot, resolved as far as the saved pages allow. Results pages are parsed once."""
     weeks = materialize(leagues.week_pages(leagues.with_matchweek(tables.pages("result_pages"), classes)))

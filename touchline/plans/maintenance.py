@@ -13,9 +13,9 @@ from touchline.operators import audits, budget, matches, merging
 from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
-from touchline.plans.budget import answerable_requests
-from touchline.plans.ingestion import ingest_leagues
-from touchline.plans.inputs import validated_captures
+from touchline.plans.ingestion import league_batch
+from touchline.plans.inputs import validated_captures, validated_requests
+from touchline.session import run_together
 from touchline.sources.schemas import BONUS_COLUMNS, SCHEMAS
 from touchline.sources.storage import materialize
 from touchline.sources.tables import HISTORY, Tables
@@ -35,8 +35,11 @@ def append_history(
 
     Returns control totals per match id from the tables as written.
     """
-    history = _working_history(spark, data_dir, history_dir)
-    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
+    history, (captures, rejects) = run_together(
+        spark,
+        lambda: _working_history(spark, data_dir, history_dir),
+        lambda: validated_captures(Tables(spark, data_dir).pages(), classes),
+    )
     history.append_matches(captures, rejected_pages=rejects)
     return audits.match_totals(history["games"], history["bonus"], added=captures)
 
@@ -49,8 +52,11 @@ def ingest_new_matches(
     Returns the action taken on each accepted capture. Captures whose match id belongs to another match
     go to ``conflicting_captures``.
     """
-    history = _working_history(spark, data_dir, history_dir)
-    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
+    history, (captures, rejects) = run_together(
+        spark,
+        lambda: _working_history(spark, data_dir, history_dir),
+        lambda: validated_captures(Tables(spark, data_dir).pages(), classes),
+    )
     judged = materialize(merging.insert_actions(captures, history["games"], history["bonus"]))
     conflicts = judged.where("action = 'conflict'").drop("action")
     history.append_matches(judged.where("action = 'inserted'"), rejected_pages=rejects, conflicting_captures=conflicts)
@@ -109,10 +115,16 @@ def refresh_remaining_bonuses(
     Returns each valid team request's remaining bonuses before and after. Whatever is left out is reported
     beside the history, as by ``ingest_leagues`` and ``remaining_bonuses``.
     """
-    tables, history = Tables(spark, data_dir), _working_history(spark, data_dir, history_dir)
-    requests = answerable_requests(tables["team_requests"], history, strict)
-    before = materialize(budget.bonuses_played(history["games"], history["bonus"]))
-    ingest_leagues(spark, data_dir, history.folder, classes, strict)
+    tables = Tables(spark, data_dir)
+    requests, invalid = validated_requests(tables["team_requests"], strict)
+    history, (rows, reports) = run_together(
+        spark,
+        lambda: _working_history(spark, data_dir, history_dir),
+        lambda: league_batch(tables["league_requests"], tables, classes, strict),
+    )
+    # A DataFrame keeps the list of files that it was created with, so this one never sees the appended rows.
+    before = budget.bonuses_played(history["games"], history["bonus"])
+    history.append_matches(rows, invalid_requests=invalid, **reports)
     after = budget.bonuses_played(history["games"], history["bonus"])
     return budget.remaining_before_and_after(requests, before, after, tables["bonus_rules"], rule_set)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import latest
+from touchline.operators.skew import latest, lookup
 from touchline.sources.storage import Versions
 from touchline.sources.tables import Tables
 
@@ -22,8 +22,12 @@ class KeyedTable:
     keys: list[str]
     schema: str
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch; ``only`` those with the given key values."""
+    def read(self, before: int | None = None, only: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those from ``before`` a batch.
+
+        ``only`` keeps the rows that agree with one of its own on their common key columns and then pass ``where``,
+        a condition on keys and on its other columns. The rest is dropped before versions are merged.
+        """
         paths = []
         for batch, path in self._versions().newest_first():
             if before is None or batch < before:
@@ -32,7 +36,8 @@ class KeyedTable:
                     break
         changes = self._changes(paths)
         if only is not None:
-            changes = changes.join(only, only.columns, "semi").select(*changes.columns)
+            common = [key for key in self.keys if key in only.columns]
+            changes = lookup(changes, only, common).where(where).select(*changes.columns)
         return self._live(self._merged(changes))
 
     def upsert(self, rows: DataFrame, batch: int, remove: DataFrame | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.calendar import time_slot
 from touchline.operators import captures, pages
 from touchline.operators.skew import lookup
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.storage import materialized
 from touchline.sources.tables import Tables
 from touchline.streaming.runtime import arrivals, run_batches
 
@@ -48,12 +50,12 @@ def track_capture_runs(spark: SparkSession, inbox_dir: str, out_dir: str, every:
 
     def store(visited: DataFrame, batch: int) -> None:
         changed = visits.upsert(visited, batch).select("league_id", "first_at")
-        reopened = lookup(runs.read(before=batch), earliest(changed), ["league_id"]).where(
-            f"ended_at >= since - INTERVAL {captures.RUN_GAP_MINUTES} MINUTES"
-        )
+        within_reach = f"ended_at >= since - INTERVAL {captures.RUN_GAP_MINUTES} MINUTES"
+        reopened = lookup(runs.read(before=batch), earliest(changed), ["league_id"]).where(within_reach)
         affected = earliest(changed.union(reopened.select(*runs.keys)))
-        recent = lookup(visits.read(), affected, ["league_id"]).where("first_at >= since")
-        runs.upsert(captures.scraping_runs(recent), batch, remove=reopened)
+        affected = affected.withColumn("first_slot", time_slot("since", captures.RUN_GAP_MINUTES))
+        with materialized(spark, visits.read(only=affected, where="slot >= first_slot")) as recent:
+            runs.upsert(captures.scraping_runs(recent), batch, remove=reopened)
 
     distinct = arrivals(spark, inbox_dir, "match_pages").drop("html").dropDuplicates(["capture_id"])
     run_batches(captures.visits(distinct), store, out, runs.name, every)

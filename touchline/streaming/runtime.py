@@ -5,11 +5,13 @@ watermark, because pages can arrive days late and still have to count.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.session import changed_settings, run_together
 from touchline.sources import storage
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
@@ -17,13 +19,16 @@ from touchline.sources.tables import Tables
 # Input per batch and core. It bounds what a hot key can send to one state partition in a batch.
 BATCH_BYTES_PER_CORE = 8 * 2**20
 
+# A replay delivers its tables in this many parts, and keeps a state partition for every so many of their bytes.
 DELIVERIES = 3
+STATE_PARTITION_BYTES = 32 * 2**20
 
 
 def arrivals(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
     """The files of one inbox table as a stream with its declared schema."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit)
+    # By default Spark passes over a file that is dated a week before the newest one, however recently it was moved in.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
     return reader.parquet(Tables(spark, inbox_dir).path(table))
 
 
@@ -63,12 +68,20 @@ def replay(
     """
     spark = source.spark
     waiting, inbox = storage.new_folder(spark, "deliveries"), Tables(spark, storage.new_folder(spark, "inbox"))
-    for table in tables:
+
+    def deal(table: str) -> None:
         stored = source.pages() if table == "match_pages" else source[table]
         dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(f"{waiting}/{table}")
-    for delivery in range(deliveries):
-        for table in tables:
-            storage.publish_files(spark, f"{waiting}/{table}/delivery={delivery}", inbox.path(table))
-        result = catch_up(inbox.folder)
+
+    run_together(spark, *[partial(deal, table) for table in tables])
+
+    # Adaptive execution cannot resize state, and every partition of it costs files in every batch.
+    volume = sum(storage.size(spark, source.path(table)) for table in tables)
+    partitions = max(spark.sparkContext.defaultParallelism, volume // STATE_PARTITION_BYTES)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for delivery in range(deliveries):
+            for table in tables:
+                storage.publish_files(spark, f"{waiting}/{table}/delivery={delivery}", inbox.path(table))
+            result = catch_up(inbox.folder)
     return result

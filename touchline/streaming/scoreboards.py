@@ -11,8 +11,8 @@ from touchline.domain import DIVISION, SIDES, TEAM
 from touchline.functions import ids
 from touchline.operators import boards, captures, leagues, standings
 from touchline.operators.sides import by_side
-from touchline.operators.skew import lookup
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.storage import materialized
 from touchline.sources.tables import Tables
 from touchline.streaming.runtime import arrivals, run_batches
 
@@ -30,16 +30,17 @@ _WEEK_STATUS = (
 def track_standings(spark: SparkSession, inbox_dir: str, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``live_standings`` current, withdrawing a result when a newer capture of its match corrects it."""
     out = Tables(spark, out_dir)
-    results = KeyedTable(out, "live_results", ["game_link"], _RESULTS)
+    results = KeyedTable(out, "live_results", [*DIVISION, "game_link"], _RESULTS)
     live = KeyedTable(out, "live_standings", TEAM, _STANDINGS)
 
     def store(newest: DataFrame, batch: int) -> None:
-        changed = results.upsert(newest.drop(*boards.BOARD_ORDER), batch)
         # A correction may name other teams or another division, which then lose the match.
-        withdrawn = results.read(before=batch, only=changed.select("game_link"))
-        divisions = changed.select(*DIVISION).union(withdrawn.select(*DIVISION)).distinct()
-        table = standings.league_table(lookup(results.read(), divisions, DIVISION, "semi"))
-        live.upsert(table.drop("wins", "draws", "losses", "home_points"), batch, remove=by_side(withdrawn))
+        withdrawn = results.read(before=batch, only=newest.select("game_link"))
+        with materialized(spark, withdrawn) as withdrawn:
+            results.upsert(newest.drop(*boards.BOARD_ORDER), batch, remove=withdrawn)
+            divisions = newest.select(*DIVISION).union(withdrawn.select(*DIVISION)).distinct()
+            table = standings.league_table(results.read(only=divisions))
+            live.upsert(table.drop("wins", "draws", "losses", "home_points"), batch, remove=by_side(withdrawn))
 
     team_ids = {f"{prefix}_teamid": ids.team_id(f"{prefix}_team") for prefix in SIDES.values()}
     usable = boards.with_score(arrivals(spark, inbox_dir, "scoreboards")).withColumns(team_ids)
