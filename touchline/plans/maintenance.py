@@ -117,13 +117,15 @@ def refresh_remaining_bonuses(
     """
     tables = Tables(spark, data_dir)
     requests, invalid = validated_requests(tables["team_requests"], strict)
-    history, (rows, reports) = run_together(
-        spark,
-        lambda: _working_history(spark, data_dir, history_dir),
-        lambda: league_batch(tables["league_requests"], tables, classes, strict),
+
+    def open_history() -> tuple[Tables, DataFrame]:
+        history = _working_history(spark, data_dir, history_dir)
+        # Written down now: in one plan, Spark would take two reads of the same folder for the same rows.
+        return history, materialize(budget.bonuses_played(history["games"], history["bonus"]))
+
+    (history, before), (rows, reports) = run_together(
+        spark, open_history, lambda: league_batch(tables["league_requests"], tables, classes, strict)
     )
-    # A DataFrame keeps the list of files that it was created with, so this one never sees the appended rows.
-    before = budget.bonuses_played(history["games"], history["bonus"])
     history.append_matches(rows, invalid_requests=invalid, **reports)
     after = budget.bonuses_played(history["games"], history["bonus"])
     return budget.remaining_before_and_after(requests, before, after, tables["bonus_rules"], rule_set)
