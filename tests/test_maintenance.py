@@ -9,7 +9,7 @@ from tests.builders import arrow_table, capture, match, page, stored, write_tabl
 from tests.compare import assert_same, duck, rows
 from tests.messy import MessyLeagues
 from touchline.domain import FIXTURE
-from touchline.errors import SchemaMismatch
+from touchline.errors import InputError, SchemaMismatch
 from touchline.plans import maintenance
 from touchline.plans.audits import validate_history
 from touchline.sources.tables import HISTORY, Tables
@@ -143,6 +143,8 @@ def test_a_history_with_other_column_spellings_can_be_imported(spark, tmp_path):
         table = arrow_table(name, history)
         respelled = [old.replace("defenseurs", "défenseurs").replace("awarded", "game") for old in table.column_names]
         pq.write_table(table.rename_columns(respelled), tmp_path / f"{name}.parquet")
+    with pytest.raises(InputError, match="single file"):
+        Tables.for_history(spark, str(tmp_path))
     out = str(tmp_path / "out")
     assert rows(maintenance.import_history(spark, str(tmp_path), out)) == [("L_1_1_Home_Away", 1, 1, 3, 1)]
     assert_same(stored(out, "bonus"), arrow_table("bonus", history))

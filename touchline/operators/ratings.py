@@ -18,6 +18,7 @@ from touchline.operators.sides import by_side
 from touchline.operators.skew import GROUP_LIMIT, bundle_groups, lookup, with_group_values
 from touchline.operators.standings import club_matches
 from touchline.session import ship_with_tasks
+from touchline.sources.schemas import no_rows
 from touchline.sources.storage import materialize
 
 ship_with_tasks(__name__)
@@ -100,7 +101,7 @@ def _elo_by_season(meetings: DataFrame, group_limit: int) -> DataFrame:
     Within a season, divisions affect each other only through namesake clubs, so only the divisions that have one
     must be played together. Where even those are too many, they advance a week at a time, by joins.
     """
-    progress = meetings.sparkSession.createDataFrame([], _ELO_PROGRESS)
+    progress = no_rows(meetings.sparkSession, _ELO_PROGRESS)
     for season in _one_by_one(meetings, "season_nb"):
         entries = by_side(season).select(*CLUB, "division").distinct()
         shared = with_group_values(entries, CLUB, {"divisions": "count(*)"}).where("divisions > 1")

@@ -4,7 +4,6 @@ Each job parses its input once into shared storage and validates it there, befor
 Tables are written to ``out_dir``, by default a new folder on shared storage, and created if absent.
 """
 
-import hashlib
 import logging
 from collections.abc import Iterator
 
@@ -125,19 +124,18 @@ def resumable_ingestion(
 def ingest_in_batches(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    out_dir: str,
+    run_name: str,
     classes: PageClasses = DEFAULT_CLASSES,
-    run_name: str | None = None,
     batches: int = 2,
 ) -> DataFrame:
     """Ingest saved match pages so that a stopped run can be started again without loss or repeats.
 
-    Runs are told apart by ``run_name``, by default one per input folder. Returns control totals per match
-    id from the written tables.
+    Give the same ``run_name`` to resume a run and a new one for new pages. Returns control totals per match id from
+    the written tables.
     """
     out = Tables.for_history(spark, out_dir)
-    name = run_name or _run_name(data_dir)
-    for batch, table in resumable_ingestion(Tables(spark, data_dir).pages(), out, name, batches, classes):
+    for batch, table in resumable_ingestion(Tables(spark, data_dir).pages(), out, run_name, batches, classes):
         log.info("Appended batch %d to %s", batch, table)
     return audits.match_totals(out["games"], out["bonus"])
 
@@ -151,12 +149,7 @@ def restart_stopped_ingest(
     that are returned equal those of an uninterrupted run.
     """
     out = Tables.for_history(spark, None)
-    attempt = resumable_ingestion(Tables(spark, data_dir).pages(), out, _run_name(data_dir), batches, classes)
-    for written in attempt:
+    for written in resumable_ingestion(Tables(spark, data_dir).pages(), out, "rehearsal", batches, classes):
         if written == (batches - 1, "games"):
             break
-    return ingest_in_batches(spark, data_dir, out.folder, classes, batches=batches)
-
-
-def _run_name(data_dir: str) -> str:
-    return "pages-" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return ingest_in_batches(spark, data_dir, out.folder, "rehearsal", classes, batches)

@@ -28,6 +28,18 @@ def _working_history(spark: SparkSession, data_dir: str, history_dir: str | None
     return history
 
 
+def _history_and_pages(
+    spark: SparkSession, data_dir: str, history_dir: str | None, classes: PageClasses
+) -> tuple[Tables, DataFrame, DataFrame]:
+    """The history to change and, parsed in the meantime, the accepted and the rejected pages."""
+    history, (captures, rejects) = run_together(
+        spark,
+        lambda: _working_history(spark, data_dir, history_dir),
+        lambda: validated_captures(Tables(spark, data_dir).pages(), classes),
+    )
+    return history, captures, rejects
+
+
 def append_history(
     spark: SparkSession, data_dir: str, history_dir: str | None = None, classes: PageClasses = DEFAULT_CLASSES
 ) -> DataFrame:
@@ -35,11 +47,7 @@ def append_history(
 
     Returns control totals per match id from the tables as written.
     """
-    history, (captures, rejects) = run_together(
-        spark,
-        lambda: _working_history(spark, data_dir, history_dir),
-        lambda: validated_captures(Tables(spark, data_dir).pages(), classes),
-    )
+    history, captures, rejects = _history_and_pages(spark, data_dir, history_dir, classes)
     history.append_matches(captures, rejected_pages=rejects)
     return audits.match_totals(history["games"], history["bonus"], added=captures)
 
@@ -52,11 +60,7 @@ def ingest_new_matches(
     Returns the action taken on each accepted capture. Captures whose match id belongs to another match
     go to ``conflicting_captures``.
     """
-    history, (captures, rejects) = run_together(
-        spark,
-        lambda: _working_history(spark, data_dir, history_dir),
-        lambda: validated_captures(Tables(spark, data_dir).pages(), classes),
-    )
+    history, captures, rejects = _history_and_pages(spark, data_dir, history_dir, classes)
     judged = materialize(merging.insert_actions(captures, history["games"], history["bonus"]))
     conflicts = judged.where("action = 'conflict'").drop("action")
     history.append_matches(judged.where("action = 'inserted'"), rejected_pages=rejects, conflicting_captures=conflicts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import latest, lookup
+from touchline.sources.schemas import no_rows
 from touchline.sources.storage import Versions
 from touchline.sources.tables import Tables
 
@@ -60,7 +61,8 @@ class KeyedTable:
         return Versions(self.tables.spark, f"{self.tables.folder}/{self.name}")
 
     def _changes(self, paths: list[str]) -> DataFrame:
-        return self.tables.spark.read.schema(f"{self.schema}, _live boolean, _batch bigint").parquet(*paths)
+        spark, schema = self.tables.spark, f"{self.schema}, _live boolean, _batch bigint"
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         return latest(changes, self.keys, ["_batch", "_live"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import ship_with_tasks
 from touchline.sources import storage
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, no_rows
 from touchline.sources.tables import Tables
 
 ship_with_tasks(__name__)
@@ -67,7 +67,7 @@ def read_pages(folder: Tables) -> DataFrame:
     """The manifest's captures whose file exists and has bytes, with the schema of ``match_pages``."""
     spark, root = folder.spark, f"{folder.folder}/pages"
     if not storage.exists(spark, root):
-        return spark.createDataFrame([], SCHEMAS["match_pages"])
+        return no_rows(spark, SCHEMAS["match_pages"])
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     # Spark would give every few dozen small files a task, and so a file of their own in the output.
     tasks = max(spark.sparkContext.defaultParallelism, folder["manifest"].count() // FILES_PER_SUBFOLDER)

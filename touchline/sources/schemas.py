@@ -1,5 +1,6 @@
 """Declared schemas of the tables that the jobs read."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -72,3 +73,8 @@ GAMES_COLUMNS = SCHEMAS["games"].names
 BONUS_COLUMNS = SCHEMAS["bonus"].names
 MATCH_COLUMNS = [*GAMES_COLUMNS, *STORED_COUNTERS]
 QUARANTINE_COLUMNS = SCHEMAS["rejected_pages"].names
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

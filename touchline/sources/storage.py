@@ -16,6 +16,8 @@ from itertools import takewhile
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 PARALLEL_MOVES = 16
@@ -32,6 +34,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).isFile()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Bytes in a file or folder."""
     files, location = _locate(spark, path)
@@ -66,8 +78,9 @@ def publish_files(spark: SparkSession, staging: str, table: str) -> int:
     A file is either still staged or in the table, so an interrupted move is finished by calling again.
     """
     files, target = _locate(spark, table)
-    files.mkdirs(target)
     names = list(list_names(spark, staging, "part-*"))
+    if names:
+        files.mkdirs(target)
     source, unique = _locate(spark, staging)[1], uuid.uuid4().hex[:8]
 
     def move(name: str) -> None:
@@ -85,7 +98,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()

@@ -9,10 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.errors import SchemaMismatch
+from touchline.errors import InputError, SchemaMismatch
 from touchline.session import run_together
 from touchline.sources import storage
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, no_rows
 
 HISTORY = ("games", "bonus")
 
@@ -45,6 +45,8 @@ class Tables:
         out = cls.for_output(spark, folder)
         out._finish_append()
         for name in filter(out.has, HISTORY):
+            if storage.is_file(spark, out.path(name)):
+                raise InputError(f"{out.path(name)} is a single file; import_history makes a table that can grow")
             out.checked(name)
         return out
 
@@ -83,7 +85,7 @@ class Tables:
 
     def checked_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`checked`, but an absent table has no rows. An unreadable one still fails."""
-        return self.checked(name) if self.has(name) else self.spark.createDataFrame([], SCHEMAS[name])
+        return self.checked(name) if self.has(name) else no_rows(self.spark, SCHEMAS[name])
 
     def create(self, **tables: DataFrame) -> list[DataFrame]:
         """Write new tables, failing if one exists, and read them back."""

@@ -70,6 +70,7 @@ def replay(
     waiting, inbox = storage.new_folder(spark, "deliveries"), Tables(spark, storage.new_folder(spark, "inbox"))
 
     def deal(table: str) -> None:
+        storage.make_folder(spark, inbox.path(table))
         stored = source.pages() if table == "match_pages" else source[table]
         dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(f"{waiting}/{table}")
