@@ -47,7 +47,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
     assert actual.num_rows == expected.num_rows
 
 
-def assert_as_defined(result: DataFrame, job: str, folder) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, job: str, folder) -> None:
     assert_same(result, duck(folder, definition(job)))
 
 

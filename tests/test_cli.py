@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.builders import RULES, capture, match, page, stored, write_tables
@@ -14,8 +17,10 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr("touchline.cli.build_session", lambda: spark)
 
 
-def test_help_lists_every_job():
-    assert all(name in build_parser().format_help() for name in JOBS)
+def test_help_and_docs_list_every_job():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(JOBS)
+    assert set(build_parser().format_help().split()) >= JOBS.keys()
 
 
 def test_ingestion_takes_folders_and_class_names(tmp_path):

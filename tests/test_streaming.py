@@ -59,6 +59,7 @@ def test_partners_pair_whichever_comes_first(spark, tmp_path):
     feed.deliver(games=[one, other, corrected], bonus=[one, corrected, other])
     expected = [("L_1_A", goals, cards) for goals in (0, 1) for cards in (0, 1)] + [("L_1_C", 0, 0)]
     assert rows(feed.repeat_last_batch(), "h_teamid", "h_total_goals", "h_zahia") == expected
+    assert "RocksDB" in (feed.out / "_checkpoints/complete_matches/offsets/0").read_text()
 
 
 def test_played_totals_add_up_once_per_arriving_row(spark, tmp_path):

@@ -223,8 +223,10 @@ def find_elements(html: Column | str, **kinds: tuple[tuple[str, ...] | None, tup
     """
 
     def read_part(pages: pa.Array) -> pa.Array:
-        tags = _Tags(pages.fill_null("").cast(pa.string()))
-        return pa.StructArray.from_arrays([tags.describe(*kind) for kind in kinds.values()], list(kinds))
+        distinct = pages.fill_null("").cast(pa.string()).dictionary_encode()
+        tags = _Tags(distinct.dictionary)
+        found = pa.StructArray.from_arrays([tags.describe(*kind) for kind in kinds.values()], list(kinds))
+        return found.take(distinct.indices)
 
     def read_pages(pages: pa.Array) -> pa.Array:
         parts = [pages.slice(first, _PAGES_AT_ONCE) for first in range(0, len(pages), _PAGES_AT_ONCE)]

@@ -6,7 +6,7 @@ No feature of a test example depends on what it is to predict.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, DIVISION, FIXTURE, SEASON, SIDES, TEAM, WEEK
+from touchline.domain import BUDGETED, DIVISION, FIXTURE, SEASON, SIDES, STORED_COUNTERS, TEAM, WEEK
 from touchline.functions.calendar import season_weeks
 from touchline.models.fitting import hold_out_latest
 from touchline.operators import ledger
@@ -63,6 +63,7 @@ def outcome_examples(results: DataFrame, crowded: bool = True) -> DataFrame:
 
 def goal_examples(matches: DataFrame, crowded: bool = True) -> DataFrame:
     """One example per side of a clean match; the label is its goals."""
+    matches = matches.select("match_id", *FIXTURE, "h_total_goals", "v_total_goals", *STORED_COUNTERS)
     sides = by_side(_with_records(matches, crowded)).withColumn("at_home", F.expr("int(side = 'home')"))
     return sides.select("match_id", "side", "team_id", "is_test", F.col("goals_for").alias("label"), *GOAL_FEATURES)
 

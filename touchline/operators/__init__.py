@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They read no input folder and write no report."""

@@ -95,7 +95,8 @@ def match_totals(games: DataFrame, bonus: DataFrame, added: DataFrame | None = N
 def match_id_collisions(games: DataFrame) -> DataFrame:
     """Match ids under which more than one ordered pair of teams is stored."""
     colliding = games.groupBy("match_id").agg(all_equal("h_teamid", "v_teamid").alias("alike")).where("NOT alike")
-    pairs = lookup(games, colliding, ["match_id"], "semi").groupBy("match_id", "h_teamid", "v_teamid").agg(
+    games = lookup(games, colliding, ["match_id"], "semi")
+    pairs = games.groupBy("match_id", "h_teamid", "v_teamid").agg(
         F.count("*").alias("games_rows"), F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week")
     )
     team_ids = F.sort_array(F.array_union(F.collect_set("h_teamid"), F.collect_set("v_teamid")))

@@ -14,22 +14,22 @@ from touchline.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
-# The most links that a task contracts in one go.
+# The most links that a task merges in one go.
 CHUNK_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
     """Label each ``node`` of the undirected links ``(a, b)``, both strings, with its ``component``.
 
-    The label is the component's least node. Each pass sorts the links by node, which keeps neighbours
-    together yet spreads a hub over many tasks, and each task contracts what it sees. Nodes contracted
-    differently by two tasks link the results into the next, much smaller graph.
+    The label is the component's least node. Each pass sorts the links by node, which keeps neighbours together yet
+    spreads a hub over many tasks, and each task merges the nodes that it sees connected. Nodes merged differently by
+    two tasks link the results into the next, much smaller graph.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     stars = (
         both_ways.repartitionByRange("a", "b")
         .sortWithinPartitions("a")
-        .mapInArrow(lambda batches: map(_contract, _chunks(batches, chunk_links)), "node string, root string")
+        .mapInArrow(lambda batches: map(_merge_links, _chunks(batches, chunk_links)), "node string, root string")
     )
     stars = materialize(stars)
     labels = stars.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("greatest"))
@@ -58,7 +58,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _contract(links: pa.Table) -> pa.RecordBatch:
+def _merge_links(links: pa.Table) -> pa.RecordBatch:
     """Each node of these links with the least node that they connect it to."""
     nodes = pc.unique(pa.chunked_array(links["a"].chunks + links["b"].chunks)).sort()
     a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))

@@ -95,11 +95,12 @@ def streaks(matches: DataFrame, crowded: bool = True) -> DataFrame:
     # Counted backwards, so that the current run is run 1 and the form is matches 1 to 5.
     # A spell is a run of losses or an unbeaten one.
     counted = {"age": "fixture", "run": "letter", "spell": "lost"}
-    recent = {f"letter_{age}": f"if(age = {age}, letter, '')" for age in range(FORM_MATCHES, 0, -1)}
+    # The letters of the form travel as character codes, because numbers are aggregated without sorting.
+    recent = {f"letter_{age}": F.when(F.col("age") == age, F.ascii("letter")) for age in range(FORM_MATCHES, 0, -1)}
     keep_recent = [F.expr(f"max({name}) AS {name}") for name in recent]
     return (
         number_runs(sides, TEAM, [F.desc("fixture")], counted, crowded)
-        .withColumns({name: F.expr(f"nullif(ascii({sql}), 0)") for name, sql in recent.items()})
+        .withColumns(recent)
         .groupBy(*TEAM, "spell", "run", "letter")
         .agg(F.count("*").alias("length"), *keep_recent)
         .groupBy(*TEAM, "spell")

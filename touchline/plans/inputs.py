@@ -1,7 +1,8 @@
 """The views of a folder's tables that several jobs start from.
 
 The ``..._by_division`` views also say whether a division is crowded. If none is, their rows come partitioned by
-division, and whatever is then worked out per division or per team needs no further shuffle.
+division, and whatever is then worked out per division or per team needs no further shuffle. If one is, they come
+from a written table, because the operators that split a crowded group read their input more than once.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from touchline.sources.tables import Tables
 def results_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     """The final result of each fixture."""
     games, crowded = gather(tables["games"], DIVISION)
-    return history.results(games), crowded
+    results = history.results(games)
+    return (materialize(results) if crowded else results), crowded
 
 
 def clean_matches(tables: Tables) -> DataFrame:
@@ -29,8 +31,9 @@ def clean_matches(tables: Tables) -> DataFrame:
 
 
 def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
-    crowded = is_crowded(tables["games"], DIVISION)
-    return (clean_matches(tables) if crowded else clean_matches(tables).repartition(*DIVISION)), crowded
+    """The :func:`clean_matches`."""
+    clean, crowded = clean_matches(tables), is_crowded(tables["games"], DIVISION)
+    return (materialize(clean) if crowded else clean.repartition(*DIVISION)), crowded
 
 
 def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:

@@ -8,23 +8,13 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on any of these settings; they only affect speed and memory.
-STARTUP_SETTINGS = {
+# No result depends on the settings of the session, so the jobs also run in one of your own.
+SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These apply only where neither the cluster nor the caller says otherwise.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams never drop late rows, so their state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -33,13 +23,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("touchline").config(map=STARTUP_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("touchline").config(map=SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    cores = spark.sparkContext.defaultParallelism
-    partitions = {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 4 * cores))}
-    for key, value in (DEFAULT_SETTINGS | partitions).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", cores if is_local(spark) else max(200, 4 * cores))
     return spark
 
 

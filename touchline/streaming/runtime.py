@@ -19,6 +19,17 @@ from touchline.sources.tables import Tables
 # Input per batch and core. It bounds what a hot key can send to one state partition in a batch.
 BATCH_BYTES_PER_CORE = 8 * 2**20
 
+# State only grows, so it must not live on the heap. These apply unless the session sets any of them.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Keeps both sides of a join in one store instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 # A replay delivers its tables in this many parts, and keeps a state partition for every so many of their bytes.
 DELIVERIES = 3
 STATE_PARTITION_BYTES = 32 * 2**20
@@ -38,7 +49,10 @@ def run(writer: DataStreamWriter, out: Tables, name: str, every: str | None = No
     It ends once it has caught up, unless ``every`` gives an interval such as ``1 minute`` to keep going at.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    triggered.option("checkpointLocation", f"{out.folder}/_checkpoints/{name}").start().awaitTermination()
+    is_configured = any(out.spark.conf.get(key, None) for key in STATE_SETTINGS)
+    with changed_settings(out.spark, {} if is_configured else STATE_SETTINGS):
+        query = triggered.option("checkpointLocation", f"{out.folder}/_checkpoints/{name}").start()
+    query.awaitTermination()
 
 
 def run_batches(

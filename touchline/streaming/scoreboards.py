@@ -35,8 +35,7 @@ def track_standings(spark: SparkSession, inbox_dir: str, out_dir: str, every: st
 
     def store(newest: DataFrame, batch: int) -> None:
         # A correction may name other teams or another division, which then lose the match.
-        withdrawn = results.read(before=batch, only=newest.select("game_link"))
-        with materialized(spark, withdrawn) as withdrawn:
+        with materialized(spark, results.read(before=batch, only=newest.select("game_link"))) as withdrawn:
             results.upsert(newest.drop(*boards.BOARD_ORDER), batch, remove=withdrawn)
             divisions = newest.select(*DIVISION).union(withdrawn.select(*DIVISION)).distinct()
             table = standings.league_table(results.read(only=divisions))
