@@ -1,69 +1,74 @@
 """Season allowances, read from rules files of the form ``{"<size>_players": {"<bonus>": <count>}}``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import BUDGETED, RULES_IN_FORCE
 from touchline.functions.calendar import has_valid_size
-from touchline.functions.columns import first_name_where
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_SIZE_KEY = r"\A~(0|[1-9][0-9]{0,8})_players\z"
+_INTEGER = r"\A-?[0-9]+\z"
 
+_PROBLEM = """CASE
+    WHEN rules IS NULL THEN 'unreadable_file'
+    WHEN size_key IS NULL THEN 'empty_file'
+    WHEN nb_players IS NULL THEN 'bad_size'
+    WHEN bonus IS NULL THEN 'no_bonuses'
+    WHEN allowance IS NULL THEN 'bad_count'
+END"""
 
-def _as_object(json: Column) -> Column:
-    return F.from_json(json, "map<string, string>", _STRICT_JSON)
 
+def _as_object(json: str) -> str:
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"from_json({json}, 'map<string, string>', {strict})"
 
-def _members(json: Column) -> Column:
-    """The key and value pairs of a JSON object; of repeated keys, the last."""
-    entries = F.reverse(F.map_entries(_as_object(json)))
-    return F.filter(entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1)
+
+def _last_members(members: str) -> str:
+    """A generator of a parsed object's key and value pairs; of repeated keys, the last."""
+    is_last = f"array_position(reverse(map_keys({members})), member.key) = size({members}) - place"
+    return f"explode_outer(filter(map_entries({members}), (member, place) -> {is_last}))"
 
 
 def rule_entries(bonus_rules: DataFrame) -> DataFrame:
     """Every entry of every rules file: an allowance, or the ``problem`` that keeps it from being one."""
-    # Spark hands over any JSON value as text, so "1" would pass for 1. A mark at the start of every
-    # string keeps them apart. Spark also ignores whatever follows a complete value, so the file is
-    # parsed inside a wrapper whose unmarked last key is reached only if nothing does.
-    marked = F.regexp_replace("rules_json", _JSON_STRING, '"~$1"')
-    wrapper = _as_object(F.concat(F.lit('{"rules":'), marked, F.lit(',"end":0}')))
-    is_object = (F.map_keys(wrapper) == F.lit(["rules", "end"])) & wrapper["rules"].startswith("{")
-
-    size = F.regexp_extract("size_key", r"\A(0|[1-9][0-9]{0,8})_players\z", 1).try_cast("bigint")
-    count = F.when(F.col("entry.value").rlike(r"\A-?[0-9]+\z"), F.col("entry.value").try_cast("bigint"))
-    problem = first_name_where(
-        {
-            "unreadable_file": F.isnull("rules"),
-            "empty_file": F.isnull("size_key"),
-            "bad_size": F.isnull("nb_players"),
-            "no_bonuses": F.isnull("bonus"),
-            "bad_count": F.isnull("allowance"),
-        }
-    )
+    # Spark hands over any JSON value as text, so "1" would pass for 1. A mark at the start of every string keeps
+    # them apart. Spark also ignores whatever follows a complete value, so the file is parsed inside a wrapper whose
+    # unmarked last key is reached only if nothing does.
+    marked = f"""regexp_replace(rules_json, r'{_JSON_STRING}', '"~$1"')"""
+    wrapper = _as_object(f"""concat('{{"rules":', {marked}, ',"end":0}}')""")
+    is_object = "map_keys(wrapper) = array('rules', 'end') AND startswith(wrapper.rules, '{')"
     return (
-        bonus_rules.select("rule_set", F.when(is_object, wrapper["rules"]).alias("rules"))
-        .withColumn("section", F.explode_outer(_members(F.col("rules"))))
-        .withColumn("entry", F.explode_outer(_members(F.col("section.value"))))
-        .withColumns({"size_key": F.expr("substr(section.key, 2)"), "bonus": F.expr("substr(entry.key, 2)")})
-        .withColumns({"nb_players": size, "allowance": count})
-        .select("rule_set", "size_key", "nb_players", "bonus", "allowance", problem.alias("problem"))
+        bonus_rules.selectExpr("rule_set", f"{wrapper} AS wrapper")
+        .selectExpr("rule_set", f"if({is_object}, {_as_object('wrapper.rules')}, NULL) AS rules")
+        .selectExpr("*", f"{_last_members('rules')} AS section")
+        .selectExpr("*", f"{_as_object('section.value')} AS counts")
+        .selectExpr("*", f"{_last_members('counts')} AS entry")
+        .selectExpr(
+            "*",
+            "substr(section.key, 2) AS size_key",
+            f"try_cast(regexp_extract(section.key, r'{_SIZE_KEY}', 1) AS BIGINT) AS nb_players",
+            "substr(entry.key, 2) AS bonus",
+            f"try_cast(regexp_extract(entry.value, r'{_INTEGER}', 0) AS BIGINT) AS allowance",
+        )
+        .selectExpr("rule_set", "size_key", "nb_players", "bonus", "allowance", f"{_PROBLEM} AS problem")
     )
 
 
 def allowances(bonus_rules: DataFrame) -> DataFrame:
     """One row per rule set, league size and bonus that has an allowance."""
-    return rule_entries(bonus_rules).where(F.isnull("problem")).drop("size_key", "problem")
+    return rule_entries(bonus_rules).where("problem IS NULL").drop("size_key", "problem")
 
 
 def with_allowances(rows: DataFrame, bonus_rules: DataFrame, rule_set: str = RULES_IN_FORCE) -> DataFrame:
     """Add ``allowed_<bonus>`` for each budgeted bonus by the row's ``nb_players``; 0 where none is set."""
-    allowed = {f"allowed_{bonus}": f"max(if(bonus = '{bonus}', allowance, NULL))" for bonus in BUDGETED}
+    counts = ", ".join(f"max(if(bonus = '{bonus}', allowance, NULL)) AS {bonus}" for bonus in BUDGETED)
     per_size = (
         allowances(bonus_rules.where(F.col("rule_set") == rule_set))
-        .groupBy("nb_players")
-        .agg(*[F.expr(sql).alias(name) for name, sql in allowed.items()])
         .where(has_valid_size())
+        .groupBy("nb_players")
+        .agg(F.expr(f"struct({counts}) AS allowed"))
     )
     # One row per valid league size, so at most four.
-    return rows.join(F.broadcast(per_size), "nb_players", "left").fillna(0, list(allowed))
+    joined = rows.join(F.broadcast(per_size), "nb_players", "left")
+    return joined.selectExpr("* EXCEPT (allowed)", *[f"coalesce(allowed.{b}, 0) AS allowed_{b}" for b in BUDGETED])
