@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import block, capture, card, element, frame, page, panel, scorer
 from tests.compare import rows
-from touchline.functions.markup import VOID_TAGS, find_elements
+from touchline.functions.markup import FIELDS, VOID_TAGS, find_elements
 from touchline.operators import pages
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
+from touchline.session import changed_settings
 
 TEAM = DEFAULT_CLASSES.team[0]
 
@@ -184,3 +185,16 @@ def test_random_pages_read_as_with_the_standard_parser(spark):
             assert got == wanted, row["html"]
         assert is_one_to_one(parents), row["html"]
     assert len(places) > 100 and is_one_to_one(places)
+
+
+def test_broken_markup_never_reaches_into_the_next_page(spark):
+    random = Random(6)
+    scraps = ["<", ">", "</", "/>", "<p", "</p>", "<div class=x>", "</div>", "'", '"', "=", "<!--", "<script>", "é"]
+    captures = [capture(number, "".join(random.choices(scraps, k=random.randrange(25)))) for number in range(200)]
+    marked = find_elements("html", marked=(("x",), tuple(FIELDS)))
+
+    def read(pages_at_once: int):
+        with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(pages_at_once)}):
+            return rows(frame(spark, "match_pages", captures).select("capture_id", F.to_json(marked)))
+
+    assert read(200) == read(1)

@@ -5,6 +5,7 @@ at once, and only reports where elements lie and what they hold; what they mean
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cached_property
 from html import unescape
@@ -135,17 +136,17 @@ class _Tags:
 
     def _pair_by_name(self, first: int, last: int) -> None:
         """Repair one page: an end tag ends the nearest open element of its name and all within it, or nothing."""
-        starts, names = [], []
+        stack, depths = [], defaultdict(list)
         for at, name, step in zip(range(first, last), self.names[first:last].tolist(), self.steps[first:last].tolist()):
             if step > 0:
-                starts.append(at)
-                names.append(name)
-            elif step < 0 and name in names:
-                while True:
-                    self.ends[starts.pop()] = at
-                    if names.pop() == name:
-                        break
-        self.ends[starts] = last
+                depths[name].append(len(stack))
+                stack.append((at, name))
+                self.ends[at] = last
+            elif step < 0 and depths[name]:
+                for _ in range(len(stack) - depths[name][-1]):
+                    start, ended = stack.pop()
+                    depths[ended].pop()
+                    self.ends[start] = at
 
     def _over_ancestors(self, values: np.ndarray) -> np.ndarray:
         """At each tag, the sum of the values of the elements around it."""
@@ -175,9 +176,11 @@ class _Tags:
         return pa.array(elements - self.page_starts[self.pages[elements]], pa.int32())
 
     def end(self, elements: np.ndarray) -> pa.Array:
+        """The position of the tag that ends the element, or of the page's end."""
         return self.start(self.ends[elements])
 
     def parent(self, elements: np.ndarray) -> pa.Array:
+        """A position that siblings, and only they, have in common."""
         return self.start(self._family[0][elements])
 
     def place(self, elements: np.ndarray) -> pa.Array:
@@ -209,6 +212,7 @@ class _Tags:
         return self._inside(elements, b"svg", lambda icons: self.fills.take(self.spellings[icons]))
 
     def describe(self, classes: tuple[str, ...] | None, fields: tuple[str, ...]) -> pa.Array:
+        """For each page, the list of its elements of the given classes, with the given fields."""
         wanted = pc.is_in(self.classes, pa.array(classes)) if classes else self.classes.is_valid()
         elements = np.flatnonzero(wanted.to_numpy(zero_copy_only=False)[self.spellings])
         described = pa.StructArray.from_arrays([getattr(self, field)(elements) for field in fields], fields)

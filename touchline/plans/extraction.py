@@ -37,7 +37,7 @@ def extract_pages(
     the new scoreboards; a board's id is its capture's.
     """
     tables = pages.board_tables(storage.materialize(pages.as_boards(_parsed(spark, data_dir, classes))))
-    Tables.for_output(spark, out_dir).append(**tables)
+    Tables.for_output(spark, out_dir).append_together(**tables)
     return tables["scoreboards"]
 
 

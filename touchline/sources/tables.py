@@ -95,16 +95,20 @@ class Tables:
         """Add rows to tables, creating those that are absent, and read the whole tables back."""
         return self._write(tables, "append")
 
-    def append_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
-        """Add matches, given with the columns of both history tables, to both, and rows to any ``reports``.
+    def append_together(self, **tables: DataFrame) -> None:
+        """Add rows to tables that must agree with each other.
 
-        Everything is staged before anything is moved in. A stop therefore either changes nothing or leaves
-        files that the next job moves in, so the tables never lastingly disagree.
+        Everything is staged before anything is moved in. A stop therefore either changes nothing or leaves files
+        that the next job moves in, so the tables never lastingly disagree.
         """
-        tables = {name: matches.select(SCHEMAS[name].names) for name in HISTORY} | reports
+        self._finish_append()
         self._versions("_appends").write_next(lambda staging: Tables(self.spark, staging).create(**tables))
         self._finish_append()
 
+    def append_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
+        """Add matches, given with the columns of both history tables, to both, together with any ``reports``."""
+        self.append_together(**{name: matches.select(SCHEMAS[name].names) for name in HISTORY}, **reports)
+
     def append_once(self, name: str, rows: DataFrame, writer: str, batch: int) -> bool:
         """Add a writer's numbered batch to a table exactly once, however often this is called.
 
