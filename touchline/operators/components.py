@@ -19,17 +19,18 @@ CHUNK_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
-    """Label each ``node`` of the undirected links ``(a, b)``, both strings, with its ``component``.
+    """Label each ``node`` of the undirected links ``(a, b)``, strings or integers, with its ``component``.
 
     The label is the component's least node. Each pass sorts the links by node, which keeps neighbours together yet
     spreads a hub over many tasks, and each task merges the nodes that it sees connected. Nodes merged differently by
     two tasks link the results into the next, much smaller graph.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    kind = dict(links.dtypes)["a"]
     stars = (
         both_ways.repartitionByRange("a", "b")
         .sortWithinPartitions("a")
-        .mapInArrow(lambda batches: map(_merge_links, _chunks(batches, chunk_links)), "node string, root string")
+        .mapInArrow(lambda batches: map(_merge_links, _chunks(batches, chunk_links)), f"node {kind}, root {kind}")
     )
     stars = materialize(stars)
     labels = stars.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("greatest"))

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 PARALLEL_MOVES = 16
 
+# The folder behind each table that ``materialize`` wrote in this run.
+_intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
@@ -56,6 +60,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, spelled as Spark's readers and catalog expect it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a pattern, last first; none if the folder is absent."""
     files, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
@@ -109,18 +119,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Compute rows once into the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size
-    of the rows. The table is removed when the application ends.
+    of the rows. The table is removed by :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _intermediates[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing reads any more. Others are ignored."""
+    for table in tables:
+        if path := _intermediates.pop(table, None):
+            files, location = _locate(table.sparkSession, path)
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
 
 
 @contextmanager
