@@ -5,6 +5,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,7 +36,7 @@ FRAGMENTS = [*"aZ9 .,!'\n\t\v́ Σİé", "'s", "word", "<|endoftext|>", "<|ENDO
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), max_size=3))
 def test_encoder_gives_the_tokenizers_own_ids(name, texts):
     tokenizer, encode = both_encoders(name)
-    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encode([text.encode() for text in texts])]
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encode(pa.array(texts, pa.string())).to_pylist()]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -94,8 +95,9 @@ def test_odd_documents_get_all_their_tokens(spark):
     assert len({piece[4:] for piece in pieces}) == len(pieces)
 
 
-def test_text_longer_than_a_slice_is_encoded_whole():
-    assert both_encoders()[1]([b"Many words. " * 400_000]) == [both_encoders()[1]([b"Many words. "])[0] * 400_000]
+def test_very_long_text_is_encoded_whole():
+    short, long = both_encoders()[1](pa.array(["Many words. ", "Many words. " * 400_000])).to_pylist()
+    assert short and long == short * 400_000
 
 
 @pytest.mark.parametrize("text, padding", [("a b", 13), ("a b c", 0)])

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from touchline.llm.batches import text_slices, utf8
-from touchline.llm.tokens import ID_TYPE, encoder
+from touchline.llm.batches import text_slices
+from touchline.llm.tokens import ENCODE_BYTES, ID_TYPE, encoder
 
 SEQUENCES = """sequence_id long, n_tokens long, ids binary,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"""
@@ -67,9 +67,9 @@ def pack(
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode = encoder(definition.value)
-        for batch in text_slices(batches):
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(utf8(batch["text"]))):
-                ids = np.frombuffer(encoded + end, ID_TYPE)
+        for batch in text_slices(batches, ENCODE_BYTES):
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"].fill_null(""))):
+                ids = np.frombuffer(encoded.as_py() + end, ID_TYPE)
                 yield Piece(doc_id, 0, len(ids), ids)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,8 @@ def pack(
 
     # The rule does best on a random stream, which an order by hash gives even if the input is sorted by length.
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions(F.xxhash64("doc_id"), "text")
-    return rows.withColumn("task", F.spark_partition_id()).mapInArrow(sequences, SEQUENCES)
+    rows = rows.withColumns({"text": F.make_valid_utf8("text"), "task": F.spark_partition_id()})
+    return rows.mapInArrow(sequences, SEQUENCES)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
