@@ -125,12 +125,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None, options: dict[
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size
     of the rows. The table is removed by :func:`release`, or else when the application ends.
     """
-    spark = rows.sparkSession
+
+    def write(path: str) -> DataFrame:
+        rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return intermediate(rows.sparkSession, write)
+
+
+def intermediate(spark: SparkSession, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, for a table that ``write`` puts at a new path, and reads back, in its own way."""
     path = new_folder(spark, "intermediate")
-    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+    table = write(path)
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
-    table = spark.read.schema(rows.schema).parquet(path)
     _intermediates[table] = path
     return table
 
