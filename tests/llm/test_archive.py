@@ -41,7 +41,7 @@ def test_sample_is_as_defined_and_payloads_are_read_in_place(spark, samples, tmp
     assert_same(archived_pages(spark, str(samples / "sf0.01"), tmp_path), duck(samples / "sf0.01", ARCHIVED_PAGES_SQL))
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Bucketed: true" in final_plan(archive.restore_records(spark, f"{tmp_path}/archive"))
-    assert not spark.catalog.listTables(pattern="archive_*")
+    assert not spark.catalog.listTables(pattern="bucketed_*")
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 3])

@@ -6,14 +6,13 @@ shuffled for that. A digest is verified when it is stored, against a second hash
 """
 
 import json
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm.staging import PARQUET_OPTIONS, freeing_shuffles, shuffle_partitions, stage
+from touchline.llm.staging import PARQUET_OPTIONS, read_bucketed, shuffle_partitions, stage, write_bucketed
 from touchline.llm.warc import RECORD, base32, header_field
 from touchline.operators.skew import lookup
 from touchline.sources import storage
@@ -103,7 +102,7 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
         raise InputError(f"{folder} is not a finished archive")
     buckets = spark.read.schema("buckets int").json(f"{folder}/{_MANIFEST}").first().buckets
     headers = spark.read.schema(_HEADERS).parquet(f"{folder}/headers")
-    payloads = _bucketed(spark, f"{folder}/payloads", buckets)
+    payloads = read_bucketed(spark, f"{folder}/payloads", _PAYLOADS, ["address"], buckets)
     shared = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads").where("uses > 1")
 
     with_payload = headers.where("address IS NOT NULL")
@@ -179,7 +178,7 @@ def _lines(first: str, fields: dict[str, Column]) -> Column:
 
 def _store(headers: DataFrame, rows: DataFrame, folder: str) -> None:
     """Write the headers, the distinct payloads of ``rows``, and last the manifest that makes them an archive."""
-    spark, table = headers.sparkSession, _table_name()
+    spark = headers.sparkSession
     if storage.exists(spark, folder):
         raise InputError(f"{folder} exists already")
     # As many buckets as the aggregate has partitions, so that its shuffle is the only one that payloads ever take.
@@ -189,23 +188,6 @@ def _store(headers: DataFrame, rows: DataFrame, folder: str) -> None:
         .groupBy(F.sha2("payload", 256).alias("address"))
         .agg(F.count("*").alias("uses"), F.first("payload").alias("payload"))
     )
-    with freeing_shuffles(spark):
-        writer = payloads.write.format("parquet").options(**PARQUET_OPTIONS).bucketBy(buckets, "address")
-        writer.saveAsTable(table, path=storage.absolute(spark, f"{folder}/payloads"))
-        spark.sql(f"DROP TABLE {table}")
-        headers.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/headers")
+    write_bucketed(payloads, f"{folder}/payloads", ["address"], buckets)
+    headers.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/headers")
     storage.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps({"buckets": buckets}))
-
-
-def _bucketed(spark: SparkSession, path: str, buckets: int) -> DataFrame:
-    """The payloads, known to Spark as bucketed. That takes a catalog entry, which is external and dropped at once."""
-    table, location = _table_name(), storage.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"USING parquet CLUSTERED BY (address) INTO {buckets} BUCKETS"
-    spark.sql(f"CREATE TABLE {table} ({_PAYLOADS}) {layout} LOCATION '{location}'")
-    payloads = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return payloads
-
-
-def _table_name() -> str:
-    return f"archive_payloads_{uuid.uuid4().hex}"

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.batches import offsets, ranges, run_starts, text_slices, utf8, word_hashes
-from touchline.llm.staging import stage
+from touchline.llm.staging import stage, stage_bucketed
 from touchline.operators.skew import lookup
 from touchline.sources.storage import release
 
+SHARD_SUFFIXES = 1_000
+
 # An odd 64-bit number without structure: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -33,7 +35,7 @@ _DOCUMENT = ["doc_id", "version"]
 
 
 def repeated_spans(
-    docs: DataFrame, min_words: int = 50, anchor_words: int = 20, shard_suffixes: int = 1_000
+    docs: DataFrame, min_words: int = 50, anchor_words: int = 20, shard_suffixes: int = SHARD_SUFFIXES
 ) -> DataFrame:
     """The longest spans of words ``start .. end - 1`` that are covered by windows which another document has too.
 
@@ -44,9 +46,49 @@ def repeated_spans(
     Rows that share an id are not repeats of each other, and neither are passages within one document. Rows without an
     id, and null, empty or short texts, have no spans.
     """
+    return _spans(_by_document(docs.select("doc_id", "text")), min_words, anchor_words, shard_suffixes)
+
+
+def repeat_report(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
+    """Each row's ``doc_id`` and its ``text`` without the passages that an earlier document has.
+
+    Also ``removed_words``, ``removed_spans`` (positions of words) and ``has_repeats``, which is true for the document
+    that keeps a passage as well. A text without copied passages, even a null one, comes back exactly as it was.
+    """
+    return _edited(docs.select("doc_id", "text"), min_words, anchor_words).selectExpr(
+        "row.doc_id",
+        "has_repeats",
+        "aggregate(removed_spans, 0L, (words, span) -> words + span.end - span.start) AS removed_words",
+        "removed_spans",
+        "text",
+    )
+
+
+def remove_repeats(
+    docs: DataFrame, min_words: int = 50, anchor_words: int = 20, length_column: str | None = None
+) -> DataFrame:
+    """The documents without the passages that an earlier one has, and without those of which that leaves nothing.
+
+    In an edited document, ``length_column`` is set to the new number of characters.
+    """
+    edited = _edited(docs, min_words, anchor_words).where("size(removed_spans) = 0 OR text != ''")
+    changed = F.col("row").withField("text", F.col("text"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
+    row = F.when(F.size("removed_spans") > 0, changed).otherwise(F.col("row"))
+    return edited.select(row.alias("row")).select("row.*")
+
+
+def _by_document(docs: DataFrame) -> DataFrame:
+    """Each whole ``row``, laid out so that suffixes and spans can come to their text instead of the other way round."""
+    keyed = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), F.struct("*").alias("row"))
+    return stage_bucketed(keyed, _DOCUMENT)
+
+
+def _spans(rows: DataFrame, min_words: int, anchor_words: int, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("version", F.hash("text"))
+    texts = rows.select(*_DOCUMENT, "row.text").dropna()
     sampled = stage(
         texts.mapInArrow(
             partial(_sample_suffixes, min_words=min_words, anchor_words=anchor_words),
@@ -84,40 +126,10 @@ def repeated_spans(
     return _merge_overlapping(_reconcile_shards(matches))
 
 
-def repeat_report(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
-    """Each row's ``doc_id`` and its ``text`` without the passages that an earlier document has.
-
-    Also ``removed_words``, ``removed_spans`` (positions of words) and ``has_repeats``, which is true for the document
-    that keeps a passage as well. A text without copied passages, even a null one, comes back exactly as it was.
-    """
-    return _edited(docs.select("doc_id", "text"), min_words, anchor_words).selectExpr(
-        "row.doc_id",
-        "has_repeats",
-        "aggregate(removed_spans, 0L, (words, span) -> words + span.end - span.start) AS removed_words",
-        "removed_spans",
-        "text",
-    )
-
-
-def remove_repeats(
-    docs: DataFrame, min_words: int = 50, anchor_words: int = 20, length_column: str | None = None
-) -> DataFrame:
-    """The documents without the passages that an earlier one has, and without those of which that leaves nothing.
-
-    In an edited document, ``length_column`` is set to the new number of characters.
-    """
-    edited = _edited(docs, min_words, anchor_words).where("size(removed_spans) = 0 OR text != ''")
-    changed = F.col("row").withField("text", F.col("text"))
-    if length_column:
-        changed = changed.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
-    row = F.when(F.size("removed_spans") > 0, changed).otherwise(F.col("row"))
-    return edited.select(row.alias("row")).select("row.*")
-
-
 def _edited(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    spans = repeated_spans(docs, min_words, anchor_words)
+    rows = _by_document(docs)
+    spans = _spans(rows, min_words, anchor_words)
     copied = F.expr("array_sort(collect_list(struct(start, end)) FILTER (WHERE is_copy)) AS spans")
-    rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
     return rows.join(stage(spans.groupBy(*_DOCUMENT).agg(copied)), _DOCUMENT, "left").select(
         "row",
         F.col("spans").isNotNull().alias("has_repeats"),
