@@ -81,6 +81,11 @@ def team_request(request_id: int, name: str | None, size: int | None = 6, **cont
     return CONTEXT | {"request_id": request_id, "team_name": name, "nb_players": size} | context
 
 
+def listed(entry_id: int, home: str | None, visitor: str | None, week: int = 1, **context) -> dict:
+    """An entry of the fixture list."""
+    return CONTEXT | {"entry_id": entry_id, "game_season_nb": week, "h_team": home, "v_team": visitor} | context
+
+
 def match(home: str, visitor: str, week: int = 1, goals=(0, 0), **values) -> dict:
     """A stored match with the columns of both history tables."""
     context = CONTEXT | values

@@ -119,4 +119,7 @@ class MessyLeagues(Random):
                 {"rule_set": "cut_off", "rules_json": '{"4_players": {"valise"'},
                 {"rule_set": "festive", "rules_json": json.dumps({"4_players": {"valise": 9, "joker": None}, "x": 1})},
             ],
+            "fixture_list": self.with_repeats(
+                [make.listed(n, *self.choices(TYPED, k=2), self.randrange(7), **self.context()) for n in range(900)]
+            ),
         }

@@ -14,7 +14,6 @@ from tests.messy import MessyLeagues
 from touchline.operators import history, managers, ratings
 from touchline.operators.components import connected_components
 from touchline.operators.equations import solve
-from touchline.operators.skew import GROUP_LIMIT
 from touchline.session import changed_settings
 from touchline.sources.tables import Tables
 
@@ -58,9 +57,9 @@ def colley_by_hand(results: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("rate, by_hand", [(ratings.elo, elo_by_hand), (ratings.schedule_adjusted, colley_by_hand)])
 class TestTeamRatings:
-    def check(self, games, rate, by_hand, group_limit=GROUP_LIMIT):
+    def check(self, games, rate, by_hand):
         results = history.results(games)
-        rated = rate(results, group_limit)
+        rated = rate(results)
         assert_same(rated, table(rated.columns, by_hand(rows(results))))
 
     def test_on_messy_games(self, spark, rate, by_hand):
@@ -69,7 +68,7 @@ class TestTeamRatings:
     def test_on_sample_games(self, spark, samples, rate, by_hand):
         self.check(Tables(spark, str(samples / "sf0.001"))["games"], rate, by_hand)
 
-    def test_with_a_league_too_large_for_one_task(self, spark, rate, by_hand):
+    def test_with_namesakes_that_link_divisions(self, spark, rate, by_hand):
         random = Random(6)
         # League, division, clubs and matches per week. Clubs A and K each link two divisions.
         divisions = [("Huge", 1, "ABCDEFGH", 9), ("Huge", 2, "AIJ", 2), ("Huge", 3, "XYZ", 2)]
@@ -80,7 +79,7 @@ class TestTeamRatings:
             for season, week in ((1, 0), (1, 10), (10, 2), (2, 9))
             for place in [{"season_nb": season, "division": division}] * per_week
         ]
-        self.check(frame(spark, "games", games), rate, by_hand, group_limit=10)
+        self.check(frame(spark, "games", games), rate, by_hand)
 
 
 def test_win_rank_solves_its_equations(spark):
@@ -112,6 +111,13 @@ def test_equations_without_terms_are_their_constants(spark):
     assert rows(solve(constants, terms)) == [("a", 2.0), ("b", 0.0)]
 
 
+def test_equations_settle_even_if_errors_shrink_slowly(spark):
+    constants = spark.range(30).selectExpr("id AS node", "double(id = 0) AS constant")
+    terms = spark.range(30).selectExpr("(id + 1) % 30 AS node", "id AS source", "0.95D AS weight")
+    values = [value for _, value in rows(solve(constants, terms, tolerance=0.01))]
+    assert values == pytest.approx([0.95**node / (1 - 0.95**30) for node in range(30)], abs=0.01 / (1 - 0.95))
+
+
 def test_components_of_long_chains_and_hubs_seen_in_small_pieces(spark):
     random = Random(8)
     ordered = [f"a{number:03d}" for number in range(400)]

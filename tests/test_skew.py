@@ -14,7 +14,7 @@ from touchline.catalog import JOBS
 from touchline.models.examples import outcome_examples
 from touchline.operators import history, skew
 from touchline.operators.sequences import number_runs
-from touchline.operators.skew import bundle_groups, lookup, rank_within
+from touchline.operators.skew import count_up, lookup, possibly_among, rank_within
 from touchline.session import changed_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -93,9 +93,14 @@ def test_a_key_with_a_third_of_the_rows_is_crowded(spark):
     assert skew.is_crowded(table, ["hot"]) and not skew.is_crowded(table, ["even"])
 
 
-def test_oversized_groups_are_kept_out_of_bundles(spark):
-    table = spark.range(100).selectExpr("id", "if(id < 40, -1, id % 20) AS key")
-    ordinary, oversized = bundle_groups(table, ["key"], limit=3)
-    assert (ordinary.count(), ordinary.select("key", "bundle").distinct().count()) == (60, 20)
-    assert rows(oversized.groupBy("key").count()) == [(-1, 40)]
-    assert bundle_groups(table, ["key"], limit=40)[1] is None
+def test_copies_of_one_row_are_numbered_and_dealt_over_the_tasks(spark):
+    counts = [-1, 0, 1, 65_536, 65_537, 1_000_000]
+    copies = count_up(spark.createDataFrame(zip(counts, counts), "key long, n long"), "n", "copy")
+    summary = copies.groupBy("key").agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
+    assert rows(summary) == [(n, n, n, 0, n - 1) for n in counts[2:]]
+    assert copies.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400_000
+
+
+def test_screening_keeps_every_wanted_row_and_few_others(spark):
+    kept = {number for (number,) in rows(possibly_among(spark.range(100_000), spark.range(0, 100_000, 10)))}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 11_000

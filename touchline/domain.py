@@ -25,6 +25,7 @@ WEEK = "game_season_nb"
 SEASON = ["league_id", "season_nb"]
 DIVISION = [*SEASON, "division"]
 TEAM = [*DIVISION, "team_id"]
+PAIRING = [*DIVISION, "h_teamid", "v_teamid"]
 FIXTURE = [*DIVISION, WEEK, "h_teamid", "v_teamid"]
 
 

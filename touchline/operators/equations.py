@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import is_crowded
-from touchline.sources.storage import materialize
+from touchline.sources.storage import materialize, release
 
 STEPS_PER_CYCLE = 10
-MAX_CYCLES = 200
 
 # What is left of each equation before a cycle, and after each of its steps.
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
@@ -23,7 +22,8 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> Da
 
     A cycle passes the remaining error through the weights several times, one join each, then takes the combination
     of those steps that leaves the least error (restarted GMRES; Saad and Schultz, 1986). That needs about half the
-    joins of plain iteration. Only a few sums per cycle leave the executors.
+    joins of plain iteration. Should it ever stop gaining, plain iteration takes over, which always settles. Only a few
+    sums per cycle leave the executors.
     """
     # A weightless term from each node to itself carries the node's earlier steps through the joins.
     own = constants.selectExpr("node", "node AS source", "0D AS weight", "true AS own")
@@ -31,15 +31,23 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> Da
     cycle = _cycle_sql(is_crowded(links, ["source"]))
     state = constants.selectExpr("node", "0D AS value", "double(constant) AS error_0")
 
-    for _ in range(MAX_CYCLES):
-        steps = materialize(links.sparkSession.sql(cycle, links=links, state=state))
+    steps, least_error = state, np.inf
+    while True:
+        earlier, steps = steps, materialize(links.sparkSession.sql(cycle, links=links, state=state))
+        release(earlier)
         shares, worst_error = _best_combination(steps)
+        if not np.isfinite(worst_error):
+            raise ArithmeticError("The weights make errors grow")
+        if worst_error < least_error / 2:
+            least_error = worst_error
+        else:
+            shares = [0.0] * len(shares)
         gained = " + ".join(f"{1 + share!r}D * {error}" for share, error in zip(shares, _ERRORS))
         cancelled = " + ".join(f"{share!r}D * {gain}" for share, gain in zip(shares, _GAINS))
         state = steps.selectExpr("node", f"value + {gained} AS value", f"{_ERRORS[-1]} - ({cancelled}) AS error_0")
         if worst_error <= tolerance:
+            release(links)
             return state.drop("error_0")
-    raise ArithmeticError(f"The equations did not settle within {MAX_CYCLES} cycles")
 
 
 def _cycle_sql(crowded: bool) -> str:

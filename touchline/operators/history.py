@@ -11,14 +11,14 @@ from touchline.domain import DIVISION, FIXTURE, TEAM
 from touchline.operators.sides import by_side
 
 
-def results(games: DataFrame) -> DataFrame:
-    """One row per fixture of two different teams, with each side's greatest goal total.
+def results(games: DataFrame, per: list[str] = FIXTURE) -> DataFrame:
+    """One row ``per`` fixture, or pairing, of two different teams, with each side's greatest goal total.
 
     Goals only go up while a match is played, so the greatest total is the final one.
     """
     return (
         games.where("h_teamid != v_teamid")
-        .groupBy(*FIXTURE)
+        .groupBy(*per)
         .agg(*[F.max(goals).alias(goals) for goals in ("h_total_goals", "v_total_goals")])
     )
 

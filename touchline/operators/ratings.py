@@ -1,178 +1,90 @@
 """Ratings of clubs and teams, from the final results of fixtures (see ``history.results``).
 
-Leagues are rated independently of each other, and so are divisions. Those of ordinary size are bundled and rated
-many at a time inside tasks. One that is too large for a task is taken apart, and in the end rated with joins.
+Both are worked out with joins and sums over single matches, so no league, division or club has to fit a task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, SIDES, WEEK
-from touchline.functions.columns import sums
+from touchline.domain import DIVISION, SEASON, WEEK
 from touchline.operators.equations import solve
 from touchline.operators.sides import by_side
-from touchline.operators.skew import GROUP_LIMIT, bundle_groups, lookup, with_group_values
+from touchline.operators.skew import lookup
 from touchline.operators.standings import club_matches
-from touchline.session import ship_with_tasks
-from touchline.sources.schemas import no_rows
-from touchline.sources.storage import materialize
-
-ship_with_tasks(__name__)
+from touchline.sources.storage import materialize, release
 
 ELO_START = 1500.0
 ELO_STAKE = 20.0
 ELO_SCALE = 400.0
 
-CLUB = ["league_id", "club"]
-_ELO_PROGRESS = "league_id string, club string, played bigint, gain double, peak double"
-
-
-def _elo_gain(result, own, opponent):
-    """Rating points won in one match. Works alike on Columns and on NumPy arrays."""
-    return ELO_STAKE * (result - 1 / (1 + 10 ** ((opponent - own) / ELO_SCALE)))
-
-
-def _number_entrants(matches: pd.DataFrame, group: list[str], stem: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """The distinct entrants in columns ``h_<stem>`` and ``v_<stem>``, and each match's two row numbers."""
-    sides = pd.concat([matches[group].assign(**{stem: matches[f"{p}_{stem}"]}) for p in "hv"], ignore_index=True)
-    numbers = sides.groupby([*group, stem], sort=False).ngroup().to_numpy()
-    entrants = sides.iloc[np.unique(numbers, return_index=True)[1]]
-    return entrants, numbers[: len(matches)], numbers[len(matches) :]
+_PLAY_MATCHDAY = f"""
+    WITH gains AS (
+        SELECT home, visitor, {ELO_STAKE}D * (result - 1 / (1 + pow(10, (v.rating - h.rating) / {ELO_SCALE}D))) AS gain
+        FROM {{meetings}} JOIN {{ratings}} h ON home = h.number JOIN {{ratings}} v ON visitor = v.number
+        WHERE matchday = {{matchday}}
+    )
+    SELECT number, sum(rating) AS rating, greatest(max(peak), sum(rating)) AS peak
+    FROM (TABLE {{ratings}} UNION ALL SELECT stack(2, home, gain, visitor, -gain), NULL FROM gains)
+    GROUP BY number"""
 
 
-def elo(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def elo(matches: DataFrame) -> DataFrame:
     """Each club's matches ``played``, final Elo ``rating`` and ``peak`` over all seasons of its league.
 
-    All matches of a week use the ratings from before that week.
+    All matches of a week use the ratings from before that week. All leagues play their first week together, then
+    their second, and so on, so there are as many steps as the oldest league has had weeks.
     """
     home_result = "(sign(h_total_goals - v_total_goals) + 1) / 2 AS result"
-    meetings = materialize(club_matches(matches).selectExpr(*DIVISION, WEEK, "h_club", "v_club", home_result))
-    ordinary, oversized = bundle_groups(meetings, ["league_id"], group_limit)
-    rated = _elo_in_tasks(ordinary.withColumns(dict.fromkeys(["h_rating", "v_rating"], F.lit(ELO_START))))
-    if oversized is not None:
-        rated = rated.unionByName(_elo_by_season(oversized, group_limit))
-    return rated.selectExpr(*CLUB, "played", f"{ELO_START}D + gain AS rating", "peak")
-
-
-def _elo_in_tasks(bundled: DataFrame) -> DataFrame:
-    """Play through bundles of matches that carry both clubs' opening ratings, and give each club's ``gain``."""
-
-    def play(meetings: pd.DataFrame) -> pd.DataFrame:
-        clubs, home, visitor = _number_entrants(meetings, ["league_id"], "club")
-        result, opening = meetings["result"].to_numpy(), np.empty(len(clubs))
-        opening[home], opening[visitor] = meetings["h_rating"], meetings["v_rating"]
-        rating, peak = opening.copy(), opening.copy()
-        for _, rows in sorted(meetings.groupby(["season_nb", WEEK]).indices.items()):
-            gain = _elo_gain(result[rows], rating[home[rows]], rating[visitor[rows]])
-            playing = np.concatenate([home[rows], visitor[rows]])
-            np.add.at(rating, playing, np.concatenate([gain, -gain]))
-            peak[playing] = np.maximum(peak[playing], rating[playing])
-        return clubs.assign(played=np.bincount(np.concatenate([home, visitor])), gain=rating - opening, peak=peak)
-
-    return bundled.groupBy("bundle").applyInPandas(play, _ELO_PROGRESS)
-
-
-def _one_by_one(rows: DataFrame, period: str) -> Iterator[DataFrame]:
-    """The rows of each season or week in turn, each read on its own. There are only as many as the calendar has."""
-    filed = materialize(rows.hint("rebalance", period), partition_by=period)
-    for (value,) in filed.select(period).distinct().orderBy(period).collect():
-        yield filed.where(F.col(period) == value)
-
-
-def _with_ratings(meetings: DataFrame, progress: DataFrame) -> DataFrame:
-    for prefix in SIDES.values():
-        known = progress.selectExpr("league_id", f"club AS {prefix}_club", f"{ELO_START}D + gain AS {prefix}_rating")
-        meetings = meetings.join(known, ["league_id", f"{prefix}_club"], "left")
-    return meetings.fillna(ELO_START, ["h_rating", "v_rating"])
-
-
-def _advanced(progress: DataFrame, changes: DataFrame) -> DataFrame:
-    peak = F.expr(f"greatest(max(peak), {ELO_START}D + sum(gain)) AS peak")
-    return materialize(progress.unionByName(changes).groupBy(*CLUB).agg(*sums(["played", "gain"]), peak))
-
-
-def _elo_by_season(meetings: DataFrame, group_limit: int) -> DataFrame:
-    """Rate leagues that are too large for a task.
-
-    Within a season, divisions affect each other only through namesake clubs, so only the divisions that have one
-    must be played together. Where even those are too many, they advance a week at a time, by joins.
-    """
-    progress = no_rows(meetings.sparkSession, _ELO_PROGRESS)
-    for season in _one_by_one(meetings, "season_nb"):
-        entries = by_side(season).select(*CLUB, "division").distinct()
-        shared = with_group_values(entries, CLUB, {"divisions": "count(*)"}).where("divisions > 1")
-        linked = shared.selectExpr("league_id", "division", "'linked' AS pool").distinct()
-        pooled = lookup(season, linked, ["league_id", "division"], "left")
-        pooled = materialize(pooled.withColumn("pool", F.expr("coalesce(pool, string(division))")))
-
-        ordinary, oversized = bundle_groups(pooled, ["league_id", "pool"], group_limit)
-        progress = _advanced(progress, _elo_in_tasks(_with_ratings(ordinary, progress)))
-        for week in [] if oversized is None else _one_by_one(oversized, WEEK):
-            gain = _elo_gain(F.col("result"), F.col("h_rating"), F.col("v_rating"))
-            sides = by_side(_with_ratings(week, progress).withColumns({"h_gain": gain, "v_gain": -gain}))
-            progress = _advanced(progress, sides.selectExpr(*CLUB, "1L AS played", "gain", "rating AS peak"))
-    return progress
-
-
-def schedule_adjusted(matches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    meetings = materialize(club_matches(matches).selectExpr(*SEASON, WEEK, "h_club", "v_club", home_result))
+    clubs = by_side(meetings).groupBy("league_id", "club").agg(F.count("*").alias("played"))
+    clubs = materialize(clubs.withColumn("number", F.monotonically_increasing_id()))
+
+    in_order = Window.partitionBy("league_id").orderBy("season_nb", WEEK)
+    calendar = meetings.select(*SEASON, WEEK).distinct().withColumn("matchday", F.row_number().over(in_order))
+    numbered = lookup(meetings, calendar, [*SEASON, WEEK])
+    for side, club in (("home", "h_club"), ("visitor", "v_club")):
+        numbers = clubs.selectExpr("league_id", f"club AS {club}", f"number AS {side}")
+        numbered = lookup(numbered, numbers, ["league_id", club])
+    numbered = numbered.select("home", "visitor", "result", "matchday").hint("rebalance", "matchday")
+    numbered = materialize(numbered, partition_by="matchday")
+
+    ratings = clubs.selectExpr("number", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
+    for matchday in range(1, (numbered.agg(F.max("matchday")).first()[0] or 0) + 1):
+        after = matches.sparkSession.sql(_PLAY_MATCHDAY, meetings=numbered, ratings=ratings, matchday=matchday)
+        before, ratings = ratings, materialize(after)
+        release(before)
+    release(meetings, numbered)
+    return clubs.join(ratings, "number").drop("number")
+
+
+def schedule_adjusted(matches: DataFrame) -> DataFrame:
     """Each team's ``rating`` in its division by Colley's method, and its opponents' mean rating.
 
     Ratings solve (2 + played) x rating - sum of opponents' ratings = 1 + (wins - losses) / 2.
     """
-    home_lead = F.expr("sign(h_total_goals - v_total_goals)").alias("lead")
-    meetings = materialize(matches.select(*DIVISION, "h_teamid", "v_teamid", home_lead))
-    ordinary, oversized = bundle_groups(meetings, DIVISION, group_limit)
-    schema = (
-        "league_id string, season_nb bigint, division bigint, team_id string,"
-        " played bigint, rating double, opponent_rating double"
-    )
-    rated = ordinary.groupBy("bundle").applyInPandas(_colley_in_task, schema)
-    return rated if oversized is None else rated.unionByName(_colley_with_joins(oversized))
-
-
-def _colley_in_task(meetings: pd.DataFrame) -> pd.DataFrame:
-    """All divisions of a bundle as one sparse system, solved by conjugate gradients."""
-    teams, home, visitor = _number_entrants(meetings, DIVISION, "teamid")
-    own, opponent = np.concatenate([home, visitor]), np.concatenate([visitor, home])
-    played = np.bincount(own)
-
-    rating = np.full(len(teams), 0.5)
-    error = np.bincount(own, np.concatenate([meetings["lead"], -meetings["lead"]])) / 2
-    direction = error / (2 + played)
-    size = error @ direction
-    while np.abs(error).max() > 1e-13:
-        effect = (2 + played) * direction - np.bincount(own, direction[opponent])
-        stride = size / (direction @ effect)
-        rating, error = rating + stride * direction, error - stride * effect
-        size, size_before = error @ (error / (2 + played)), size
-        direction = error / (2 + played) + size / size_before * direction
-
-    faced = np.bincount(own, rating[opponent]) / played
-    return teams.rename(columns={"teamid": "team_id"}).assign(played=played, rating=rating, opponent_rating=faced)
-
 
-def _colley_with_joins(meetings: DataFrame) -> DataFrame:
     def team(column: str) -> Column:
         return F.struct(*DIVISION, F.col(column).alias("team_id"))
 
     pairings = materialize(
-        by_side(meetings)
-        .groupBy(team("team_id").alias("node"), team("opponent_id").alias("source"))
-        .agg(F.count("*").alias("times"), F.expr("sum(if(side = 'home', lead, -lead)) AS lead"))
+        by_side(matches)
+        .groupBy(team("team_id").alias("team"), team("opponent_id").alias("opponent"))
+        .agg(F.count("*").alias("times"), F.expr("sum(sign(goals_for - goals_against)) AS lead"))
     )
-    teams = pairings.groupBy("node").agg(F.sum("times").alias("played"), F.sum("lead").alias("net_wins"))
+    teams = pairings.groupBy("team").agg(F.sum("times").alias("played"), F.sum("lead").alias("net_wins"))
+    teams = materialize(teams.withColumn("node", F.monotonically_increasing_id()))
+    opponents = teams.selectExpr("team AS opponent", "node AS source")
+    links = lookup(lookup(pairings, teams, ["team"]), opponents, ["opponent"])
+    links = materialize(links.select("node", "source", "times", "played"))
     ratings = solve(
         teams.selectExpr("node", "(1 + net_wins / 2) / (2 + played) AS constant"),
-        lookup(pairings, teams, ["node"]).selectExpr("node", "source", "times / (2 + played) AS weight"),
-        tolerance=1e-12,
+        links.selectExpr("node", "source", "times / (2 + played) AS weight"),
+        tolerance=1e-11,
     )
     faced = (
-        pairings.join(ratings.withColumnRenamed("node", "source"), "source")
+        links.join(ratings.withColumnRenamed("node", "source"), "source")
         .groupBy("node")
-        .agg(F.sum("times").alias("played"), F.expr("sum(times * value) / sum(times) AS opponent_rating"))
+        .agg(F.expr("sum(times * value) / sum(times) AS opponent_rating"))
     )
-    return faced.join(ratings, "node").selectExpr("node.*", "played", "value AS rating", "opponent_rating")
+    rated = teams.join(ratings, "node").join(faced, "node")
+    return rated.selectExpr("team.*", "played", "value AS rating", "opponent_rating")

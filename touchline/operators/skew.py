@@ -7,14 +7,17 @@ their groups first (:func:`gather`) and tell the operators here whether any is `
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows of one group that a single task is ever asked to sort or to hold.
+# The most rows of one group that a single task is ever asked to sort.
 GROUP_LIMIT = 1_000_000
 
 # A group of up to this many rows is not worth splitting, whatever its share of the table.
 SMALL_GROUP = 20_000
 
-# Rows to aim for when several groups are handed to Python together.
-BUNDLE_ROWS = 250_000
+# 64-bit words in the bitmap of ``possibly_among``, whatever the number of keys.
+BITMAP_WORDS = 2**16
+
+# Bits of a number that one step of ``count_up`` adds.
+_COUNTING_BITS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -107,16 +110,31 @@ def with_group_values(
     return lookup(rows, rows.groupBy(*group).agg(*[value.alias(name) for name, value in values.items()]), group)
 
 
-def bundle_groups(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that one task can hold from those of more than ``limit`` rows.
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` on all its columns, and some more, without moving any of them.
 
-    Returns the rows of the former with a ``bundle`` number, which packs many whole groups into one unit of work,
-    and the rows of the latter, or None if there are none.
+    Rows too wide to shuffle are screened where they are read, by a bitmap of the keys' hashes. It has a fixed size, so
+    with many millions of keys it lets nearly all rows through. An exact join follows once the rows are narrow.
     """
-    total, largest = _group_sizes(rows, keys)
-    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)
-    ordinary, oversized = rows, None
-    if largest > limit:
-        hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-        ordinary, oversized = lookup(rows, hot_keys, keys, "anti"), lookup(rows, hot_keys, keys, "semi")
-    return ordinary.withColumn("bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles))), oversized
+    bit = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * BITMAP_WORDS})"
+    marks = keys.selectExpr(f"{bit} div 64 AS word", f"shiftleft(1L, int({bit} % 64)) AS bits")
+    blank = keys.sparkSession.range(BITMAP_WORDS, numPartitions=1).selectExpr("id", "0L")
+    words = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return rows.where(F.getbit(F.get(bitmap, F.expr(f"int({bit} div 64)")), F.expr(f"int({bit} % 64)")) == 1)
+
+
+def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row as many times as its column ``count`` says, numbered from 0 in the column ``name``.
+
+    Numbers are made a few bits at a time, so no array grows with the count, and the copies of one row are dealt over
+    the tasks before the last step.
+    """
+    numbered = rows.where(f"{count} > 0").withColumn(name, F.lit(0).cast("bigint"))
+    for shift in range(64 - _COUNTING_BITS, -1, -_COUNTING_BITS):
+        if shift == 0:
+            numbered = numbered.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        first = f"shiftleft({name}, {_COUNTING_BITS})"
+        last = f"least({first} + {2**_COUNTING_BITS - 1}, shiftright(bigint({count}) - 1, {shift}))"
+        numbered = numbered.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+    return numbered.drop(count)

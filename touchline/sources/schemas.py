@@ -1,6 +1,8 @@
 """Declared schemas of the tables that the jobs read."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -63,6 +65,7 @@ SCHEMAS = {
     ),
     "bonus_cards": _schema(board_id=LONG, pos=INT, team=TEXT, label=TEXT),
     "bonus_rules": _schema(rule_set=TEXT, rules_json=TEXT),
+    "fixture_list": _schema(entry_id=LONG, **_DIVISION, game_season_nb=LONG, h_team=TEXT, v_team=TEXT),
     "manifest": _schema(capture_id=LONG, **_MATCH_CONTEXT, file_name=TEXT, captured_at=TIME),
     "rejected_pages": _schema(**_PAGE, fault=TEXT, unknown_label=TEXT),
     "ingested_captures": _schema(capture_id=LONG, **_GAME, **_COUNTERS),
@@ -78,3 +81,8 @@ QUARANTINE_COLUMNS = SCHEMAS["rejected_pages"].names
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, in a form that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def given_rows(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
+    """A few rows of a declared table, made from a job's arguments. Columns that are not given are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), SCHEMAS[table])

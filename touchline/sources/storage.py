@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import InputError
 from touchline.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,6 +39,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """A path that the caller named, after making sure that there is something."""
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist")
+    return path
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.getFileStatus(location).isFile()
@@ -82,6 +90,26 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def retire_files(spark: SparkSession, table: str, names: list[str], keeping: str) -> None:
+    """Move those of the named files that are still in the folder ``table`` to the folder ``keeping``."""
+    files, source = _locate(spark, table)
+    make_folder(spark, keeping)
+    for name in names:
+        file = source.suffix(f"/{name}")
+        if files.exists(file) and not files.rename(file, _locate(spark, f"{keeping}/{name}")[1]):
+            raise OSError(f"Could not move {table}/{name} to {keeping}")
+
+
 def publish_files(spark: SparkSession, staging: str, table: str) -> int:
     """Move the data files still in ``staging`` into the folder ``table`` and say how many there were.
 
