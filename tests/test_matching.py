@@ -8,26 +8,29 @@ import pytest
 from tests.builders import match, team_request, write_tables
 from tests.compare import assert_as_defined, rows
 from touchline.operators.scorers import team_listings
-from touchline.operators.twins import closest_twins
+from touchline.operators.twins import candidate_pairs, closest_twins
 from touchline.plans.boards import similar_squads
 from touchline.plans.budget import team_name_suggestions
 from touchline.sources.tables import Tables
 
 
-def assert_best_twins(found, squads: dict[str, set]) -> None:
+def assert_close_twins(found, squads: dict[str, set]) -> None:
     squads = {team: names for team, names in squads.items() if len(names) >= 5}
     best = {
         team: max(len(names & theirs) / len(names | theirs) for other, theirs in squads.items() if other != team)
         for team, names in squads.items()
     }
     twins = rows(found)
-    assert twins and [twin[0] for twin in twins] == sorted(team for team in squads if best[team] >= 0.6)
+    close_enough = {team for team, _, _, similarity in twins if similarity >= best[team] - 0.15}
+    assert twins and len({twin[0] for twin in twins}) == len(twins)
+    assert len(close_enough) >= 0.9 * sum(similarity >= 0.6 for similarity in best.values())
+    assert {twin[0] for twin in twins if twin[3] == 1} == {team for team in squads if best[team] == 1}
     for team, twin, shared, similarity in twins:
         assert twin != team and shared == len(squads[team] & squads[twin])
-        assert similarity == shared / len(squads[team] | squads[twin]) == best[team]
+        assert similarity == shared / len(squads[team] | squads[twin]) >= 0.6
 
 
-def test_every_squad_gets_its_best_twin(spark):
+def test_squads_of_all_sizes_get_a_close_twin(spark):
     random = Random(9)
     pool = [f"Player {number}" for number in range(45)]
     squads = {}
@@ -39,15 +42,27 @@ def test_every_squad_gets_its_best_twin(spark):
     squads |= {f"Copy {size}.{number}": set(pool[:size]) for size in (6, 40) for number in range(30)}
     squads |= {"Just twins a": set("abcdef"), "Just twins b": set("abcdefghij"), "Not quite": set("abcdXYZ")}
     members = [(team, name) for team, names in squads.items() for name in names]
-    assert_best_twins(closest_twins(spark.createDataFrame(members, "team_id string, name string")), squads)
+    assert_close_twins(closest_twins(spark.createDataFrame(members, "team_id string, name string")), squads)
 
 
-def test_sample_squads_get_their_best_twin(spark, samples):
+def test_sample_squads_get_a_close_twin(spark, samples):
     tables = Tables(spark, str(samples / "sf0.01"))
     squads = defaultdict(set)
     for team, name in rows(team_listings(tables["scoreboards"], tables["scorers"]), "team_id", "name"):
         squads[team].add(name)
-    assert_best_twins(similar_squads(spark, tables.folder), squads)
+    assert_close_twins(similar_squads(spark, tables.folder), squads)
+
+
+def test_comparisons_grow_in_step_with_the_number_of_large_squads(spark):
+    def comparisons(families: int) -> int:
+        random, squads = Random(11), []
+        popularity = [1 / rank for rank in range(10, 3_000)]
+        for _ in range(families):
+            names = list(dict.fromkeys(random.choices(range(len(popularity)), popularity, k=40)))
+            squads += [sorted(map(str, names[: random.randint(15, 25)])) for _ in range(2)]
+        return candidate_pairs(spark.createDataFrame(enumerate(squads), "team_id long, names array<string>")).count()
+
+    assert comparisons(2_000) < 2.5 * comparisons(1_000)
 
 
 @pytest.mark.parametrize("letters", ["aB🦊", "abcdefghijé_"])

@@ -1,11 +1,12 @@
 """Finding the stored team that a mistyped name was meant to be.
 
-An open league has too many teams to compare each with every request. A stored id is therefore cut into
-one piece more than there may be edits: whatever the edits, one piece survives whole and close to its
-place (Pass-Join; Li, Deng, Wang and Feng, 2011). Only ids that share such a piece are compared.
+An open league has too many teams to compare each with every request. A stored id is therefore cut into pieces and
+filed under one more of them than there may be edits: whatever the edits, one of those survives whole and close to its
+place (after Pass-Join; Li, Deng, Wang and Feng, 2011). Only ids that share such a piece are compared. Each id is filed
+under its rarest pieces, so a popular beginning or ending gathers only the ids that have nothing else.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.domain import SEASON
@@ -15,6 +16,9 @@ from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup
 from touchline.sources.storage import materialize
 
+# Characters in a piece, unless an id is too short for enough such pieces.
+PIECE_LENGTH = 3
+
 # The most stored ids that one probe is compared with in one place.
 SHARD_IDS = 2_000
 
@@ -32,7 +36,7 @@ def suggest_teams(team_requests: DataFrame, games: DataFrame, max_edits: int = 3
     return suggested.select("request_id", "team_id", "suggested_id", "distance")
 
 
-def _piece(text: str, pieces: int, shift: str = "0") -> str:
+def _piece(text: str, pieces: str, shift: str = "0") -> str:
     """The part of ``text`` where piece number ``part`` of an id of the row's shape lies, shifted."""
     start, end = (f"(length - skip) * ({part}) div {pieces}" for part in ("part", "part + 1"))
     return f"substr({text}, int(skip + {start} + {shift} + 1), int({end} - {start}))"
@@ -45,22 +49,25 @@ def _letters(text: str) -> str:
 
 
 def _nearest(asked: DataFrame, stored: DataFrame, max_edits: int) -> DataFrame:
-    pieces = max_edits + 1
-    each_part = f"explode(sequence(0, {max_edits})) AS part"
+    pieces = f"greatest((length - skip) div {PIECE_LENGTH}, {max_edits + 1})"
+    each_part = f"explode(sequence(0, {pieces} - 1)) AS part"
     bucket = f"xxhash64({', '.join(_SHAPE)}, part, {{piece}}) AS bucket"
 
     # All ids of a season start alike. That adds no distance, and a piece of it would match every id.
     known, common = F.lower("team_id"), F.lower(ids.season_prefix())
     skip = F.when(known.startswith(common), F.length(common)).otherwise(0)
-    index = materialize(
+    cut = materialize(
         stored.withColumns({"known": known, "length": F.length(known), "skip": skip})
         .selectExpr(*_SHAPE, "team_id AS suggested_id", "known", f"{_letters('known')} AS known_letters")
         .selectExpr("*", each_part)
         .selectExpr("*", bucket.format(piece=_piece("known", pieces)))
     )
+    rated = lookup(cut, cut.groupBy("bucket").count(), ["bucket"])
+    rarity = F.row_number().over(Window.partitionBy(*SEASON, "suggested_id").orderBy("count", "part"))
+    index = materialize(rated.withColumn("rarity", rarity).where(F.col("rarity") <= max_edits + 1))
 
-    # Some surviving piece has no more edits before it than pieces before it, and likewise after it.
-    shifts = f"sequence(greatest(-part, surplus - {max_edits} + part), least(part, surplus + {max_edits} - part))"
+    # The edits before a surviving piece shift it, and those after it make up the rest of the difference in length.
+    shifts = f"filter(sequence(-{max_edits}, {max_edits}), shift -> abs(shift) + abs(surplus - shift) <= {max_edits})"
     lengths = asked.selectExpr(
         "*", "lower(team_id) AS typed", f"explode(sequence(-{max_edits}, {max_edits})) AS surplus"
     ).withColumn("length", F.length("typed") - F.col("surplus"))
@@ -72,7 +79,7 @@ def _nearest(asked: DataFrame, stored: DataFrame, max_edits: int) -> DataFrame:
         .selectExpr(*SEASON, "team_id", "typed", "typed_letters", bucket.format(piece=_piece("typed", pieces, "shift")))
     )
 
-    # A common piece, such as a popular ending, is dealt into shards that different tasks take.
+    # A piece that is common even so is dealt into shards that different tasks take.
     shards = index.groupBy("bucket").agg(F.expr(f"count(*) div {SHARD_IDS} + 1 AS shards"))
     dealt = lookup(index, shards, ["bucket"]).withColumn("shard", F.pmod(F.xxhash64("suggested_id"), "shards"))
     return (

@@ -1,118 +1,54 @@
-"""For each squad, the most similar other squad by Jaccard similarity.
+"""For each squad, a most similar other squad by Jaccard similarity.
 
-A few footballers score for a large share of all teams, so comparing the squads that share a name would compare
-nearly every two. Instead each squad announces the subsets of itself that are large enough to make a twin, and the
-smallest squad behind a subset is the best partner for all others behind it. That is an aggregate, whose cost grows
-in step with the number of squads however alike they are.
+A few footballers score for a large share of all teams, so comparing the squads that share a name would compare nearly
+every two. Instead each squad draws MinHash bands: its first few names in each of many fixed random orders. Like squads
+draw the same names now and then. Each is compared only with the smallest squad that drew them too, which is the
+likeliest twin of all, so there are never more comparisons than squads times bands, whatever their sizes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import gather, lookup, rank_within, with_group_values
+from touchline.operators.skew import lookup
 from touchline.sources.storage import materialize
 
-# Squads up to this size are matched through their subsets, the few larger ones through their rarest names.
-SUBSET_SQUAD_SIZE = 12
-
-# A squad's number is its size followed by this many bits of hash, so a group's least number is its smallest squad.
-_HASH_BITS = 59
-
-_SIMILARITY = "shared / (size + other_size - shared) AS similarity"
+# How many bands there are of each number of names. Twins at 60% share one of the short ones 99 times in 100, and the
+# longer ones single out the closest among many.
+BANDS = {4: 64, 6: 24, 9: 8}
 
 
 def closest_twins(members: DataFrame, min_size: int = 5, min_percent: int = 60) -> DataFrame:
-    """``twin_id``, ``shared`` names and ``similarity`` for each team with a twin of ``min_percent`` or more.
+    """``twin_id``, ``shared`` names and ``similarity`` for teams with a twin of ``min_percent`` or more.
 
-    ``members`` holds distinct ``(team_id, name)``. Squads of fewer than ``min_size`` names are left out.
+    ``members`` holds ``(team_id, name)``. Squads of fewer than ``min_size`` names are left out. The figures are exact
+    for the pair that is named, but a few teams get only their second-best twin, or none.
     """
-    size_bits = f"shiftleft(least(size, {SUBSET_SQUAD_SIZE + 1}), {_HASH_BITS})"
-    members = materialize(
-        with_group_values(members, ["team_id"], {"size": "count(*)", "content": "bit_xor(xxhash64(name))"})
-        .where(F.col("size") >= min_size)
-        .withColumn("squad", F.expr(f"{size_bits} + shiftrightunsigned(xxhash64(team_id), {64 - _HASH_BITS})"))
+    squads = members.groupBy("team_id").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    squads = materialize(squads.where(F.size("names") >= min_size))
+    twins = (
+        lookup(candidate_pairs(squads).join(squads, "team_id"), squads.toDF("twin_id", "theirs"), ["twin_id"])
+        .withColumn("shared", F.size(F.array_intersect("names", "theirs")).cast("bigint"))
+        .withColumn("either", F.expr("size(names) + size(theirs) - shared"))
+        .where(f"100 * shared >= {min_percent} * either")
+        .selectExpr("stack(2, team_id, twin_id, twin_id, team_id) AS (team_id, twin_id)", "shared", "either")
     )
+    best = twins.groupBy("team_id").agg(F.expr("max(struct(shared / either AS similarity, twin_id, shared)) AS best"))
+    return best.select("team_id", "best.twin_id", "best.shared", "best.similarity")
 
-    # Teams with the same squad are each other's twins, and only one of them takes part in the search.
-    copies = with_group_values(members.select("squad", "content").distinct(), ["content"], {"other": "min(squad)"})
-    originals = lookup(members, copies.where("squad = other").select("squad"), ["squad"], "semi")
-    tokens = materialize(originals.selectExpr("squad", "size", "xxhash64(name) AS token"))
 
-    overlaps = _overlaps_by_subset(tokens, min_percent)
-    if not tokens.where(F.col("size") > SUBSET_SQUAD_SIZE).isEmpty():
-        overlaps = overlaps.unionByName(_overlaps_by_rare_name(tokens, min_percent))
-    alike_enough = f"100 * shared >= {min_percent} * (size + other_size - shared)"
-    best = (
-        overlaps.where(alike_enough)
-        .selectExpr("squad", "other", _SIMILARITY)
-        .union(copies.selectExpr("squad", "other", "1D AS similarity"))
-        .where("squad != other")
-        .selectExpr("stack(2, squad, other, other, squad) AS (squad, other)", "similarity")
-        .groupBy("squad")
-        .agg(F.max_by("other", F.struct("similarity", "other")).alias("other"))
-    )
-
-    # The search ran on hashes; what is reported is counted on the names themselves.
-    theirs = members.selectExpr("squad AS other", "name", "team_id AS twin_id", "size AS other_size")
-    return (
-        lookup(members, best, ["squad"])
-        .join(theirs, ["other", "name"])
-        .groupBy("team_id", "twin_id", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-        .where(alike_enough)
-        .selectExpr("team_id", "twin_id", "shared", _SIMILARITY)
-    )
+def candidate_pairs(squads: DataFrame) -> DataFrame:
+    """Each ``team_id`` with the representative, ``twin_id``, of every band of its sorted ``names``.
 
-
-def _overlaps_by_subset(tokens: DataFrame, min_percent: int) -> DataFrame:
-    """Each small squad with the smallest squad behind each of its subsets, sharing at least that subset.
-
-    One of those subsets is all that a squad has in common with its best twin, so either the squad or that twin
-    meets a partner that is at least as good.
+    The whole squad is one more band, so that equal squads always find each other.
     """
-    # Which of its places a subset takes, as bits. There are fewer than 2^13 such rows.
-    masks = (
-        tokens.sparkSession.range(1 << SUBSET_SQUAD_SIZE, numPartitions=1)
-        .selectExpr("id AS mask", "bit_count(id) AS shared", f"explode(sequence(1L, {SUBSET_SQUAD_SIZE})) AS size")
-        .where(f"shiftright(mask, int(size)) = 0 AND 100 * shared >= {min_percent} * size")
-    )
-    signature = " ^ ".join(f"if(mask & {1 << place} = 0, 0L, tokens[{place}])" for place in range(SUBSET_SQUAD_SIZE))
-    subsets = (
-        tokens.where(F.col("size") <= SUBSET_SQUAD_SIZE)
-        .groupBy("squad", "size")
-        .agg(F.collect_list("token").alias("tokens"))
-        .join(F.broadcast(masks), "size")
-        .selectExpr("squad", "size", "shared", f"{signature} AS subset")
-    )
-    smallest = subsets.groupBy("subset").agg(F.min("squad").alias("other"), F.count("*").alias("squads"))
-    return lookup(subsets, smallest.where("squads > 1"), ["subset"]).selectExpr(
-        "squad", "other", "size", f"shiftright(other, {_HASH_BITS}) AS other_size", "shared"
-    )
-
-
-def _overlaps_by_rare_name(tokens: DataFrame, min_percent: int) -> DataFrame:
-    """Each large squad with every squad of at most its size that may be its twin.
-
-    Twins each lack at most ``100 - min_percent`` percent of the other's names. So the rarest name that they share
-    is, in both, among just over that share of rarest names, and only those are joined on (Bayardo et al., 2007).
-    """
-    comparable = tokens.where(100 * F.col("size") > min_percent * SUBSET_SQUAD_SIZE)
-    rated = materialize(with_group_values(comparable, ["token"], {"rarity": "-count(*)"}))
-    rated, crowded = gather(rated, ["squad"])
-    rarest = rank_within(rated, ["squad"], ["rarity"], "place", crowded).where(
-        f"100 * (size - place + 1) >= {min_percent} * size AND rarity < -1"
-    )
-    as_other = ["squad AS other", "size AS other_size", "token"]
-    candidates = (
-        rarest.where(F.col("size") > SUBSET_SQUAD_SIZE)
-        .join(rarest.selectExpr(*as_other), "token")
-        .where(f"(other_size, other) < (size, squad) AND 100 * other_size >= {min_percent} * size")
-        .select("squad", "other")
-        .distinct()
-    )
-    return (
-        candidates.join(comparable.selectExpr(*as_other), "other")
-        .join(comparable, ["squad", "token"])
-        .groupBy("squad", "other", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-    )
+    widths = ", ".join(f"array_repeat({width}, {bands})" for width, bands in BANDS.items())
+    drawn = "slice(sort_array(transform(tokens, token -> struct(xxhash64(token, band), token))), 1, width).token"
+    bands = f"transform(concat({widths}), (width, band) -> xxhash64(sort_array({drawn})))"
+    announced = materialize(
+        squads.hint("rebalance")
+        .selectExpr("team_id", "size(names) AS size", "transform(names, name -> xxhash64(name)) AS tokens")
+        .selectExpr("team_id", "size", f"explode(array_distinct(array_append({bands}, xxhash64(tokens)))) AS band")
+    )
+    smallest = F.expr("min(struct(size, xxhash64(team_id, band), team_id)).team_id AS twin_id")
+    shared = announced.groupBy("band").agg(smallest, F.count("*").alias("squads")).where("squads > 1")
+    return lookup(announced, shared, ["band"]).where("team_id != twin_id").select("team_id", "twin_id").distinct()

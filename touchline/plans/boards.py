@@ -39,7 +39,7 @@ def similar_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each team's closest twin anywhere: the team whose goals come from most nearly the same names."""
     tables = Tables(spark, data_dir)
     listings = scorers.team_listings(tables["scoreboards"], tables["scorers"])
-    return twins.closest_twins(listings.select("team_id", "name").distinct())
+    return twins.closest_twins(listings.select("team_id", "name"))
 
 
 def manager_careers(spark: SparkSession, data_dir: str) -> DataFrame:
