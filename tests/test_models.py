@@ -150,3 +150,10 @@ def test_recommendations_come_from_peers_and_leave_out_the_own_squad(spark, tmp_
 def test_recommendations_find_hidden_scorers_more_often_than_popularity(spark, samples):
     ((teams, hit_rate, by_popularity),) = rows(predictions.scorer_recommendation_quality(spark, str(samples / "sf0.1")))
     assert teams > 1000 and hit_rate > 1.5 * by_popularity > 0
+
+
+def test_a_team_without_a_goal_gets_picks_too(spark, tmp_path):
+    boards = [board(1, "Scoring", "Goalless"), board(2, "Far", "Away", league_id="M")]
+    goal = {"board_id": 1, "pos": 0, "team": "home", "name": "Striker"}
+    picks = predictions.scorer_recommendations(spark, write_tables(tmp_path, scoreboards=boards, scorers=[goal]))
+    assert rows(picks, "team_id", "name", "reason") == [("L_1_Goalless", "Striker", "league")]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from touchline.operators.skew import with_group_values
 
 RIDGE = 0.001
-FEATURE_DECIMALS = 1
 
 # The share of each prediction that is spread evenly over the labels, so that none is ever certain.
 DOUBT = 0.0001
@@ -29,21 +28,16 @@ def _vector(features: list[str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
-def _with_neutral(training: DataFrame, features: list[str], labels: int) -> DataFrame:
-    neutral = training.sparkSession.range(labels, numPartitions=1)
-    neutral = neutral.selectExpr("id AS label", "1 AS weight", *[f"0 AS {name}" for name in features])
-    return training.unionByName(neutral).select("label", "weight", _vector(features).alias("features"))
+def _training_set(examples: DataFrame, features: list[str], labels: int) -> DataFrame:
+    neutral = examples.sparkSession.range(labels, numPartitions=1).selectExpr("id", *["0"] * len(features))
+    training = examples.where("NOT is_test").select("label", *features).union(neutral)
+    return training.select("label", _vector(features).alias("features"))
 
 
 def classify(examples: DataFrame, features: list[str], labels: int) -> DataFrame:
-    """The test examples with ``chances``, an array of each label's probability by logistic regression.
-
-    The optimizer passes over its input many times, so it gets the examples counted by rounded features.
-    """
-    rounded = [F.round(name, FEATURE_DECIMALS).alias(name) for name in features]
-    counted = examples.where("NOT is_test").groupBy("label", *rounded).agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4)
-    model = learner.fit(_with_neutral(counted, features, labels))
+    """The test examples with ``chances``, an array of each label's probability by logistic regression."""
+    learner = LogisticRegression(regParam=RIDGE, tol=1e-4)
+    model = learner.fit(_training_set(examples, features, labels))
     predicted = model.transform(examples.where("is_test").withColumn("features", _vector(features)))
     chances = F.transform(vector_to_array("probability"), lambda chance: chance * (1 - DOUBT) + DOUBT / labels)
     return predicted.select(*examples.columns, chances.alias("chances"))
@@ -51,9 +45,8 @@ def classify(examples: DataFrame, features: list[str], labels: int) -> DataFrame
 
 def regress(examples: DataFrame, features: list[str]) -> DataFrame:
     """The test examples with ``expected``, a non-negative estimate of the label, fitted in one pass."""
-    training = examples.where("NOT is_test").select("label", F.lit(1).alias("weight"), *features)
-    learner = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
-    model = learner.fit(_with_neutral(training, features, labels=2))
+    learner = LinearRegression(regParam=RIDGE, solver="normal")
+    model = learner.fit(_training_set(examples, features, labels=2))
     predicted = model.transform(examples.where("is_test").withColumn("features", _vector(features)))
     return predicted.select(*examples.columns, F.greatest("prediction", F.lit(0.0)).alias("expected"))
 

@@ -12,6 +12,7 @@ from touchline.domain import SEASON
 from touchline.functions import ids
 from touchline.models.fitting import hold_out_latest
 from touchline.operators.skew import lookup
+from touchline.session import changed_settings
 from touchline.sources.storage import materialize
 
 SQUAD_HASHES = 3
@@ -22,7 +23,10 @@ CAUTION = 2
 
 def _peer_groups(listings: DataFrame) -> DataFrame:
     """Each team's groups, as ``reason`` and ``peers``, with the size of its ``squad``."""
-    anchors = [F.min(F.xxhash64(F.lit(seed), "name")).alias(f"anchor_{seed}") for seed in range(SQUAD_HASHES)]
+    anchors = [
+        F.expr(f"min(xxhash64({seed}, name)) FILTER (WHERE name IS NOT NULL) AS anchor_{seed}")
+        for seed in range(SQUAD_HASHES)
+    ]
     teams = listings.groupBy(*SEASON, "team_id").agg(
         F.count_distinct("name").alias("squad"), F.min("manager").alias("manager"), *anchors
     )
@@ -39,25 +43,25 @@ def _peer_groups(listings: DataFrame) -> DataFrame:
 def recommend(listings: DataFrame, picks: int = 5) -> DataFrame:
     """Up to ``picks`` footballers per team who do not score for it yet, with ``rank``, ``score`` and ``reason``.
 
-    ``listings`` has ``league_id``, ``season_nb``, ``team_id``, ``manager`` and a scorer's ``name``.
+    ``listings`` has ``league_id``, ``season_nb``, ``team_id``, ``manager`` and a scorer's ``name``. A row with a null
+    name only says that the team exists, so that one without a goal still gets picks from its club, manager or league.
     """
     return _best_of_groups(listings.select("team_id", "name").distinct(), materialize(_peer_groups(listings)), picks)
 
 
 def _best_of_groups(members: DataFrame, groups: DataFrame, picks: int) -> DataFrame:
-    group = ["reason", "peers"]
+    group, members = ["reason", "peers"], members.dropna()
     sizes = groups.groupBy(*group).agg(F.count("*").alias("teams"))
     counts = members.join(groups, "team_id").groupBy(*group, "name").count()
 
     # A team can skip no more of a group's favourites than it has names, so that many more are enough.
     depth = picks + (groups.agg(F.max("squad")).first()[0] or 0)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "name"))
-    favourites = (
-        counts.withColumn("place", place)
-        .where(F.col("place") <= depth)
-        .join(sizes, group)
-        .select(*group, "place", "name", (F.col("count") / (F.col("teams") + CAUTION)).alias("score"))
-    )
+    # Only up to this threshold does Spark cut each task's part of a group down before the shuffle.
+    with changed_settings(members.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(depth)}):
+        leading = materialize(counts.withColumn("place", place).where(F.col("place") <= depth))
+    score = (F.col("count") / (F.col("teams") + CAUTION)).alias("score")
+    favourites = leading.join(sizes, group).select(*group, "place", "name", score)
     wanted = groups.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("squad") + picks).cast("int"))))
     scored = (
         lookup(wanted, favourites, [*group, "place"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.domain import SEASON
 from touchline.functions import ids
 from touchline.operators import boards
+from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup
 
 
@@ -36,3 +37,10 @@ def team_listings(scoreboards: DataFrame, scorers: DataFrame) -> DataFrame:
     team_id = ids.team_id(F.expr("if(team = 'home', h_team, v_team)")).alias("team_id")
     manager = F.expr("if(team = 'home', h_manager, v_manager) AS manager")
     return listed.select(*SEASON, team_id, manager, "name").where(F.isnotnull("team_id"))
+
+
+def team_managers(scoreboards: DataFrame) -> DataFrame:
+    """Each ``team_id`` on a match's latest board with its ``manager``, whether anyone scored for it or not."""
+    final = boards.latest_boards(scoreboards, *SEASON, "h_team", "v_team", "h_player", "v_player")
+    sides = by_side(boards.with_managers(final)).select(*SEASON, ids.team_id("team_name").alias("team_id"), "manager")
+    return sides.where(F.isnotnull("team_id"))

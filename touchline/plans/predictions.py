@@ -68,7 +68,9 @@ def bonus_style_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _team_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return materialize(scorers.team_listings(tables["scoreboards"], tables["scorers"]).distinct())
+    named = scorers.team_listings(tables["scoreboards"], tables["scorers"])
+    every_team = scorers.team_managers(tables["scoreboards"])
+    return materialize(named.unionByName(every_team, allowMissingColumns=True).distinct())
 
 
 def scorer_recommendations(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFrame:
