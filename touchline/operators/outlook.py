@@ -1,57 +1,78 @@
-"""What is still to come in a season."""
+"""What is still to come in a season.
+
+Every team hosts each other once, so these operators count a *pairing* (a division, a home team and another as visitor)
+once, under whatever weeks it was stored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, DIVISION, TEAM
+from touchline.domain import BUDGETED, BUDGETED_COUNTERS, DIVISION, PAIRING, SEASON, TEAM
 from touchline.functions.calendar import season_weeks
 from touchline.functions.columns import first_name_where, sums
 from touchline.functions.results import WIN_POINTS, points
 from touchline.operators.allowances import with_allowances
 from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup, with_group_values
+from touchline.sources.storage import materialize
 
 
-def title_race(matches: DataFrame, sizes: DataFrame, crowded: bool = True) -> DataFrame:
+def title_race(results: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each team's points, the most it can still reach, and its ``status`` in the race for its division.
 
-    A ``champion`` has more points than any other team can reach, teams without a match so far included. A team
-    is ``out`` if it cannot reach the leader's points, and else a ``contender``.
+    ``results`` has one row per pairing. Teams rank by points, goal difference and goals, and a team with a match left
+    may still end with any goal difference. A team is ``out`` if another is sure to end above it, ``champion`` if none
+    can, teams without a match so far included, and else a ``contender``. Teams that end fully level share the title.
     """
-    totals = by_side(matches).groupBy(*TEAM).agg(F.count("*").alias("played"), F.sum(points()).alias("points"))
-    teams = (
-        (lookup(totals, sizes, DIVISION) if crowded else totals.join(sizes, DIVISION))
+    figures = F.count("*").alias("played"), F.sum(points()).alias("points"), *sums(["goals_for", "goals_against"])
+    totals = by_side(results).groupBy(*TEAM).agg(*figures)
+
+    def standing(final_points: str, open_difference: str) -> str:
+        difference = f"if(matches_left > 0, double('{open_difference}'), goals_for - goals_against)"
+        return f"struct({final_points} AS points, {difference} AS difference, goals_for)"
+
+    teams = materialize(
+        lookup(totals, sizes, DIVISION)
         .withColumn("matches_left", F.greatest(season_weeks() - F.col("played"), F.lit(0)))
         .withColumn("reachable", F.col("points") + WIN_POINTS * F.col("matches_left"))
+        .selectExpr("*", f"{standing('points', '-inf')} AS worst", f"{standing('reachable', 'inf')} AS best")
     )
-    teams = with_group_values(teams, DIVISION, {"leading": "max(points)", "seen": "count(*)"}, crowded)
-    teams = with_group_values(teams, DIVISION, {"in_race": "count_if(reachable >= leading)"}, crowded)
-    unseen_may_win = (F.col("seen") < F.col("nb_players")) & (WIN_POINTS * season_weeks() >= F.col("leading"))
+    teams = with_group_values(teams, DIVISION, {"assured": "max(worst)", "seen": "count(*)"})
+    race = {"in_race": "count_if(best >= assured)", "is_open": "any(best >= assured AND matches_left > 0)"}
+    unseen_may_win = (F.col("seen") < F.col("nb_players")) & (WIN_POINTS * season_weeks() >= F.col("assured.points"))
     status = first_name_where(
-        {"out": F.col("reachable") < F.col("leading"), "contender": (F.col("in_race") > 1) | unseen_may_win},
+        {"out": F.expr("best < assured"), "contender": F.expr("in_race > 1 AND is_open") | unseen_may_win},
         otherwise="champion",
     )
+    teams = with_group_values(teams, DIVISION, race)
     return teams.select(*TEAM, "points", "matches_left", "reachable", status.alias("status"))
 
 
-def return_matches(games: DataFrame, clean: DataFrame, sizes: DataFrame, bonus_rules: DataFrame) -> DataFrame:
-    """Both sides of each match that is still due because only its reverse is stored, with what the opponent has left.
+def return_matches(games: DataFrame, bonus: DataFrame, sizes: DataFrame, bonus_rules: DataFrame) -> DataFrame:
+    """Both sides of each match of a league's latest season that is still due because only its reverse is stored, with
+    what the opponent has left.
 
-    Balances are over the division's ``clean`` matches. A single one may be negative; the total counts it as 0.
+    Cards count once per pairing, with the greatest counter of all stored versions. A single balance may be negative;
+    the total counts it as 0. ``shared_match_id`` warns that one of the opponent's match ids covers other pairings too,
+    whose cards cannot be told from its own.
     """
-    grounds = by_side(games.where("h_teamid != v_teamid")).groupBy(*TEAM, "opponent_id").agg(
-        F.bool_or(F.col("side") == "home").alias("hosted"), F.bool_or(F.col("side") == "visitor").alias("visited")
-    )
-    due = with_allowances(lookup(grounds.where("hosted != visited"), sizes, DIVISION), bonus_rules)
-    played = by_side(clean).groupBy(*DIVISION, F.col("team_id").alias("opponent_id")).agg(*sums(BUDGETED))
-    return (
-        lookup(due, played, [*DIVISION, "opponent_id"], "left")
-        .fillna(0)
-        .selectExpr(
-            *TEAM,
-            "opponent_id",
-            "if(hosted, 'visitor', 'home') AS side",
-            "allowed_miroir - miroir AS mirrors_left",
-            " + ".join(f"greatest(allowed_{bonus} - {bonus}, 0)" for bonus in BUDGETED) + " AS bonuses_left",
-        )
+    greatest = [F.max(name).alias(name) for name in BUDGETED_COUNTERS]
+    latest_seasons = games.groupBy("league_id").agg(F.max("season_nb").alias("season_nb"))
+    stored = materialize(games.where("h_teamid != v_teamid").select("match_id", *PAIRING).distinct())
+    per_id = stored.groupBy("match_id").agg(F.expr("count(*) > 1 AS shared_match_id"))
+    per_id = per_id.join(bonus.groupBy("match_id").agg(*greatest), "match_id", "left")
+    is_shared = F.bool_or("shared_match_id").alias("shared_match_id")
+    current = lookup(lookup(stored, latest_seasons, SEASON, "semi"), per_id, ["match_id"])
+    sides = by_side(materialize(current.groupBy(*PAIRING).agg(*greatest, is_shared).fillna(0)))
+
+    met = sides.groupBy(*TEAM, "opponent_id").agg(F.count("*").alias("meetings"), F.min("side").alias("played_as"))
+    due = with_allowances(lookup(met.where("meetings = 1"), sizes, DIVISION), bonus_rules)
+    played = sides.groupBy(*DIVISION, F.col("team_id").alias("opponent_id")).agg(*sums(BUDGETED), is_shared)
+    return lookup(due, played, [*DIVISION, "opponent_id"]).selectExpr(
+        *TEAM,
+        "opponent_id",
+        "if(played_as = 'home', 'visitor', 'home') AS side",
+        "allowed_miroir - miroir AS mirrors_left",
+        " + ".join(f"greatest(allowed_{bonus} - {bonus}, 0)" for bonus in BUDGETED) + " AS bonuses_left",
+        "shared_match_id",
     )

@@ -8,6 +8,7 @@ from touchline.errors import RejectedInput
 from touchline.operators import allowances, budget, leagues, ledger, outlook, suggestions
 from touchline.operators.skew import lookup
 from touchline.plans.inputs import clean_matches, sized_matches_by_division, validated_requests
+from touchline.sources.schemas import given_rows
 from touchline.sources.tables import Tables
 
 
@@ -44,8 +45,7 @@ def team_remaining_bonuses(
         raise RejectedInput(f"League size is not one of {LEAGUE_SIZES}: nb_players={nb_players}")
     tables = Tables(spark, data_dir)
     asked = {"league_id": league_id, "season_nb": season_nb, "team_name": team_name, "nb_players": nb_players}
-    question = spark.range(1, numPartitions=1).toDF("request_id")
-    request = budget.valid_requests(question.withColumns({name: F.lit(value) for name, value in asked.items()}))
+    request = budget.valid_requests(given_rows(spark, "team_requests", asked))
     team_id = request.first()["team_id"]
     own_games = tables["games"].where((F.col("h_teamid") == team_id) | (F.col("v_teamid") == team_id))
     own_bonus = tables["bonus"].join(own_games.select("match_id").distinct(), "match_id", "semi")
@@ -93,7 +93,7 @@ def return_match_threats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every return match still to be played whether the opponent has a mirror left, and how many bonuses."""
     tables = Tables(spark, data_dir)
     sizes = leagues.division_sizes(tables["league_requests"])
-    return outlook.return_matches(tables["games"], clean_matches(tables), sizes, tables["bonus_rules"])
+    return outlook.return_matches(tables["games"], tables["bonus"], sizes, tables["bonus_rules"])
 
 
 def bonus_balance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

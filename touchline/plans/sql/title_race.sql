@@ -1,17 +1,21 @@
 WITH teams AS (
     SELECT league_id, season_nb, division, nb_players, team_id, sum(earned)::BIGINT AS points,
-        greatest(2 * (nb_players - 1) - count(*), 0) AS matches_left, points + 3 * matches_left AS reachable
-    FROM result_sides JOIN division_sizes USING (league_id, season_nb, division)
+        greatest(2 * (nb_players - 1) - count(*), 0) AS matches_left, points + 3 * matches_left AS reachable,
+        [sum(goals_for - goals_against), sum(goals_for)] AS tie_break
+    FROM pairing_sides JOIN division_sizes USING (league_id, season_nb, division)
     GROUP BY league_id, season_nb, division, nb_players, team_id
+), rivals AS (
+    SELECT own.*, rival.points AS rival_points, rival.reachable AS rival_reachable,
+        own.matches_left + rival.matches_left = 0 AS settled, rival.tie_break > own.tie_break AS rival_wins_tie
+    FROM teams own JOIN teams rival USING (league_id, season_nb, division)
+    WHERE own.team_id <> rival.team_id
 )
-SELECT league_id, season_nb, division, own.team_id, own.points, own.matches_left, own.reachable,
+SELECT league_id, season_nb, division, team_id, points, matches_left, reachable,
     CASE
-        WHEN own.reachable < max(rival.points) THEN 'out'
-        WHEN own.points > max(rival.reachable) AND (count(*) + 1 >= nb_players OR own.points > 6 * (nb_players - 1))
-            THEN 'champion'
+        WHEN bool_or(rival_points > reachable OR rival_points = reachable AND settled AND rival_wins_tie) THEN 'out'
+        WHEN bool_and(points > rival_reachable OR points = rival_reachable AND settled)
+            AND (count(*) + 1 >= nb_players OR points > 6 * (nb_players - 1)) THEN 'champion'
         ELSE 'contender'
     END AS status
-FROM teams own
-JOIN teams rival USING (league_id, season_nb, division, nb_players)
-WHERE own.team_id <> rival.team_id
-GROUP BY league_id, season_nb, division, nb_players, own.team_id, own.points, own.matches_left, own.reachable
+FROM rivals
+GROUP BY league_id, season_nb, division, nb_players, team_id, points, matches_left, reachable

@@ -5,8 +5,11 @@ A fixture of two different teams counts once, with each side's greatest stored g
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import history, leagues, outlook, ratings, standings
+from touchline.domain import PAIRING
+from touchline.models import forecast
+from touchline.operators import history, leagues, outlook, ratings, schedules, standings
 from touchline.plans.inputs import results_by_division
+from touchline.sources.storage import materialize
 from touchline.sources.tables import Tables
 
 
@@ -21,10 +24,17 @@ def standings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which teams have won their division, which still can on points, and which no longer can."""
+    """Tell which teams have won their division, which still can, and which no longer can."""
     tables = Tables(spark, data_dir)
-    matches, crowded = results_by_division(tables)
-    return outlook.title_race(matches, leagues.division_sizes(tables["league_requests"]), crowded)
+    results = history.results(tables["games"], per=PAIRING)
+    return outlook.title_race(results, leagues.division_sizes(tables["league_requests"]))
+
+
+def season_forecast(spark: SparkSession, data_dir: str, trials: int = forecast.TRIALS) -> DataFrame:
+    """Estimate every team's chances of finishing first or last, over all ways in which its season can still go."""
+    tables = Tables(spark, data_dir)
+    results = materialize(history.results(tables["games"], per=PAIRING))
+    return forecast.forecast(results, schedules.scheduled_pairings(tables["fixture_list"]), trials)
 
 
 def luckiest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
