@@ -102,12 +102,25 @@ def test_league_ingestion_reports_every_gap(spark, tmp_path):
     expected = [(1, "L_1_1_A_B")] * 2 + [(1, "L_1_1_C_D")] * 2 + [(3, "L_1_1_A_B")]
     assert rows(result, "game_season_nb", "match_id") == expected
     assert_tables_hold(out, result)
-    missing = rows(stored(out, "missing_slots"), "matchweek", "slot", "status")
-    assert missing == [(2, 0, "no_page"), (2, 1, "no_link"), (9, 0, "no_week"), (9, 1, "no_week")]
+    missing = rows(stored(out, "missing_slots"), "matchweek", "slot", "last_slot", "status")
+    assert missing == [(2, 0, 0, "no_page"), (2, 1, 1, "no_link"), (9, 0, 1, "no_week")]
     assert rows(stored(out, "rejected_pages"), "capture_id", "fault") == [(4, "no_panel")]
     assert rows(stored(out, "finished_weeks")) == [(1, (1,), (2, 3, 9)), (2, (), ())]
 
 
+def test_an_absurd_league_size_holds_up_no_league(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        league_requests=[league_request(1, 10**10), league_request(2, 2)],
+        result_pages=[results_page(1, "J.1", ["link/1", "link/2"])],
+        match_pages=[capture(1, page("A", "B")), capture(2, page("C", "D")), capture(3, None)],
+    )
+    assert rows(ingestion.ingest_leagues(spark, data, data), "request_id", "slot") == [(1, 0), (1, 1), (2, 0)]
+    assert rows(stored(data, "missing_slots"), "request_id", "slot", "last_slot") == [(1, 2, 5 * 10**9 - 1)]
+    assert rows(stored(data, "finished_weeks")) == [(1, (), (1,)), (2, (1,), ())]
+    assert stored(data, "rejected_pages").num_rows == 0
+
+
 def test_a_backfill_plan_can_be_ingested_and_then_shrinks(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
@@ -181,4 +194,4 @@ def test_pages_survive_the_trip_through_loose_files_byte_for_byte(spark, tmp_pat
     assert rows(report.where("loaded"), "capture_id", "n_bytes") == [(-1, 18), (0, 5)]
     assert stored(out, "match_pages").column_names == SCHEMAS["match_pages"].names
     assert_same(Tables(spark, out)["match_pages"], arrow_table("match_pages", captures[:2]))
-    assert rows(stored(out, "missing_pages"), "file_name") == [("1.html",), ("2.html",), ("3.html",)]
+    assert rows(stored(out, "missing_pages"), "file_name") == [(f"pages/0/{number}.html",) for number in (1, 2, 3)]

@@ -6,7 +6,7 @@ from tests.builders import block, capture, card, panel, scorer, stored, write_ta
 from tests.compare import assert_same, rows
 from touchline.page_classes import DEFAULT_CLASSES, MATCH_PAGE_KINDS, PageClasses
 from touchline.plans.ingestion import ingest_matches
-from touchline.plans.recovery import learned_page_classes, selector_recovery
+from touchline.plans.recovery import export_page_classes, learned_page_classes, selector_recovery
 
 CARDS = ["home_card", "visitor_card"]
 LABELS = ["Miroir", "Zahia", "Decat", "Suarez", "Tonton", "Capitaine"]
@@ -40,6 +40,7 @@ def test_wholly_renamed_pages_are_recovered_as_they_were(spark, tmp_path):
     assert_same(result.where("status = 'recovered' AND old_fault = 'no_panel'").select(expected.columns), expected)
     assert rows(result.where("status != 'recovered'"), "capture_id", "fault", "match_id") == [(902, "bad_score", None)]
 
+    export_page_classes(spark, str(out), f"{out}/page_classes.json")
     learned = PageClasses.from_json((out / "page_classes.json").read_text())
     assert learned == DEFAULT_CLASSES.extended({f"x{number}": kind for number, kind in enumerate(MATCH_PAGE_KINDS)})
     assert ingest_matches(spark, data, classes=learned).count() == len(old + new)

@@ -8,10 +8,10 @@ clue points to, and the elements of an unknown class then vote with their clues.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.errors import InputError
 from touchline.functions.columns import first_name_where
-from touchline.operators.pages import parse_pages
-from touchline.operators.skew import lookup
+from touchline.functions.markup import find_elements
+from touchline.operators.pages import ELEMENT_FIELDS, interpret, parse_pages
+from touchline.operators.skew import lookup, possibly_among
 from touchline.page_classes import PageClasses
 
 CLUES = ["place", "pattern", "text", "same_match"]
@@ -21,19 +21,20 @@ MIN_COVERAGE = 0.5
 # and if its score for that kind leads that for the next by this much. Otherwise nothing is guessed.
 MIN_LEAD = 0.03
 
-# A rebuild renames a dozen classes. Thousands mean that the pages are not what this method assumes.
-MAX_LEARNED_CLASSES = 10_000
+
+def _known_kind(element: Column, classes: PageClasses) -> Column:
+    kinds = F.create_map(*[F.lit(part) for pair in classes.kinds().items() for part in pair])
+    return F.try_element_at(kinds, element["css_class"])
 
 
 def outline_pages(pages: DataFrame, classes: PageClasses) -> DataFrame:
     """Each distinct capture's ``fault`` and its ``elements`` that have a class, with their ``kind`` if known."""
-    kinds = F.create_map(*[F.lit(part) for pair in classes.kinds().items() for part in pair])
 
     def with_clues(element: Column) -> Column:
         pattern = F.regexp_replace(F.regexp_replace(element["text"], r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
         return F.struct(
             element["css_class"].alias("css_class"),
-            F.try_element_at(kinds, element["css_class"]).alias("kind"),
+            _known_kind(element, classes).alias("kind"),
             element["place"].alias("place"),
             F.xxhash64(pattern).alias("pattern"),
             F.xxhash64(element["text"]).alias("text"),
@@ -99,22 +100,34 @@ def judge_classes(outlines: DataFrame) -> DataFrame:
     )
 
 
-def with_learned(classes: PageClasses, verdicts: DataFrame) -> PageClasses:
-    """The known classes together with those that :func:`judge_classes` learned."""
-    learned = verdicts.where("verdict = 'learned'").select("css_class", "kind").take(MAX_LEARNED_CLASSES + 1)
-    if len(learned) > MAX_LEARNED_CLASSES:
-        raise InputError(f"More than {MAX_LEARNED_CLASSES} class names seem to have replaced the known ones")
-    return classes.extended(dict(learned))
-
-
 def affected_captures(outlines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Captures that hold a renamed class: the ``old_fault``, ``renamed_kinds`` and whether any is ``unsure``."""
+    """Captures that hold a renamed class: the ``old_fault``, whether a class is ``unsure``, and the kind of each of
+    their own ``learned`` classes.
+    """
+    learned = "map_from_entries(collect_list(struct(css_class, kind)) FILTER (WHERE verdict = 'learned')) AS learned"
     return (
-        outlines.selectExpr("capture_id", "fault AS old_fault", "explode(elements.css_class) AS css_class")
+        outlines.selectExpr("capture_id", "fault", "explode(array_distinct(elements.css_class)) AS css_class")
         .join(verdicts.where("verdict != 'unrelated'"), "css_class")
-        .groupBy("capture_id", "old_fault")
-        .agg(
-            F.expr("array_sort(collect_set(kind) FILTER (WHERE verdict = 'learned')) AS renamed_kinds"),
-            F.bool_or(F.col("verdict") == "unsure").alias("unsure"),
-        )
+        .groupBy("capture_id", F.col("fault").alias("old_fault"))
+        .agg(F.expr(learned), F.bool_or(F.col("verdict") == "unsure").alias("unsure"))
+    )
+
+
+def parse_again(pages: DataFrame, affected: DataFrame, classes: PageClasses) -> DataFrame:
+    """The affected captures, parsed as if their learned classes were known. Their ``html`` is left behind."""
+    fields = ("css_class", *dict.fromkeys(field for own in ELEMENT_FIELDS.values() for field in own))
+    screened = possibly_among(pages, affected.select("capture_id"))
+    elements = screened.withColumn("elements", find_elements("html", classed=(None, fields))["classed"])
+
+    def with_kind(element: Column) -> Column:
+        learned = F.try_element_at("learned", element["css_class"])
+        return element.withField("kind", F.coalesce(_known_kind(element, classes), learned))
+
+    of_kind = [f"filter(elements, element -> element.kind = '{kind}') AS {kind}" for kind in ELEMENT_FIELDS]
+    return interpret(
+        elements.withColumn("html", F.lit(None).cast("string"))
+        .join(affected, "capture_id")
+        .withColumn("elements", F.transform("elements", with_kind))
+        .withColumn("found", F.expr(f"struct({', '.join(of_kind)})"))
+        .withColumn("renamed_kinds", F.array_sort(F.array_distinct(F.map_values("learned"))))
     )

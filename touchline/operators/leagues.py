@@ -10,7 +10,7 @@ from touchline.functions.columns import first_name_where
 from touchline.functions.markup import find_elements
 from touchline.operators.history import division_teams
 from touchline.operators.pages import CAPTURE_ORDER
-from touchline.operators.skew import latest, lookup
+from touchline.operators.skew import count_up, latest, lookup
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 
 RESULT_ORDER = ["captured_at", "result_id"]
@@ -45,29 +45,44 @@ def week_pages(results: DataFrame) -> DataFrame:
     return latest(dated, MATCHWEEK, RESULT_ORDER).drop("captured_at")
 
 
-def match_slots(league_requests: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per request, week that it asks for and match ``slot`` of that week.
+def requested_weeks(league_requests: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per request and week that it asks for, with the number of match ``slots`` in such a week.
 
     A null list of weeks asks for every week that has a results page; a week listed twice counts twice.
     """
     requests = league_requests.where(matches_per_week() > 0)
     captured = results.groupBy(*DIVISION).agg(F.collect_set("matchweek").alias("captured_weeks"))
     weeks = F.array_compact(F.coalesce("matchweeks", "captured_weeks"))
-    return (
-        lookup(requests, captured, DIVISION, "left")
-        .select("request_id", *DIVISION, "nb_players", F.explode(weeks).alias("matchweek"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), (matches_per_week() - 1).cast("int"))))
-        .drop("nb_players")
+    return lookup(requests, captured, DIVISION, "left").select(
+        "request_id", *DIVISION, matches_per_week().alias("slots"), F.explode(weeks).alias("matchweek")
     )
 
 
+def match_slots(league_requests: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per request, week that it asks for and match ``slot`` of that week."""
+    return count_up(requested_weeks(league_requests, results), "slots", "slot")
+
+
+def every_slot(ranges: DataFrame) -> DataFrame:
+    """The rows of :func:`resolve_slots` with one for each slot of their range. One too great for an int is null."""
+    counted = count_up(ranges.withColumn("slots", F.expr("last_slot - slot + 1")), "slots", "further")
+    return counted.withColumn("slot", F.expr("try_cast(slot + further AS INT)")).drop("last_slot", "further")
+
+
 def resolve_slots(league_requests: DataFrame, weeks: DataFrame, match_pages: DataFrame) -> DataFrame:
     """Follow each requested slot to its results page, its link and that link's latest capture.
 
-    ``weeks`` comes from :func:`week_pages`. ``status`` tells how far the trail went. No HTML is read.
+    ``weeks`` comes from :func:`week_pages`. ``status`` tells how far the trail went. No HTML is read. The slots past
+    the end of a page's links are one row, from ``slot`` to ``last_slot``, so an absurd league size costs nothing.
     """
-    linked = lookup(match_slots(league_requests, weeks), weeks, MATCHWEEK, "left")
-    linked = linked.withColumn("game_link", F.get("game_links", "slot")).drop("game_links")
+    listed = "coalesce(array_size(game_links), 0)"
+    linked = (
+        lookup(requested_weeks(league_requests, weeks), weeks, MATCHWEEK, "left")
+        .withColumn("slot", F.expr(f"explode(sequence(0, int(least(slots - 1, {listed}))))"))
+        .withColumn("last_slot", F.expr(f"if(slot < {listed}, slot, slots - 1)"))
+        .withColumn("game_link", F.get("game_links", "slot"))
+        .drop("game_links", "slots")
+    )
     captures = latest(match_pages.select("game_link", *CAPTURE_ORDER), ["game_link"], CAPTURE_ORDER)
     status = first_name_where(
         {"no_week": F.isnull("result_id"), "no_link": F.isnull("game_link"), "no_page": F.isnull("capture_id")},

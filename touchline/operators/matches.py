@@ -8,6 +8,7 @@ from touchline.functions import ids, text
 from touchline.functions.columns import first_name_where
 from touchline.operators import boards
 from touchline.operators.pages import parse_pages
+from touchline.operators.skew import possibly_among
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 
 # What a page or scoreboard tells about a match. League, season, division and week come from elsewhere.
@@ -29,6 +30,17 @@ def page_facts(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> Data
     Pages are parsed where they are read, and repeats are dropped afterwards, so the only HTML that
     crosses the network is that of rejected pages, which the quarantine needs.
     """
+    return parsed_facts(parse_pages(pages, classes), pages.columns)
+
+
+def wanted_page_facts(pages: DataFrame, wanted: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+    """The :func:`page_facts` of the captures in ``wanted``. Most others are passed over without being parsed."""
+    keys = wanted.select("capture_id")
+    return page_facts(possibly_among(pages, keys), classes).join(keys, "capture_id", "semi")
+
+
+def parsed_facts(parsed: DataFrame, context: list[str]) -> DataFrame:
+    """The ``context`` columns, facts and verdict of each distinct capture among parsed pages."""
     facts = {"html": "if(fault IS NULL, NULL, html)"}
     for prefix in SIDES.values():
         facts[f"{prefix}_real_goals"] = f"bigint(size({prefix}_icons))"
@@ -36,8 +48,8 @@ def page_facts(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> Data
         for bonus in STORED:
             others = f"array_remove({prefix}_bonuses, '{bonus}')"
             facts[counter(prefix, bonus)] = f"bigint(size({prefix}_bonuses) - size({others}))"
-    parsed = parse_pages(pages, classes).withColumns({name: F.expr(sql) for name, sql in facts.items()})
-    return parsed.select(*pages.columns, *FACTS, *VERDICT).dropDuplicates(["capture_id"])
+    parsed = parsed.withColumns({name: F.expr(sql) for name, sql in facts.items()})
+    return parsed.select(*context, *FACTS, *VERDICT).dropDuplicates(["capture_id"])
 
 
 def board_facts(scoreboards: DataFrame, scorers: DataFrame, cards: DataFrame) -> DataFrame:

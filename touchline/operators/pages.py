@@ -63,6 +63,12 @@ def parse_pages(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES, **more
     ``fault`` is null on an accepted page; ``unknown_label`` tells which card made it ``bad_card``.
     ``more_kinds``, given as to ``find_elements``, are found in the same pass.
     """
+    kinds = {kind: (getattr(classes, kind), fields) for kind, fields in ELEMENT_FIELDS.items()}
+    return interpret(pages.withColumn("found", find_elements("html", **kinds, **more_kinds)))
+
+
+def interpret(pages: DataFrame) -> DataFrame:
+    """Add what :func:`parse_pages` does to pages whose elements are ``found`` already."""
     parts = text.score(F.get("found.score.text", 0))
     for name, (kind, position) in NAME_POSITIONS.items():
         parts[name] = underscored(F.get(f"found.{kind}.text", position))
@@ -81,10 +87,8 @@ def parse_pages(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES, **more
         }
     )
     icons = {f"{prefix}_icons": F.flatten(f"{prefix}_scorers.icons") for prefix in SIDES.values()}
-    kinds = {kind: (getattr(classes, kind), fields) for kind, fields in ELEMENT_FIELDS.items()}
     return (
-        pages.withColumn("found", find_elements("html", **kinds, **more_kinds))
-        .withColumns(parts)
+        pages.withColumns(parts)
         .withColumns({"fault": fault, **icons})
         .withColumn("unknown_label", F.when(F.col("fault") == "bad_card", F.get(unknown, 0)))
     )

@@ -84,7 +84,7 @@ def match_link_list(spark: SparkSession, data_dir: str, classes: PageClasses = D
 def matchweek_select(spark: SparkSession, data_dir: str, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
     """Resolve each requested week and match slot to its link, and show what still has to be captured."""
     tables = Tables(spark, data_dir)
-    slots = requested_slots(tables["league_requests"], tables, classes)
+    slots = leagues.every_slot(requested_slots(tables["league_requests"], tables, classes))
     return slots.select("request_id", "matchweek", "slot", "result_id", "game_link", "status")
 
 
@@ -108,9 +108,9 @@ def import_page_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns every manifest entry with the size and checksum of what was loaded. Entries whose file is
     absent or empty are also written to ``missing_pages``.
     """
-    folder, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    (loaded,) = out.create(match_pages=page_folder.read_pages(folder))
-    report = page_folder.load_report(folder, loaded)
+    entries, out = page_folder.read_manifest(Tables(spark, data_dir)), Tables.for_output(spark, out_dir)
+    (loaded,) = out.create(match_pages=page_folder.read_pages(entries, data_dir))
+    report = page_folder.load_report(entries, loaded)
     out.create(missing_pages=report.where("NOT loaded").drop("loaded", "n_bytes", "sha256"))
     return report.drop("file_name", "captured_at")
 

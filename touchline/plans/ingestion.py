@@ -52,7 +52,7 @@ def ingest_leagues(
     """Ingest every match of the weeks that ``league_requests``, in ``requests_dir`` if given, asks for.
 
     Each slot of a requested week leads, through the week's latest results page, to the latest capture of
-    its link; only those pages are parsed. League, season, division and week come from the request. Returns
+    its link; pages are parsed where they lie. League, season, division and week come from the request. Returns
     the appended rows, and writes ``missing_slots``, ``rejected_pages`` and ``finished_weeks``.
     """
     tables, out = Tables(spark, data_dir), Tables.for_history(spark, out_dir)
@@ -66,8 +66,7 @@ def league_batch(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The matches that league requests ask for, validated but not yet stored, and the reports that go with them."""
     slots = materialize(requested_slots(requests, tables, classes))
-    wanted = tables.pages().join(slots.select("capture_id").distinct(), "capture_id", "semi")
-    captures, rejects = validated_captures(wanted, classes, strict)
+    captures, rejects = validated_captures(tables.pages(), classes, strict, only=slots)
 
     facts = captures.select("capture_id", *matches.FACTS)
     ingested = slots.select("request_id", "slot", "capture_id", *DIVISION, "matchweek").join(facts, "capture_id")

@@ -43,9 +43,15 @@ def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     return (lookup(clean, sizes, DIVISION) if crowded else clean.join(sizes, DIVISION)), crowded
 
 
-def validated_captures(pages: DataFrame, classes: PageClasses, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse pages once. Returns the accepted ones with their history columns, and the rejected ones."""
-    batch = materialize(matches.page_facts(pages, classes))
+def validated_captures(
+    pages: DataFrame, classes: PageClasses, strict: bool = False, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse pages once. Returns the accepted ones with their history columns, and the rejected ones.
+
+    ``only`` limits both to the values of its ``capture_id``.
+    """
+    facts = matches.page_facts(pages, classes) if only is None else matches.wanted_page_facts(pages, only, classes)
+    batch = materialize(facts)
     if strict:
         refuse_any(rejected(batch).select("capture_id", "game_link", *matches.VERDICT), "Rejected page")
     captures = matches.with_history_columns(accepted(batch).drop("html", *matches.VERDICT))

@@ -24,17 +24,14 @@ def selector_recovery(
 
     Returns those captures, whether they had been rejected or had silently lost their cards. ``status`` is
     ``recovered``, ``still_rejected``, or ``unsure`` if a class could not be told from its like; only a
-    recovered capture has history columns. ``out_dir`` receives the evidence as ``class_verdicts`` and all
-    class names as ``page_classes.json``, which ingestion jobs accept as their ``classes``.
+    recovered capture has history columns. ``out_dir`` receives the evidence as ``class_verdicts``.
     """
     pages, out = Tables(spark, data_dir).pages(), Tables.for_output(spark, out_dir)
     outlines = materialize(class_names.outline_pages(pages, classes))
     (verdicts,) = out.create(class_verdicts=class_names.judge_classes(outlines))
-    learned = class_names.with_learned(classes, verdicts)
-    write_text(spark, f"{out.folder}/page_classes.json", learned.to_json())
-
-    affected = materialize(class_names.affected_captures(outlines, verdicts))
-    reread = matches.from_pages(pages.join(affected, "capture_id"), learned)
+    parsed = class_names.parse_again(pages, materialize(class_names.affected_captures(outlines, verdicts)), classes)
+    context = [*pages.columns, "old_fault", "renamed_kinds", "unsure"]
+    reread = matches.with_history_columns(matches.parsed_facts(parsed, context))
     status = first_name_where({"unsure": F.col("unsure"), "still_rejected": F.isnotnull("fault")}, "recovered")
     return reread.withColumn("status", status).selectExpr(
         "capture_id",
@@ -45,3 +42,13 @@ def selector_recovery(
         "fault",
         *[f"if(status = 'recovered', {name}, NULL) AS {name}" for name in MATCH_COLUMNS],
     )
+
+
+def export_page_classes(
+    spark: SparkSession, data_dir: str, classes_file: str, classes: PageClasses = DEFAULT_CLASSES
+) -> DataFrame:
+    """Save the known classes and those learned in ``class_verdicts`` as a file that jobs accept as ``classes``."""
+    verdicts = spark.read.parquet(Tables(spark, data_dir).path("class_verdicts"))
+    learned = verdicts.where("verdict = 'learned'").select("css_class", "kind")
+    write_text(spark, classes_file, classes.extended(dict(learned.toLocalIterator())).to_json())
+    return learned

@@ -1,7 +1,8 @@
-"""A folder of loose HTML files under ``pages/``, described by a ``manifest`` table.
+"""A folder of loose HTML files, described by ``manifest.json``: a file, or a folder of files, with one object per line.
 
-The manifest gives each capture's context and its ``file_name``, which is unique within the folder.
-Files may lie in subfolders of ``pages/`` at any depth.
+Each line has a capture's ``file_name``, relative to the folder, with its ``league_id``, ``season_nb``, ``division`` and
+``game_season_nb``. It may also have ``capture_id``, ``game_link`` and ``captured_at``. Executors open the files that
+the manifest names, so the pages are never listed and their HTML is never shuffled.
 """
 
 import uuid
@@ -12,29 +13,32 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.domain import DIVISION, WEEK
+from touchline.errors import refuse_any
 from touchline.session import ship_with_tasks
 from touchline.sources import storage
-from touchline.sources.schemas import SCHEMAS, no_rows
+from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
 ship_with_tasks(__name__)
 
-FILES_PER_SUBFOLDER = 5_000
+MANIFEST = "manifest.json"
+
+# Files in one subfolder, and files that one task opens.
+FILES_PER_PART = 5_000
+
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
     """Have the executors write one UTF-8 file per capture that has HTML, then write the manifest."""
-    if folder.has("manifest") or storage.exists(folder.spark, f"{folder.folder}/pages"):
+    spark = folder.spark
+    if any(storage.exists(spark, f"{folder.folder}/{name}") for name in (MANIFEST, "pages")):
         raise FileExistsError(f"{folder.folder} already holds saved pages")
-    root = storage.qualified(folder.spark, f"{folder.folder}/pages")
-    subfolders = pages.count() // FILES_PER_SUBFOLDER + 1
-    columns = SCHEMAS["manifest"].names
-    entries = pages.dropDuplicates(["capture_id"]).withColumns(
-        {
-            "file_name": F.concat(F.col("capture_id").cast("string"), F.lit(".html")),
-            "subfolder": F.pmod(F.xxhash64("capture_id"), F.lit(subfolders)),
-            "html": F.col("html").cast("binary"),
-        }
+    root, columns = storage.qualified(spark, folder.folder), SCHEMAS["manifest"].names
+    subfolder = f"pmod(xxhash64(capture_id), {pages.count() // FILES_PER_PART + 1})"
+    entries = pages.withColumns(
+        {"file_name": F.expr(f"concat('pages/', {subfolder}, '/', capture_id, '.html')"), "html": F.expr("binary(html)")}
     )
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,43 +47,66 @@ def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
             _save_batch(files, base, batch)
             yield batch.select(columns)
 
-    (manifest,) = folder.create(manifest=entries.mapInArrow(save, SCHEMAS["manifest"]))
-    return manifest
+    manifest = entries.mapInArrow(save, SCHEMAS["manifest"]).distinct()
+    manifest.write.option("timeZone", "UTC").json(f"{folder.folder}/{MANIFEST}", timestampFormat=_EXACT_TIME)
+    return read_manifest(folder)
 
 
 def _save_batch(files: pyarrow.fs.FileSystem, base: str, batch: pa.RecordBatch) -> None:
-    """A file gets its name only once it is whole, so a task may die or run twice without harm."""
-    for subfolder in batch["subfolder"].unique().to_pylist():
-        files.create_dir(f"{base}/{subfolder}")
-    draft = f".draft-{uuid.uuid4().hex}"
-    for page in batch.select(["subfolder", "file_name", "html"]).drop_null().to_pylist():
-        place = f"{base}/{page['subfolder']}"
+    """A file gets its name only once it is whole, so a task may die, or a page come twice, without harm."""
+    draft, made = f".draft-{uuid.uuid4().hex}", set()
+    for page in batch.select(["file_name", "html"]).drop_null().to_pylist():
+        place = f"{base}/{page['file_name']}".rpartition("/")[0]
+        if place not in made:
+            files.create_dir(place)
+            made.add(place)
         with files.open_output_stream(f"{place}/{draft}") as stream:
             stream.write(page["html"])
-        files.move(f"{place}/{draft}", f"{place}/{page['file_name']}")
+        files.move(f"{place}/{draft}", f"{base}/{page['file_name']}")
 
 
-def _entries(folder: Tables) -> DataFrame:
-    return folder["manifest"].dropDuplicates(["capture_id"])
+def read_manifest(folder: Tables) -> DataFrame:
+    """Each distinct capture of a folder's manifest. A line that is unreadable or lacks a part fails the run."""
+    path = storage.existing(folder.spark, f"{folder.folder}/{MANIFEST}")
+    entries = storage.materialize(folder.spark.read.schema(SCHEMAS["manifest"]).json(path))
+    incomplete = " OR ".join(f"{name} IS NULL" for name in ("file_name", *DIVISION, WEEK))
+    refuse_any(entries.where(incomplete), f"A line of {path} lacks its file, division or week")
+    return completed(entries).dropDuplicates(["capture_id"])
 
 
-def read_pages(folder: Tables) -> DataFrame:
-    """The manifest's captures whose file exists and has bytes, with the schema of ``match_pages``."""
-    spark, root = folder.spark, f"{folder.folder}/pages"
-    if not storage.exists(spark, root):
-        return no_rows(spark, SCHEMAS["match_pages"])
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Spark would give every few dozen small files a task, and so a file of their own in the output.
-    tasks = max(spark.sparkContext.defaultParallelism, folder["manifest"].count() // FILES_PER_SUBFOLDER)
-    contents = (
-        files.where("length > 0")
-        .coalesce(tasks)
-        .selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS html")
-    )
-    return contents.join(_entries(folder), "file_name").select(SCHEMAS["match_pages"].names)
+def completed(entries: DataFrame) -> DataFrame:
+    """Manifest entries with what they may leave out: an id and a link that follow from the file, and a time."""
+    defaults = {"capture_id": F.xxhash64("file_name"), "game_link": "file_name", "captured_at": F.current_timestamp()}
+    return entries.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+
+
+def read_pages(entries: DataFrame, folder: str) -> DataFrame:
+    """The entries whose file exists and has bytes, with the schema of ``match_pages``."""
+    spark = entries.sparkSession
+    root = storage.qualified(spark, folder)
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = pyarrow.fs.FileSystem.from_uri(root)
+        for some in (batch.slice(first, 250) for batch in batches for first in range(0, batch.num_rows, 250)):
+            contents = [_content(files, f"{base}/{name}") for name in some["file_name"].to_pylist()]
+            yield some.append_column("html", pa.array(contents, pa.binary()))
+
+    # A manifest is tiny beside its pages, so its own size says nothing about how many tasks they need.
+    tasks = max(spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_PART)
+    schema = entries.selectExpr("*", "binary(NULL) AS html").schema
+    loaded = entries.repartition(tasks, "capture_id").mapInArrow(load, schema).where("length(html) > 0")
+    return loaded.withColumn("html", F.col("html").cast("string")).select(SCHEMAS["match_pages"].names)
+
+
+def _content(files: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_stream(path) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
 
 
-def load_report(folder: Tables, loaded: DataFrame) -> DataFrame:
+def load_report(entries: DataFrame, loaded: DataFrame) -> DataFrame:
     """Each manifest entry, whether it was ``loaded``, and if so its ``n_bytes`` and ``sha256``."""
     digests = loaded.select(
         "capture_id",
@@ -87,4 +114,4 @@ def load_report(folder: Tables, loaded: DataFrame) -> DataFrame:
         F.octet_length("html").cast("bigint").alias("n_bytes"),
         F.sha2("html", 256).alias("sha256"),
     )
-    return _entries(folder).join(digests, "capture_id", "left").fillna({"loaded": False})
+    return entries.join(digests, "capture_id", "left").fillna({"loaded": False})
