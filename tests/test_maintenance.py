@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, capture, match, page, stored, write_tables
+from tests.builders import arrow_table, capture, frame, match, page, stored, write_tables
 from tests.compare import assert_same, duck, rows
 from tests.messy import MessyLeagues
 from touchline.domain import FIXTURE
 from touchline.errors import InputError, SchemaMismatch
 from touchline.plans import maintenance
 from touchline.plans.audits import validate_history
+from touchline.sources import storage
 from touchline.sources.tables import HISTORY, Tables
 
 
@@ -44,6 +45,7 @@ def test_only_new_matches_are_inserted_and_a_second_run_adds_nothing(spark, tmp_
 
     after_first = contents(spark, folder)
     assert maintenance.ingest_new_matches(spark, folder, folder).where("action = 'inserted'").isEmpty()
+    assert stored(folder, "conflicting_captures").num_rows == 3
     assert contents(spark, folder) == after_first
 
 
@@ -53,6 +55,7 @@ def test_an_upsert_replaces_all_versions_and_changes_nothing_the_second_time(spa
         capture(1, page(goals=(3, 0), home_cards=["Zahia"])),
         capture(2, page("New", "Away")),
         capture(3, page("Week", "Away", (9, 9)), week=2),
+        capture(4, None),
     ]
     folder = write_tables(tmp_path, history=history, match_pages=captures)
     merged = maintenance.upsert_recaptured_matches(spark, folder, folder)
@@ -62,24 +65,35 @@ def test_an_upsert_replaces_all_versions_and_changes_nothing_the_second_time(spa
         ("L_1_New", 0, "inserted", 1, 0),
         ("L_1_Week", 0, "kept", 1, 0),
     ]
-    assert rows(stored(folder, "ambiguous_captures"), "capture_id") == [(3,)]
+    assert ("L_1_Home", 3) in rows(stored(folder, "games"), "h_teamid", "h_total_goals")
 
     after_first = contents(spark, folder)
     maintenance.upsert_recaptured_matches(spark, folder, folder)
+    assert rows(stored(folder, "ambiguous_captures"), "capture_id") == [(3,)]
+    assert rows(stored(folder, "rejected_pages"), "capture_id") == [(4,)]
     assert contents(spark, folder) == after_first
     maintenance.append_history(spark, folder, folder)
     assert [len(table) for table in contents(spark, folder)] == [7, 7]
 
 
-def test_a_rewrite_that_stops_between_the_tables_is_never_seen(spark, tmp_path):
-    tables = Tables(spark, write_tables(tmp_path, history=[match("Home", "Away")]))
-    before = contents(spark, tmp_path)
-    failing = tables["bonus"].where(F.assert_true(F.col("h_valise") > 0).isNull())
+def test_a_replacement_that_stops_loses_nothing_and_leaves_other_files_alone(spark, tmp_path, monkeypatch):
+    write_tables(tmp_path, history=[match("Other", "File")])
+    tables = Tables(spark, write_tables(tmp_path, history=[match("Home", "Away"), match("Same", "File")]))
+    before, final = contents(spark, tmp_path), match("Home", "Away", goals=(1, 0), h_valise=1)
+    replacement = frame(spark, "ingested_captures", [final])
     with pytest.raises(PySparkException):
-        tables.replace_history(tables["games"].where("false"), failing)
+        tables.replace_matches(replacement.withColumn("v_valise", F.expr("bigint(raise_error('stop'))")))
     assert contents(spark, tmp_path) == before
-    tables.replace_history(tables["games"].where("false"), tables["bonus"])
-    assert contents(spark, tmp_path) == [[], before[1]]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "retire_files", lambda *_: 1 / 0)
+        tables.replace_matches(replacement)
+    assert all(set(old) <= set(now) for old, now in zip(before, contents(spark, tmp_path)))
+
+    Tables.for_history(spark, tables.folder)
+    for name in HISTORY:
+        assert_same(stored(tmp_path, name), arrow_table(name, [final, match("Same", "File"), match("Other", "File")]))
+        assert [file.name for file in tmp_path.glob(f"{name}.parquet/given-*")] == ["given-0.parquet"]
 
 
 def test_orphans_are_repaired_once_from_their_latest_page(spark, tmp_path):

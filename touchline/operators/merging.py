@@ -13,7 +13,7 @@ from touchline.functions.columns import first_name_where, row_total
 from touchline.operators.history import all_equal, per_match_id
 from touchline.operators.pages import CAPTURE_ORDER
 from touchline.operators.sides import by_side
-from touchline.operators.skew import latest, lookup
+from touchline.operators.skew import latest, lookup, possibly_among
 from touchline.sources.schemas import MATCH_COLUMNS
 
 
@@ -55,12 +55,6 @@ def upsert_actions(captures: DataFrame, games: DataFrame) -> DataFrame:
     return newest.join(actions, "match_id")
 
 
-def replace_matches(table: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``games`` or ``bonus`` with all rows of the replacements' match ids exchanged for the replacements."""
-    kept = table.join(replacements.select("match_id"), "match_id", "anti")
-    return kept.unionByName(replacements.select(*table.columns))
-
-
 def upsert_report(games: DataFrame, bonus: DataFrame, replacements: DataFrame) -> DataFrame:
     """Every merged ``games`` row with what happened to it and the ``bonus`` rows and cards it pairs with."""
     cards = bonus.groupBy("match_id").agg(
@@ -83,9 +77,9 @@ def orphans(games: DataFrame, bonus: DataFrame) -> DataFrame:
 
 
 def pages_of_orphans(pages: DataFrame, orphaned: DataFrame) -> DataFrame:
-    """The pages saved under a division and week that has an orphan. No other needs parsing."""
-    weeks = orphaned.where("one_fixture").select(*DIVISION, WEEK).distinct()
-    return lookup(pages, weeks, weeks.columns, "semi").select(*pages.columns)
+    """The pages saved under a division and week that has an orphan, and a few more. No other needs parsing."""
+    weeks = orphaned.where("one_fixture").select(*DIVISION, WEEK)
+    return possibly_among(pages, weeks)
 
 
 def repairs(orphaned: DataFrame, captures: DataFrame) -> DataFrame:

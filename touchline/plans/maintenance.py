@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import FIXTURE, RULES_IN_FORCE
 from touchline.errors import SchemaMismatch, refuse_any
-from touchline.operators import audits, budget, matches, merging
+from touchline.operators import audits, budget, matches, merging, schedules
 from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
@@ -40,6 +40,10 @@ def _history_and_pages(
     return history, captures, rejects
 
 
+def _unreported(history: Tables, **reports: DataFrame) -> dict[str, DataFrame]:
+    return {name: history.unreported(name, captures) for name, captures in reports.items()}
+
+
 def append_history(
     spark: SparkSession, data_dir: str, history_dir: str | None = None, classes: PageClasses = DEFAULT_CLASSES
 ) -> DataFrame:
@@ -63,7 +67,8 @@ def ingest_new_matches(
     history, captures, rejects = _history_and_pages(spark, data_dir, history_dir, classes)
     judged = materialize(merging.insert_actions(captures, history["games"], history["bonus"]))
     conflicts = judged.where("action = 'conflict'").drop("action")
-    history.append_matches(judged.where("action = 'inserted'"), rejected_pages=rejects, conflicting_captures=conflicts)
+    reports = _unreported(history, rejected_pages=rejects, conflicting_captures=conflicts)
+    history.append_matches(judged.where("action = 'inserted'"), **reports)
     return judged.select("capture_id", "match_id", "action")
 
 
@@ -72,17 +77,14 @@ def upsert_recaptured_matches(
 ) -> DataFrame:
     """Replace all stored versions of each captured match by its latest capture, or insert it.
 
-    Both tables switch to the merged rows in one step, so a stop loses nothing. Captures of a match id
+    Only the files that hold those matches are written again, and a stop loses nothing. Captures of a match id
     that covers several fixtures go to ``ambiguous_captures``. Returns the merged ``games`` rows.
     """
-    before, history = Tables(spark, history_dir or data_dir), Tables.for_history(spark, history_dir)
-    games, bonus = (before.checked_or_empty(name) for name in HISTORY)
-    captures, rejects = validated_captures(Tables(spark, data_dir).pages(), classes)
-
-    actions = materialize(merging.upsert_actions(captures, games))
-    ambiguous, replacements = actions.where("action = 'ambiguous'"), actions.where("action != 'ambiguous'")
-    history.append(rejected_pages=rejects, ambiguous_captures=captures.join(ambiguous, "match_id", "semi"))
-    history.replace_history(*(merging.replace_matches(table, replacements) for table in (games, bonus)))
+    history, captures, rejects = _history_and_pages(spark, data_dir, history_dir, classes)
+    actions = materialize(merging.upsert_actions(captures, history["games"]))
+    ambiguous = captures.join(actions.where("action = 'ambiguous'"), "match_id", "semi")
+    replacements = actions.where("action != 'ambiguous'")
+    history.replace_matches(replacements, **_unreported(history, rejected_pages=rejects, ambiguous_captures=ambiguous))
     return merging.upsert_report(history["games"], history["bonus"], replacements)
 
 
@@ -135,6 +137,17 @@ def refresh_remaining_bonuses(
     return budget.remaining_before_and_after(requests, before, after, tables["bonus_rules"], rule_set)
 
 
+def repair_match_weeks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of ``games`` in which every match of the published ``fixture_list`` is under its scheduled week.
+
+    No row is added or dropped. Returns each fixture of the copy, with the rows that were moved there and from where.
+    """
+    source, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
+    games, schedule = source.checked("games"), materialize(schedules.scheduled_pairings(source["fixture_list"]))
+    (corrected,) = out.create(games=schedules.with_scheduled_weeks(games, schedule))
+    return schedules.week_moves(games, corrected, schedule)
+
+
 def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the history to a new folder with exactly one row per match id in each table.
 

@@ -6,6 +6,7 @@ Any number of jobs may read a folder, but only one at a time may change the hist
 import logging
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +52,7 @@ class Tables:
         return out
 
     def path(self, name: str) -> str:
-        """Where a table is. A history that was rewritten is found in its latest generation."""
-        rewritten = name in HISTORY and self._versions("generations").latest()
-        return f"{rewritten or self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, self.path(name))
@@ -117,17 +116,50 @@ class Tables:
         staged = self._versions(f"_batches/{writer}/{name}").write_once(batch, rows.write.parquet)
         return storage.publish_files(self.spark, staged, self.path(name)) > 0
 
-    def replace_history(self, games: DataFrame, bonus: DataFrame) -> None:
-        """Switch both history tables to new contents in one step. The earlier generation stays on disk."""
-        self._versions("generations").write_next(lambda new: Tables(self.spark, new).create(games=games, bonus=bonus))
+    def replace_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
+        """Exchange all rows of the matches' ids, in both history tables, for the matches, and add any ``reports``.
+
+        Only the files that hold one of those ids are written again. As in :meth:`append_together`, everything is staged
+        first. The new files are then moved in, and only after that the old ones out, to be kept beside the staged ones.
+        """
+
+        def without_matches(name: str, staging: str) -> DataFrame:
+            if not self.has(name):
+                return no_rows(self.spark, SCHEMAS[name])
+            holders = self[name].select("match_id", "_metadata.file_name").join(matches, "match_id", "semi")
+            files = [unquote(file) for (file,) in holders.select("file_name").distinct().collect()]
+            storage.write_text(self.spark, f"{staging}/{name}.superseded", "\n".join(files))
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*[f"{self.path(name)}/{file}" for file in files])
+            return rows.join(matches, "match_id", "anti")
+
+        def stage(staging: str) -> None:
+            merged = {
+                name: without_matches(name, staging).union(matches.select(SCHEMAS[name].names)) for name in HISTORY
+            }
+            Tables(self.spark, staging).create(**merged, **reports)
+
+        self._finish_append()
+        self._versions("_appends").write_next(stage)
+        self._finish_append()
+
+    def unreported(self, name: str, captures: DataFrame) -> DataFrame:
+        """Those of the captures that the report ``name`` does not hold yet."""
+        if not self.has(name):
+            return captures
+        return captures.join(self.spark.read.schema("capture_id bigint").parquet(self.path(name)), "capture_id", "anti")
 
     def _versions(self, subfolder: str) -> storage.Versions:
         return storage.Versions(self.spark, f"{self.folder}/{subfolder}")
 
     def _finish_append(self) -> None:
         staged = self._versions("_appends").latest()
-        for table in storage.list_names(self.spark, staged, "*.parquet") if staged else []:
+        if staged is None:
+            return
+        for table in storage.list_names(self.spark, staged, "*.parquet"):
             storage.publish_files(self.spark, f"{staged}/{table}", self.path(table.removesuffix(".parquet")))
+        for listing in storage.list_names(self.spark, staged, "*.superseded"):
+            name, files = listing.removesuffix(".superseded"), storage.read_text(self.spark, f"{staged}/{listing}")
+            storage.retire_files(self.spark, self.path(name), files.splitlines(), f"{staged}/superseded/{name}")
 
     def _write(self, tables: dict[str, DataFrame], mode: str) -> list[DataFrame]:
         def write(path: str, rows: DataFrame) -> DataFrame:
