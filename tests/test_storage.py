@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import rows
+from touchline.session import changed_settings
 from touchline.sources import storage
 from touchline.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
 from touchline.sources.tables import Tables
@@ -38,7 +39,7 @@ def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
 
 
 def test_a_keyed_table_upserts_removes_and_stays_short_to_read(spark, tmp_path):
-    table = KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key string, total bigint")
+    table = KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key string, total bigint", found_by=["key"])
 
     def changes(**totals):
         return spark.createDataFrame(list(totals.items()), table.schema)
@@ -52,4 +53,24 @@ def test_a_keyed_table_upserts_removes_and_stays_short_to_read(spark, tmp_path):
 
     assert rows(table.upsert(changes(new=3), SNAPSHOT_EVERY, remove=changes(changed=0))) == [("new", 3)]
     assert rows(table.read()) == [("kept", 1), ("new", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 1
+
+
+def test_looking_up_one_key_reads_only_the_files_of_its_bucket(spark, tmp_path):
+    def totals() -> KeyedTable:
+        return KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key bigint, total bigint", found_by=["key"])
+
+    totals().upsert(spark.range(1_000).selectExpr("id AS key", "1L AS total"), 0)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        totals().upsert(spark.range(500).selectExpr("id AS key", "2L AS total"), 1)
+        found = totals().read(only=spark.range(7, 8).toDF("key"))
+    assert rows(found) == [(7, 2)]
+    assert (len(found.inputFiles()), len(totals().read().inputFiles())) == (2, 16)
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    kept, passing = spark.read.parquet(f"{tmp_path}/kept"), storage.materialize(spark.range(3))
+    files = passing.inputFiles()
+    storage.release(kept, passing, passing)
+    assert kept.count() == 3 and not any(storage.exists(spark, file) for file in files)

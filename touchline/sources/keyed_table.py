@@ -1,33 +1,49 @@
 """A Parquet table that a stream upserts after every batch."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import latest, lookup
+from touchline.sources import storage
 from touchline.sources.schemas import no_rows
-from touchline.sources.storage import Versions
 from touchline.sources.tables import Tables
 
 # Every so many batches the whole table is written, so that a read never merges more versions than this.
 SNAPSHOT_EVERY = 16
 
 
+def into_buckets(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """The rows with the ``bucket`` of their keys, gathered so that they can be written in one folder for each."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).hint("rebalance", "bucket")
+
+
+def touched_buckets(rows: DataFrame, keys: list[str], buckets: int) -> list[int]:
+    """The buckets that the rows fall into."""
+    return rows.agg(F.collect_set(F.pmod(F.xxhash64(*keys), F.lit(buckets)))).first()[0]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. A batch writes only the rows that it changes, and a read keeps each key's newest."""
+    """One row per key. A batch writes only the rows that it changes, and a read keeps each key's newest.
+
+    A table that is looked up by the key columns ``found_by`` is filed in buckets of them, and a lookup reads only the
+    buckets that it touches. As with a stream's state, their number is that of the shuffle partitions at first use.
+    """
 
     tables: Tables
     name: str
     keys: list[str]
     schema: str
+    found_by: list[str] | None = None
 
     def read(self, before: int | None = None, only: DataFrame | None = None, where: str = "true") -> DataFrame:
         """The current rows, or those from ``before`` a batch.
 
-        ``only`` keeps the rows that agree with one of its own on their common key columns and then pass ``where``,
-        a condition on keys and on its other columns. The rest is dropped before versions are merged.
+        ``only`` keeps the rows that agree with one of its own on ``found_by`` and then pass ``where``, a condition on
+        keys and on its other columns. The rest is dropped before versions are merged.
         """
         paths = []
         for batch, path in self._versions().newest_first():
@@ -35,11 +51,12 @@ class KeyedTable:
                 paths.append(path)
                 if batch % SNAPSHOT_EVERY == 0:
                     break
-        changes = self._changes(paths)
-        if only is not None:
-            common = [key for key in self.keys if key in only.columns]
-            changes = lookup(changes, only, common).where(where).select(*changes.columns)
-        return self._live(self._merged(changes))
+        if only is None or not paths:
+            return self._live(self._merged(self._changes(paths)))
+        touched = {f"bucket={bucket}" for bucket in touched_buckets(only, self.found_by, self._buckets)}
+        present = ((path, name) for path in paths for name in storage.list_names(self.tables.spark, path, "bucket=*"))
+        changes = self._changes([f"{path}/{name}" for path, name in present if name in touched])
+        return self._live(self._merged(lookup(changes, only, self.found_by).where(where).select(*changes.columns)))
 
     def upsert(self, rows: DataFrame, batch: int, remove: DataFrame | None = None) -> DataFrame:
         """Drop the keys in ``remove``, then put in ``rows``, and return those rows as written.
@@ -54,15 +71,27 @@ class KeyedTable:
         if batch > 0 and batch % SNAPSHOT_EVERY == 0:
             kept = self.read(before=batch).withColumns({"_live": F.lit(True), "_batch": F.lit(batch - 1)})
             changes = self._merged(kept.unionByName(changes))
-        written = self._changes([self._versions().write_once(batch, changes.write.parquet)])
+        writer = changes.write
+        if self.found_by:
+            writer = into_buckets(changes, self.found_by, self._buckets).write.partitionBy("bucket")
+        written = self._changes([self._versions().write_once(batch, writer.parquet)])
         return self._live(written.where(F.col("_batch") == batch))
 
-    def _versions(self) -> Versions:
-        return Versions(self.tables.spark, f"{self.tables.folder}/{self.name}")
+    @cached_property
+    def _buckets(self) -> int:
+        spark, folder = self.tables.spark, self._versions().folder
+        marker = next(storage.list_names(spark, folder, "_buckets-*"), None)
+        if marker is None:
+            marker = f"_buckets-{spark.conf.get('spark.sql.shuffle.partitions')}"
+            storage.write_text(spark, f"{folder}/{marker}")
+        return int(marker.removeprefix("_buckets-"))
+
+    def _versions(self) -> storage.Versions:
+        return storage.Versions(self.tables.spark, f"{self.tables.folder}/{self.name}")
 
     def _changes(self, paths: list[str]) -> DataFrame:
         spark, schema = self.tables.spark, f"{self.schema}, _live boolean, _batch bigint"
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         return latest(changes, self.keys, ["_batch", "_live"])

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import BUDGETED
+from touchline.functions.columns import sums
 from touchline.operators import budget, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.session import run_together
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import KeyedTable, into_buckets, touched_buckets
 from touchline.sources.schemas import SCHEMAS
+from touchline.sources.storage import materialize, materialized, release
 from touchline.sources.tables import HISTORY, Tables
 from touchline.streaming.runtime import arrivals, run, run_batches
 
@@ -45,14 +47,24 @@ def ingest_arriving_pages(
     return out.checked_or_empty("ingested_captures")
 
 
-def pair_arriving_rows(spark: SparkSession, inbox_dir: str, out_dir: str, every: str | None = None) -> DataFrame:
+def pair_arriving_rows(
+    spark: SparkSession, inbox_dir: str, out_dir: str, every: str | None = None, salts: int = 2
+) -> DataFrame:
     """Pair ``games`` and ``bonus`` rows that arrive separately into ``complete_matches``.
 
-    Each pair of distinct rows with one match id is appended once, however long either waited.
+    Each pair of distinct rows with one match id is appended once, however long either waited. Each row gets one of
+    ``salts`` values and is kept once for every value of the other side, which spreads the pairs of one match id over
+    the square of that many partitions. Keep the number for as long as you keep the checkpoint.
     """
-    out = Tables(spark, out_dir)
-    games, bonus = (arrivals(spark, inbox_dir, table).dropDuplicates() for table in HISTORY)
-    pairs, path = games.join(bonus, "match_id"), out.path("complete_matches")
+
+    def salted(table: str, other: str) -> DataFrame:
+        rows = arrivals(spark, inbox_dir, table).dropDuplicates()
+        own, each = f"pmod(hash(*), {salts})", f"explode(sequence(0, {salts - 1}))"
+        return rows.selectExpr("*", f"{own} AS {table}_salt", f"{each} AS {other}_salt")
+
+    out, cell = Tables(spark, out_dir), ["games_salt", "bonus_salt"]
+    pairs = salted("games", "bonus").join(salted("bonus", "games"), ["match_id", *cell]).drop(*cell)
+    path = out.path("complete_matches")
     run(pairs.writeStream.format("parquet").option("path", path), out, "complete_matches", every)
     return spark.read.schema(pairs.schema).parquet(path)
 
@@ -62,18 +74,22 @@ def track_remaining_bonuses(
 ) -> DataFrame:
     """Keep ``bonuses_played`` current while ``bonus`` rows arrive, and answer the team requests from it.
 
-    ``games``, ``team_requests`` and ``bonus_rules`` are read from ``tables_dir``.
+    ``games``, ``team_requests`` and ``bonus_rules`` are read from ``tables_dir``. A run files the teams of ``games``
+    in buckets once, and each of its batches reads only the buckets of its own matches.
     """
     tables, out = Tables(spark, tables_dir), Tables(spark, out_dir)
     schema = ", ".join(["team_id string", *[f"{bonus} bigint" for bonus in BUDGETED]])
-    totals = KeyedTable(out, "bonuses_played", ["team_id"], schema)
-    games = tables["games"]
+    totals = KeyedTable(out, "bonuses_played", ["team_id"], schema, found_by=["team_id"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    teams = into_buckets(tables["games"].select("match_id", "h_teamid", "v_teamid"), ["match_id"], buckets)
+    teams = materialize(teams, partition_by="bucket")
 
     def store(bonus: DataFrame, batch: int) -> None:
-        added, earlier = budget.bonuses_played(games, bonus), totals.read(before=batch)
-        summed = [f"added.{name} + coalesce(earlier.{name}, 0) AS {name}" for name in BUDGETED]
-        both = added.alias("added").join(earlier.alias("earlier"), "team_id", "left")
-        totals.upsert(both.selectExpr("team_id", *summed), batch)
+        games = teams.where(teams.bucket.isin(touched_buckets(bonus, ["match_id"], buckets)))
+        with materialized(spark, budget.bonuses_played(games, bonus)) as added:
+            both = added.unionByName(totals.read(before=batch, only=added.select("team_id")))
+            totals.upsert(both.groupBy("team_id").agg(*sums(BUDGETED)), batch)
 
     run_batches(arrivals(spark, inbox_dir, "bonus"), store, out, totals.name, every)
+    release(teams)
     return budget.remaining(budget.valid_requests(tables["team_requests"]), totals.read(), tables["bonus_rules"])

@@ -42,8 +42,8 @@ def track_capture_runs(spark: SparkSession, inbox_dir: str, out_dir: str, every:
     capture on and works them out again; older runs are left alone.
     """
     out = Tables(spark, out_dir)
-    visits = KeyedTable(out, "capture_visits", captures.VISIT, _VISITS)
-    runs = KeyedTable(out, "capture_runs", ["league_id", "started_at"], _RUNS)
+    visits = KeyedTable(out, "capture_visits", captures.VISIT, _VISITS, found_by=["league_id"])
+    runs = KeyedTable(out, "capture_runs", ["league_id", "started_at"], _RUNS, found_by=["league_id"])
 
     def earliest(times: DataFrame) -> DataFrame:
         return times.toDF("league_id", "since").groupBy("league_id").agg(F.min("since").alias("since"))

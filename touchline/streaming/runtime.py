@@ -16,9 +16,6 @@ from touchline.sources import storage
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
-# Input per batch and core. It bounds what a hot key can send to one state partition in a batch.
-BATCH_BYTES_PER_CORE = 8 * 2**20
-
 # State only grows, so it must not live on the heap. These apply unless the session sets any of them.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,10 +33,12 @@ STATE_PARTITION_BYTES = 32 * 2**20
 
 
 def arrivals(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
-    """The files of one inbox table as a stream with its declared schema."""
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """The files of one inbox table as a stream with its declared schema.
+
+    A batch takes all files that are waiting, so catching up on a backlog is one pass over it and not many.
+    """
     # By default Spark passes over a file that is dated a week before the newest one, however recently it was moved in.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d")
     return reader.parquet(Tables(spark, inbox_dir).path(table))
 
 

@@ -30,13 +30,14 @@ _WEEK_STATUS = (
 def track_standings(spark: SparkSession, inbox_dir: str, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``live_standings`` current, withdrawing a result when a newer capture of its match corrects it."""
     out = Tables(spark, out_dir)
-    results = KeyedTable(out, "live_results", [*DIVISION, "game_link"], _RESULTS)
+    by_link = KeyedTable(out, "link_results", ["game_link"], _RESULTS, found_by=["game_link"])
+    results = KeyedTable(out, "live_results", [*DIVISION, "game_link"], _RESULTS, found_by=DIVISION)
     live = KeyedTable(out, "live_standings", TEAM, _STANDINGS)
 
     def store(newest: DataFrame, batch: int) -> None:
         # A correction may name other teams or another division, which then lose the match.
-        with materialized(spark, results.read(before=batch, only=newest.select("game_link"))) as withdrawn:
-            results.upsert(newest.drop(*boards.BOARD_ORDER), batch, remove=withdrawn)
+        with materialized(spark, by_link.read(before=batch, only=newest.select("game_link"))) as withdrawn:
+            results.upsert(by_link.upsert(newest.drop(*boards.BOARD_ORDER), batch), batch, remove=withdrawn)
             divisions = newest.select(*DIVISION).union(withdrawn.select(*DIVISION)).distinct()
             table = standings.league_table(results.read(only=divisions))
             live.upsert(table.drop("wins", "draws", "losses", "home_points"), batch, remove=by_side(withdrawn))
@@ -56,8 +57,8 @@ def track_week_completion(
     Division sizes come from the ``league_requests`` in ``tables_dir``.
     """
     out = Tables(spark, out_dir)
-    links = KeyedTable(out, "link_times", [*captures.DIVISION_WEEK, "game_link"], _LINK_TIMES)
     status = KeyedTable(out, "week_status", captures.DIVISION_WEEK, _WEEK_STATUS)
+    links = KeyedTable(out, "link_times", [*status.keys, "game_link"], _LINK_TIMES, found_by=status.keys)
     sizes = leagues.division_sizes(Tables(spark, tables_dir)["league_requests"])
 
     def store(link_times: DataFrame, batch: int) -> None:
