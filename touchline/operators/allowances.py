@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import BUDGETED, RULES_IN_FORCE
+from touchline.errors import InputError
 from touchline.functions.calendar import has_valid_size
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -61,7 +62,12 @@ def allowances(bonus_rules: DataFrame) -> DataFrame:
 
 
 def with_allowances(rows: DataFrame, bonus_rules: DataFrame, rule_set: str = RULES_IN_FORCE) -> DataFrame:
-    """Add ``allowed_<bonus>`` for each budgeted bonus by the row's ``nb_players``; 0 where none is set."""
+    """Add ``allowed_<bonus>`` for each budgeted bonus by the row's ``nb_players``; 0 where none is set.
+
+    Asking for another rule set than the one in force fails if there is none of that name.
+    """
+    if rule_set != RULES_IN_FORCE and bonus_rules.where(F.col("rule_set") == rule_set).isEmpty():
+        raise InputError(f"There is no rule set {rule_set!r}")
     counts = ", ".join(f"max(if(bonus = '{bonus}', allowance, NULL)) AS {bonus}" for bonus in BUDGETED)
     per_size = (
         allowances(bonus_rules.where(F.col("rule_set") == rule_set))

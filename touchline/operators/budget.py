@@ -14,7 +14,7 @@ from touchline.functions.calendar import has_valid_size
 from touchline.functions.columns import any_of, first_name_where, sums
 from touchline.operators.allowances import with_allowances
 from touchline.operators.sides import OWN_COUNTERS, by_bonus, by_side
-from touchline.operators.skew import lookup
+from touchline.operators.skew import count_up, lookup
 
 
 def named_requests(team_requests: DataFrame) -> DataFrame:
@@ -123,6 +123,12 @@ def requested_sides(team_requests: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def match_log(team_requests: DataFrame, games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Requested teams' sides with their own counters, once per ``bonus`` row of the match id."""
+    """Requested teams' sides with their own counters, once per ``bonus`` row of the match id.
+
+    Equal rows are counted and joined once, and their product is spread over the tasks again afterwards.
+    """
     sides = requested_sides(team_requests, games)
-    return sides.join(by_side(bonus), ["match_id", "side"]).select(*sides.columns, *OWN_COUNTERS)
+    counted = sides.groupBy(*sides.columns).agg(F.count("*").alias("games_rows"))
+    cards = by_side(bonus.groupBy(*bonus.columns).agg(F.count("*").alias("bonus_rows")))
+    pairs = lookup(counted, cards, ["match_id", "side"]).withColumn("pairs", F.expr("games_rows * bonus_rows"))
+    return count_up(pairs, "pairs", "copy").select(*sides.columns, *OWN_COUNTERS)
