@@ -10,6 +10,7 @@ from tests.messy import MessyLeagues
 from touchline.catalog import JOBS
 from touchline.plans import boards, budget, extraction
 from touchline.session import changed_settings
+from touchline.sources import tables
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -45,6 +46,33 @@ def test_reports_on_small_groups_shuffle_once(plan_of, job):
     assert plan_of(JOBS[job]).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["ingest_leagues", "refresh_remaining_bonuses", "repair_orphan_games", "selector_recovery", "first_run_from_files"],
+)
+def test_no_shuffle_lies_between_reading_a_page_and_parsing_it(spark, samples, monkeypatch, job):
+    plans, writer_of = [], type(spark.range(0)).write.fget
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return writer_of(rows)
+
+    def way_to_the_pages(node) -> list[str]:
+        name = node.nodeName()
+        return [name] + ([] if re.match("Scan|MapInArrow", name) else way_to_the_pages(node.children().head()))
+
+    def parsers(node) -> list:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        return [node] * ("read_pages(" in node.simpleString(99)) + [one for child in children for one in parsers(child)]
+
+    monkeypatch.setattr(tables, "SMALL_SPLIT_BYTES", 0)
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        recording_writer(JOBS[job](spark, str(samples / "sf0.001")))
+    ways = [way_to_the_pages(parser) for plan in plans for parser in parsers(plan)]
+    assert ways and not any(re.search("Exchange|Join", name) for way in ways for name in way)
+
+
 def test_resolving_slots_reads_no_match_html(plan_of):
     assert "html" not in plan_of(extraction.matchweek_select)
 
@@ -64,6 +92,10 @@ def test_top_scorers_are_cut_down_before_the_shuffle(plan_of):
         "backfill_plan",
         "card_combinations",
         "club_elo_ratings",
+        "schedule_adjusted_strength",
+        "season_forecast",
+        "first_run_from_files",
+        "load_settings_files",
         "team_streaks",
         "manager_win_rank",
         "team_lineage",

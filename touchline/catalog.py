@@ -11,6 +11,7 @@ from touchline.plans import (
     budget,
     estimates,
     extraction,
+    files,
     ingestion,
     maintenance,
     predictions,
@@ -21,7 +22,7 @@ from touchline.plans import (
 )
 from touchline.streaming import history, monitoring, replays, scoreboards
 
-_BATCH = (ingestion, maintenance, budget, audits, extraction, recovery, boards, standings, usage, estimates)
+_BATCH = (files, ingestion, maintenance, budget, audits, extraction, recovery, boards, standings, usage, estimates)
 _MODULES = (*_BATCH, predictions, stages, history, scoreboards, monitoring, replays)
 
 # A job is a public function of one of these modules that takes a session first.

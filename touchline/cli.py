@@ -25,6 +25,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, type=convert)
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
+    elif parameter.annotation == list[int] | None:
+        command.add_argument(option, type=int, nargs="*")
     elif parameter.annotation is PageClasses:
         command.add_argument(option, type=classes_file, default=parameter.default, help="JSON file of class names")
     else:
