@@ -74,3 +74,15 @@ def test_only_intermediate_tables_can_be_released(spark, tmp_path):
     files = passing.inputFiles()
     storage.release(kept, passing, passing)
     assert kept.count() == 3 and not any(storage.exists(spark, file) for file in files)
+
+
+def test_steps_on_the_way_to_a_table_are_released(spark):
+    earlier, files = storage.materialize(spark.range(3)), []
+
+    def two_steps():
+        first = storage.materialize(earlier)
+        files.extend(first.inputFiles())
+        return storage.materialize(first)
+
+    assert storage.keeping_only(two_steps).count() == earlier.count() == 3
+    assert files and not any(storage.exists(spark, file) for file in files)

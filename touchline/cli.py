@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+from collections.abc import Callable
 from pathlib import Path
 
 from touchline.catalog import JOBS
@@ -33,10 +34,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Fantasy-football league analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -46,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: list[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+def main(arguments: list[str] | None = None, jobs: dict[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import takewhile
 from weakref import WeakKeyDictionary
@@ -26,6 +27,7 @@ PARALLEL_MOVES = 16
 
 # The folder behind each table that ``materialize`` wrote in this run.
 _intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -168,6 +170,7 @@ def intermediate(spark: SparkSession, write: Callable[[str], DataFrame]) -> Data
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
     _intermediates[table] = path
+    _made_on_the_way.get([]).append(table)
     return table
 
 
@@ -180,6 +183,18 @@ def release(*tables: DataFrame) -> None:
             files.delete(location, True)
 
 
+def keeping_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The materialized table that ``compute`` returns, after releasing all others that it made on the way."""
+    made = []
+    outer = _made_on_the_way.set(made)
+    try:
+        result = compute()
+    finally:
+        _made_on_the_way.reset(outer)
+    release(*(table for table in made if table is not result))
+    return result
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that is read through ``spark`` and only within the block."""
