@@ -7,9 +7,10 @@ storage, so a lost executor costs no more than a part of one stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.cli import main
 from touchline.llm import decontamination, packing, queries, repeats, simhash
 from touchline.llm.staging import stage
-from touchline.sources.storage import release
+from touchline.sources.storage import keeping_only, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +58,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. No documents give no pieces."""
     docs = queries.table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        previous, docs = docs, stage(apply(spark, docs, sf_dir))
+        previous, docs = docs, keeping_only(lambda: stage(apply(spark, docs, sf_dir)))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
