@@ -1,5 +1,7 @@
 """The documents planted here, the abusive one included, are made up for the tests."""
 
+import runpy
+
 import corpus_pipeline
 from tests.compare import rows
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
@@ -38,3 +40,12 @@ def test_run_on_empty_tables(spark, samples, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, str(samples / "sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_query_runs_from_the_command_line(spark, samples, tmp_path, monkeypatch):
+    folder = str(samples / "sf0.001")
+    monkeypatch.setattr("touchline.cli.build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["", "formatted_conversations", folder, "--save", f"{tmp_path}/texts.parquet"])
+    runpy.run_module("touchline.llm")
+    conversations = table(spark, folder, "conversations").select("conv_id").distinct()
+    assert rows(table(spark, tmp_path, "texts"), "conv_id") == rows(conversations)

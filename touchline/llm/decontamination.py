@@ -111,13 +111,16 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window_words: int, block_by
         'longest', if(array(more.longest.words, -more.longest.start) > array(found.longest.words, -found.longest.start),
             more.longest, found.longest)) AS found"""
     rows = so_far = docs.select(F.struct("*").alias("row"))
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        findings = _findings(F.col("row.text"), docs.sparkSession.sparkContext.broadcast(tuple(items)), window_words)
-        if number == 0:
+    sent = None
+    for items in _item_blocks(benchmark, block_bytes):
+        earlier, sent = sent, docs.sparkSession.sparkContext.broadcast(tuple(items))
+        findings = _findings(F.col("row.text"), sent, window_words)
+        if earlier is None:
             rows = rows.withColumn("found", findings)
         else:
             superseded, so_far = so_far, stage(rows)
             release(superseded)
+            earlier.destroy()
             rows = so_far.withColumn("more", findings).selectExpr("row", combined)
     return rows
 

@@ -42,6 +42,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity(docs, labels.where(id_remainder(3) != 1))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, with a loss mask over what the assistant says."""
+    return chat.format_conversations(table(spark, folder, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give for each the size and SHA-256 of the turns and trained text that are read back.
 
