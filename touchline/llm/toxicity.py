@@ -147,13 +147,17 @@ def _choose_entries(names: np.ndarray, occurs: np.ndarray, clean: np.ndarray) ->
     """Pick from candidates, given which toxic examples have each (one row each) and how many clean ones do.
 
     Decisive entries are picked one by one, and a toxic example counts the less the more picks explain it already. That
-    keeps out rare words that merely stand beside abusive ones, even in a toxic text with many near copies.
+    keeps out rare words that merely stand beside abusive ones, even in a toxic text with many near copies. A word and
+    its stems explain an example only once.
     """
-    support = occurs.sum(axis=0, dtype=float)
+    support, stems = occurs.sum(axis=0, dtype=float), [name.rstrip("*") for name in names]
     suggestive = (support >= MIN_SUPPORT) & (support > 2 * clean)
     decisive, picks = np.zeros(len(names), bool), np.zeros(len(occurs))
-    while (gain := np.where(suggestive & ~decisive, support - 2 * clean, 0).round(6)).max() > MIN_SUPPORT - 1:
-        decisive[gain.argmax()], explained = True, occurs[:, gain.argmax()]
+    while (gain := np.where(suggestive, support - 2 * clean, 0).round(6)).max() > MIN_SUPPORT - 1:
+        best = gain.argmax()
+        decisive[best], explained = True, np.flatnonzero(occurs[:, best])
         picks[explained] += 1
-        support -= (1 / picks[explained] - 1 / (picks[explained] + 1)) @ occurs[explained]
+        support -= (1 / picks[explained]) @ occurs[explained]
+        occurs[np.ix_(explained, [stem.startswith(stems[best]) or stems[best].startswith(stem) for stem in stems])] = 0
+        support += (1 / (picks[explained] + 1)) @ occurs[explained]
     return Lexicon(tuple(names[decisive]), tuple(names[suggestive]))
