@@ -31,11 +31,8 @@ def test_held_out_documents_and_sample_pages(spark, samples):
 
 
 def test_each_kind_of_evidence_decides_when_stronger_kinds_are_silent(spark, model):
-    crawl = [
-        (None, f"http://{host}/{page}", f"<html lang={code}>{text}")
-        for host, code, text in [("a.one.test", "fr", FRENCH), ("b.one.test", "de", GERMAN), ("two.test", "en", ENGLISH)]
-        for page in range({"fr": 20, "de": 10, "en": 40}[code])
-    ]
+    hosts = [("a.one.test", "fr", FRENCH, 20), ("b.one.test", "de", GERMAN, 10), ("two.test", "en", ENGLISH, 40)]
+    crawl = [(None, f"http://{host}/", f"<html lang={code}>{text}") for host, code, text, n in hosts for _ in range(n)]
     cases = [
         ("http://b.one.test/", "123", "de"),
         ("https://user@NEW.one.test:80/", None, "fr"),
@@ -58,9 +55,8 @@ def test_each_kind_of_evidence_decides_when_stronger_kinds_are_silent(spark, mod
 def test_a_page_is_no_evidence_for_itself_and_ties_go_to_the_first_language(spark, model):
     found = identify_languages(frame(spark, [(1, "http://a.test/", None)], PAGES), model)
     assert rows(found, "lang", "confidence") == [("de", pytest.approx(1 / 3))]
-    with_host, without = (
-        identify_languages(frame(spark, [(1, url, "we")], PAGES), model).first().confidence for url in ("//a.test", None)
-    )
+    alone = [frame(spark, [(1, url, "we")], PAGES) for url in ("//a.test", None)]
+    with_host, without = (identify_languages(page, model).first().confidence for page in alone)
     assert with_host == pytest.approx(without) and with_host < 0.99
 
 

@@ -28,7 +28,7 @@ def plain_ids(text: str | None) -> list[int]:
     return [*both_encoders()[0].encode(text or "", add_special_tokens=False).ids, 1]
 
 
-FRAGMENTS = [*"aZ9 .,!'\n\t\v́ Σİé", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+FRAGMENTS = [*"aZ9 .,!'\n\t\v\u0301\u00a0Σİé", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

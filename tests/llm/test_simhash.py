@@ -38,7 +38,7 @@ def test_sample_with_near_copies_matches_brute_force(spark, samples, tmp_path):
 
 
 def test_fingerprints_of_short_and_unusual_texts(spark):
-    texts = ["One", "one TWO", "a b c d", "É é x\x1cy\vz\fw", "tie tie tie tie", None, " "]
+    texts = ["One", "one TWO", "a b c d", "É é\u00a0x\x1cy\vz\fw", "tie tie tie tie", None, " "]
     found = frame(spark, list(enumerate(texts))).select("doc_id", simhash.simhash("text"))
     assert [value % 2**64 for _, value in rows(found)] == [plain_fingerprint(text) for text in texts]
 

@@ -26,7 +26,7 @@ _CLOSING_MARKS = ".,;:!?"
 _LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 
 # Cases in which a tokenizer may look beyond a word: spacing, case, punctuation, digits and combining marks.
-_PROBE = "  It's the Tokenizer's  turn,\tisn't it?!\n\nYes... 3.14, été ́x ΟΔΟΣ a b. (end); 日本語."
+_PROBE = "  It's the Tokenizer's  turn,\tisn't it?!\n\nYes... 3.14, e\u0301té \u0301x ΟΔΟΣ a\u00a0b. (end); 日本語."
 
 
 def encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
