@@ -93,7 +93,8 @@ def test_bad_files_are_reported_and_other_keys_are_never_stored(spark, tmp_path)
         ("team", "7", "L", 1, None, 6, None, "Les Bleus", None),
     ]
     problems = [(file.rpartition("/")[2], why) for file, why in rows(stored(tmp_path / "out", "invalid_settings"))]
-    assert sorted(problems) == [("bare.json", "no_league"), *[("cut.json", "not_json")] * 2, ("typed.json", "wrong_type")]
+    cut_off = [("cut.json", "not_json")] * 2
+    assert sorted(problems) == [("bare.json", "no_league"), *cut_off, ("typed.json", "wrong_type")]
     with pytest.raises(InputError, match="does not exist"):
         files.import_settings_files(spark, f"{tmp_path}/absent", f"{tmp_path}/rules")
 

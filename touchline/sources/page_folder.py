@@ -37,9 +37,8 @@ def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
         raise FileExistsError(f"{folder.folder} already holds saved pages")
     root, columns = storage.qualified(spark, folder.folder), SCHEMAS["manifest"].names
     subfolder = f"pmod(xxhash64(capture_id), {pages.count() // FILES_PER_PART + 1})"
-    entries = pages.withColumns(
-        {"file_name": F.expr(f"concat('pages/', {subfolder}, '/', capture_id, '.html')"), "html": F.expr("binary(html)")}
-    )
+    file_name = F.expr(f"concat('pages/', {subfolder}, '/', capture_id, '.html')")
+    entries = pages.withColumns({"file_name": file_name, "html": F.col("html").cast("binary")})
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = pyarrow.fs.FileSystem.from_uri(root)

@@ -27,9 +27,9 @@ ship_with_tasks(__name__)
 
 DOCUMENTS_PER_FILE = 50_000
 
-_DOCUMENT = """request_id bigint, team struct<name: string>, mistyped string,
-    league struct<league_id: string, season_nb: bigint, nb_players: bigint, division: bigint, matchweeks: array<bigint>>"""
-_NEXT_VALUE = re.compile(r"[^\s﻿]")
+_DOCUMENT = """request_id bigint, team struct<name string>, mistyped string,
+    league struct<league_id string, season_nb bigint, nb_players bigint, division bigint, matchweeks array<bigint>>"""
+_NEXT_VALUE = re.compile(r"[^\s\N{ZERO WIDTH NO-BREAK SPACE}]")
 
 
 def write_settings(league_requests: DataFrame, team_requests: DataFrame, path: str) -> None:
