@@ -55,6 +55,19 @@ def colley_by_hand(results: list[tuple]) -> list[tuple]:
     return [(*team, int(played[n]), rating[n], faced[n]) for n, team in enumerate(teams)]
 
 
+def linked_divisions() -> list[dict]:
+    random = Random(6)
+    # League, division, clubs and matches per week. Clubs A and K each link two divisions.
+    divisions = [("Huge", 1, "ABCDEFGH", 9), ("Huge", 2, "AIJ", 2), ("Huge", 3, "XYZ", 2)]
+    divisions += [("Large", 1, "KLM", 2), ("Large", 2, "KNO", 2), ("Large", 3, "XYZ", 2), ("Small", 1, "AB", 1)]
+    return [
+        match(*random.sample(clubs, 2), week, (random.randrange(3), 1), league_id=league, **place)
+        for league, division, clubs, per_week in divisions
+        for season, week in ((1, 0), (1, 10), (10, 2), (2, 9))
+        for place in [{"season_nb": season, "division": division}] * per_week
+    ]
+
+
 @pytest.mark.parametrize("rate, by_hand", [(ratings.elo, elo_by_hand), (ratings.schedule_adjusted, colley_by_hand)])
 class TestTeamRatings:
     def check(self, games, rate, by_hand):
@@ -69,17 +82,18 @@ class TestTeamRatings:
         self.check(Tables(spark, str(samples / "sf0.001"))["games"], rate, by_hand)
 
     def test_with_namesakes_that_link_divisions(self, spark, rate, by_hand):
-        random = Random(6)
-        # League, division, clubs and matches per week. Clubs A and K each link two divisions.
-        divisions = [("Huge", 1, "ABCDEFGH", 9), ("Huge", 2, "AIJ", 2), ("Huge", 3, "XYZ", 2)]
-        divisions += [("Large", 1, "KLM", 2), ("Large", 2, "KNO", 2), ("Large", 3, "XYZ", 2), ("Small", 1, "AB", 1)]
-        games = [
-            match(*random.sample(clubs, 2), week, (random.randrange(3), 1), league_id=league, **place)
-            for league, division, clubs, per_week in divisions
-            for season, week in ((1, 0), (1, 10), (10, 2), (2, 9))
-            for place in [{"season_nb": season, "division": division}] * per_week
-        ]
-        self.check(frame(spark, "games", games), rate, by_hand)
+        self.check(frame(spark, "games", linked_divisions()), rate, by_hand)
+
+
+def test_elo_is_the_same_when_weeks_are_split_over_tasks_and_leagues_finish_apart(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "TASK_MATCHES", 1)
+    results = history.results(frame(spark, "games", linked_divisions()))
+    rated = ratings.elo(results, stretch_matches=7)
+    assert_same(rated, table(rated.columns, elo_by_hand(rows(results))))
+
+
+def test_elo_without_matches(spark):
+    assert rows(ratings.elo(history.results(frame(spark, "games", [])))) == []
 
 
 def test_win_rank_solves_its_equations(spark):

@@ -1,8 +1,14 @@
 """Ratings of clubs and teams, from the final results of fixtures (see ``history.results``).
 
-Both are worked out with joins and sums over single matches, so no league, division or club has to fit a task.
+Both are sums over matches that may lie in any number of tasks, so no league, division or club has to fit one.
 """
 
+import math
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,50 +17,91 @@ from touchline.operators.equations import solve
 from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup
 from touchline.operators.standings import club_matches
+from touchline.session import ship_with_tasks
 from touchline.sources.storage import materialize, release
 
+ship_with_tasks(__name__)
+
 ELO_START = 1500.0
 ELO_STAKE = 20.0
 ELO_SCALE = 400.0
 
-_PLAY_MATCHDAY = f"""
-    WITH gains AS (
-        SELECT home, visitor, {ELO_STAKE}D * (result - 1 / (1 + pow(10, (v.rating - h.rating) / {ELO_SCALE}D))) AS gain
-        FROM {{meetings}} JOIN {{ratings}} h ON home = h.number JOIN {{ratings}} v ON visitor = v.number
-        WHERE matchday = {{matchday}}
-    )
-    SELECT number, sum(rating) AS rating, greatest(max(peak), sum(rating)) AS peak
-    FROM (TABLE {{ratings}} UNION ALL SELECT stack(2, home, gain, visitor, -gain), NULL FROM gains)
-    GROUP BY number"""
+# About so many matches of one league are played through together, and so many of all leagues by one task at a time.
+STRETCH_MATCHES = 4_096
+TASK_MATCHES = 250_000
 
+_CLUB = ["league_id", "club"]
 
-def elo(matches: DataFrame) -> DataFrame:
+
+def elo(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame:
     """Each club's matches ``played``, final Elo ``rating`` and ``peak`` over all seasons of its league.
 
-    All matches of a week use the ratings from before that week. All leagues play their first week together, then
-    their second, and so on, so there are as many steps as the oldest league has had weeks.
+    All matches of a week use the ratings from before that week. A league's calendar is cut into stretches of about
+    ``stretch_matches`` matches, on which the result does not depend. A step joins the ratings so far to the next
+    stretch of every league, has tasks play it, and adds up their gains. Clubs that have finished are not read again.
     """
     home_result = "(sign(h_total_goals - v_total_goals) + 1) / 2 AS result"
-    meetings = materialize(club_matches(matches).selectExpr(*SEASON, WEEK, "h_club", "v_club", home_result))
-    clubs = by_side(meetings).groupBy("league_id", "club").agg(F.count("*").alias("played"))
-    clubs = materialize(clubs.withColumn("number", F.monotonically_increasing_id()))
+    meetings = materialize(club_matches(matches).selectExpr(*DIVISION, WEEK, "h_club", "v_club", home_result))
+    planned = materialize(_in_stretches(meetings, stretch_matches).hint("rebalance", "step"), partition_by="step")
+    release(meetings)
+    clubs = by_side(planned).groupBy(*_CLUB).agg(F.count("*").alias("played"), F.max("step").alias("last_step"))
+    ratings = clubs.withColumns({"rating": F.lit(ELO_START), "peak": F.lit(ELO_START)})
+
+    finished = [ratings.limit(0)]
+    for step, size in sorted(planned.groupBy("step").count().collect()):
+        due, ratings = planned.where(F.col("step") == step), ratings.where(F.col("last_step") >= step)
+        for side in "hv":
+            own = ratings.selectExpr("league_id", f"club AS {side}_club", f"rating AS {side}_rating")
+            due = lookup(due, own, ["league_id", f"{side}_club"])
+        tasks = due.groupBy(F.pmod(F.xxhash64("league_id", "shard"), F.lit(math.ceil(size / TASK_MATCHES))))
+        gains = tasks.applyInArrow(_play, "league_id string, club string, rating double, peak double")
+        totals = ratings.unionByName(gains, allowMissingColumns=True).groupBy(*_CLUB)
+        carried = [F.max(name).alias(name) for name in ("played", "last_step")]
+        peak = F.greatest(F.max("peak"), F.sum("rating")).alias("peak")
+        ratings = materialize(totals.agg(*carried, F.sum("rating").alias("rating"), peak))
+        finished.append(ratings.where(F.col("last_step") == step))
+    release(planned)
+    return reduce(DataFrame.union, finished).drop("last_step")
+
 
+def _in_stretches(meetings: DataFrame, size: int) -> DataFrame:
+    """Each match with its league's ``matchday``, the ``step`` in which it is played and its ``shard`` of that step.
+
+    A stretch is whole weeks. A week of more than ``size`` matches is one by itself, and is dealt over several shards.
+    """
     in_order = Window.partitionBy("league_id").orderBy("season_nb", WEEK)
-    calendar = meetings.select(*SEASON, WEEK).distinct().withColumn("matchday", F.row_number().over(in_order))
-    numbered = lookup(meetings, calendar, [*SEASON, WEEK])
-    for side, club in (("home", "h_club"), ("visitor", "v_club")):
-        numbers = clubs.selectExpr("league_id", f"club AS {club}", f"number AS {side}")
-        numbered = lookup(numbered, numbers, ["league_id", club])
-    numbered = numbered.select("home", "visitor", "result", "matchday").hint("rebalance", "matchday")
-    numbered = materialize(numbered, partition_by="matchday")
-
-    ratings = clubs.selectExpr("number", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
-    for matchday in range(1, (numbered.agg(F.max("matchday")).first()[0] or 0) + 1):
-        after = matches.sparkSession.sql(_PLAY_MATCHDAY, meetings=numbered, ratings=ratings, matchday=matchday)
-        before, ratings = ratings, materialize(after)
-        release(before)
-    release(meetings, numbered)
-    return clubs.join(ratings, "number").drop("number")
+    weeks = meetings.groupBy(*SEASON, WEEK).count()
+    calendar = weeks.withColumns(
+        {
+            "matchday": F.row_number().over(in_order),
+            "stretch": F.floor((F.sum("count").over(in_order) - F.col("count")) / size),
+            "shards": F.ceil(F.col("count") / size),
+        }
+    ).withColumn("step", F.dense_rank().over(Window.partitionBy("league_id").orderBy("stretch", "shards")))
+    shard = F.pmod(F.xxhash64("division", "h_club", "v_club"), F.col("shards")).alias("shard")
+    dated = lookup(meetings, calendar, [*SEASON, WEEK])
+    return dated.select("league_id", "h_club", "v_club", "result", "matchday", shard, "step")
+
+
+def _play(due: pa.Table) -> pa.Table:
+    """The ``rating`` that each club gains from these matches, and the ``peak`` of those with which it enters them."""
+    due = due.sort_by("matchday")
+    sides = pa.concat_tables(
+        due.select(["league_id", f"{side}_club", f"{side}_rating"]).rename_columns([*_CLUB, "rating"]) for side in "hv"
+    )
+    league, name = (pc.index_in(sides[key], pc.unique(sides[key])).to_numpy().astype(np.int64) for key in _CLUB)
+    _, first, seats = np.unique((league << 32) + name, return_index=True, return_inverse=True)
+    start, seats, results = sides["rating"].to_numpy()[first], seats.reshape(2, -1), due["result"].to_numpy()
+
+    gained, peak = np.zeros(len(first)), start.copy()
+    for week in np.split(np.arange(due.num_rows), np.flatnonzero(np.diff(due["matchday"].to_numpy())) + 1):
+        playing = seats[:, week]
+        home, visitor = before = start[playing] + gained[playing]
+        peak[playing] = np.maximum(peak[playing], before)
+        with np.errstate(over="ignore"):
+            won = ELO_STAKE * (results[week] - 1 / (1 + 10 ** ((visitor - home) / ELO_SCALE)))
+        np.add.at(gained, playing, [won, -won])
+    return sides.select(_CLUB).take(first).append_column("rating", [gained]).append_column("peak", [peak])
 
 
 def schedule_adjusted(matches: DataFrame) -> DataFrame:
