@@ -5,19 +5,19 @@ sample is dealt into folds. Each example is measured against a lexicon learned f
 the lexicon as it performs on new text. Likewise, the calibration sees each example rated by trees that did not.
 """
 
+import json
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.boosting import Tree, boost, probability
 from touchline.llm.staging import stage
 from touchline.llm.toxicity_features import Lexicon, features, possible_entries
-from touchline.session import run_together
 from touchline.sources.storage import release
 
 FOLDS = 4
@@ -32,7 +32,7 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Lexicon = Lexicon()
-    trees: GBTClassificationModel | None = None
+    trees: list[Tree] | None = None
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class ToxicityModel:
         rows = docs.select(F.struct("*").alias("row"))
         if not self.trees:
             return rows.withColumn("score", F.lit(self.base_rate))
-        measured = rows.withColumn("features", array_to_vector(features(F.col("row.text"), self.lexicon)))
+        measured = rows.withColumn("features", features(F.col("row.text"), self.lexicon))
         return self.calibration.transform(_rate(self.trees, measured))
 
 
@@ -95,22 +95,31 @@ def fit_toxicity(
         for fold, others in enumerate(without_fold)
     ]
     measured = reduce(DataFrame.union, measured).select("doc_id", "fold", F.col("toxic").cast("double"), "features")
-    # The bounded sample is boosted in one partition and in a fixed order, which always gives the same trees.
-    measured = stage(measured.repartition(1).sortWithinPartitions("doc_id"))
-    vectors = measured.withColumn("features", array_to_vector("features")).coalesce(1)
-    shape = {"maxIter": n_trees, "maxDepth": tree_depth, "maxBins": 128, "minInstancesPerNode": 5}
-    booster = partial(GBTClassifier, labelCol="toxic", stepSize=0.2, seed=1, **shape)
-    training_sets = [vectors.where(F.col("fold") != left_out) for left_out in range(FOLDS + 1)]
-    *others, trees = run_together(docs.sparkSession, *[partial(booster().fit, some) for some in training_sets])
-    rated = [_rate(model, vectors.where(F.col("fold") == fold)) for fold, model in enumerate(others)]
+    measured = stage(measured)
+    *others, trees = _boost_without_each_fold(measured, n_trees, tree_depth)
+    rated = [_rate(model, measured.where(F.col("fold") == fold)) for fold, model in enumerate(others)]
     isotonic = IsotonicRegression(featuresCol="rating", labelCol="toxic", predictionCol="score")
     calibration = isotonic.fit(reduce(DataFrame.union, rated))
     release(examples, measured)
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
-def _rate(trees: GBTClassificationModel, measured: DataFrame) -> DataFrame:
-    return trees.transform(measured).withColumn("rating", vector_to_array("probability")[1])
+def _boost_without_each_fold(measured: DataFrame, n_trees: int, depth: int) -> list[list[Tree]]:
+    """For each fold trees fitted without it, and last those fitted on all. Each fit holds the bounded sample."""
+
+    def fit(examples: pa.Table) -> pa.Table:
+        # A fixed order always gives the same trees.
+        examples = examples.sort_by("doc_id")
+        trees = boost(np.stack(examples["features"].to_numpy()), examples["toxic"].to_numpy(), n_trees, depth)
+        return pa.table({"left_out": examples["left_out"][:1], "trees": [json.dumps(trees)]})
+
+    training = measured.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out").where("fold != left_out")
+    fitted = training.groupBy("left_out").applyInArrow(fit, "left_out int, trees string")
+    return [json.loads(trees) for _, trees in sorted(fitted.collect())]
+
+
+def _rate(trees: list[Tree], measured: DataFrame) -> DataFrame:
+    return measured.withColumn("rating", probability(trees, "features"))
 
 
 def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:

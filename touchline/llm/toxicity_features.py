@@ -76,7 +76,8 @@ def features(text: Column, lexicon: Lexicon) -> Column:
         values = np.concatenate([_measure(utf8(texts[bounds]), lexicon) for bounds in slice_bounds(texts)])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES), values.ravel())
 
-    return toxicity_features(text)
+    # Marked so that the optimizer does not copy the call into every split of a filter on the score.
+    return toxicity_features.asNondeterministic()(text)
 
 
 def possible_entries(rows: DataFrame) -> DataFrame:
