@@ -7,8 +7,8 @@ import pytest
 
 from tests.compare import rows
 from touchline.session import changed_settings
-from touchline.sources import storage
-from touchline.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
+from touchline.sources import keyed_table, storage
+from touchline.sources.keyed_table import MERGE_EVERY, KeyedTable
 from touchline.sources.tables import Tables
 
 
@@ -51,11 +51,34 @@ def test_a_keyed_table_upserts_removes_and_stays_short_to_read(spark, tmp_path):
     assert rows(table.read()) == [("changed", 2), ("kept", 1)]
     assert rows(table.read(before=1, only=changes(removed=0).select("key"))) == [("removed", 1)]
 
-    assert rows(table.upsert(changes(new=3), SNAPSHOT_EVERY, remove=changes(changed=0))) == [("new", 3)]
+    assert rows(table.upsert(changes(new=3), MERGE_EVERY, remove=changes(changed=0))) == [("new", 3)]
     assert rows(table.read()) == [("kept", 1), ("new", 3)]
     assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 1
 
 
+def test_merging_recent_batches_leaves_older_rows_alone_and_removed_keys_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_EVERY", 3)
+    table = KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key bigint, total bigint", found_by=["key"])
+
+    def changes(total: int, keys: range):
+        return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id AS key", f"{total}L AS total")
+
+    def rows_written(batch: int) -> int:
+        return spark.read.parquet(storage.Versions(spark, f"{tmp_path}/totals").find(batch)).count()
+
+    table.upsert(changes(0, range(100)), 0)
+    expected = dict.fromkeys(range(100), 0)
+    # Batch 12, which would have merged 10 and 11, writes nothing.
+    for batch in (3, 4, 6, 9, 10, 13, 15):
+        table.upsert(changes(batch, range(batch, batch + 1)), batch, remove=changes(0, range(50 + batch, 51 + batch)))
+        expected[batch] = batch
+        del expected[50 + batch]
+        assert dict(rows(table.read())) == expected
+    assert [rows_written(batch) for batch in (6, 9, 15)] == [4, 96, 4]
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+    assert rows(table.read(before=13, only=changes(0, range(60, 64)).select("key"))) == [(61, 0), (62, 0), (63, 0)]
+
+
 def test_looking_up_one_key_reads_only_the_files_of_its_bucket(spark, tmp_path):
     def totals() -> KeyedTable:
         return KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key bigint, total bigint", found_by=["key"])

@@ -11,8 +11,17 @@ from touchline.sources import storage
 from touchline.sources.schemas import no_rows
 from touchline.sources.tables import Tables
 
-# Every so many batches the whole table is written, so that a read never merges more versions than this.
-SNAPSHOT_EVERY = 16
+# The changes of so many batches are merged into one version, so many of those into a larger one, and so on. Both the
+# rewrites of a row and the versions that a read merges thus grow with the logarithm of the number of batches.
+MERGE_EVERY = 16
+
+
+def _first_held(batch: int) -> int:
+    """The earliest batch whose changes the version of a batch holds."""
+    span = 1
+    while batch and batch % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return 0 if batch == span > 1 else batch - span + 1
 
 
 def into_buckets(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
@@ -45,12 +54,7 @@ class KeyedTable:
         ``only`` keeps the rows that agree with one of its own on ``found_by`` and then pass ``where``, a condition on
         keys and on its other columns. The rest is dropped before versions are merged.
         """
-        paths = []
-        for batch, path in self._versions().newest_first():
-            if before is None or batch < before:
-                paths.append(path)
-                if batch % SNAPSHOT_EVERY == 0:
-                    break
+        paths = self._paths(0, self._versions().last_number() if before is None else before - 1)
         if only is None or not paths:
             return self._live(self._merged(self._changes(paths)))
         touched = {f"bucket={bucket}" for bucket in touched_buckets(only, self.found_by, self._buckets)}
@@ -68,9 +72,10 @@ class KeyedTable:
             dropped = remove.select(*self.keys).distinct().withColumn("_live", F.lit(False))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
-        if batch > 0 and batch % SNAPSHOT_EVERY == 0:
-            kept = self.read(before=batch).withColumns({"_live": F.lit(True), "_batch": F.lit(batch - 1)})
-            changes = self._merged(kept.unionByName(changes))
+        if (first := _first_held(batch)) < batch:
+            changes = self._merged(self._changes(self._paths(first, batch - 1)).unionByName(changes))
+            # A removal is remembered for as long as an older version may hold its key.
+            changes = changes if first else changes.where("_live")
         writer = changes.write
         if self.found_by:
             writer = into_buckets(changes, self.found_by, self._buckets).write.partitionBy("bucket")
@@ -89,6 +94,15 @@ class KeyedTable:
     def _versions(self) -> storage.Versions:
         return storage.Versions(self.tables.spark, f"{self.tables.folder}/{self.name}")
 
+    def _paths(self, first: int, last: int) -> list[str]:
+        """The fewest versions that hold the changes of these batches. A batch may have written none."""
+        paths = []
+        while last >= first:
+            if path := self._versions().find(last):
+                paths.append(path)
+            last = (_first_held(last) if path else last) - 1
+        return paths
+
     def _changes(self, paths: list[str]) -> DataFrame:
         spark, schema = self.tables.spark, f"{self.schema}, _live boolean, _batch bigint"
         return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)

@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from itertools import takewhile
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -224,13 +223,22 @@ class Versions:
         """Path of the newest complete version."""
         return next((path for _, path in self.newest_first()), None)
 
+    def last_number(self) -> int:
+        """Number of the newest complete version, or 0."""
+        return next((number for number, _ in self.newest_first()), 0)
+
+    def find(self, number: int) -> str | None:
+        """Path of the complete version with that number."""
+        attempts = (f"{self.folder}/{name}" for name in list_names(self.spark, self.folder, f"{number:012d}-*"))
+        return next((path for path in attempts if exists(self.spark, f"{path}/{COMPLETE_MARKER}")), None)
+
     def write_next(self, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a version that follows the newest, and return its path."""
-        return self.write_once(next((number for number, _ in self.newest_first()), 0) + 1, write)
+        return self.write_once(self.last_number() + 1, write)
 
     def write_once(self, number: int, write: Callable[[str], object]) -> str:
         """Path of a version, which ``write`` fills first unless an earlier attempt completed it."""
-        path = dict(takewhile(lambda version: version[0] >= number, self.newest_first())).get(number)
+        path = self.find(number)
         if path is None:
             path = f"{self.folder}/{number:012d}-{uuid.uuid4().hex}"
             write(path)
