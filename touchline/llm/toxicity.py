@@ -87,6 +87,7 @@ def fit_toxicity(
         sizes[fold, int(toxic)] = size
     base_rate = float(sizes[:, 1].sum() / max(1, sizes.sum()))
     if np.count_nonzero(sizes, axis=0).min() < 2:
+        release(examples)
         return ToxicityModel(base_rate)
 
     *without_fold, lexicon = _learn_lexicons(examples, max_entries)
@@ -95,12 +96,14 @@ def fit_toxicity(
         for fold, others in enumerate(without_fold)
     ]
     measured = reduce(DataFrame.union, measured).select("doc_id", "fold", F.col("toxic").cast("double"), "features")
-    measured = stage(measured)
+    # A few megabytes at most, and quickly measured again from the examples if an executor is lost.
+    measured = measured.repartition(FOLDS).cache()
     *others, trees = _boost_without_each_fold(measured, n_trees, tree_depth)
     rated = [_rate(model, measured.where(F.col("fold") == fold)) for fold, model in enumerate(others)]
     isotonic = IsotonicRegression(featuresCol="rating", labelCol="toxic", predictionCol="score")
     calibration = isotonic.fit(reduce(DataFrame.union, rated))
-    release(examples, measured)
+    measured.unpersist()
+    release(examples)
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
