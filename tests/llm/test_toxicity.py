@@ -1,6 +1,8 @@
 """The abusive phrases here are made up for the tests."""
 
+import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -80,3 +82,26 @@ def test_held_out_labels_are_not_learned_and_one_class_gives_its_rate(spark):
     assert set(rows(toxicity_model(docs, labels).score(docs), "score")) == {(0.0,)}
     assert fit_toxicity(docs, labels.where("toxic = 1")).base_rate == 1
     assert fit_toxicity(frame(spark, []), frame(spark, [], LABELS)).base_rate == 0
+
+
+@pytest.mark.parametrize("near", [False, True], ids=["copies", "near_copies"])
+def test_a_much_copied_long_text_does_not_crowd_out_abusive_words(spark, near):
+    # Made up for the test: a toxic text of random letters that is a third of the labelled rows.
+    draw = random.Random(0)
+    words = ["".join(draw.sample(ascii_lowercase, 8)) for _ in range(1_200)]
+    examples = [(doc, prose(doc, 20 + doc % 23) + " zorblax" * (doc % 4 == 0)) for doc in range(200)]
+    copies = [(doc, " ".join(words[:doc] + words[doc + near :])) for doc in range(200, 300)]
+    labels = [(doc, int(doc % 4 == 0 or doc >= 200)) for doc in range(300)]
+    model = fit_toxicity(frame(spark, examples + copies), frame(spark, labels, LABELS))
+    assert "zorblax" in model.lexicon.decisive
+    assert set(words) & set(model.lexicon.suggestive) == (set(words) if near else set())
+    assert model.base_rate == (150 / 300 if near else 51 / 201)
+    unseen = frame(spark, [(doc, prose(doc, 30) + " zorblax" * (doc % 2)) for doc in range(300, 340)])
+    assert rows(model.drop_toxic(unseen), "doc_id") == [(doc,) for doc in range(300, 340, 2)]
+
+
+def test_copies_are_one_example_with_the_label_of_most(spark):
+    votes = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("b", 1), ("c", 0), ("c", 0), ("", 0), (None, 0)]
+    docs = frame(spark, [(doc, text) for doc, (text, _) in enumerate(votes)])
+    labels = frame(spark, [(doc, toxic) for doc, (_, toxic) in enumerate(votes)], LABELS)
+    assert fit_toxicity(docs, labels).base_rate == 1 / 4

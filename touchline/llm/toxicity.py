@@ -5,14 +5,16 @@ sample is dealt into folds. Each example is measured against a lexicon learned f
 the lexicon as it performs on new text. Likewise, the calibration sees each example rated by trees that did not.
 """
 
+import heapq
 import json
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.boosting import Tree, boost, probability
@@ -58,18 +60,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_entries: int = 2_000,
     n_trees: int = 20,
     tree_depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1.
 
-    At most ``max_examples`` labels, chosen by a hash of their id, are used, and at most ``max_entries`` words and stems
-    are considered for the lexicon. Nothing that is gathered or broadcast is larger than these two bounds allow.
+    At most ``max_examples`` labels, chosen by a hash of their id, are used. Every word and stem of their texts is
+    considered for the lexicon.
 
     Labels with a null are ignored, an id with differing labels is toxic, and of rows that share an id the greatest text
-    is learned from. Unless each class occurs in two folds at least, the model is just the share of toxic examples, or 0
-    if there are no examples.
+    is learned from. Copies of a text are one example, which is toxic if at least half of them are. Unless each class
+    occurs in two folds at least, the model is just the share of toxic examples, or 0 if there are no examples.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
@@ -78,8 +79,10 @@ def fit_toxicity(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-        # By text, so that copies share a fold and cannot vouch for each other.
+        .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+        # By text, so that copies cannot vouch for each other.
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), (2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))
     )
     sizes = np.zeros((FOLDS, 2), int)
@@ -90,7 +93,7 @@ def fit_toxicity(
         release(examples)
         return ToxicityModel(base_rate)
 
-    *without_fold, lexicon = _learn_lexicons(examples, max_entries)
+    *without_fold, lexicon = _learn_lexicons(examples)
     measured = [
         examples.where(F.col("fold") == fold).withColumn("features", features(F.col("text"), others))
         for fold, others in enumerate(without_fold)
@@ -125,51 +128,91 @@ def _rate(trees: list[Tree], measured: DataFrame) -> DataFrame:
     return measured.withColumn("rating", probability(trees, "features"))
 
 
-def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
-    """For each fold a lexicon learned without it, and last one learned from all."""
-    clean_by_fold = F.array(*[F.count_if(~F.col("toxic") & (F.col("fold") == fold)) for fold in range(FOLDS)])
-    candidates = (
+def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """For each fold a lexicon learned without it, and last one learned from all.
+
+    Each pick depends on those before it, so a lexicon is chosen in one task. That holds the suggestive entries and,
+    for each, the numbers of the sample's toxic examples that have it.
+    """
+
+    def choose(entries: pa.Table) -> pa.Table:
+        # Of entries that gain the same, the first is picked.
+        entries = entries.sort_by([("margin", "descending"), ("letters", "descending"), ("entry", "ascending")])
+        left_out, names = entries["left_out"][0].as_py(), entries["entry"].to_pylist()
+        occurs = (own.values.to_numpy() for own in entries["examples"])
+        decisive = _choose_entries(names, [own[own % FOLDS != left_out] for own in occurs], entries["clean"].to_numpy())
+        return pa.table({"left_out": entries["left_out"][:1], "lexicon": [json.dumps([decisive, names])]})
+
+    def in_other_folds(counts: str) -> Column:
+        return F.expr(" + ".join(f"if(left_out = {fold}, 0, {counts}[{fold}])" for fold in range(FOLDS)))
+
+    suggestive = (
+        _candidates(examples)
+        .selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out")
+        .withColumns({counts: in_other_folds(counts) for counts in ("support", "clean")})
+        .where(f"support >= {MIN_SUPPORT} AND support > 2 * clean")
+        .withColumns({"margin": F.expr("2 * n_toxic - n"), "letters": F.length(F.rtrim("entry", F.lit("*")))})
+    )
+    chosen = suggestive.groupBy("left_out").applyInArrow(choose, "left_out int, lexicon string")
+    lexicons = {left_out: Lexicon(*map(tuple, json.loads(lexicon))) for left_out, lexicon in chosen.collect()}
+    return [lexicons.get(left_out, Lexicon()) for left_out in range(FOLDS + 1)]
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Every ``entry`` that a lexicon may hold, its toxic ``examples``, and its ``support`` and ``clean`` count by fold.
+
+    An example is known by a small number whose remainder by ``FOLDS`` is its fold.
+    """
+
+    def by_fold(counted: Column) -> Column:
+        return F.array(*[F.count_if(counted & (F.col("fold") == fold)) for fold in range(FOLDS)])
+
+    counts = (
         possible_entries(examples.select("fold", "toxic", "text"))
         .groupBy("entry")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"), clean_by_fold.alias("clean"))
+        .agg(
+            F.count_if("toxic").alias("n_toxic"),
+            F.count("*").alias("n"),
+            by_fold(F.col("toxic")).alias("support"),
+            by_fold(~F.col("toxic")).alias("clean"),
+        )
         .where(f"n_toxic >= {MIN_SUPPORT} AND 3 * n_toxic > n")
-        .orderBy(F.expr("n - 2 * n_toxic"), F.desc(F.length(F.rtrim("entry", F.lit("*")))), "entry")
-        .limit(max_entries)
-        .collect()
     )
-    if not candidates:
-        return [Lexicon()] * (FOLDS + 1)
-    number = {row.entry: at for at, row in enumerate(candidates)}
-    listed = examples.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(number)), " ")).alias("entry"))
-    toxic = possible_entries(examples.where("toxic")).join(F.broadcast(listed), "entry")
-    toxic = toxic.groupBy("doc_id", "fold").agg(F.collect_list("entry").alias("entries")).collect()
-    occurs = np.zeros((len(toxic), len(number)), bool)
-    for example, row in zip(occurs, toxic):
-        example[[number[entry] for entry in row.entries]] = True
-
-    names, folds = np.array(list(number), object), np.array([row.fold for row in toxic])
-    clean = np.array([row.clean for row in candidates])
-    return [
-        _choose_entries(names, occurs[folds != left_out], clean[:, np.arange(FOLDS) != left_out].sum(axis=1))
-        for left_out in range(FOLDS + 1)
-    ]
+    toxic = examples.where("toxic")
+    number = F.row_number().over(Window.partitionBy("fold").orderBy("doc_id")) * FOLDS + F.col("fold")
+    numbered = toxic.join(F.broadcast(toxic.select("doc_id", number.alias("example"))), "doc_id")
+    occurs = possible_entries(numbered.select("example", "text"))
+    return counts.join(occurs.groupBy("entry").agg(F.collect_list("example").alias("examples")), "entry")
 
 
-def _choose_entries(names: np.ndarray, occurs: np.ndarray, clean: np.ndarray) -> Lexicon:
-    """Pick from candidates, given which toxic examples have each (one row each) and how many clean ones do.
+def _choose_entries(names: list[str], occurs: list[np.ndarray], clean: np.ndarray) -> list[str]:
+    """The decisive ones among entries, given which toxic examples have each (by number) and how many clean ones do.
 
-    Decisive entries are picked one by one, and a toxic example counts the less the more picks explain it already. That
-    keeps out rare words that merely stand beside abusive ones, even in a toxic text with many near copies. A word and
-    its stems explain an example only once.
+    They are picked one by one, and a toxic example counts the less the more picks explain it already. That keeps out
+    rare words that merely stand beside abusive ones, and discounts a toxic text with many near copies. A word and its
+    stems explain an example only once.
     """
-    support, stems = occurs.sum(axis=0, dtype=float), [name.rstrip("*") for name in names]
-    suggestive = (support >= MIN_SUPPORT) & (support > 2 * clean)
-    decisive, picks = np.zeros(len(names), bool), np.zeros(len(occurs))
-    while (gain := np.where(suggestive, support - 2 * clean, 0).round(6)).max() > MIN_SUPPORT - 1:
-        best = gain.argmax()
-        decisive[best], explained = True, np.flatnonzero(occurs[:, best])
+    occurs, stems = list(occurs), [name.rstrip("*") for name in names]
+    picks = np.zeros(max(own.max() for own in occurs) + 1)
+    weights, by_initial = np.ones(len(picks)), defaultdict(list)
+    for at, stem in enumerate(stems):
+        by_initial[stem[0]].append(at)
+
+    def gain(at: int) -> float:
+        return round(float(weights.take(occurs[at]).sum() - 2 * clean[at]), 6)
+
+    # Gains only fall, so an entry that leads the queue with its present gain is the best of all.
+    decisive, queue = [], sorted((-gain(at), at) for at in range(len(names)))
+    while queue and -queue[0][0] > MIN_SUPPORT - 1:
+        queued, best = heapq.heappop(queue)
+        if (present := gain(best)) < -queued:
+            heapq.heappush(queue, (-present, best))
+            continue
+        decisive.append(best)
+        explained = occurs[best]
         picks[explained] += 1
-        support -= (1 / picks[explained]) @ occurs[explained]
-        occurs[np.ix_(explained, [stem.startswith(stems[best]) or stems[best].startswith(stem) for stem in stems])] = 0
-        support += (1 / (picks[explained] + 1)) @ occurs[explained]
-    return Lexicon(tuple(names[decisive]), tuple(names[suggestive]))
+        weights[explained] = 1 / (picks[explained] + 1)
+        for at in by_initial[stems[best][0]]:
+            if stems[at].startswith(stems[best]) or stems[best].startswith(stems[at]):
+                occurs[at] = np.setdiff1d(occurs[at], explained, assume_unique=True)
+    return [names[at] for at in sorted(decisive)]
