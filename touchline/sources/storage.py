@@ -35,6 +35,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def hadoop_setting(spark: SparkSession, *names: str) -> str:
+    """The first of some Hadoop settings that is set, or the empty string."""
+    settings = spark._jsc.hadoopConfiguration()
+    return next(filter(None, map(settings.get, names)), "")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -101,14 +107,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was written, in milliseconds."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there is nothing yet."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if not files.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    files, location = _locate(spark, path)
+    files.cancelDeleteOnExit(location)
+    files.delete(location, True)
+
+
 def retire_files(spark: SparkSession, table: str, names: list[str], keeping: str) -> None:
-    """Move those of the named files that are still in the folder ``table`` to the folder ``keeping``."""
-    files, source = _locate(spark, table)
-    make_folder(spark, keeping)
+    """Move those of the named files that are still in the folder ``table`` to the folder ``keeping``, in order."""
     for name in names:
-        file = source.suffix(f"/{name}")
-        if files.exists(file) and not files.rename(file, _locate(spark, f"{keeping}/{name}")[1]):
-            raise OSError(f"Could not move {table}/{name} to {keeping}")
+        if exists(spark, f"{table}/{name}"):
+            move(spark, f"{table}/{name}", f"{keeping}/{name}")
 
 
 def publish_files(spark: SparkSession, staging: str, table: str) -> int:
@@ -122,12 +146,12 @@ def publish_files(spark: SparkSession, staging: str, table: str) -> int:
         files.mkdirs(target)
     source, unique = _locate(spark, staging)[1], uuid.uuid4().hex[:8]
 
-    def move(name: str) -> None:
+    def move_in(name: str) -> None:
         if not files.rename(source.suffix(f"/{name}"), target.suffix(f"/{unique}-{name}")):
             raise OSError(f"Could not move {staging}/{name} to {table}")
 
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-        list(pool.map(move, names))
+        list(pool.map(move_in, names))
     return len(names)
 
 
@@ -177,9 +201,7 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned and nothing reads any more. Others are ignored."""
     for table in tables:
         if path := _intermediates.pop(table, None):
-            files, location = _locate(table.sparkSession, path)
-            files.cancelDeleteOnExit(location)
-            files.delete(location, True)
+            discard(table.sparkSession, path)
 
 
 def keeping_only(compute: Callable[[], DataFrame]) -> DataFrame:
@@ -191,6 +213,7 @@ def keeping_only(compute: Callable[[], DataFrame]) -> DataFrame:
     finally:
         _made_on_the_way.reset(outer)
     release(*(table for table in made if table is not result))
+    _made_on_the_way.get([]).extend(table for table in made if table is result)
     return result
 
 
@@ -202,8 +225,7 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        files, location = _locate(spark, path)
-        files.delete(location, True)
+        discard(spark, path)
 
 
 @dataclass(frozen=True)
