@@ -1,14 +1,15 @@
-"""Shared folders, versions and keyed tables."""
+"""Shared folders, versions and partitioned tables."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.builders import stored
 from tests.compare import rows
 from touchline.session import changed_settings
-from touchline.sources import keyed_table, storage
-from touchline.sources.keyed_table import MERGE_EVERY, KeyedTable
+from touchline.sources import storage
+from touchline.sources.partitions import PartitionedTable, overwrite_partitions
 from touchline.sources.tables import Tables
 
 
@@ -38,57 +39,36 @@ def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     assert list(versions.newest_first()) == [(10, tenth), (1, first)]
 
 
-def test_a_keyed_table_upserts_removes_and_stays_short_to_read(spark, tmp_path):
-    table = KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key string, total bigint", found_by=["key"])
+def upsert(spark, folder: Path, batch: int, keys: range, replacing: range | None = None, own: set | None = None):
+    """Give some keys the batch's number as their total."""
 
-    def changes(**totals):
-        return spark.createDataFrame(list(totals.items()), table.schema)
+    def totals(numbers: range):
+        return spark.range(numbers.start, numbers.stop, numPartitions=1).selectExpr("id AS key", f"{batch}L AS total")
 
-    assert rows(table.read()) == []
-    table.upsert(changes(kept=1, changed=1, removed=1), 0)
-    table.upsert(changes(changed=2), 1, remove=changes(changed=0, removed=0))
-    assert rows(table.upsert(changes(changed=99), 1)) == [("changed", 2)]
-    assert rows(table.read()) == [("changed", 2), ("kept", 1)]
-    assert rows(table.read(before=1, only=changes(removed=0).select("key"))) == [("removed", 1)]
+    out, staging = Tables(spark, str(folder)), Tables(spark, f"{folder}/_batch{batch}")
+    table = PartitionedTable(out, "totals", "key bigint, total bigint", ["key"], ["key"])
+    table.upsert(totals(keys), staging, replacing and totals(replacing))
+    overwrite_partitions(staging, out, set() if own is None else own)
+    return table
 
-    assert rows(table.upsert(changes(new=3), MERGE_EVERY, remove=changes(changed=0))) == [("new", 3)]
-    assert rows(table.read()) == [("kept", 1), ("new", 3)]
-    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 1
 
-
-def test_merging_recent_batches_leaves_older_rows_alone_and_removed_keys_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGE_EVERY", 3)
-    table = KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key bigint, total bigint", found_by=["key"])
-
-    def changes(total: int, keys: range):
-        return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id AS key", f"{total}L AS total")
-
-    def rows_written(batch: int) -> int:
-        return spark.read.parquet(storage.Versions(spark, f"{tmp_path}/totals").find(batch)).count()
-
-    table.upsert(changes(0, range(100)), 0)
-    expected = dict.fromkeys(range(100), 0)
-    # Batch 12, which would have merged 10 and 11, writes nothing.
-    for batch in (3, 4, 6, 9, 10, 13, 15):
-        table.upsert(changes(batch, range(batch, batch + 1)), batch, remove=changes(0, range(50 + batch, 51 + batch)))
-        expected[batch] = batch
-        del expected[50 + batch]
-        assert dict(rows(table.read())) == expected
-    assert [rows_written(batch) for batch in (6, 9, 15)] == [4, 96, 4]
-    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
-    assert rows(table.read(before=13, only=changes(0, range(60, 64)).select("key"))) == [(61, 0), (62, 0), (63, 0)]
-
-
-def test_looking_up_one_key_reads_only_the_files_of_its_bucket(spark, tmp_path):
-    def totals() -> KeyedTable:
-        return KeyedTable(Tables(spark, str(tmp_path)), "totals", ["key"], "key bigint, total bigint", found_by=["key"])
-
-    totals().upsert(spark.range(1_000).selectExpr("id AS key", "1L AS total"), 0)
+def test_an_upsert_overwrites_only_its_partitions_and_any_reader_sees_the_current_rows(spark, tmp_path):
+    upsert(spark, tmp_path, 0, range(100))
+    before = set(tmp_path.glob("totals.parquet/*/*.parquet"))
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        totals().upsert(spark.range(500).selectExpr("id AS key", "2L AS total"), 1)
-        found = totals().read(only=spark.range(7, 8).toDF("key"))
-    assert rows(found) == [(7, 2)]
-    assert (len(found.inputFiles()), len(totals().read().inputFiles())) == (2, 16)
+        upsert(spark, tmp_path, 1, range(7, 8))
+    assert (len(before), len(before - set(tmp_path.glob("totals.parquet/*/*.parquet")))) == (8, 1)
+    assert rows(stored(tmp_path, "totals"), "key", "total") == [(key, int(key == 7)) for key in range(100)]
+    assert rows(upsert(spark, tmp_path, 2, range(1), replacing=range(99)).read()) == [(0, 2), (99, 0)]
+
+
+def test_a_run_deletes_only_the_partitions_that_it_wrote_itself(spark, tmp_path):
+    upsert(spark, tmp_path, 0, range(1))
+    second_run = set()
+    for batch in (1, 2):
+        upsert(spark, tmp_path, batch, range(1), own=second_run)
+    assert [folder.parent.name for folder in tmp_path.glob("*/replaced")] == ["_batch1"]
+    assert rows(stored(tmp_path / "_batch1/replaced", "totals"), "total") == [(0,)]
 
 
 def test_only_intermediate_tables_can_be_released(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import RULES, at, board, capture, league_request, match, page, stored, team_request, write_tables
 from tests.compare import rows
+from touchline.sources import storage
 from touchline.sources.tables import Tables
 from touchline.streaming import history, monitoring, scoreboards
 
@@ -73,6 +74,28 @@ def test_played_totals_add_up_once_per_arriving_row(spark, tmp_path):
     assert left(feed.deliver(bonus=[match("No", "Game", h_ubereats=1)])) == [(0, 2)]
     assert left(feed.deliver(bonus=[played])) == [(2, 0)]
     assert left(feed.deliver(bonus=[played])) == left(feed.repeat_last_batch()) == [(4, -2)]
+    assert len(list(feed.out.glob("_match_teams/*/*"))) == 1
+
+    write_tables(tmp_path, games=[played])
+    assert left(feed.deliver(bonus=[played])) == [(7, -5)]
+
+
+def test_a_stop_between_two_partitions_doubles_and_loses_no_total(spark, tmp_path, monkeypatch):
+    played = [match(f"T{number}", "Away", h_zahia=1) for number in range(20)]
+    still = write_tables(tmp_path, games=played, team_requests=[], bonus_rules=RULES)
+    feed, move, moves = Feed(spark, tmp_path, history.track_remaining_bonuses, tables_dir=still), storage.move, []
+    feed.deliver(bonus=played)
+
+    def stop_with_one_partition_new_and_one_gone(*arguments):
+        moves.append(arguments)
+        assert len(moves) < 4, "stopped on purpose"
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(storage, "move", stop_with_one_partition_new_and_one_gone)
+        feed.deliver(bonus=played)
+    feed.catch_up()
+    assert rows(stored(feed.out, "bonuses_played"), "zahia") == [(2,)] * 20
 
 
 def test_a_correction_withdraws_the_earlier_result_even_from_another_division(spark, tmp_path):
@@ -88,6 +111,7 @@ def test_a_correction_withdraws_the_earlier_result_even_from_another_division(sp
     assert table(feed.repeat_last_batch()) == corrected
     older, unreadable = board(1, "A", "B", "5 - 0", link="x"), board(4, "A", "B", "?", link="x")
     assert table(feed.deliver(scoreboards=[older, unreadable])) == corrected
+    assert table(stored(feed.out, "live_standings")) == corrected
 
 
 def test_a_late_board_moves_a_weeks_completion_forward(spark, tmp_path):
@@ -128,3 +152,15 @@ def test_a_late_capture_joins_two_runs_and_leaves_older_ones_alone(spark, tmp_pa
         (at(1), at(25), 4, 3, "a"),
         (at(35.001), at(35.001), 1, 1, "link/36"),
     ]
+
+
+def test_a_batch_of_one_league_reads_no_other_partition(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitoring.track_capture_runs)
+    feed.deliver(match_pages=[capture(number, None, minute=0, league_id=f"L{number}") for number in range(20)])
+    part = dict(rows(stored(feed.out, "capture_runs"), "league_id", "part"))["L0"]
+    others = [file for file in feed.out.glob("capture_*/*/*.parquet") if file.parent.name != f"part={part}"]
+    for file in others:
+        file.write_text("Damaged on purpose, so that reading it would fail.")
+    feed.deliver(match_pages=[capture(99, None, minute=5, league_id="L0")])
+    own = spark.read.parquet(f"{feed.out}/capture_runs.parquet/part={part}").where("league_id = 'L0'")
+    assert others and rows(own, "ended_at", "captures") == [(at(5), 2)]

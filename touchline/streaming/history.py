@@ -3,6 +3,7 @@
 Each job takes in what its inbox has received since its last run and returns its table as it then stands.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,11 @@ from touchline.operators import budget, matches
 from touchline.operators.pages import accepted, rejected
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.session import run_together
-from touchline.sources.keyed_table import KeyedTable, into_buckets, touched_buckets
+from touchline.sources import storage
+from touchline.sources.partitions import PartitionedTable
 from touchline.sources.schemas import SCHEMAS
-from touchline.sources.storage import materialize, materialized, release
 from touchline.sources.tables import HISTORY, Tables
-from touchline.streaming.runtime import arrivals, run, run_batches
+from touchline.streaming.runtime import arrivals, run, run_batches, run_upserts
 
 
 def ingest_arriving_pages(
@@ -74,22 +75,32 @@ def track_remaining_bonuses(
 ) -> DataFrame:
     """Keep ``bonuses_played`` current while ``bonus`` rows arrive, and answer the team requests from it.
 
-    ``games``, ``team_requests`` and ``bonus_rules`` are read from ``tables_dir``. A run files the teams of ``games``
-    in buckets once, and each of its batches reads only the buckets of its own matches.
+    ``games``, ``team_requests`` and ``bonus_rules`` are read from ``tables_dir``. The teams of ``games`` are copied to
+    partitions by division, once for as long as ``games`` stays the same, and a batch reads only those of its matches.
     """
     tables, out = Tables(spark, tables_dir), Tables(spark, out_dir)
     schema = ", ".join(["team_id string", *[f"{bonus} bigint" for bonus in BUDGETED]])
-    totals = KeyedTable(out, "bonuses_played", ["team_id"], schema, found_by=["team_id"])
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    teams = into_buckets(tables["games"].select("match_id", "h_teamid", "v_teamid"), ["match_id"], buckets)
-    teams = materialize(teams, partition_by="bucket")
-
-    def store(bonus: DataFrame, batch: int) -> None:
-        games = teams.where(teams.bucket.isin(touched_buckets(bonus, ["match_id"], buckets)))
-        with materialized(spark, budget.bonuses_played(games, bonus)) as added:
-            both = added.unionByName(totals.read(before=batch, only=added.select("team_id")))
-            totals.upsert(both.groupBy("team_id").agg(*sums(BUDGETED)), batch)
-
-    run_batches(arrivals(spark, inbox_dir, "bonus"), store, out, totals.name, every)
-    release(teams)
+    totals, teams = PartitionedTable(out, "bonuses_played", schema, ["team_id"], ["team_id"]), _match_teams(tables, out)
+
+    def upsert(bonus: DataFrame, staging: Tables) -> None:
+        with storage.materialized(spark, budget.bonuses_played(teams.read(near=bonus), bonus)) as added:
+            so_far = totals.read(near=added).join(added, "team_id", "semi")
+            totals.upsert(added.unionByName(so_far).groupBy("team_id").agg(*sums(BUDGETED)), staging, replacing=added)
+
+    run_upserts(arrivals(spark, inbox_dir, "bonus"), upsert, out, totals.name, every)
     return budget.remaining(budget.valid_requests(tables["team_requests"]), totals.read(), tables["bonus_rules"])
+
+
+def _match_teams(tables: Tables, out: Tables) -> PartitionedTable:
+    """The teams of each ``games`` row, from a copy in ``out`` that is named after the files that it was made from."""
+    spark, games = out.spark, tables["games"].select("match_id", "h_teamid", "v_teamid")
+    # The files in a folder never change, but a single file may be exchanged for another of its name.
+    path = tables.path("games")
+    state = storage.modified_at(spark, path) if storage.is_file(spark, path) else None, sorted(games.inputFiles())
+    copies = storage.Versions(spark, f"{out.folder}/_match_teams/{hashlib.sha256(str(state).encode()).hexdigest()}")
+
+    def table_in(folder: str) -> PartitionedTable:
+        division = "substring_index(match_id, '_', 3)"
+        return PartitionedTable(Tables(spark, folder), "match_teams", games.schema.toDDL(), [], [division])
+
+    return table_in(copies.write_once(0, lambda folder: table_in(folder).write(games, Tables(spark, folder))))

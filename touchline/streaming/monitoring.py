@@ -7,10 +7,10 @@ from touchline.functions.calendar import time_slot
 from touchline.operators import captures, pages
 from touchline.operators.skew import lookup
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.partitions import PartitionedTable
 from touchline.sources.storage import materialized
 from touchline.sources.tables import Tables
-from touchline.streaming.runtime import arrivals, run_batches
+from touchline.streaming.runtime import arrivals, run_upserts
 
 _HEALTH = "hour_start timestamp, captures bigint, blank bigint, rejected bigint, bad_cards bigint, html_bytes bigint"
 _VISITS = (
@@ -29,9 +29,9 @@ def track_capture_health(
 ) -> DataFrame:
     """Keep ``capture_health`` current: pages, blanks and rejects per hour, to notice an expired login."""
     out = Tables(spark, out_dir)
-    health = KeyedTable(out, "capture_health", ["hour_start"], _HEALTH)
+    health = PartitionedTable(out, "capture_health", _HEALTH, ["hour_start"], ["unix_seconds(hour_start) div 86400"])
     hourly = captures.hourly_health(pages.parse_pages(arrivals(spark, inbox_dir, "match_pages"), classes))
-    run_batches(hourly, health.upsert, out, health.name, every)
+    run_upserts(hourly, health.upsert, out, health.name, every)
     return health.read()
 
 
@@ -39,24 +39,24 @@ def track_capture_runs(spark: SparkSession, inbox_dir: str, out_dir: str, every:
     """Keep ``capture_runs`` current: each league's scraping runs, open ones included.
 
     A late capture can lengthen a run or join two. So a batch reopens the league's runs from its earliest
-    capture on and works them out again; older runs are left alone.
+    capture on and works them out again; older runs are left alone, and other leagues' partitions are not read.
     """
     out = Tables(spark, out_dir)
-    visits = KeyedTable(out, "capture_visits", captures.VISIT, _VISITS, found_by=["league_id"])
-    runs = KeyedTable(out, "capture_runs", ["league_id", "started_at"], _RUNS, found_by=["league_id"])
+    visits = PartitionedTable(out, "capture_visits", _VISITS, captures.VISIT, ["league_id"])
+    runs = PartitionedTable(out, "capture_runs", _RUNS, ["league_id", "started_at"], ["league_id"])
 
     def earliest(times: DataFrame) -> DataFrame:
         return times.toDF("league_id", "since").groupBy("league_id").agg(F.min("since").alias("since"))
 
-    def store(visited: DataFrame, batch: int) -> None:
-        changed = visits.upsert(visited, batch).select("league_id", "first_at")
+    def upsert(visited: DataFrame, staging: Tables) -> None:
+        changed = visited.select("league_id", "first_at")
         within_reach = f"ended_at >= since - INTERVAL {captures.RUN_GAP_MINUTES} MINUTES"
-        reopened = lookup(runs.read(before=batch), earliest(changed), ["league_id"]).where(within_reach)
-        affected = earliest(changed.union(reopened.select(*runs.keys)))
-        affected = affected.withColumn("first_slot", time_slot("since", captures.RUN_GAP_MINUTES))
-        with materialized(spark, visits.read(only=affected, where="slot >= first_slot")) as recent:
-            runs.upsert(captures.scraping_runs(recent), batch, remove=reopened)
+        reopened = lookup(runs.read(near=changed), earliest(changed), ["league_id"]).where(within_reach).select(runs.keys)
+        recent = lookup(visits.upsert(visited, staging), earliest(changed.union(reopened)), ["league_id"])
+        recent = recent.where(F.col("slot") >= time_slot("since", captures.RUN_GAP_MINUTES))
+        with materialized(spark, captures.scraping_runs(recent)) as renewed:
+            runs.upsert(renewed, staging, replacing=renewed.select(runs.keys).union(reopened))
 
     distinct = arrivals(spark, inbox_dir, "match_pages").drop("html").dropDuplicates(["capture_id"])
-    run_batches(captures.visits(distinct), store, out, runs.name, every)
+    run_upserts(captures.visits(distinct), upsert, out, runs.name, every)
     return runs.read()

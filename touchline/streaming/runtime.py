@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.session import changed_settings, run_together
 from touchline.sources import storage
+from touchline.sources.partitions import overwrite_partitions
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
@@ -71,6 +72,24 @@ def run_batches(
     run(changes.writeStream.outputMode("update").foreachBatch(evaluate_and_store), out, name, every)
 
 
+def run_upserts(
+    changes: DataFrame, upsert: Callable[[DataFrame, Tables], object], out: Tables, name: str, every: str | None = None
+) -> None:
+    """Like :func:`run_batches`, for a stream that keeps partitioned tables current.
+
+    ``upsert`` gets a batch's rows and a folder in which to stage new partitions. It always finds the tables as the
+    batch before left them, and is not called again for a batch that it has staged in full.
+    """
+    batches, own_partitions = storage.Versions(out.spark, f"{out.folder}/_upserts/{name}"), set()
+
+    def store(rows: DataFrame, number: int) -> None:
+        is_new = batches.find(number) is None
+        staged = batches.write_once(number, lambda folder: upsert(rows, Tables(out.spark, folder)))
+        overwrite_partitions(Tables(out.spark, staged), out, own_partitions if is_new else set())
+
+    run_batches(changes, store, out, name, every)
+
+
 def replay(
     source: Tables, tables: list[str], catch_up: Callable[[str], DataFrame], deliveries: int = DELIVERIES
 ) -> DataFrame:

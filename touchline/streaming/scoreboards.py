@@ -7,17 +7,17 @@ matches are then worked out again, by the same operators as in batch jobs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, SIDES, TEAM
+from touchline.domain import DIVISION, SIDES
 from touchline.functions import ids
 from touchline.operators import boards, captures, leagues, standings
-from touchline.operators.sides import by_side
-from touchline.sources.keyed_table import KeyedTable
+from touchline.operators.skew import lookup
+from touchline.sources.partitions import PartitionedTable
 from touchline.sources.storage import materialized
 from touchline.sources.tables import Tables
-from touchline.streaming.runtime import arrivals, run_batches
+from touchline.streaming.runtime import arrivals, run_upserts
 
 _DIVISION = "league_id string, season_nb bigint, division bigint"
-_RESULTS = f"game_link string, {_DIVISION}, h_teamid string, v_teamid string, h_score bigint, v_score bigint"
+_RESULTS = f"{_DIVISION}, game_link string, h_teamid string, v_teamid string, h_score bigint, v_score bigint"
 _STANDINGS = (
     f"{_DIVISION}, team_id string, played bigint, goals_for bigint, goals_against bigint, points bigint, position int"
 )
@@ -30,22 +30,24 @@ _WEEK_STATUS = (
 def track_standings(spark: SparkSession, inbox_dir: str, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``live_standings`` current, withdrawing a result when a newer capture of its match corrects it."""
     out = Tables(spark, out_dir)
-    by_link = KeyedTable(out, "link_results", ["game_link"], _RESULTS, found_by=["game_link"])
-    results = KeyedTable(out, "live_results", [*DIVISION, "game_link"], _RESULTS, found_by=DIVISION)
-    live = KeyedTable(out, "live_standings", TEAM, _STANDINGS)
+    by_link = PartitionedTable(out, "link_divisions", f"game_link string, {_DIVISION}", ["game_link"], ["game_link"])
+    results = PartitionedTable(out, "live_results", _RESULTS, [*DIVISION, "game_link"], DIVISION)
+    live = PartitionedTable(out, "live_standings", _STANDINGS, DIVISION, DIVISION)
 
-    def store(newest: DataFrame, batch: int) -> None:
-        # A correction may name other teams or another division, which then lose the match.
-        with materialized(spark, by_link.read(before=batch, only=newest.select("game_link"))) as withdrawn:
-            results.upsert(by_link.upsert(newest.drop(*boards.BOARD_ORDER), batch), batch, remove=withdrawn)
-            divisions = newest.select(*DIVISION).union(withdrawn.select(*DIVISION)).distinct()
-            table = standings.league_table(results.read(only=divisions))
-            live.upsert(table.drop("wins", "draws", "losses", "home_points"), batch, remove=by_side(withdrawn))
+    def upsert(newest: DataFrame, staging: Tables) -> None:
+        # A correction may name another division, and the earlier one then loses the match.
+        links = newest.select("game_link", *DIVISION)
+        by_link.upsert(links, staging)
+        with materialized(spark, links.union(by_link.read(near=links).join(links, "game_link", "semi"))) as touched:
+            divisions = touched.select(*DIVISION).distinct()
+            nearby = results.upsert(newest.drop(*boards.BOARD_ORDER), staging, replacing=touched)
+            table = standings.league_table(lookup(nearby, divisions, DIVISION, "semi"))
+            live.upsert(table.drop("wins", "draws", "losses", "home_points"), staging, replacing=divisions)
 
     team_ids = {f"{prefix}_teamid": ids.team_id(f"{prefix}_team") for prefix in SIDES.values()}
     usable = boards.with_score(arrivals(spark, inbox_dir, "scoreboards")).withColumns(team_ids)
     usable = usable.where(F.col("h_teamid") != F.col("v_teamid"))
-    run_batches(boards.latest_boards(usable, *DIVISION, *team_ids, "h_score", "v_score"), store, out, live.name, every)
+    run_upserts(boards.latest_boards(usable, *DIVISION, *team_ids, "h_score", "v_score"), upsert, out, live.name, every)
     return live.read()
 
 
@@ -57,13 +59,15 @@ def track_week_completion(
     Division sizes come from the ``league_requests`` in ``tables_dir``.
     """
     out = Tables(spark, out_dir)
-    status = KeyedTable(out, "week_status", captures.DIVISION_WEEK, _WEEK_STATUS)
-    links = KeyedTable(out, "link_times", [*status.keys, "game_link"], _LINK_TIMES, found_by=status.keys)
+    week = captures.DIVISION_WEEK
+    status = PartitionedTable(out, "week_status", _WEEK_STATUS, week, week)
+    links = PartitionedTable(out, "link_times", _LINK_TIMES, [*week, "game_link"], week)
     sizes = leagues.division_sizes(Tables(spark, tables_dir)["league_requests"])
 
-    def store(link_times: DataFrame, batch: int) -> None:
-        weeks = links.upsert(link_times, batch).select(*status.keys).distinct()
-        status.upsert(captures.week_completion(links.read(only=weeks), sizes), batch)
+    def upsert(link_times: DataFrame, staging: Tables) -> None:
+        weeks = link_times.select(week).distinct()
+        of_those_weeks = lookup(links.upsert(link_times, staging), weeks, week, "semi")
+        status.upsert(captures.week_completion(of_those_weeks, sizes), staging, replacing=weeks)
 
-    run_batches(captures.link_times(arrivals(spark, inbox_dir, "scoreboards")), store, out, status.name, every)
+    run_upserts(captures.link_times(arrivals(spark, inbox_dir, "scoreboards")), upsert, out, status.name, every)
     return status.read()
