@@ -6,15 +6,14 @@ import numpy as np
 from pytest import approx
 
 from tests.builders import RULES, league_request, listed, match, stored, write_tables
-from tests.compare import rows
-from touchline.models import forecast
+from tests.compare import final_plan, rows
 from touchline.plans.budget import return_match_threats
 from touchline.plans.maintenance import repair_match_weeks
 from touchline.plans.standings import season_forecast, title_race
 
 
 def statuses(spark, folder, games: list[dict]) -> list[tuple]:
-    folder = write_tables(folder, games=games, league_requests=[league_request(1, 4)])
+    folder = write_tables(folder, games=games, fixture_list=[])
     return [row[1:] for row in rows(title_race(spark, folder), "team_id", "points", "matches_left", "status")]
 
 
@@ -55,7 +54,7 @@ def test_threats_count_cards_of_every_version_once_and_skip_past_seasons(spark,
     assert [row[-1] for row in threats[2:]] == [True] * 4
 
 
-def test_forecast_is_close_to_the_sum_over_all_endings(spark, tmp_path, monkeypatch):
+def test_forecast_is_close_to_the_sum_over_all_endings(spark, tmp_path):
     scores = {"AB": (1, 0), "AC": (2, 0), "AD": (1, 0), "BA": (0, 0), "BD": (1, 0), "DC": (0, 1), "CB": (1, 1)}
     shares, won = {(3, 0): 4 / 7, (1, 1): 2 / 7, (0, 3): 1 / 7}, np.array([10, 5, 4, 0])
     open_matches = [pair for pair in permutations(range(4), 2) if "ABCD"[pair[0]] + "ABCD"[pair[1]] not in scores]
@@ -69,13 +68,26 @@ def test_forecast_is_close_to_the_sum_over_all_endings(spark, tmp_path, monkeypa
     untouched_division = [listed(1, "X", "Y", division=2)]
     once = write_tables(tmp_path / "once", games=games, fixture_list=untouched_division)
     again = write_tables(tmp_path / "again", games=[*games[::-1], match("A", "B", 9)], fixture_list=[])
-    whole = rows(season_forecast(spark, once))
-    assert rows(season_forecast(spark, again)) == whole
-    monkeypatch.setattr(forecast, "DRAWS_PER_SHARE", 10_000)
-    for found in (whole, rows(season_forecast(spark, once))):
-        points, mean, *places = np.array([row[4:] for row in found]).T
-        assert (points == won).all() and mean == approx(expected[0]) and np.sum(places, axis=1) == approx([1, 1])
-        assert places == approx(expected[1:], abs=0.03) and not np.array(places)[expected[1:] == 0].any()
+    result = season_forecast(spark, once)
+    found = rows(result)
+    points, mean, *places = np.array([row[4:] for row in found]).T
+    assert (points == won).all() and mean == approx(expected[0]) and np.sum(places, axis=1) == approx([1, 1])
+    assert places == approx(expected[1:], abs=0.03) and not np.array(places)[expected[1:] == 0].any()
+    assert rows(season_forecast(spark, again)) == found
+    assert "Python" not in final_plan(result) and "collect_list" not in final_plan(result)
+
+
+def test_race_and_forecast_agree_on_the_teams_whatever_size_was_requested(spark, tmp_path):
+    wins = [("A", other, (1, 0)) for other in "BCD"] + [(other, "A", (0, 1)) for other in "BCD"]
+    games = [match(home, visitor, goals=goals, division=number) for home, visitor, goals in wins for number in (1, 2)]
+    # Division 1 was requested with four teams but has six. Division 2 has four, and was never requested.
+    tables = {"games": games, "fixture_list": [listed(1, "E", "F")], "league_requests": [league_request(1, 4)]}
+    folder = write_tables(tmp_path, **tables)
+    race = rows(title_race(spark, folder), "division", "team_id", "matches_left", "status")
+    chances = rows(season_forecast(spark, folder), "division", "team_id", "p_first")
+    assert [row[2:] for row in race[:6]] == [(left, "contender") for left in (4, 8, 8, 8, 10, 10)]
+    assert [row[2:] for row in race[6:]] == [(0, "champion"), *[(4, "out")] * 3]
+    assert [row[:2] for row in chances] == [row[:2] for row in race] and [row[2] for row in chances[6:]] == [1, 0, 0, 0]
 
 
 def test_forecast_includes_scheduled_teams_and_leaves_out_finished_divisions(spark, tmp_path):

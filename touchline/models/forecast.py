@@ -1,79 +1,101 @@
-"""The chances of finishing first or last, from drawing the rest of each season many times."""
+"""The chances of finishing first or last, from drawing the rest of each season many times.
+
+How an open match ends in a trial follows from a hash of the pairing and the trial's number, so both of its teams come
+to the same outcome without ever meeting in a row. A row holds one team's points in a block of trials, a column for each.
+"""
+
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, PAIRING, TEAM
-from touchline.functions.results import DRAW_POINTS, WIN_POINTS, points
+from touchline.domain import DIVISION, TEAM
+from touchline.functions.results import DRAW_POINTS, WIN_POINTS
+from touchline.operators import outlook
 from touchline.operators.sides import by_side
-from touchline.operators.skew import lookup
-from touchline.session import ship_with_tasks
+from touchline.operators.skew import lookup, with_group_values
 from touchline.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
 # With so many trials, an estimate is off by 0.03 less than once in 5,000 times.
 TRIALS = 4_096
 
-# Matches that one unit of work draws. The trials of a division with very many teams are dealt over several.
-DRAWS_PER_SHARE = 2**22
+# Spark compiles operators of up to a hundred columns into one loop, and a trial takes three.
+TRIALS_PER_BLOCK = 32
 
-_PLACES = "array<struct<team_id: string, first: double, last: double>>"
+# A place is shared out in so many units. Whole numbers add up alike in any order, as doubles would not.
+_UNITS = 2**40
+_DRAW_BITS = 53
 
 
 def forecast(results: DataFrame, schedule: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each team's ``points``, ``expected_points``, ``p_first`` and ``p_last`` in every division that is under way.
 
-    A division's teams are those of its ``results``, one row per pairing, and of its ``schedule``. Each pairing without
-    a result ends as a home win, draw or visitor win with the shares that these have among all results. Teams level on
-    points share a place. The draws are seeded by the division, so the same tables always give the same estimates.
+    Teams and open matches are those of :func:`outlook.season_teams`. Each open match ends as a home win, draw or visitor
+    win with the shares that these have among all results. Teams level on points share a place. ``trials`` is rounded up
+    to whole blocks, and the same tables always give the same estimates.
     """
-    outcomes = [F.expr(f"avg(int(h_total_goals {sign} v_total_goals))") for sign in (">", "=", "<")]
-    home_win, draw, visitor_win = (share or 0.0 for share in results.agg(*outcomes).first())
-    sides = by_side(results.unionByName(schedule.select(*PAIRING), allowMissingColumns=True))
-    teams = sides.groupBy(*TEAM).agg(
-        F.sum(points()).alias("points"),
-        F.expr("collect_list(opponent_id) FILTER (WHERE side = 'home' AND goals_for IS NOT NULL) AS hosted"),
-        F.expr("count_if(side = 'visitor' AND goals_for IS NOT NULL) AS visited"),
+    outcomes = [F.expr(f"avg(int(h_total_goals {sign} v_total_goals))") for sign in (">", ">=")]
+    home_wins, home_unbeaten = (share or 0.0 for share in results.agg(*outcomes).first())
+    blocks = max(1, math.ceil(trials / TRIALS_PER_BLOCK))
+
+    # Rows are about to multiply, so short numbers stand in for the ids of teams and divisions.
+    under_way = outlook.season_teams(results, schedule).where("open_matches > 0")
+    teams = materialize(under_way.withColumn("team", F.monotonically_increasing_id()))
+    numbered = with_group_values(teams.select(*TEAM, "team", "points"), DIVISION, {"group": "min(team)"})
+    matches = outlook.open_matches(teams, results).selectExpr("*", "xxhash64(*) AS seed")
+    sides = lookup(numbered, by_side(matches), TEAM, "left").selectExpr(
+        "group", "team", "points", "seed", "side = 'home' AS at_home"
+    )
+    places = _places(_final_points(sides, blocks, home_wins, home_unbeaten))
+
+    draws = home_unbeaten - home_wins
+    at_home, away = (WIN_POINTS * wins + DRAW_POINTS * draws for wins in (home_wins, 1 - home_unbeaten))
+    return teams.join(places, "team").selectExpr(
+        *TEAM,
+        "points",
+        f"points + home_left * {at_home!r}D + away_left * {away!r}D AS expected_points",
+        *[f"{place} / {blocks * TRIALS_PER_BLOCK * _UNITS}D AS p_{place}" for place in ("first", "last")],
+    )
+
+
+def _final_points(sides: DataFrame, blocks: int, home_wins: float, home_unbeaten: float) -> DataFrame:
+    """Each team's points at the end of each trial, from its sides of open matches, or one row without a ``seed``."""
+    trials = range(TRIALS_PER_BLOCK)
+    won_below, drawn_below = (round(share * 2**_DRAW_BITS) for share in (home_wins, home_unbeaten))
+    drawn = (
+        sides.repartition(int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions")), "team")
+        .selectExpr(
+            "*",
+            f"if(at_home, {WIN_POINTS}, 0) AS for_home_win",
+            f"if(seed IS NULL, 0, {DRAW_POINTS}) AS for_draw",
+            f"if(NOT at_home, {WIN_POINTS}, 0) AS for_visitor_win",
+            f"explode(sequence(0, {blocks - 1})) AS block",
+        )
+        .selectExpr(
+            "*",
+            *[
+                f"shiftrightunsigned(xxhash64(seed, block * {len(trials)} + {n}), {64 - _DRAW_BITS}) AS draw_{n}"
+                for n in trials
+            ],
+        )
     )
-    teams = materialize(teams)
-    divisions = teams.groupBy(*DIVISION).agg(F.count("*").alias("size"), F.sum("visited").alias("played"))
-    teams = lookup(teams, divisions.where("played BETWEEN 1 AND size * (size - 1) - 1"), DIVISION)
-
-    @F.arrow_udf(_PLACES)
-    def places(tables: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
-        work = zip(tables, counts.to_pylist(), seeds.to_pylist())
-        return pa.array([_play_out(table.as_py(), count, seed, home_win, draw) for table, count, seed in work])
-
-    table = F.sort_array(F.collect_list(F.struct("team_id", "points", "hosted"))).alias("table")
-    own_trials = F.expr(f"({trials} + share) div shares")
-    chances = (
-        teams.withColumn("shares", F.expr(f"least(ceil(size * size * {trials} / {DRAWS_PER_SHARE}), {trials})"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .groupBy(*DIVISION, "shares", "share")
-        .agg(table)
-        .select(*DIVISION, F.inline(places("table", own_trials, F.xxhash64(*DIVISION, "share"))))
-        .groupBy(*TEAM)
-        .agg((F.sum("first") / trials).alias("p_first"), (F.sum("last") / trials).alias("p_last"))
+    earned = f"if(draw_{{n}} < {won_below}, for_home_win, if(draw_{{n}} < {drawn_below}, for_draw, for_visitor_win))"
+    totals = [F.expr(f"int(points + sum({earned.format(n=n)})) AS final_{n}") for n in trials]
+    return drawn.groupBy("team", "group", "points", "block").agg(*totals).drop("points")
+
+
+def _places(finals: DataFrame) -> DataFrame:
+    """The units of the ``first`` and the ``last`` place that each team gets in all trials together."""
+    table, ends = "OVER (PARTITION BY group, block)", {"first": "max", "last": "min"}
+    cases = [(place, n) for place in ends for n in range(TRIALS_PER_BLOCK)]
+    placed = finals.selectExpr(
+        "team", "group", "block", *[f"final_{n} = {ends[place]}(final_{n}) {table} AS {place}_{n}" for place, n in cases]
     )
-    at_home, away = (WIN_POINTS * win + DRAW_POINTS * draw for win in (home_win, visitor_win))
-    expected = f"points + (size - 1 - size(hosted)) * {at_home!r}D + (size - 1 - visited) * {away!r}D"
-    return teams.join(chances, TEAM).selectExpr(*TEAM, "points", f"{expected} AS expected_points", "p_first", "p_last")
-
-
-def _play_out(table: list[dict], trials: int, seed: int, home_win: float, draw: float) -> list[dict]:
-    """How often each team of a division ends first and last in so many trials."""
-    random, number = np.random.default_rng(seed % 2**64), {team["team_id"]: at for at, team in enumerate(table)}
-    final = np.repeat([[team["points"]] for team in table], trials, axis=1)
-    earned = np.array([WIN_POINTS, DRAW_POINTS, 0])
-    for home, team in enumerate(table):
-        visitors = np.delete(np.arange(len(table)), [home, *map(number.get, team["hosted"])])
-        luck = random.random((len(visitors), trials))
-        outcome = (luck >= home_win).astype(np.intp) + (luck >= home_win + draw)
-        final[home] += earned[outcome].sum(axis=0)
-        final[visitors] += earned[::-1][outcome]
-    level = final == final.max(axis=0), final == final.min(axis=0)
-    first, last = ((placed / placed.sum(axis=0)).sum(axis=1) for placed in level)
-    return [{"team_id": team_id, "first": first[at], "last": last[at]} for team_id, at in number.items()]
+    shared = placed.selectExpr(
+        "team", *[f"if({place}_{n}, sum(int({place}_{n})) {table}, NULL) AS {place}_{n}" for place, n in cases]
+    )
+
+    def units(place: str) -> str:
+        return " + ".join(f"coalesce({_UNITS} div {place}_{n}, 0)" for n in range(TRIALS_PER_BLOCK))
+
+    return shared.groupBy("team").agg(*[F.expr(f"sum({units(place)}) AS {place}") for place in ends])

@@ -4,45 +4,68 @@ Every team hosts each other once, so these operators count a *pairing* (a divisi
 once, under whatever weeks it was stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, BUDGETED_COUNTERS, DIVISION, PAIRING, SEASON, TEAM
-from touchline.functions.calendar import season_weeks
+from touchline.domain import BUDGETED, BUDGETED_COUNTERS, DIVISION, PAIRING, SEASON, SIDES, TEAM
 from touchline.functions.columns import first_name_where, sums
 from touchline.functions.results import WIN_POINTS, points
 from touchline.operators.allowances import with_allowances
 from touchline.operators.sides import by_side
-from touchline.operators.skew import lookup, with_group_values
+from touchline.operators.skew import count_up, lookup, with_group_values
 from touchline.sources.storage import materialize
 
 
-def title_race(results: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each team's points, the most it can still reach, and its ``status`` in the race for its division.
+def season_teams(results: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The teams of each division that has a result: those of its ``results``, one per pairing, and of its ``schedule``.
 
-    ``results`` has one row per pairing. Teams rank by points, goal difference and goals, and a team with a match left
-    may still end with any goal difference. A team is ``out`` if another is sure to end above it, ``champion`` if none
-    can, teams without a match so far included, and else a ``contender``. Teams that end fully level share the title.
+    Every pairing of those teams without a result is open, whatever league size anyone asked for. A team comes with its
+    ``points``, ``goals_for``, ``goals_against``, ``home_left`` and ``away_left``, and with its division's ``size`` and
+    number of ``open_matches``.
+    """
+    sides = by_side(results.unionByName(schedule.select(*PAIRING), allowMissingColumns=True))
+    played = [F.expr(f"count(goals_for) FILTER (WHERE side = '{side}') AS as_{side}") for side in SIDES]
+    totals = sides.groupBy(*TEAM).agg(F.sum(points()).alias("points"), *sums(["goals_for", "goals_against"]), *played)
+    teams = with_group_values(materialize(totals.fillna(0)), DIVISION, {"size": "count(*)", "results": "sum(as_home)"})
+    return teams.where("results > 0").selectExpr(
+        "* EXCEPT (as_home, as_visitor, results)",
+        "size - 1 - as_home AS home_left",
+        "size - 1 - as_visitor AS away_left",
+        "size * (size - 1) - results AS open_matches",
+    )
+
+
+def open_matches(teams: DataFrame, results: DataFrame) -> DataFrame:
+    """The pairings of :func:`season_teams` that have no result. Those of a large division are made by many tasks."""
+    place = F.row_number().over(Window.partitionBy(*DIVISION).orderBy("team_id")).cast("bigint") - 1
+    visitors = teams.select(*DIVISION, place.alias("place"), F.col("team_id").alias("v_teamid"))
+    hosts = teams.where("home_left > 0").select(*DIVISION, F.col("team_id").alias("h_teamid"), "size")
+    pairings = count_up(hosts, "size", "place").join(visitors, [*DIVISION, "place"]).where("h_teamid != v_teamid")
+    return pairings.select(*PAIRING).join(results, PAIRING, "anti")
+
+
+def title_race(results: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each of the :func:`season_teams` with its points, the most it can still reach, and its ``status`` in the race.
+
+    Teams rank by points, goal difference and goals, and a team with a match left may still end with any goal
+    difference. A team is ``out`` if another is sure to end above it, ``champion`` if none can, and else a
+    ``contender``. Teams that end fully level share the title.
     """
-    figures = F.count("*").alias("played"), F.sum(points()).alias("points"), *sums(["goals_for", "goals_against"])
-    totals = by_side(results).groupBy(*TEAM).agg(*figures)
 
     def standing(final_points: str, open_difference: str) -> str:
         difference = f"if(matches_left > 0, double('{open_difference}'), goals_for - goals_against)"
         return f"struct({final_points} AS points, {difference} AS difference, goals_for)"
 
     teams = materialize(
-        lookup(totals, sizes, DIVISION)
-        .withColumn("matches_left", F.greatest(season_weeks() - F.col("played"), F.lit(0)))
+        season_teams(results, schedule)
+        .withColumn("matches_left", F.col("home_left") + F.col("away_left"))
         .withColumn("reachable", F.col("points") + WIN_POINTS * F.col("matches_left"))
         .selectExpr("*", f"{standing('points', '-inf')} AS worst", f"{standing('reachable', 'inf')} AS best")
     )
-    teams = with_group_values(teams, DIVISION, {"assured": "max(worst)", "seen": "count(*)"})
+    teams = with_group_values(teams, DIVISION, {"assured": "max(worst)"})
     race = {"in_race": "count_if(best >= assured)", "is_open": "any(best >= assured AND matches_left > 0)"}
-    unseen_may_win = (F.col("seen") < F.col("nb_players")) & (WIN_POINTS * season_weeks() >= F.col("assured.points"))
     status = first_name_where(
-        {"out": F.expr("best < assured"), "contender": F.expr("in_race > 1 AND is_open") | unseen_may_win},
-        otherwise="champion",
+        {"out": F.expr("best < assured"), "contender": F.expr("in_race > 1 AND is_open")}, otherwise="champion"
     )
     teams = with_group_values(teams, DIVISION, race)
     return teams.select(*TEAM, "points", "matches_left", "reachable", status.alias("status"))

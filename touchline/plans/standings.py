@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import PAIRING
 from touchline.models import forecast
-from touchline.operators import history, leagues, outlook, ratings, schedules, standings
+from touchline.operators import history, outlook, ratings, schedules, standings
 from touchline.plans.inputs import results_by_division
 from touchline.sources.storage import materialize
 from touchline.sources.tables import Tables
@@ -27,7 +27,7 @@ def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which teams have won their division, which still can, and which no longer can."""
     tables = Tables(spark, data_dir)
     results = history.results(tables["games"], per=PAIRING)
-    return outlook.title_race(results, leagues.division_sizes(tables["league_requests"]))
+    return outlook.title_race(results, schedules.scheduled_pairings(tables["fixture_list"]))
 
 
 def season_forecast(spark: SparkSession, data_dir: str, trials: int = forecast.TRIALS) -> DataFrame:
