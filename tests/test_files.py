@@ -9,6 +9,7 @@ from tests.compare import assert_as_defined, rows
 from touchline.cli import main
 from touchline.errors import InputError
 from touchline.plans import files
+from touchline.sources.schemas import SCHEMAS
 
 SETTINGS = {
     "login": {"password": "not-a-real-one"},
@@ -75,6 +76,44 @@ def test_one_league_from_arguments_or_from_a_settings_file(saved):
     assert rows(stored(data, "games"), "game_season_nb") == [(1,), (1,), (2,)]
 
 
+def save_results(folder, links_by_week: dict[int, list | None]) -> None:
+    lines = [CONTEXT | {"file_name": f"results {week}.html", "game_links": own} for week, own in links_by_week.items()]
+    (folder / "results.json").write_text("\n".join(map(json.dumps, lines)))
+    for week in filter(links_by_week.get, links_by_week):
+        (folder / f"results {week}.html").write_text(results_page(week, f"Résultat J.{week} /10", [])["html"], "utf-8")
+
+
+def test_one_league_from_saved_files_alone(saved):
+    save_results(saved, {1: ["week 1.html", None, "login.html"], 2: ["absent.html", "week 2.html", "dead"], 3: None})
+    out = saved / "out"
+    asked = ["L", "1", "1", "6", "--matchweeks", "1", "2", "2", "3"]
+    main(["ingest_saved_league", str(saved), *asked, "--out-dir", str(out), "--save", f"{out}/weeks.parquet"])
+    assert rows(stored(out, "weeks")) == [(1, 3, 0, 1, 0, 1, 1, 0, 1), (2, 6, 0, 0, 2, 2, 2, 0, 2), (3, 3, 3, *[0] * 6)]
+    assert rows(stored(out, "games"), "game_season_nb") == [(1,), (2,), (2,)] and stored(out, "bonus").num_rows == 3
+    assert rows(stored(out, "rejected_pages"), "game_link") == [("absent.html",), ("login.html",)]
+    absent = rows(stored(out, "absent_files"), "source", "file_name")
+    assert absent == [("match_pages", "absent.html"), ("result_pages", "results 3.html")]
+
+
+def test_results_pages_become_a_table_with_their_links_in_order(spark, saved):
+    save_results(saved, {1: ["b", None, "a"], 2: None})
+    loaded = files.import_result_pages(spark, str(saved))
+    assert loaded.schema == SCHEMAS["result_pages"]
+    assert rows(loaded.selectExpr("html IS NULL", "game_links")) == [(False, ("b", None, "a")), (True, None)]
+
+
+def test_a_folder_that_cannot_be_read_is_refused_before_anything_is_written(spark, saved):
+    def refused(folder: str, complaint: str) -> None:
+        with pytest.raises(InputError, match=complaint):
+            files.ingest_saved_league(spark, folder, "L", 1, 1, 6, out_dir=f"{saved}/out")
+
+    refused("ftp://made-up.test/pages", "Unsupported address")
+    refused(f"{saved}/nowhere", "does not exist")
+    (saved / "results.json").write_text(json.dumps(CONTEXT | {"file_name": "x", "game_links": "no list"}))
+    refused(str(saved), "unreadable")
+    assert not (saved / "out").exists()
+
+
 def test_bad_files_are_reported_and_other_keys_are_never_stored(spark, tmp_path):
     texts = {
         "settings/good.json": json.dumps([SETTINGS | {"request_id": 7}]),

@@ -88,7 +88,7 @@ def test_a_replacement_that_stops_loses_nothing_and_leaves_other_files_alone(spa
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(storage, "retire_files", lambda *_: 1 / 0)
         tables.replace_matches(replacement)
-    assert all(set(old) <= set(now) for old, now in zip(before, contents(spark, tmp_path)))
+    assert all(set(old) <= set(rows(stored(tmp_path, name))) for old, name in zip(before, HISTORY))
 
     Tables.for_history(spark, tables.folder)
     for name in HISTORY:

@@ -95,6 +95,9 @@ def test_top_scorers_are_cut_down_before_the_shuffle(plan_of):
         "schedule_adjusted_strength",
         "season_forecast",
         "first_run_from_files",
+        "ingest_leagues_from_files",
+        "answer_during_upsert",
+        "answer_from_bucketed_history",
         "load_settings_files",
         "team_streaks",
         "manager_win_rank",

@@ -11,6 +11,10 @@ class SchemaMismatch(InputError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+class UnfinishedWrite(InputError):
+    """A history holds only a part of a write, which is still under way or has stopped."""
+
+
 class RejectedInput(InputError):
     """A job met rows that it was told not to set aside."""
 

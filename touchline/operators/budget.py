@@ -37,15 +37,20 @@ def _with_budgeted_card(bonus: DataFrame) -> DataFrame:
     return bonus.where(any_of(BUDGETED_COUNTERS, "!= 0"))
 
 
-def _credited_to_teams(games: DataFrame, per_match: DataFrame) -> DataFrame:
+def _credited_to_teams(games: DataFrame, per_match: DataFrame, bucketed: bool) -> DataFrame:
     """Per-match figures, once for each side of each ``games`` row of the match."""
-    return by_side(lookup(games.select("match_id", "h_teamid", "v_teamid"), per_match, ["match_id"]))
+    teams = games.select("match_id", "h_teamid", "v_teamid")
+    return by_side(teams.join(per_match, "match_id") if bucketed else lookup(teams, per_match, ["match_id"]))
 
 
-def bonuses_played(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Per ``team_id``, one column per budgeted bonus. Teams that played none may be absent."""
+def bonuses_played(games: DataFrame, bonus: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Per ``team_id``, one column per budgeted bonus. Teams that played none may be absent.
+
+    Tables that are ``bucketed`` by match id are joined where they lie; others by a shuffle that can split a hot id.
+    """
     per_match = _with_budgeted_card(bonus).groupBy("match_id").agg(*sums(BUDGETED_COUNTERS))
-    return _credited_to_teams(games, per_match).where(any_of(BUDGETED, "!= 0")).groupBy("team_id").agg(*sums(BUDGETED))
+    credited = _credited_to_teams(games, per_match, bucketed)
+    return credited.where(any_of(BUDGETED, "!= 0")).groupBy("team_id").agg(*sums(BUDGETED))
 
 
 def accounts(
@@ -82,7 +87,7 @@ def remaining_before_and_after(
     )
 
 
-def side_sums(games: DataFrame, bonus: DataFrame) -> DataFrame:
+def side_sums(games: DataFrame, bonus: DataFrame, bucketed: bool = False) -> DataFrame:
     """Each team's joined rows and budgeted bonuses at ``home``, as ``visitor`` and on ``both`` sides."""
     figures = ["joined_rows", *BUDGETED]
     per_match = bonus.groupBy("match_id").agg(F.count("*").alias("joined_rows"), *sums(BUDGETED_COUNTERS))
@@ -93,7 +98,7 @@ def side_sums(games: DataFrame, bonus: DataFrame) -> DataFrame:
         )
         for side, condition in counted.items()
     ]
-    totals = _credited_to_teams(games, per_match).groupBy("team_id").agg(F.array(*lines).alias("lines"))
+    totals = _credited_to_teams(games, per_match, bucketed).groupBy("team_id").agg(F.array(*lines).alias("lines"))
     return totals.select("team_id", F.inline("lines"))
 
 

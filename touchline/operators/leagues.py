@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, LONGEST_SEASON, WEEK
+from touchline.domain import DIVISION, LONGEST_SEASON, STORED_COUNTERS, WEEK
 from touchline.functions import ids, text
 from touchline.functions.calendar import has_valid_size, matches_per_week, season_weeks
-from touchline.functions.columns import first_name_where
+from touchline.functions.columns import first_name_where, row_total
 from touchline.functions.markup import find_elements
 from touchline.operators.history import division_teams
 from touchline.operators.pages import CAPTURE_ORDER
@@ -64,9 +64,9 @@ def match_slots(league_requests: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def every_slot(ranges: DataFrame) -> DataFrame:
-    """The rows of :func:`resolve_slots` with one for each slot of their range. One too great for an int is null."""
+    """The rows of :func:`resolve_slots` with one for each slot of their range."""
     counted = count_up(ranges.withColumn("slots", F.expr("last_slot - slot + 1")), "slots", "further")
-    return counted.withColumn("slot", F.expr("try_cast(slot + further AS INT)")).drop("last_slot", "further")
+    return counted.withColumn("slot", F.expr("slot + further")).drop("last_slot", "further")
 
 
 def resolve_slots(league_requests: DataFrame, weeks: DataFrame, match_pages: DataFrame) -> DataFrame:
@@ -103,6 +103,24 @@ def finished_weeks(league_requests: DataFrame, slots: DataFrame, ingested: DataF
     )
 
 
+def week_progress(slots: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Per request and week, how many of its ``slots`` got how far, and the goals and cards of the ``ingested`` matches."""
+    width = "last_slot - slot + 1"
+    by_status = [f"try_sum(if(status = '{name}', {width}, 0)) AS {name}" for name in ("no_week", "no_link", "no_page")]
+    requested = slots.groupBy("request_id", "matchweek").agg(
+        *map(F.expr, [f"try_sum({width}) AS slots", *by_status, "count_if(status = 'found') AS found"])
+    )
+    figures = {
+        "ingested": F.count("*"),
+        "goals": F.sum(F.expr("h_total_goals + v_total_goals")),
+        "cards": F.sum(row_total(STORED_COUNTERS)),
+    }
+    per_week = ingested.groupBy("request_id", F.col(WEEK).alias("matchweek"))
+    written = per_week.agg(*[value.alias(name) for name, value in figures.items()])
+    weeks = requested.join(written, ["request_id", "matchweek"], "left").fillna(0, list(figures))
+    return weeks.selectExpr(*requested.columns[:-1], "found - ingested AS rejected", *figures)
+
+
 def unconfirmed_captures(match_pages: DataFrame, results: DataFrame) -> DataFrame:
     """Captures that no results page lists under the division and week they were saved with."""
     listings = (

@@ -26,7 +26,7 @@ def validate_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the match ids on which the two history tables do not pair one to one."""
     tables = Tables(spark, data_dir)
-    return audits.unreconciled(tables["games"], tables["bonus"])
+    return audits.unreconciled(*tables.history())
 
 
 def match_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def team_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bonus_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which teams' played counts are inflated by matches that were ingested more than once."""
     tables = Tables(spark, data_dir)
-    return budget.overcount(tables["games"], tables["bonus"])
+    return budget.overcount(*tables.history())
 
 
 def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

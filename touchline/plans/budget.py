@@ -7,7 +7,7 @@ from touchline.domain import DIVISION, LEAGUE_SIZES, RULES_IN_FORCE
 from touchline.errors import RejectedInput
 from touchline.operators import allowances, budget, leagues, ledger, outlook, suggestions
 from touchline.operators.skew import lookup
-from touchline.plans.inputs import clean_matches, sized_matches_by_division, validated_requests
+from touchline.plans.inputs import bonuses_played, clean_matches, sized_matches_by_division, validated_requests
 from touchline.sources.schemas import given_rows
 from touchline.sources.tables import Tables
 
@@ -18,16 +18,18 @@ def remaining_bonuses(
     out_dir: str | None = None,
     rule_set: str = RULES_IN_FORCE,
     strict: bool = False,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Tell every requested team how many of each budgeted bonus it has left this season.
 
     A team that was never stored has its full allowance, and one that overspent has a negative count.
-    Requests without a name or a valid league size are written to ``invalid_requests`` in ``out_dir``.
+    Requests without a name or a valid league size are written to ``invalid_requests`` in ``out_dir``. The history
+    is that of ``history_dir``, if given. While a write to it is unfinished, the job refuses to answer.
     """
     tables = Tables(spark, data_dir)
     requests, invalid = validated_requests(tables["team_requests"], strict)
+    played = bonuses_played(Tables(spark, history_dir or data_dir))
     Tables.for_output(spark, out_dir).append(invalid_requests=invalid)
-    played = budget.bonuses_played(tables["games"], tables["bonus"])
     return budget.remaining(requests, played, tables["bonus_rules"], rule_set)
 
 
@@ -47,8 +49,9 @@ def team_remaining_bonuses(
     asked = {"league_id": league_id, "season_nb": season_nb, "team_name": team_name, "nb_players": nb_players}
     request = budget.valid_requests(given_rows(spark, "team_requests", asked))
     team_id = request.first()["team_id"]
-    own_games = tables["games"].where((F.col("h_teamid") == team_id) | (F.col("v_teamid") == team_id))
-    own_bonus = tables["bonus"].join(own_games.select("match_id").distinct(), "match_id", "semi")
+    games, bonus = tables.history()
+    own_games = games.where((F.col("h_teamid") == team_id) | (F.col("v_teamid") == team_id))
+    own_bonus = bonus.join(own_games.select("match_id").distinct(), "match_id", "semi")
     played = budget.bonuses_played(own_games, own_bonus)
     return budget.remaining(request, played, tables["bonus_rules"], rule_set).drop("request_id")
 
@@ -67,13 +70,13 @@ def allowance_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def team_match_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored matches of the requested teams from their own side, with the bonuses they played."""
     tables = Tables(spark, data_dir)
-    return budget.match_log(tables["team_requests"], tables["games"], tables["bonus"])
+    return budget.match_log(tables["team_requests"], *tables.history())
 
 
 def team_side_bonus_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every team's budgeted bonuses at home, away and overall."""
     tables = Tables(spark, data_dir)
-    return budget.side_sums(tables["games"], tables["bonus"])
+    return budget.side_sums(*tables.history(), bucketed=bool(tables.n_buckets))
 
 
 def team_name_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
@@ -93,7 +96,7 @@ def return_match_threats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every return match still to be played whether the opponent has a mirror left, and how many bonuses."""
     tables = Tables(spark, data_dir)
     sizes = leagues.division_sizes(tables["league_requests"])
-    return outlook.return_matches(tables["games"], tables["bonus"], sizes, tables["bonus_rules"])
+    return outlook.return_matches(*tables.history(), sizes, tables["bonus_rules"])
 
 
 def bonus_balance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def match_link_list(spark: SparkSession, data_dir: str, classes: PageClasses = D
 def matchweek_select(spark: SparkSession, data_dir: str, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
     """Resolve each requested week and match slot to its link, and show what still has to be captured."""
     tables = Tables(spark, data_dir)
-    slots = leagues.every_slot(requested_slots(tables["league_requests"], tables, classes))
+    ranges = requested_slots(tables["league_requests"], tables.pages("result_pages"), tables["match_pages"], classes)
+    slots = leagues.every_slot(ranges)
     return slots.select("request_id", "matchweek", "slot", "result_id", "game_link", "status")
 
 
@@ -99,7 +100,9 @@ def capture_context_audit(
 
 def export_page_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each match page as an HTML file that a browser can open, and return the folder's manifest."""
-    return page_folder.write_pages(Tables(spark, data_dir).pages(), Tables.for_output(spark, out_dir))
+    out = Tables.for_output(spark, out_dir)
+    page_folder.write_pages(Tables(spark, data_dir).pages(), out)
+    return page_folder.read_manifest(out)
 
 
 def import_page_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,15 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.domain import RULES_IN_FORCE
+from touchline.domain import DIVISION, RULES_IN_FORCE
 from touchline.errors import refuse_any
-from touchline.operators import allowances, budget
+from touchline.operators import allowances, budget, leagues
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
-from touchline.plans.ingestion import league_batch
-from touchline.plans.inputs import validated_captures, validated_requests
+from touchline.plans.ingestion import league_batch, slot_matches
+from touchline.plans.inputs import bonuses_played, requested_slots, validated_captures, validated_requests
 from touchline.session import run_together
-from touchline.sources import page_folder, settings, storage
+from touchline.sources import addresses, page_folder, settings, storage
+from touchline.sources.page_folder import MATCH_PAGES, RESULT_PAGES
 from touchline.sources.schemas import MATCH_COLUMNS, given_rows
 from touchline.sources.tables import Tables
 
@@ -42,6 +43,7 @@ def ingest_page_file(
     classes: PageClasses = DEFAULT_CLASSES,
 ) -> DataFrame:
     """Append the match of one saved HTML file to ``games`` and ``bonus``. An unusable file fails the run."""
+    addresses.for_tasks(spark, page_file)
     folder, name = posixpath.split(storage.absolute(spark, storage.existing(spark, page_file)))
     context = {"league_id": league_id, "season_nb": season_nb, "division": division, "game_season_nb": week}
     entry = page_folder.completed(given_rows(spark, "manifest", context | {"file_name": name}))
@@ -64,9 +66,8 @@ def ingest_one_league(
     classes: PageClasses = DEFAULT_CLASSES,
 ) -> DataFrame:
     """Ingest the given weeks of one division, by default all that were captured, as ``ingest_leagues`` does."""
-    request = {"request_id": 0, "league_id": league_id, "season_nb": season_nb, "division": division}
-    request |= {"nb_players": nb_players, "matchweeks": matchweeks}
-    return _ingest_requested(given_rows(spark, "league_requests", request), data_dir, out_dir, classes)
+    request = _league_request(spark, league_id, season_nb, division, nb_players, matchweeks)
+    return _ingest_requested(request, data_dir, out_dir, classes)
 
 
 def ingest_league_settings(
@@ -77,9 +78,62 @@ def ingest_league_settings(
     classes: PageClasses = DEFAULT_CLASSES,
 ) -> DataFrame:
     """Ingest the leagues that a settings file asks for, as ``ingest_leagues`` does."""
-    found = settings.read_settings(spark, settings_path)
-    refuse_any(found["invalid_settings"], "Invalid settings")
-    return _ingest_requested(found["league_requests"], data_dir, out_dir, classes)
+    return _ingest_requested(_league_settings(spark, settings_path), data_dir, out_dir, classes)
+
+
+def ingest_saved_league(
+    spark: SparkSession,
+    pages_dir: str,
+    league_id: str,
+    season_nb: int,
+    division: int,
+    nb_players: int,
+    matchweeks: list[int] | None = None,
+    out_dir: str | None = None,
+    classes: PageClasses = DEFAULT_CLASSES,
+    strict: bool = False,
+) -> DataFrame:
+    """Like ``ingest_saved_leagues``, for one division that is given as arguments, by default with all its saved weeks."""
+    request = _league_request(spark, league_id, season_nb, division, nb_players, matchweeks)
+    return _ingest_saved(request, pages_dir, out_dir, classes, strict).drop("request_id")
+
+
+def ingest_saved_leagues(
+    spark: SparkSession,
+    pages_dir: str,
+    settings_path: str,
+    out_dir: str | None = None,
+    classes: PageClasses = DEFAULT_CLASSES,
+    strict: bool = False,
+) -> DataFrame:
+    """Ingest the leagues that settings files ask for from a folder of saved results and match pages, with no table.
+
+    Slots are resolved as by ``ingest_leagues``, and only the files that they lead to are read. A listed page without a
+    file has no HTML, and is named in ``absent_files`` beside the other reports. Returns for each request and week how
+    many slots lack a results page, a link or a capture, how many were rejected and ingested, and the goals and cards of
+    those. A folder that cannot be read fails the run before anything is written.
+    """
+    return _ingest_saved(_league_settings(spark, settings_path), pages_dir, out_dir, classes, strict)
+
+
+def import_result_pages(spark: SparkSession, pages_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder's saved results pages, with their ordered links, into a ``result_pages`` table in ``out_dir``."""
+    entries = page_folder.read_manifest(Tables(spark, pages_dir), RESULT_PAGES)
+    pages = page_folder.open_pages(entries, pages_dir, RESULT_PAGES)
+    return Tables.for_output(spark, out_dir).create(result_pages=pages)[0]
+
+
+def ingest_leagues_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save results pages, match pages and league requests as plain files, and ingest the leagues from those alone."""
+    tables, saved = Tables(spark, data_dir), Tables(spark, storage.new_folder(spark, "files"))
+    no_teams = given_rows(spark, "team_requests")
+    run_together(
+        spark,
+        lambda: page_folder.write_pages(tables.pages(), saved),
+        lambda: page_folder.write_pages(tables.pages("result_pages"), saved, RESULT_PAGES),
+        lambda: settings.write_settings(tables["league_requests"], no_teams, f"{saved.folder}/settings"),
+    )
+    return ingest_saved_leagues(spark, saved.folder, f"{saved.folder}/settings", out_dir)
 
 
 def answer_from_files(
@@ -172,6 +226,37 @@ def _readable_rules(spark: SparkSession, rules_file: str, rule_set: str) -> Data
     return rules
 
 
+def _league_request(
+    spark: SparkSession, league_id: str, season_nb: int, division: int, nb_players: int, matchweeks: list[int] | None
+) -> DataFrame:
+    request = {"request_id": 0, "league_id": league_id, "season_nb": season_nb, "division": division}
+    return given_rows(spark, "league_requests", request | {"nb_players": nb_players, "matchweeks": matchweeks})
+
+
+def _league_settings(spark: SparkSession, settings_path: str) -> DataFrame:
+    found = settings.read_settings(spark, settings_path)
+    refuse_any(found["invalid_settings"], "Invalid settings")
+    return found["league_requests"]
+
+
+def _ingest_saved(
+    requests: DataFrame, pages_dir: str, out_dir: str | None, classes: PageClasses, strict: bool
+) -> DataFrame:
+    saved = Tables(requests.sparkSession, pages_dir)
+    results, captures = (page_folder.read_manifest(saved, kind) for kind in (RESULT_PAGES, MATCH_PAGES))
+    out = Tables.for_history(saved.spark, out_dir)
+
+    result_pages = page_folder.open_pages(results.join(requests, DIVISION, "semi"), pages_dir, RESULT_PAGES)
+    slots = storage.materialize(requested_slots(requests, result_pages, captures, classes))
+    match_pages = page_folder.open_pages(captures.join(slots, "capture_id", "semi"), pages_dir)
+    rows, reports = slot_matches(requests, slots, *validated_captures(match_pages, classes, strict))
+
+    absent = page_folder.absent_files(results, pages_dir, RESULT_PAGES)
+    absent = absent.union(page_folder.absent_files(captures, pages_dir, MATCH_PAGES))
+    out.append_matches(rows, absent_files=absent, **reports)
+    return leagues.week_progress(slots, rows)
+
+
 def _ingest_requested(requests: DataFrame, data_dir: str, out_dir: str | None, classes: PageClasses) -> DataFrame:
     out = Tables.for_history(requests.sparkSession, out_dir)
     rows, reports = league_batch(requests, Tables(requests.sparkSession, data_dir), classes, strict=False)
@@ -195,4 +280,4 @@ def _answer(
     captures, rejects = validated_captures(page_folder.read_pages(entries, pages_dir), classes)
     missing = entries.join(captures.select("capture_id").union(rejects.select("capture_id")), "capture_id", "anti")
     out.append_matches(captures, rejected_pages=rejects, missing_pages=missing, **reports)
-    return budget.remaining(requests, budget.bonuses_played(out["games"], out["bonus"]), rules)
+    return budget.remaining(requests, bonuses_played(out), rules)

@@ -65,9 +65,14 @@ def league_batch(
     requests: DataFrame, tables: Tables, classes: PageClasses, strict: bool
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The matches that league requests ask for, validated but not yet stored, and the reports that go with them."""
-    slots = materialize(requested_slots(requests, tables, classes))
-    captures, rejects = validated_captures(tables.pages(), classes, strict, only=slots)
+    slots = materialize(requested_slots(requests, tables.pages("result_pages"), tables["match_pages"], classes))
+    return slot_matches(requests, slots, *validated_captures(tables.pages(), classes, strict, only=slots))
 
+
+def slot_matches(
+    requests: DataFrame, slots: DataFrame, captures: DataFrame, rejects: DataFrame
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Like :func:`league_batch`, from the resolved slots and their accepted and rejected pages."""
     facts = captures.select("capture_id", *matches.FACTS)
     ingested = slots.select("request_id", "slot", "capture_id", *DIVISION, "matchweek").join(facts, "capture_id")
     rows = matches.with_history_columns(ingested.withColumnRenamed("matchweek", WEEK))

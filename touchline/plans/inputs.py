@@ -25,9 +25,14 @@ def results_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     return (materialize(results) if crowded else results), crowded
 
 
+def bonuses_played(tables: Tables) -> DataFrame:
+    """How often each team played each budgeted bonus in the folder's history."""
+    return budget.bonuses_played(*tables.history(), bucketed=bool(tables.n_buckets))
+
+
 def clean_matches(tables: Tables) -> DataFrame:
     """The matches that have exactly one distinct row in each history table."""
-    return history.clean_matches(tables["games"], tables["bonus"])
+    return history.clean_matches(*tables.history())
 
 
 def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
@@ -67,7 +72,9 @@ def validated_requests(team_requests: DataFrame, strict: bool = False) -> tuple[
     return budget.valid_requests(team_requests), invalid
 
 
-def requested_slots(league_requests: DataFrame, tables: Tables, classes: PageClasses) -> DataFrame:
-    """Every requested slot, resolved as far as the saved pages allow. Results pages are parsed once."""
-    weeks = materialize(leagues.week_pages(leagues.with_matchweek(tables.pages("result_pages"), classes)))
-    return leagues.resolve_slots(league_requests, weeks, tables["match_pages"])
+def requested_slots(
+    league_requests: DataFrame, result_pages: DataFrame, captures: DataFrame, classes: PageClasses
+) -> DataFrame:
+    """Every requested slot, resolved as far as the pages and the list of match ``captures`` allow, in one parse."""
+    weeks = materialize(leagues.week_pages(leagues.with_matchweek(result_pages, classes)))
+    return leagues.resolve_slots(league_requests, weeks, captures)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import FIXTURE, RULES_IN_FORCE
-from touchline.errors import SchemaMismatch, refuse_any
+from touchline.errors import SchemaMismatch, UnfinishedWrite, refuse_any
 from touchline.operators import audits, budget, matches, merging, schedules
 from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
+from touchline.plans.budget import remaining_bonuses
 from touchline.plans.ingestion import league_batch
-from touchline.plans.inputs import validated_captures, validated_requests
+from touchline.plans.inputs import bonuses_played, validated_captures, validated_requests
 from touchline.session import run_together
 from touchline.sources.schemas import BONUS_COLUMNS, SCHEMAS
-from touchline.sources.storage import materialize
+from touchline.sources.storage import existing, make_folder, materialize
 from touchline.sources.tables import HISTORY, Tables
 
 
@@ -80,12 +81,50 @@ def upsert_recaptured_matches(
     Only the files that hold those matches are written again, and a stop loses nothing. Captures of a match id
     that covers several fixtures go to ``ambiguous_captures``. Returns the merged ``games`` rows.
     """
+    history, replacements = _staged_upsert(spark, data_dir, history_dir, classes)
+    history.finish_write()
+    return merging.upsert_report(history["games"], history["bonus"], replacements)
+
+
+def _staged_upsert(
+    spark: SparkSession, data_dir: str, history_dir: str | None, classes: PageClasses
+) -> tuple[Tables, DataFrame]:
+    """The history with an upsert staged but none of its tables changed yet, and the matches that will come in."""
     history, captures, rejects = _history_and_pages(spark, data_dir, history_dir, classes)
     actions = materialize(merging.upsert_actions(captures, history["games"]))
     ambiguous = captures.join(actions.where("action = 'ambiguous'"), "match_id", "semi")
     replacements = actions.where("action != 'ambiguous'")
-    history.replace_matches(replacements, **_unreported(history, rejected_pages=rejects, ambiguous_captures=ambiguous))
-    return merging.upsert_report(history["games"], history["bonus"], replacements)
+    reports = _unreported(history, rejected_pages=rejects, ambiguous_captures=ambiguous)
+    history.stage_replacement(replacements, **reports)
+    return history, replacements
+
+
+def finish_history_write(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Complete an append or upsert that stopped, from what it had staged, and list the tables that this changed."""
+    changed = Tables(spark, existing(spark, history_dir)).finish_write()
+    return spark.createDataFrame([(name,) for name in changed], "table string")
+
+
+def answer_during_upsert(spark: SparkSession, data_dir: str, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+    """Rehearse asking for the remaining bonuses before, in the middle of, and after an upsert to a copy of the history.
+
+    The upsert is abandoned after its first change to ``games`` or ``bonus``, and later finished from what is on disk.
+    ``remaining_stopped`` is null where ``remaining_bonuses`` refused to answer from the half-written history.
+    """
+    history, _ = _staged_upsert(spark, data_dir, None, classes)
+
+    def answers(name: str, history_dir: str) -> DataFrame:
+        found = remaining_bonuses(spark, data_dir, history_dir=history_dir)
+        return found.select("request_id", "team_id", "bonus", F.col("remaining").alias(name))
+
+    before = answers("remaining_before", data_dir)
+    next((table for table in history.finishing_steps() if table in HISTORY), None)
+    try:
+        so_far = before.join(materialize(answers("remaining_stopped", history.folder)), before.columns[:3])
+    except UnfinishedWrite:
+        so_far = before.withColumn("remaining_stopped", F.lit(None).cast("bigint"))
+    finish_history_write(spark, history.folder)
+    return so_far.join(answers("remaining_after", history.folder), before.columns[:3])
 
 
 def repair_orphan_games(
@@ -127,13 +166,13 @@ def refresh_remaining_bonuses(
     def open_history() -> tuple[Tables, DataFrame]:
         history = _working_history(spark, data_dir, history_dir)
         # Written down now: in one plan, Spark would take two reads of the same folder for the same rows.
-        return history, materialize(budget.bonuses_played(history["games"], history["bonus"]))
+        return history, materialize(bonuses_played(history))
 
     (history, before), (rows, reports) = run_together(
         spark, open_history, lambda: league_batch(tables["league_requests"], tables, classes, strict)
     )
     history.append_matches(rows, invalid_requests=invalid, **reports)
-    after = budget.bonuses_played(history["games"], history["bonus"])
+    after = bonuses_played(history)
     return budget.remaining_before_and_after(requests, before, after, tables["bonus_rules"], rule_set)
 
 
@@ -167,6 +206,30 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out["games"].join(out["bonus"], "match_id")
 
 
+def bucket_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 0) -> DataFrame:
+    """Copy the history to a folder in which both tables are bucketed by match id, and stay so under every later write.
+
+    Jobs then pair the tables without shuffling either. A bucket is read by one task, so choose a number that leaves room
+    to grow (by default it is that of the shuffle partitions), and compact a history first in which one id has a large
+    share of the rows. Returns control totals per match id from the new tables.
+    """
+    source, buckets = Tables(spark, data_dir), buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = {name: source.checked_or_empty(name) for name in HISTORY}
+    out = Tables.for_bucketed_history(spark, out_dir, buckets)
+    out.append_together(**tables)
+    for name in HISTORY:
+        make_folder(spark, out.path(name))
+    return audits.match_totals(*out.history())
+
+
+def answer_from_bucketed_history(spark: SparkSession, data_dir: str, buckets: int = 0) -> DataFrame:
+    """Bucket a copy of the history, append the saved pages to it, and tell every requested team what it has left."""
+    folder = Tables.for_output(spark, None).folder
+    bucket_history(spark, data_dir, folder, buckets)
+    append_history(spark, data_dir, folder)
+    return remaining_bonuses(spark, data_dir, history_dir=folder)
+
+
 def rekey_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate the history to ``teams`` and ``matches`` tables whose keys hold the whole identity.
 

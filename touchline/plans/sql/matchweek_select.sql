@@ -1,4 +1,4 @@
-SELECT request_id, matchweek, slot, result_id, game_link,
+SELECT request_id, matchweek, slot::BIGINT AS slot, result_id, game_link,
     CASE
         WHEN result_id IS NULL THEN 'no_week'
         WHEN game_link IS NULL THEN 'no_link'

@@ -1,16 +1,7 @@
-WITH unambiguous AS (
-    SELECT match_id
-    FROM (SELECT * FROM games UNION ALL BY NAME SELECT * FROM captured_matches)
-    GROUP BY match_id
-    HAVING count(DISTINCT (league_id, season_nb, division, game_season_nb, h_teamid, v_teamid)) = 1
-), replacements AS (
-    SELECT *, if(match_id IN (SELECT match_id FROM games), 'updated', 'inserted') AS action
-    FROM captured_matches SEMI JOIN unambiguous USING (match_id)
-    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY captured_at DESC, capture_id DESC) = 1
-), merged_games AS (
-    SELECT *, 'kept' AS action FROM games ANTI JOIN replacements USING (match_id)
+WITH merged_games AS (
+    SELECT *, 'kept' AS action FROM games ANTI JOIN replacing_matches USING (match_id)
     UNION ALL BY NAME
-    SELECT * FROM replacements
+    SELECT * FROM replacing_matches
 ), merged_bonus AS (
     SELECT match_id, count(*) AS bonus_rows, sum(
         h_valise + h_ubereats + h_suarez + h_zahia + h_miroir
@@ -18,7 +9,11 @@ WITH unambiguous AS (
         + v_valise + v_ubereats + v_suarez + v_zahia + v_miroir
         + v_chapron + v_tonton + v_decat + v_5defenseurs + v_4defenseurs
     )::BIGINT AS cards
-    FROM (SELECT * FROM bonus ANTI JOIN replacements USING (match_id) UNION ALL BY NAME SELECT * FROM replacements)
+    FROM (
+        SELECT * FROM bonus ANTI JOIN replacing_matches USING (match_id)
+        UNION ALL BY NAME
+        SELECT * FROM replacing_matches
+    )
     GROUP BY ALL
 )
 SELECT

@@ -12,6 +12,7 @@ from touchline.operators import boards, budget, leagues, matches, pages
 from touchline.operators.allowances import with_allowances
 from touchline.operators.sides import OWN_COUNTERS, by_bonus, by_side
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
+from touchline.plans.inputs import bonuses_played
 from touchline.sources.schemas import BONUS_COLUMNS, GAMES_COLUMNS, SCHEMAS
 from touchline.sources.tables import HISTORY, Tables
 
@@ -140,9 +141,9 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 def games_bonus_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the history tables on match id, each distinct joined row once with the ``pairs`` it stands for."""
-    tables = Tables(spark, data_dir)
-    games = tables["games"].groupBy(GAMES_COLUMNS).agg(F.count("*").alias("games_rows"))
-    bonus = tables["bonus"].groupBy(BONUS_COLUMNS).agg(F.count("*").alias("bonus_rows"))
+    games, bonus = Tables(spark, data_dir).history()
+    games = games.groupBy(GAMES_COLUMNS).agg(F.count("*").alias("games_rows"))
+    bonus = bonus.groupBy(BONUS_COLUMNS).agg(F.count("*").alias("bonus_rows"))
     joined = games.join(bonus, "match_id").withColumn("pairs", F.col("games_rows") * F.col("bonus_rows"))
     return joined.drop("games_rows", "bonus_rows")
 
@@ -161,7 +162,7 @@ def side_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_bonus_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each team played each budgeted bonus, home and away, where it did at all."""
     tables = Tables(spark, data_dir)
-    played = budget.bonuses_played(tables["games"], tables["bonus"])
+    played = bonuses_played(tables)
     return by_bonus(played, ["team_id"], played="{bonus}").where("played != 0")
 
 
@@ -175,6 +176,6 @@ def allowance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowance_minus_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each validly requested team's remaining bonuses on one row, a column per bonus."""
     tables = Tables(spark, data_dir)
-    played = budget.bonuses_played(tables["games"], tables["bonus"])
+    played = bonuses_played(tables)
     accounts = budget.accounts(budget.valid_requests(tables["team_requests"]), played, tables["bonus_rules"])
     return accounts.selectExpr("request_id", "team_id", *[f"allowed_{b} - {b} AS {b}" for b in BUDGETED])

@@ -1,57 +1,76 @@
-"""A folder of loose HTML files, described by ``manifest.json``: a file, or a folder of files, with one object per line.
+"""A folder of loose HTML files, described by lists: files, or folders of files, with one JSON object per line.
 
-Each line has a capture's ``file_name``, relative to the folder, with its ``league_id``, ``season_nb``, ``division`` and
-``game_season_nb``. It may also have ``capture_id``, ``game_link`` and ``captured_at``. Executors open the files that
-the manifest names, so the pages are never listed and their HTML is never shuffled.
+``manifest.json`` lists match pages. Each line has a ``file_name``, relative to the folder, with its ``league_id``,
+``season_nb``, ``division`` and ``game_season_nb``. It may also have ``capture_id``, ``game_link`` and ``captured_at``.
+
+``results.json`` lists results pages likewise, without a week. Its ``game_links`` name a page's matches in order, each by
+its ``game_link``, or by its file if it has none. It may also have ``result_id`` and ``captured_at``.
+
+Executors open the files that the lists name, so the pages are never listed and their HTML is never shuffled.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, WEEK
 from touchline.errors import refuse_any
 from touchline.session import ship_with_tasks
-from touchline.sources import storage
+from touchline.sources import addresses, storage
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
 ship_with_tasks(__name__)
 
-MANIFEST = "manifest.json"
+
+@dataclass(frozen=True)
+class PageKind:
+    """Where pages of one kind are listed and saved, and what each line of their list must say."""
+
+    table: str
+    list_schema: str
+    list_file: str
+    subfolder: str
+    id_column: str
+    required: tuple[str, ...]
+
+
+MATCH_PAGES = PageKind("match_pages", "manifest", "manifest.json", "pages", "capture_id", (*DIVISION, WEEK))
+RESULT_PAGES = PageKind("result_pages", "results_manifest", "results.json", "results", "result_id", (*DIVISION,))
 
 # Files in one subfolder, and files that one task opens.
 FILES_PER_PART = 5_000
 
+_FILES_AT_A_TIME = 250
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_pages(pages: DataFrame, folder: Tables) -> DataFrame:
-    """Have the executors write one UTF-8 file per capture that has HTML, then write the manifest."""
-    spark = folder.spark
-    if any(storage.exists(spark, f"{folder.folder}/{name}") for name in (MANIFEST, "pages")):
+def write_pages(pages: DataFrame, folder: Tables, kind: PageKind = MATCH_PAGES) -> None:
+    """Have the executors write one UTF-8 file per capture that has HTML, then write the list of all captures."""
+    spark, root = folder.spark, addresses.for_tasks(folder.spark, folder.folder)
+    if any(storage.exists(spark, f"{folder.folder}/{name}") for name in (kind.list_file, kind.subfolder)):
         raise FileExistsError(f"{folder.folder} already holds saved pages")
-    root, columns = storage.qualified(spark, folder.folder), SCHEMAS["manifest"].names
-    subfolder = f"pmod(xxhash64(capture_id), {pages.count() // FILES_PER_PART + 1})"
-    file_name = F.expr(f"concat('pages/', {subfolder}, '/', capture_id, '.html')")
+    columns = SCHEMAS[kind.list_schema].names
+    part = f"pmod(xxhash64({kind.id_column}), {pages.count() // FILES_PER_PART + 1})"
+    file_name = F.expr(f"concat('{kind.subfolder}/', {part}, '/', {kind.id_column}, '.html')")
     entries = pages.withColumns({"file_name": file_name, "html": F.col("html").cast("binary")})
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(root)
+        files, base = root.open()
         for batch in batches:
             _save_batch(files, base, batch)
             yield batch.select(columns)
 
-    manifest = entries.mapInArrow(save, SCHEMAS["manifest"]).distinct()
-    manifest.write.option("timeZone", "UTC").json(f"{folder.folder}/{MANIFEST}", timestampFormat=_EXACT_TIME)
-    return read_manifest(folder)
+    listed = entries.mapInArrow(save, SCHEMAS[kind.list_schema]).distinct()
+    listed.write.option("timeZone", "UTC").json(f"{folder.folder}/{kind.list_file}", timestampFormat=_EXACT_TIME)
 
 
-def _save_batch(files: pyarrow.fs.FileSystem, base: str, batch: pa.RecordBatch) -> None:
+def _save_batch(files: FileSystem, base: str, batch: pa.RecordBatch) -> None:
     """A file gets its name only once it is whole, so a task may die, or a page come twice, without harm."""
     draft, made = f".draft-{uuid.uuid4().hex}", set()
     for page in batch.select(["file_name", "html"]).drop_null().to_pylist():
@@ -64,44 +83,82 @@ def _save_batch(files: pyarrow.fs.FileSystem, base: str, batch: pa.RecordBatch)
         files.move(f"{place}/{draft}", f"{base}/{page['file_name']}")
 
 
-def read_manifest(folder: Tables) -> DataFrame:
-    """Each distinct capture of a folder's manifest. A line that is unreadable or lacks a part fails the run."""
-    path = storage.existing(folder.spark, f"{folder.folder}/{MANIFEST}")
-    entries = storage.materialize(folder.spark.read.schema(SCHEMAS["manifest"]).json(path))
-    incomplete = " OR ".join(f"{name} IS NULL" for name in ("file_name", *DIVISION, WEEK))
-    refuse_any(entries.where(incomplete), f"A line of {path} lacks its file, division or week")
-    return completed(entries).dropDuplicates(["capture_id"])
+def read_manifest(folder: Tables, kind: PageKind = MATCH_PAGES) -> DataFrame:
+    """Each distinct capture of a folder's list.
+
+    The run fails if tasks cannot open the folder, the list is absent, or a line is unreadable or lacks a part.
+    """
+    spark = folder.spark
+    addresses.for_tasks(spark, folder.folder)
+    path = storage.existing(spark, f"{folder.folder}/{kind.list_file}")
+    reader = spark.read.schema(f"{SCHEMAS[kind.list_schema].toDDL()}, unreadable string")
+    entries = storage.materialize(reader.json(path, columnNameOfCorruptRecord="unreadable"))
+    incomplete = " OR ".join(f"{name} IS NULL" for name in ("file_name", *kind.required))
+    problems = entries.where(f"unreadable IS NOT NULL OR {incomplete}")
+    refuse_any(problems, f"A line of {path} is unreadable or lacks its file, division or week")
+    return completed(entries.drop("unreadable"), kind).dropDuplicates([kind.id_column])
+
+
+def completed(entries: DataFrame, kind: PageKind = MATCH_PAGES) -> DataFrame:
+    """Entries of a list with what they may leave out: an id and a link that follow from the file, and a time."""
+    defaults = {kind.id_column: F.xxhash64("file_name"), "game_link": "file_name", "captured_at": F.current_timestamp()}
+    return entries.withColumns({name: F.coalesce(name, defaults[name]) for name in defaults.keys() & entries.columns})
+
+
+def open_pages(entries: DataFrame, folder: str, kind: PageKind = MATCH_PAGES) -> DataFrame:
+    """The entries as rows of the kind's table. Where a file is absent, ``html`` is null."""
 
+    def contents(files: FileSystem, paths: list[str]) -> pa.Array:
+        return pa.array([_content(files, path) for path in paths], pa.binary())
 
-def completed(entries: DataFrame) -> DataFrame:
-    """Manifest entries with what they may leave out: an id and a link that follow from the file, and a time."""
-    defaults = {"capture_id": F.xxhash64("file_name"), "game_link": "file_name", "captured_at": F.current_timestamp()}
-    return entries.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+    loaded = _with_file_column(entries, folder, kind, "html", "binary", contents)
+    return loaded.withColumn("html", F.col("html").cast("string")).select(SCHEMAS[kind.table].names)
 
 
 def read_pages(entries: DataFrame, folder: str) -> DataFrame:
-    """The entries whose file exists and has bytes, with the schema of ``match_pages``."""
+    """The match pages whose file exists and has bytes."""
+    return open_pages(entries, folder).where("html != ''")
+
+
+def absent_files(entries: DataFrame, folder: str, kind: PageKind) -> DataFrame:
+    """The ``source`` table, ``page_id`` and ``file_name`` of the entries that have no file. No file is read."""
+
+    def presence(files: FileSystem, paths: list[str]) -> pa.Array:
+        return pa.array([info.is_file for info in files.get_file_info(paths)])
+
+    absent = _with_file_column(entries, folder, kind, "present", "boolean", presence).where("NOT present")
+    return absent.selectExpr(f"'{kind.table}' AS source", f"{kind.id_column} AS page_id", "file_name")
+
+
+def _with_file_column(
+    entries: DataFrame,
+    folder: str,
+    kind: PageKind,
+    name: str,
+    data_type: str,
+    look: Callable[[FileSystem, list[str]], pa.Array],
+) -> DataFrame:
+    """The entries with one more column, which tasks fill by having a ``look`` at the files."""
     spark = entries.sparkSession
-    root = storage.qualified(spark, folder)
+    root = addresses.for_tasks(spark, folder)
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(root)
-        for some in (batch.slice(first, 250) for batch in batches for first in range(0, batch.num_rows, 250)):
-            contents = [_content(files, f"{base}/{name}") for name in some["file_name"].to_pylist()]
-            yield some.append_column("html", pa.array(contents, pa.binary()))
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = root.open()
+        for batch in batches:
+            for some in (batch.slice(at, _FILES_AT_A_TIME) for at in range(0, batch.num_rows, _FILES_AT_A_TIME)):
+                yield some.append_column(name, look(files, [f"{base}/{file}" for file in some["file_name"].to_pylist()]))
 
-    # A manifest is tiny beside its pages, so its own size says nothing about how many tasks they need.
+    # A list is tiny beside its pages, so its own size says nothing about how many tasks they need.
     tasks = max(spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_PART)
-    schema = entries.selectExpr("*", "binary(NULL) AS html").schema
-    loaded = entries.repartition(tasks, "capture_id").mapInArrow(load, schema).where("length(html) > 0")
-    return loaded.withColumn("html", F.col("html").cast("string")).select(SCHEMAS["match_pages"].names)
+    schema = entries.withColumn(name, F.lit(None).cast(data_type)).schema
+    return entries.repartition(tasks, kind.id_column).mapInArrow(visit, schema)
 
 
-def _content(files: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+def _content(files: FileSystem, path: str) -> bytes | None:
     try:
         with files.open_input_stream(path) as stream:
             return stream.read()
-    except FileNotFoundError:
+    except (FileNotFoundError, NotADirectoryError):
         return None
 
 

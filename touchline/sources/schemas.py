@@ -67,6 +67,9 @@ SCHEMAS = {
     "bonus_rules": _schema(rule_set=TEXT, rules_json=TEXT),
     "fixture_list": _schema(entry_id=LONG, **_DIVISION, game_season_nb=LONG, h_team=TEXT, v_team=TEXT),
     "manifest": _schema(capture_id=LONG, **_MATCH_CONTEXT, file_name=TEXT, captured_at=TIME),
+    "results_manifest": _schema(
+        result_id=LONG, **_DIVISION, file_name=TEXT, game_links=ArrayType(TEXT), captured_at=TIME
+    ),
     "rejected_pages": _schema(**_PAGE, fault=TEXT, unknown_label=TEXT),
     "ingested_captures": _schema(capture_id=LONG, **_GAME, **_COUNTERS),
     "stored_id_filter": _schema(word=LONG, stored_bits=LONG, words=LONG),

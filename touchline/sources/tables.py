@@ -1,22 +1,27 @@
 """A folder of Parquet tables, each kept as ``<name>.parquet`` (a file or a folder of files).
 
-Any number of jobs may read a folder, but only one at a time may change the history in it.
+Only one job at a time may change the history in a folder. Any number may read it meanwhile: they get both of its tables
+as some finished write left them, or are refused with :class:`UnfinishedWrite`.
 """
 
 import logging
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.errors import InputError, SchemaMismatch
+from touchline.errors import InputError, SchemaMismatch, UnfinishedWrite
 from touchline.session import run_together
-from touchline.sources import storage
+from touchline.sources import buckets, storage
 from touchline.sources.schemas import SCHEMAS, no_rows
 
 HISTORY = ("games", "bonus")
 
+# The file that holds the number of buckets of a history that is bucketed by match id.
+BUCKETS_FILE = "_history_buckets"
+
 # Half of the least that Spark gives a task to read. With less per core, most cores get nothing.
 SMALL_SPLIT_BYTES = 2 * 2**20
 
@@ -29,6 +34,8 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    # The job that changes the history may also read it between its own steps.
+    is_writer: bool = False
 
     @classmethod
     def for_output(cls, spark: SparkSession, folder: str | None) -> "Tables":
@@ -41,16 +48,34 @@ class Tables:
     def for_history(cls, spark: SparkSession, folder: str | None) -> "Tables":
         """Like :meth:`for_output`, for a job that changes the history.
 
-        An append that was interrupted is finished first, and a stored table that is not sound fails at once.
+        A write that was interrupted is finished first, and a stored table that is not sound fails at once.
         """
-        out = cls.for_output(spark, folder)
-        out._finish_append()
+        out = replace(cls.for_output(spark, folder), is_writer=True)
+        out.finish_write()
         for name in filter(out.has, HISTORY):
             if storage.is_file(spark, out.path(name)):
                 raise InputError(f"{out.path(name)} is a single file; import_history makes a table that can grow")
             out.checked(name)
         return out
 
+    @classmethod
+    def for_bucketed_history(cls, spark: SparkSession, folder: str | None, n_buckets: int) -> "Tables":
+        """Like :meth:`for_history`, for a new history that this and every later write keeps bucketed by match id."""
+        out = cls.for_history(spark, folder)
+        if n_buckets < 1:
+            raise InputError("A history needs one bucket at least")
+        if any(map(out.has, HISTORY)) or out.n_buckets not in (None, n_buckets):
+            raise InputError(f"{out.folder} holds a history already")
+        if out.n_buckets is None:
+            storage.write_text(spark, f"{out.folder}/{BUCKETS_FILE}", str(n_buckets))
+        return cls(spark, out.folder, is_writer=True)
+
+    @cached_property
+    def n_buckets(self) -> int | None:
+        """Into how many buckets by match id the history is laid out, if it is."""
+        path = f"{self.folder}/{BUCKETS_FILE}"
+        return int(storage.read_text(self.spark, path)) if storage.exists(self.spark, path) else None
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -58,7 +83,19 @@ class Tables:
         return storage.exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.history(name)[0] if name in HISTORY else self._read(name)
+
+    def history(self, *names: str) -> list[DataFrame]:
+        """The history tables, by default both, as the last write left them. Nothing on disk is changed.
+
+        Their files are listed while no write is under way. If a later write replaces one before it has been read, the
+        reading job fails instead of mixing two states.
+        """
+        while True:
+            before = self._finished_writes()
+            tables = [self._read(name) for name in names or HISTORY]
+            if self._finished_writes() == before:
+                return tables
 
     def pages(self, name: str = "match_pages") -> DataFrame:
         """A table of pages, ready for parsing.
@@ -72,7 +109,11 @@ class Tables:
 
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing its stored schema with the declared one."""
-        declared, stored = self[name], dict(self.spark.read.parquet(self.path(name)).dtypes)
+        declared = self[name]
+        # A bucketed table without rows has no file that could tell a schema.
+        if self.n_buckets and not declared.inputFiles():
+            return declared
+        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
         problems = [
             f"{column} should be {wanted} but is {stored.get(column, 'missing')}"
             for column, wanted in declared.dtypes
@@ -83,16 +124,24 @@ class Tables:
         return declared
 
     def checked_or_empty(self, name: str) -> DataFrame:
-        """Like :meth:`checked`, but an absent table has no rows. An unreadable one still fails."""
+        """Like :meth:`checked`, but an absent table has no rows. An unreadable or half-written one still fails."""
+        if name in HISTORY:
+            self._finished_writes()
         return self.checked(name) if self.has(name) else no_rows(self.spark, SCHEMAS[name])
 
     def create(self, **tables: DataFrame) -> list[DataFrame]:
         """Write new tables, failing if one exists, and read them back."""
-        return self._write(tables, "errorifexists")
+        self._write_all(tables, self.folder)
+        return self._read_back(tables)
 
     def append(self, **tables: DataFrame) -> list[DataFrame]:
         """Add rows to tables, creating those that are absent, and read the whole tables back."""
-        return self._write(tables, "append")
+        if tables.keys() & HISTORY:
+            self.append_together(**tables)
+        else:
+            writes = [partial(rows.write.parquet, self.path(name), mode="append") for name, rows in tables.items()]
+            run_together(self.spark, *writes)
+        return self._read_back(tables)
 
     def append_together(self, **tables: DataFrame) -> None:
         """Add rows to tables that must agree with each other.
@@ -100,9 +149,9 @@ class Tables:
         Everything is staged before anything is moved in. A stop therefore either changes nothing or leaves files
         that the next job moves in, so the tables never lastingly disagree.
         """
-        self._finish_append()
-        self._versions("_appends").write_next(lambda staging: Tables(self.spark, staging).create(**tables))
-        self._finish_append()
+        self.finish_write()
+        self._versions("_appends").write_next(partial(self._write_all, tables))
+        self.finish_write()
 
     def append_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
         """Add matches, given with the columns of both history tables, to both, together with any ``reports``."""
@@ -111,36 +160,61 @@ class Tables:
     def append_once(self, name: str, rows: DataFrame, writer: str, batch: int) -> bool:
         """Add a writer's numbered batch to a table exactly once, however often this is called.
 
-        The batch is staged in full and its files are then moved in. Returns whether any were left to move.
+        The batch is staged in full and its files are then moved in. Returns whether any were left to move. A batch
+        that is in one history table counts as unfinished until it is in the other too.
         """
-        staged = self._versions(f"_batches/{writer}/{name}").write_once(batch, rows.write.parquet)
+        staged = self._versions(f"_batches/{writer}/{name}").write_once(batch, partial(self._write, name, rows))
         return storage.publish_files(self.spark, staged, self.path(name)) > 0
 
-    def replace_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
-        """Exchange all rows of the matches' ids, in both history tables, for the matches, and add any ``reports``.
+    def stage_replacement(self, matches: DataFrame, **reports: DataFrame) -> None:
+        """Prepare to exchange all rows of the matches' ids, in both history tables, for them, and to add ``reports``.
 
-        Only the files that hold one of those ids are written again. As in :meth:`append_together`, everything is staged
-        first. The new files are then moved in, and only after that the old ones out, to be kept beside the staged ones.
+        Only the files that hold one of those ids are written again. No table changes until the write is finished.
         """
 
         def without_matches(name: str, staging: str) -> DataFrame:
             if not self.has(name):
                 return no_rows(self.spark, SCHEMAS[name])
-            holders = self[name].select("match_id", "_metadata.file_name").join(matches, "match_id", "semi")
-            files = [unquote(file) for (file,) in holders.select("file_name").distinct().collect()]
+            reader = self.spark.read.schema(SCHEMAS[name])
+            holders = reader.parquet(self.path(name)).select("match_id", "_metadata.file_name")
+            touched = holders.join(matches, "match_id", "semi").select("file_name").distinct()
+            files = [unquote(file) for (file,) in touched.collect()]
             storage.write_text(self.spark, f"{staging}/{name}.superseded", "\n".join(files))
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*[f"{self.path(name)}/{file}" for file in files])
-            return rows.join(matches, "match_id", "anti")
+            return reader.parquet(*[f"{self.path(name)}/{file}" for file in files]).join(matches, "match_id", "anti")
 
         def stage(staging: str) -> None:
             merged = {
                 name: without_matches(name, staging).union(matches.select(SCHEMAS[name].names)) for name in HISTORY
             }
-            Tables(self.spark, staging).create(**merged, **reports)
+            self._write_all(merged | reports, staging)
 
-        self._finish_append()
+        self.finish_write()
         self._versions("_appends").write_next(stage)
-        self._finish_append()
+
+    def replace_matches(self, matches: DataFrame, **reports: DataFrame) -> None:
+        """:meth:`stage_replacement`, carried through."""
+        self.stage_replacement(matches, **reports)
+        self.finish_write()
+
+    def finishing_steps(self) -> Iterator[str]:
+        """Carry out what is left of the last staged write, yielding the name of a table after each change to it.
+
+        New files are moved in, and only after that the old ones out, to be kept beside the staged ones.
+        """
+        staged = self._versions("_appends").latest()
+        if staged is None:
+            return
+        for table in storage.list_names(self.spark, staged, "*.parquet"):
+            if storage.publish_files(self.spark, f"{staged}/{table}", f"{self.folder}/{table}"):
+                yield table.removesuffix(".parquet")
+        for name in HISTORY:
+            if files := self._superseded(staged, name):
+                storage.retire_files(self.spark, self.path(name), files, f"{staged}/superseded/{name}")
+                yield name
+
+    def finish_write(self) -> list[str]:
+        """Take all :meth:`finishing_steps`, and name the tables that they changed."""
+        return list(dict.fromkeys(self.finishing_steps()))
 
     def unreported(self, name: str, captures: DataFrame) -> DataFrame:
         """Those of the captures that the report ``name`` does not hold yet."""
@@ -151,19 +225,49 @@ class Tables:
     def _versions(self, subfolder: str) -> storage.Versions:
         return storage.Versions(self.spark, f"{self.folder}/{subfolder}")
 
-    def _finish_append(self) -> None:
-        staged = self._versions("_appends").latest()
-        if staged is None:
-            return
-        for table in storage.list_names(self.spark, staged, "*.parquet"):
-            storage.publish_files(self.spark, f"{staged}/{table}", self.path(table.removesuffix(".parquet")))
-        for listing in storage.list_names(self.spark, staged, "*.superseded"):
-            name, files = listing.removesuffix(".superseded"), storage.read_text(self.spark, f"{staged}/{listing}")
-            storage.retire_files(self.spark, self.path(name), files.splitlines(), f"{staged}/superseded/{name}")
+    def _superseded(self, staged: str, name: str) -> list[str]:
+        """The files that a staged write replaces and that are still in the table."""
+        listing = f"{staged}/{name}.superseded"
+        files = storage.read_text(self.spark, listing).splitlines() if storage.exists(self.spark, listing) else []
+        # They are moved out in order, so the last tells whether any is left.
+        return files if files and storage.exists(self.spark, f"{self.path(name)}/{files[-1]}") else []
 
-    def _write(self, tables: dict[str, DataFrame], mode: str) -> list[DataFrame]:
-        def write(path: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(path, mode=mode)
-            return self.spark.read.schema(rows.schema).parquet(path)
+    def _finished_writes(self) -> list[str | None]:
+        """What identifies the last write of each writer, after making sure that the history has all of each."""
+        if self.is_writer:
+            return []
 
-        return run_together(self.spark, *[partial(write, self.path(name), rows) for name, rows in tables.items()])
+        def is_waiting(folder: str) -> bool:
+            return any(storage.list_names(self.spark, folder, "part-*"))
+
+        staged = self._versions("_appends").latest()
+        if staged and any(is_waiting(f"{staged}/{name}.parquet") or self._superseded(staged, name) for name in HISTORY):
+            raise UnfinishedWrite(f"A write to {self.folder} is unfinished; if it has stopped, run finish_history_write")
+        writes = [staged]
+        for writer in storage.list_names(self.spark, f"{self.folder}/_batches", "*"):
+            last = [next(self._versions(f"_batches/{writer}/{name}").newest_first(), (-1, None)) for name in HISTORY]
+            if last[0][0] != last[1][0] or any(path and is_waiting(path) for _, path in last):
+                raise UnfinishedWrite(f"A write to {self.folder} is unfinished; if it has stopped, resume {writer}")
+            writes.append(last[0][1])
+        return writes
+
+    def _read(self, name: str) -> DataFrame:
+        if name in HISTORY and self.n_buckets:
+            path = storage.existing(self.spark, self.path(name))
+            return buckets.read_bucketed(self.spark, path, SCHEMAS[name].toDDL(), ["match_id"], self.n_buckets)
+        return self.spark.read.schema(SCHEMAS[name]).option("ignoreMissingFiles", False).parquet(self.path(name))
+
+    def _read_back(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        return [self.spark.read.schema(rows.schema).parquet(self.path(name)) for name, rows in tables.items()]
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        """Write rows to a new path, laid out as the table ``name`` of this folder is."""
+        if name in HISTORY and self.n_buckets:
+            layout = ["match_id"], self.n_buckets
+            buckets.write_bucketed(buckets.gathered(rows, *layout), path, *layout)
+        else:
+            rows.write.parquet(path)
+
+    def _write_all(self, tables: dict[str, DataFrame], folder: str) -> None:
+        writes = [partial(self._write, name, rows, f"{folder}/{name}.parquet") for name, rows in tables.items()]
+        run_together(self.spark, *writes)
