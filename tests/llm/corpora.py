@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     "row found more score features prediction rating fingerprint component_id version spans task block part "
-    "vector address payload host vote rendered toxic fold a.b"
+    "vector address payload host vote rendered toxic fold a.b words word slot position piece id digest cell shard "
+    "cluster distance changes group section other form"
 ).split()
 
 

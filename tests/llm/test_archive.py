@@ -102,3 +102,10 @@ def test_no_pages_and_no_overwriting(spark, tmp_path):
     assert rows(archived_pages(spark, str(tmp_path), f"{tmp_path}/out")) == []
     with pytest.raises(InputError, match="exists already"):
         archived_pages(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_an_address_that_tasks_cannot_open_is_refused_before_any_runs(spark):
+    with pytest.raises(InputError, match="Unsupported address"):
+        warc.write_warc(spark.range(1), "ftp://made-up.test/warc")
+    with pytest.raises(InputError, match="Unsupported address"):
+        warc.read_warc(spark, "ftp://made-up.test/warc")

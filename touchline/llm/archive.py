@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm.staging import PARQUET_OPTIONS, read_bucketed, shuffle_partitions, stage, write_bucketed
+from touchline.llm.staging import PARQUET_OPTIONS, shuffle_partitions, stage, write_wide_bucketed
 from touchline.llm.warc import RECORD, base32, header_field
 from touchline.operators.skew import lookup
 from touchline.sources import storage
+from touchline.sources.buckets import read_bucketed
 
 _HEADERS = "warc_header binary, http_header binary, address string, is_first_use boolean"
 _PAYLOADS = "address string, uses long, payload binary"
@@ -188,6 +189,6 @@ def _store(headers: DataFrame, rows: DataFrame, folder: str) -> None:
         .groupBy(F.sha2("payload", 256).alias("address"))
         .agg(F.count("*").alias("uses"), F.first("payload").alias("payload"))
     )
-    write_bucketed(payloads, f"{folder}/payloads", ["address"], buckets)
+    write_wide_bucketed(payloads, f"{folder}/payloads", ["address"], buckets)
     headers.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/headers")
     storage.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps({"buckets": buckets}))

@@ -15,17 +15,21 @@ SLICE_BYTES = 2 * 2**20
 _WHITE_SPACE = re.compile(rb"\s")
 
 
-def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of consecutive texts with at most ``max_bytes`` each. A longer text is a run by itself."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(texts):
+def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of consecutive things whose sizes add up to ``limit`` at most. A larger thing is a run by itself."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield slice(start, stop)
         start = stop
 
 
+def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of consecutive texts with at most ``max_bytes`` each. A longer text is a run by itself."""
+    return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column is of bounded size."""
     return (batch[bounds] for batch in batches for bounds in slice_bounds(batch["text"], max_bytes))

@@ -1,12 +1,12 @@
 """Intermediate tables between the steps of an operator."""
 
-import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import changed_settings
-from touchline.sources.storage import absolute, intermediate, materialize
+from touchline.sources.buckets import read_bucketed, write_bucketed
+from touchline.sources.storage import intermediate, materialize
 
 # Rows may hold megabytes each, so the writer looks at its page size after every row instead of every hundred.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
@@ -27,36 +27,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stage_bucketed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Like :func:`stage`, for wide rows that are joined on ``keys`` more than once. They are shuffled only here."""
+def stage_bucketed(rows: DataFrame, keys: list[str], shuffle: bool = True) -> DataFrame:
+    """Like :func:`stage`, for wide rows that later joins on ``keys`` are to leave where they lie.
+
+    Rows so large that each is worth a file need no ``shuffle`` even here.
+    """
     spark = rows.sparkSession
     buckets = shuffle_partitions(spark)
 
     def write(path: str) -> DataFrame:
-        write_bucketed(rows.repartition(buckets, *keys), path, keys, buckets)
+        write_wide_bucketed(rows.repartition(buckets, *keys) if shuffle else rows, path, keys, buckets)
         return read_bucketed(spark, path, rows.schema.toNullable().toDDL(), keys, buckets)
 
     return intermediate(spark, write)
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Write Parquet files by bucket. That takes a catalog entry, which is external and dropped at once."""
-    spark, table = rows.sparkSession, _table_name()
-    with freeing_shuffles(spark):
-        writer = rows.write.format("parquet").options(**PARQUET_OPTIONS).bucketBy(buckets, keys)
-        writer.saveAsTable(table, path=absolute(spark, path))
-    spark.sql(f"DROP TABLE {table}")
-
-
-def read_bucketed(spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int) -> DataFrame:
-    """What :func:`write_bucketed` wrote, known to Spark as bucketed, so that a join on the keys reads it in place."""
-    table, location = _table_name(), absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
-    spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION '{location}'")
-    rows = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return rows
-
-
-def _table_name() -> str:
-    return f"bucketed_{uuid.uuid4().hex}"
+def write_wide_bucketed(rows: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write a bucketed folder with the settings of :func:`stage`."""
+    with freeing_shuffles(rows.sparkSession):
+        write_bucketed(rows, path, keys, buckets, **PARQUET_OPTIONS)

@@ -15,13 +15,13 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
 from touchline.llm.staging import stage
 from touchline.sources import storage
+from touchline.sources.addresses import Address, for_tasks
 
 RECORD = ["warc_header", "http_header", "payload"]
 BLANK_LINE = b"\r\n\r\n"
@@ -55,15 +55,15 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
     a task that runs again gives it the same name. No records give an empty folder.
     """
     spark = records.sparkSession
+    address = for_tasks(spark, folder)
     if storage.exists(spark, folder):
         raise InputError(f"{folder} exists already")
     storage.make_folder(spark, folder)
-    address = storage.qualified(spark, folder).rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        files, place = FileSystem.from_uri(address)
+        files, place = address.open()
         name, draft, written = f"part-{first['task'][0].as_py():05d}.warc.gz", f"{place}/.{uuid.uuid4().hex}", 0
         with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as out:
             for batch in chain([first], batches):
@@ -71,7 +71,7 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
                     out.write(zlib.compress(b"".join([*parts, BLANK_LINE]), compression_level, _GZIP_FRAMING))
                 written += batch.num_rows
         files.move(draft, f"{place}/{name}")
-        yield pa.record_batch({"path": [f"{address}/{name}"], "n_records": [written]})
+        yield pa.record_batch({"path": [f"{address.uri}/{name}"], "n_records": [written]})
 
     parts = [F.coalesce(column, F.lit(b"")).alias(column) for column in RECORD]
     rows = records.select(*parts, F.spark_partition_id().alias("task"))
@@ -80,11 +80,12 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files in a folder. A damaged or cut-off file fails the job."""
+    options = for_tasks(spark, folder).options
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with _opened(path) as stream:
+            with _opened(Address(path, options)) as stream:
                 for record in _records(stream, path):
                     held.append(record)
                     size += sum(map(len, record))
@@ -99,8 +100,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @contextmanager
-def _opened(address: str) -> Iterator[BinaryIO]:
-    files, place = FileSystem.from_uri(address)
+def _opened(address: Address) -> Iterator[BinaryIO]:
+    files, place = address.open()
     with io.BufferedReader(files.open_input_stream(place, compression=None), _BATCH_BYTES) as stream:
         yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
