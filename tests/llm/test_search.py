@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.compare import assert_same, duck, rows
+from tests.compare import assert_same, duck, final_plan, rows
 from tests.llm.corpora import frame, with_clashing_columns
 from touchline.llm import search
 from touchline.llm.definitions import NEAREST_EMBEDDINGS_SQL
@@ -12,23 +13,67 @@ from touchline.llm.queries import nearest_embeddings
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
-def search_all(spark, embeddings: list[tuple], scale: int, **options) -> list[tuple]:
+def search_all(spark, embeddings: list[tuple], scale: int, shard_numbers: int = 2**20, **options) -> list[tuple]:
     vectors = search.quantize(with_clashing_columns(frame(spark, embeddings, EMBEDDINGS)), scale)
-    return rows(search.PivotTable.build(vectors).search(vectors.withColumnRenamed("vec_id", "query_id"), **options))
+    index = search.PivotTable.build(vectors, shard_numbers=shard_numbers)
+    return rows(index.search(vectors.withColumnRenamed("vec_id", "query_id"), **options))
+
+
+def brute_force(vectors: list[list[int]], queries: range, k: int) -> list[tuple]:
+    expected = []
+    for query in queries:
+        scores = [sum(x * y for x, y in zip(vectors[query], other)) for other in vectors]
+        best = sorted((other for other in range(len(vectors)) if other != query), key=lambda other: -scores[other])[:k]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    return expected
 
 
 def test_sample_is_as_defined(spark, samples):
     assert_same(nearest_embeddings(spark, str(samples / "sf0.1")), duck(samples / "sf0.1", NEAREST_EMBEDDINGS_SQL))
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_numbers": 4_000, "query_numbers": 6_000}])
-def test_many_ties_and_lengths_match_brute_force(spark, options):
-    vectors = np.random.default_rng(1).integers(-4, 5, (300, 3))
-    expected = []
-    for query, scores in enumerate((vectors @ vectors.T).tolist()):
-        best = sorted((other for other in range(300) if other != query), key=lambda other: -scores[other])[:4]
-        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
-    assert search_all(spark, list(enumerate(vectors.tolist())), 1, k=4, **options) == expected
+@pytest.mark.parametrize("options", [{}, {"shard_numbers": 400, "query_numbers": 600}])
+def test_many_ties_copies_and_lengths_match_brute_force(spark, options):
+    vectors = np.random.default_rng(1).integers(-4, 5, (300, 3)).tolist() + [[3, 3, 3]] * 150
+    assert search_all(spark, list(enumerate(vectors)), 1, k=4, **options) == brute_force(vectors, range(450), 4)
+
+
+def test_clustered_queries_skip_most_shards_and_the_shards_are_not_shuffled(spark):
+    draw = np.random.default_rng(3)
+    vectors = (np.repeat(draw.integers(-500, 500, (25, 24)), 120, axis=0) + draw.integers(-30, 30, (3_000, 24))).tolist()
+    table = search.quantize(frame(spark, list(enumerate(vectors)), EMBEDDINGS), 1)
+    index = search.PivotTable.build(table, shard_numbers=4_000)
+    queries = table.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    found, visits = index.search(queries), rows(index.visits(queries), "scored")
+    assert rows(found) == brute_force(vectors, range(0, 3_000, 50), 10)
+    assert len(visits) < 0.1 * 60 * index.shards.count() and sum(n for (n,) in visits) < 0.1 * 60 * 3_000
+    assert "Bucketed: true" in final_plan(found)
+
+
+def test_very_long_vectors_take_part(spark, tmp_path):
+    embeddings = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e6, 0.0]), (100, [1.5e6, 0.0])]
+    frame(spark, embeddings, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert [(*row[:3], row[3] // 2**19) for row in rows(nearest_embeddings(spark, str(tmp_path)))] == [
+        (0, 1, 2, 4_000_000),
+        (0, 2, 100, 3_000_000),
+        (0, 3, 1, 1),
+        (100, 1, 2, 6 * 10**12),
+        (100, 2, 0, 3_000_000),
+        (100, 3, 1, 1_500_000),
+    ]
+
+
+def test_only_a_returned_score_has_to_fit_a_long(spark):
+    vectors = [[2**100, 2**100, 3], [2**100, -(2**100), 5], [-(2**120), 0, 1], [0, 0, 2]]
+    embeddings = [(number, list(map(float, vector))) for number, vector in enumerate(vectors)]
+    assert search_all(spark, embeddings, 1, k=1) == brute_force(vectors, range(4), 1)
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        search_all(spark, embeddings, 1, k=2)
+
+
+def test_very_wide_vectors_beside_narrow_ones(spark):
+    vectors = [[1] * 300_000, [2] * 200_000, *[[number % 7 - 3, 1] for number in range(40)]]
+    assert search_all(spark, list(enumerate(vectors)), 1, k=2) == brute_force(vectors, range(42), 2)
 
 
 def test_bounds_hold_and_spare_most_clustered_vectors():
@@ -43,7 +88,7 @@ def test_bounds_hold_and_spare_most_clustered_vectors():
 
 
 def test_odd_vectors(spark):
-    unusable = [(10, None), (11, [1.0, None]), (12, [math.nan]), (13, [math.inf]), (14, [3e38]), (None, [9.0])]
+    unusable = [(10, None), (11, [1.0, None]), (12, [math.nan]), (13, [math.inf]), (14, [-math.inf]), (None, [9.0])]
     usable = [(1, [0.75, -0.25]), (2, [1.0]), (2, [1.0]), (2, [5.0]), (3, [])]
     assert search_all(spark, unusable + usable, 2) == [
         (1, 1, 2, 2),

@@ -4,103 +4,182 @@ By the triangle inequality, a query and a vector are at least as far apart as th
 The greatest such difference over all pivots bounds their distance from below, and so their inner product from above.
 Vectors are scored in the order of that bound, and the search stops when no bound left can reach the k-th score.
 
+The table is laid out in *cells*, each of the vectors nearest to one centre, and a cell in *shards* that fit a task. The
+ranges of a cell's distances bound all its vectors at once. A query first gets a k-th score from its most promising
+shard, and then travels only to the cells whose bound reaches that. The shards themselves never move.
+
 How much that saves depends on the data: much for clustered vectors, little for noise in many dimensions.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from touchline.llm.staging import shuffle_partitions, stage, stage_bucketed
+from touchline.llm.vectors import LONG_RANGE, exact_products, floored, magnitude, matrix
+from touchline.sources.storage import release
 
-from touchline.llm.staging import shuffle_partitions, stage
+# Components and distances in a shard, and components in the block of queries that meets it at a time.
+SHARD_NUMBERS = 2**21
+QUERY_NUMBERS = 2**18
 
-# With no greater squared length, products and squared distances fit a long.
-MAX_SQUARED_LENGTH = 2.0**60
+# Any point can be a centre or a pivot. They are taken from so many components, and from no vector of a greater size.
+MAX_CENTRE_WIDTH = 2_048
+_MAX_CENTRE_MAGNITUDE = 1e100
 
-# Components and distances of indexed vectors, and of queries, that one task holds.
-SHARD_NUMBERS = 2**22
-QUERY_NUMBERS = 2**20
+# Far more than the relative rounding error of a distance.
+_ROUNDING = 1e-9
 
-# In a smaller shard the k-th score stays too low to rule anything out.
-MIN_SHARD_VECTORS = 2_048
+# Vectors share a cell only if their widths have as many binary digits, so none is padded to more than twice its own.
+_WIDTH_CLASSES = 32
 
-# Far more than the rounding error of a distance, relative to the distances that it is computed from.
-_ROUNDING = 1e-12
+_SHARDS = "shard int, cell int, vec_ids binary, vectors binary, distances binary, low array<double>, high array<double>"
+_VISITS = "query_id long, shard int, scored long, best array<struct<vec_id long, score long, overflow int>>"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """Each ``vec_id`` with its ``embedding`` as a ``vector`` of the integers floor(scale * x).
+    """Each ``vec_id`` with its ``embedding`` as a ``vector`` of the whole numbers floor(scale * x), however great.
 
-    A row takes no part if its id, its vector or a component is null, a component is not finite, or the vector is so
-    long that products would overflow. Of rows that share an id, the least vector counts.
+    A row takes no part if its id, its vector or one of those numbers is null, or one is not finite. Of rows that share
+    an id, the least vector counts. Other columns are ignored, and no rows give no rows.
     """
-    scaled = embeddings.select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double") * scale).alias("vector")
-    )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.col("vec_id").isNotNull() & (squared_length <= MAX_SQUARED_LENGTH))
-    return usable.groupBy("vec_id").agg(F.min(F.transform("vector", lambda x: F.floor(x))).alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), floored("embedding", scale).alias("vector"))
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).dropna()
+
+
+class _Cells(NamedTuple):
+    """Each cell's number, size and range of distances: to the pivots, which are the first centres, and last to its own."""
+
+    centres: np.ndarray
+    numbers: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @property
+    def pivots(self) -> np.ndarray:
+        return self.centres[: self.low.shape[1] - 1]
+
+    def most_promising(self, query: np.ndarray, k: int) -> np.ndarray:
+        """The cell whose centre scores best, of those that can give a k-th score if there are any."""
+        return self.numbers[np.lexsort([self._centre_scores(query), self.sizes > k])[-1:]]
+
+    def reaching(self, query: np.ndarray, floor: int | None) -> np.ndarray:
+        """The cells in which a vector may score ``floor`` or more, by the pivots and by the ball around the centre."""
+        own, longest, radius = _distances(query[None], self.pivots)[:, 0], self.high[:, 0], self.high[:, -1]
+        apart = (np.maximum(self.low[:, :-1] - own, own - self.high[:, :-1]) - 2 * _ROUNDING * own).max(1, initial=0)
+        in_ball = self._centre_scores(query) + own[0] * (radius + 2 * _ROUNDING * (longest + radius))
+        bounds = np.minimum(_score_bound(own[0], longest, apart), np.where(np.isfinite(in_ball), in_ball, np.inf))
+        return self.numbers if floor is None else self.numbers[bounds >= floor]
+
+    def _centre_scores(self, query: np.ndarray) -> np.ndarray:
+        width = min(len(query), self.centres.shape[1])
+        return (self.centres[:, :width] @ query[:width])[self.numbers // _WIDTH_CLASSES]
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """Integer vectors with their distances to the pivots. A vector shorter than another counts as ending in zeros."""
+    """Vectors of whole numbers with their distances to the pivots. One shorter than another counts as ending in zeros.
 
-    rows: DataFrame
-    pivots: np.ndarray
+    ``directory`` says which shards each cell has, and ``cells`` where it lies. The sample bounds the size of both.
+    """
+
+    shards: DataFrame
+    directory: DataFrame
+    cells: Broadcast
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 2_048) -> "PivotTable":
-        """Index all vectors. The pivots are vectors that lie far apart, from a sample of at most ``sample_rows``."""
-        sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"])
-        pivots = np.zeros((1, sample.shape[1]), np.int64)
-        nearest = _distances(sample, pivots)[:, 0]
-        while len(pivots) < n_pivots and nearest.any():
-            pivots = np.vstack([pivots, sample[nearest.argmax()]])
-            nearest = np.minimum(nearest, _distances(sample, pivots[-1:])[:, 0])
-        return cls(stage(vectors.select("vec_id", "vector", _to_pivots("vector", pivots))), pivots)
+    def build(
+        cls, vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 2_048, shard_numbers: int = SHARD_NUMBERS
+    ) -> "PivotTable":
+        """Index all rows of :func:`quantize`. No rows give an index in which nothing is found.
+
+        The centres are the origin and vectors that lie far apart in a sample of at most ``sample_rows``: the pivots, and
+        further ones up to one for each shard's worth of vectors. A crowded cell, even of copies, just gets more shards.
+        """
+        spark, numbers = vectors.sparkSession, F.sum(F.size("vector") + n_pivots)
+        n_centres = max(n_pivots, (vectors.agg(numbers).first()[0] or 0) // shard_numbers)
+        sample = vectors.select("vec_id", F.slice("vector", 1, MAX_CENTRE_WIDTH)).orderBy(F.xxhash64("vec_id"))
+        centres = _far_apart(matrix(sample.limit(sample_rows).toArrow()[1]), n_centres)
+        sent, n_pivots = spark.sparkContext.broadcast(centres), min(max(1, n_pivots), len(centres))
+
+        placed = stage(vectors.select("vec_id", "vector", _cell_of("vector", sent).alias("cell")))
+        sized = placed.groupBy("cell").agg(F.count("*").alias("size"), F.ceil(numbers / shard_numbers).alias("n_shards"))
+        sized = sized.toArrow().sort_by("cell")
+        first_shards = pc.subtract(pc.cumulative_sum(sized["n_shards"]), sized["n_shards"])
+        directory = F.broadcast(spark.createDataFrame(sized.append_column("first_shard", first_shards)))
+
+        dealt = placed.join(directory, "cell").select(_one_shard("vec_id").alias("shard"), *placed.columns)
+        packed = _by_shard(dealt).groupBy("shard").applyInArrow(lambda rows: _pack(rows, sent.value, n_pivots), _SHARDS)
+        shards = stage_bucketed(packed, ["shard"], shuffle=False)
+        release(placed)
+
+        ends = shards.selectExpr("cell", "posexplode(arrays_zip(low, high))").groupBy("cell", "pos")
+        ends = ends.agg(F.min("col.low"), F.max("col.high")).toArrow().sort_by([("cell", "ascending"), ("pos", "ascending")])
+        low, high = (column.to_numpy().reshape(-1, n_pivots + 1) for column in ends.columns[2:])
+        cells = centres, sized["cell"].to_numpy(), sized["size"].to_numpy(), low, high
+        return cls(shards, directory, spark.sparkContext.broadcast(cells))
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        skip_own_id: bool = True,
-        shard_numbers: int = SHARD_NUMBERS,
-        query_numbers: int = QUERY_NUMBERS,
+        self, queries: DataFrame, k: int = 10, skip_own_id: bool = True, query_numbers: int = QUERY_NUMBERS
     ) -> DataFrame:
-        """For each distinct ``query_id`` and its ``vector``, the ``k`` best ``vec_id`` with ``rank`` and ``score``.
+        """For each ``query_id`` and its ``vector`` of whole numbers, the ``k`` best ``vec_id`` with ``rank`` and ``score``.
 
-        Ties go to the lesser id, a query with fewer candidates gets all, and one with a null gets none. Every block of
-        queries meets every shard of the table in a task of bounded size, which passes on its own k best for each.
+        Ties go to the lesser id, and a query with fewer candidates gets all. A query with a null or a component that is
+        not finite gets none, and of rows that share an id the least vector counts. Vectors may be of any length and
+        width: scores are exact, and the job fails only if one that it should return does not fit a long. Other columns
+        are ignored, and no queries give no rows.
         """
-        queries = queries.select(F.col("query_id").cast("long"), "vector").dropna()
-        queries = stage(queries.select("*", _to_pivots("vector", self.pivots)))
-        numbers = F.sum(F.size("vector") + len(self.pivots))
-        n_vectors, indexed = self.rows.agg(F.count("*"), numbers).first()
-        blocks = max(1, math.ceil((queries.agg(numbers).first()[0] or 0) / query_numbers))
-        busy = min(math.ceil(shuffle_partitions(queries.sparkSession) / blocks), n_vectors // MIN_SHARD_VECTORS)
-        shards = max(1, busy, math.ceil((indexed or 0) / shard_numbers))
-
-        def cells(rows: DataFrame, first: Column, count: int, step: int) -> GroupedData:
-            cell = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
-            return rows.withColumn("cell", cell).repartitionById(blocks * shards, "cell").groupBy("cell")
-
-        def best_of_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = [np.empty((3, 0), np.int64), *_search_shard(block, shard, k, skip_own_id)]
-            return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-        candidates = (
-            cells(queries, F.pmod(F.hash("query_id"), F.lit(blocks)) * shards, shards, 1)
-            .cogroup(cells(self.rows, F.pmod(F.hash("vec_id"), F.lit(shards)), blocks, shards))
-            .applyInArrow(best_of_cell, "query_id long, vec_id long, score long")
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        candidates = self.visits(queries, k, skip_own_id, query_numbers).select("query_id", F.inline("best"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+        complaint = F.format_string("The score of vector %d for query %d does not fit a long", "vec_id", "query_id")
+        score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+        ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
+
+    def visits(
+        self, queries: DataFrame, k: int = 10, skip_own_id: bool = True, query_numbers: int = QUERY_NUMBERS
+    ) -> DataFrame:
+        """The work behind :meth:`search`: each ``shard`` that a query visits, the vectors ``scored``, and the ``best``."""
+        if k < 1:
+            raise ValueError("k is at least 1")
+        asked = quantize(queries.selectExpr("query_id AS vec_id", "vector AS embedding"), 1)
+        asked, cells = stage(asked.withColumnRenamed("vec_id", "query_id")), self.cells
+        blocks = math.ceil((asked.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / query_numbers)
+        work = partial(_visit, cells=cells, k=k, skip_own_id=skip_own_id, schema=to_arrow_schema(DataType.fromDDL(_VISITS)))
+
+        def sent_to(rows: DataFrame, choose: Callable, shards: Column) -> DataFrame:
+            @F.arrow_udf("array<int>")
+            def chosen_cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+                layout, pairs = _Cells(*cells.value), zip(vectors, floors.to_pylist())
+                return pa.array([choose(layout, own.values.to_numpy(), x) for own, x in pairs], pa.list_(pa.int32()))
+
+            routed = rows.withColumn("cell", F.explode(chosen_cells("vector", "floor")))
+            return routed.join(self.directory, "cell").withColumn("shard", shards)
+
+        def visiting(routed: DataFrame) -> DataFrame:
+            grouped = _by_shard(routed).groupBy("shard", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"))
+            waiting = grouped.agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("queries"))
+            return self.shards.join(waiting.hint("merge"), "shard").mapInArrow(work, _VISITS)
+
+        fresh = asked.withColumn("floor", F.lit(None).cast("long"))
+        first = stage(visiting(sent_to(fresh, lambda own, query, _: own.most_promising(query, k), _one_shard("query_id"))))
+        last = f"get(best, {k - 1})"
+        floors = first.selectExpr("query_id", "shard AS visited", f"if({last}.overflow >= 0, {last}.score, NULL) AS floor")
+        every_shard = F.expr("explode(sequence(int(first_shard), int(first_shard + n_shards - 1)))")
+        further = sent_to(asked.join(floors, "query_id"), _Cells.reaching, every_shard).where("shard != visited")
+        return first.union(visiting(further))
 
 
 def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarray:
@@ -108,64 +187,117 @@ def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarr
 
     The first pivot is the origin, so its distances are the lengths of the vectors.
     """
-    apart = np.zeros(distances.shape[1])
-    for own, others in zip(query_distances, distances):
-        np.maximum(apart, np.abs(others - own), out=apart)
-    slack = _ROUNDING * (query_distances.max() + distances[0]) ** 2
-    return (query_distances[0] ** 2 + distances[0] ** 2 - apart**2) / 2 + slack
+    apart = distances - query_distances[:, None]
+    np.abs(apart, out=apart)
+    apart -= 2 * _ROUNDING * query_distances[:, None]
+    return _score_bound(query_distances[0], distances[0], apart.max(axis=0, initial=0))
 
 
 def best_in_bound_order(
-    query: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floor: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the k best vectors with a finite bound, and how many had to be scored."""
-    order = np.argsort(-bounds)[: np.isfinite(bounds).sum()]
-    best, scores, scored = order[:0], np.empty(0, np.int64), 0
-    while scored < len(order) and (len(best) < k or bounds[order[scored]] >= scores[-1]):
+    """The ids and scores of the k best vectors that reach the ``floor``, and how many had to be scored.
+
+    A bound of minus infinity rules a vector out.
+    """
+    least = -math.inf if floor is None else floor
+    order = np.flatnonzero((bounds >= least) & (bounds > -np.inf))
+    order = order[np.argsort(-bounds[order])]
+    best, scores, scored, weight = order[:0], np.empty(0, np.int64), 0, magnitude(query) * max(1, len(query))
+    while scored < len(order) and float(bounds[order[scored]]) >= least:
         rows = order[scored : scored + max(4 * k, scored)]
-        scored += len(rows)
-        new = vectors[rows] @ query
-        if len(best) == k:
-            rows, new = rows[new >= scores[-1]], new[new >= scores[-1]]
-        best, scores = np.append(best, rows), np.append(scores, new)
-        top = np.lexsort([ids[best], -scores])[:k]
-        best, scores = best[top], scores[top]
+        own, scored = vectors[rows], scored + len(rows)
+        new = exact_products(own, query, magnitude(own) * weight)
+        if (good := new >= least).any():
+            best, scores = np.append(best, rows[good]), np.append(scores, new[good])
+            top = np.lexsort([ids[best], -scores])[:k]
+            best, scores = best[top], scores[top]
+            least = int(scores[-1]) if len(best) == k else least
     return ids[best], scores, scored
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
-    if not (block.num_rows and shard.num_rows and k > 0):
-        return
-    queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
-    width = min(queries.shape[1], vectors.shape[1])
-    ids, distances = shard["vec_id"].to_numpy(), _matrix(shard["distances"]).T.copy()
-    for query_id, query, own in zip(block["query_id"].to_numpy(), queries, _matrix(block["distances"])):
-        bounds = score_bounds(own, distances)
-        if skip_own_id:
-            bounds[ids == query_id] = -np.inf
-        best, scores, _ = best_in_bound_order(query[:width], bounds, ids, vectors[:, :width], k)
-        yield np.stack([np.full(len(best), query_id), best, scores])
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, filled up with zeros."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The distance of each vector to each pivot, from its exact square."""
-    width = min(vectors.shape[1], pivots.shape[1])
-    products = vectors[:, :width] @ pivots[:, :width].T
-    return np.sqrt((vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * products)
-
-
-def _to_pivots(vector: str, pivots: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def pivot_distances(vectors: pa.Array) -> pa.Array:
-        bounds = np.arange(len(vectors) + 1, dtype=np.int32) * len(pivots)
-        return pa.ListArray.from_arrays(bounds, _distances(_matrix(vectors), pivots).ravel())
-
-    return pivot_distances(vector).alias("distances")
+def _score_bound(length: float, lengths: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The greatest inner product of vectors that are at most so long and at least so far apart, or infinity."""
+    bounds = np.minimum((length**2 + lengths**2 - apart**2) / 2, length * lengths) + _ROUNDING * (length + lengths) ** 2
+    return np.where(np.isfinite(bounds), bounds, np.inf)
+
+
+def _visit(
+    batches: Iterator[pa.RecordBatch], cells: Broadcast, k: int, skip_own_id: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    pivots, (least, greatest) = _Cells(*cells.value).pivots, LONG_RANGE
+    for batch in batches:
+        for shard, ids, *tables, queries in zip(*batch.select(["shard", "vec_ids", "vectors", "distances", "queries"])):
+            ids, visits = np.frombuffer(ids.as_py(), np.int64), []
+            vectors, distances = (np.frombuffer(table.as_py()) for table in tables)
+            vectors, distances = vectors.reshape(len(ids), -1), distances.reshape(-1, len(ids))
+            for asked in queries.values:
+                query_id, query = asked["query_id"].as_py(), asked["vector"].values.to_numpy()
+                bounds, width = score_bounds(_distances(query[None], pivots)[:, 0], distances), vectors.shape[1]
+                if skip_own_id:
+                    bounds[ids == query_id] = -np.inf
+                best, scores, scored = best_in_bound_order(
+                    query[:width], bounds, ids, vectors[:, : len(query)], k, asked["floor"].as_py()
+                )
+                found = [
+                    (vec_id, min(max(score, least), greatest), (score > greatest) - (score < least))
+                    for vec_id, score in zip(best.tolist(), scores.tolist())
+                ]
+                visits.append({"query_id": query_id, "shard": shard.as_py(), "scored": scored, "best": found})
+            yield pa.RecordBatch.from_pylist(visits, schema)
+
+
+def _distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """A row for each point with its distance to each vector. Differences are squared, so that nothing cancels."""
+    width = min(vectors.shape[1], points.shape[1])
+    squares = np.add.outer((points[:, width:] ** 2).sum(axis=1), (vectors[:, width:] ** 2).sum(axis=1))
+    step = max(1, QUERY_NUMBERS // max(1, len(vectors) * width))
+    for first in range(0, len(points), step):
+        differences = points[first : first + step, None, :width] - vectors[:, :width]
+        squares[first : first + step] += np.einsum("pvc,pvc->pv", differences, differences)
+    return np.sqrt(squares)
+
+
+def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
+    """The origin, and then always the vector that is farthest from all that were chosen."""
+    sample = sample[np.abs(sample).max(axis=1, initial=0) < _MAX_CENTRE_MAGNITUDE]
+    chosen = [np.zeros(sample.shape[1])]
+    nearest = _distances(sample, chosen[-1][None])[0]
+    while len(chosen) < count and nearest.any():
+        chosen.append(sample[nearest.argmax()])
+        nearest = np.minimum(nearest, _distances(sample, chosen[-1][None])[0])
+    return np.array(chosen)
+
+
+def _cell_of(vector: str, sent: Broadcast) -> Column:
+    """Rounding may put a vector with another centre than its nearest, which costs no more than a little pruning."""
+
+    @F.arrow_udf("int")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        centres = sent.value
+        halves, step = (centres**2).sum(axis=1) / 2, SHARD_NUMBERS // max(centres.shape)
+        parts = (matrix(vectors[first : first + step], centres.shape[1]) for first in range(0, len(vectors), step))
+        nearest = np.concatenate([(part @ centres.T - halves).argmax(axis=1) for part in parts])
+        return pa.array(nearest * _WIDTH_CLASSES + np.frexp(pc.list_value_length(vectors).to_numpy())[1], pa.int32())
+
+    return nearest_cell(vector)
+
+
+def _one_shard(key: str) -> Column:
+    """The shard of its cell that a row is dealt to."""
+    return F.expr(f"int(first_shard + pmod(hash({key}), n_shards))")
+
+
+def _by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "shard")
+
+
+def _pack(rows: pa.Table, centres: np.ndarray, n_pivots: int) -> pa.Table:
+    vectors, centre = matrix(rows["vector"]), rows["cell"][0].as_py() // _WIDTH_CLASSES
+    distances = _distances(vectors, centres[[*range(n_pivots), centre]])
+    tables = {"vec_ids": rows["vec_id"].to_numpy(), "vectors": vectors, "distances": distances[:-1]}
+    return pa.table(
+        {name: rows[name][:1] for name in ("shard", "cell")}
+        | {name: [table.tobytes()] for name, table in tables.items()}
+        | {"low": [distances.min(axis=1)], "high": [distances.max(axis=1)]}
+    )
