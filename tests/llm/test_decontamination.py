@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -10,8 +11,11 @@ from hypothesis import strategies as st
 
 from tests.compare import final_plan, rows
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
-from touchline.llm.decontamination import contamination, decontaminate, suffix_array
+from touchline.llm import decontamination
+from touchline.llm.decontamination import contamination, decontaminate
 from touchline.llm.queries import benchmark_overlap, table
+from touchline.llm.staging import stage
+from touchline.llm.suffix_index import suffix_array
 
 ITEMS = "item_id long, text string"
 
@@ -40,6 +44,48 @@ def test_suffix_array_sorts_all_suffixes(words):
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
+def search_one_shard(texts: list[str], items: list[str], window: int) -> list[dict]:
+    block = decontamination._indexed([(str(item), text.encode()) for item, text in enumerate(items)], window)
+    return decontamination._search([text.encode() for text in texts], block)
+
+
+@settings(database=None, deadline=None, max_examples=400)
+@given(*[st.lists(st.text(letters, max_size=25), min_size=1, max_size=5) for letters in ("aabc", "ab")], st.integers(1, 6))
+def test_a_shard_gives_the_first_of_the_longest_matches(texts, items, window):
+    spaced = [list(map(" ".join, own)) for own in (texts, items)]
+    overlaps = plain_overlap(*[list(enumerate(own)) for own in spaced], window)
+    for text, found, (_, _, n_hit, ids) in zip(texts, search_one_shard(*spaced, window), overlaps):
+        matches = [
+            (start - end, start, str(number), item.index(text[start:end]))
+            for number, item in enumerate(items)
+            for end in range(len(text) + 1)
+            for start in range(end)
+            if end - start >= min(window, len(item)) and text[start:end] in item
+        ]
+        assert found["longest"] == ((-min(matches)[0], *min(matches)[1:]) if matches else None)
+        assert (sum(end - start for start, end in found["hits"]), tuple(found["item_ids"])) == (n_hit, ids)
+
+
+def test_repetitive_text_takes_about_linear_time():
+    def seconds(length: int) -> float:
+        started = time.process_time()
+        [found] = search_one_shard(["ha " * 50 * length], ["ha " * length], 10)
+        assert found["hits"] == [(0, 50 * length)] and found["longest"] == (length, 0, "0", 0)
+        return time.process_time() - started
+
+    # Quadratic growth would be 64-fold.
+    assert seconds(8_000) < 24 * seconds(1_000)
+
+
+def test_only_findings_are_written_between_blocks(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "stage", lambda rows: written.append(rows.schema.toDDL()) or stage(rows))
+    docs = with_clashing_columns(frame(spark, [(1, "x a b"), (1, "x a b"), (2, "c d x"), (3, "b c"), (4, None)]))
+    kept = decontaminate(docs, frame(spark, [(1, "a b"), (2, "c d")], ITEMS), block_bytes=1)
+    assert rows(kept, "doc_id") == [(3,), (4,)] and kept.dtypes == docs.dtypes
+    assert written and not any("text" in schema for schema in written)
+
+
 @pytest.mark.parametrize("block_bytes", [10_000, 120])
 def test_hits_and_longest_matches_equal_brute_force(spark, block_bytes):
     draw = random.Random(3)

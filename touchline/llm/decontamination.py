@@ -1,14 +1,17 @@
 """Benchmark text in training documents, found by searching suffix arrays of the training text.
 
-Every task cuts the documents that it reads into shards and sorts the suffixes of each shard, word by word. All suffixes
-of all benchmark items are then looked up by binary search, one word deeper at a time, until nothing matches any more.
-That gives every occurrence of a window and the longest verbatim matches. Documents are never shuffled.
+Every task cuts the documents that it reads into shards and sorts the suffixes of each shard, word by word. The suffixes
+of the benchmark items are looked up in that array by binary search, and its LCP array carries their matches over to
+all other occurrences. That gives every occurrence of a window and the longest verbatim matches, in about linear time
+however repetitive the text is. A suffix whose first window hashes like none of the shard is spared its search, so a
+large benchmark costs little more than a small one.
 
 Words are the runs of digits, letters a-z (A-Z count as those) and non-ASCII characters. A *window* is ``window_words``
 consecutive words of an item; a shorter item is one window.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -22,6 +25,8 @@ from pyspark.sql.types import DataType
 
 from touchline.llm.batches import offsets, ranges, run_starts, slice_bounds, utf8, words
 from touchline.llm.staging import stage
+from touchline.llm.suffix_index import STOP, SuffixIndex
+from touchline.operators.skew import lookup
 from touchline.sources.storage import release
 
 SHARD_BYTES = 4 * 2**20
@@ -29,9 +34,10 @@ SHARD_BYTES = 4 * 2**20
 # The most benchmark text that is broadcast at a time, unless one item alone is longer.
 BLOCK_BYTES = 16 * 2**20
 
-# Word numbers start at 1. In documents, a stop stands for the end and for words that no item has.
-_STOP, _ITEM_END = 0, -1
+# In documents, a stop stands for the end and for words that no item has. The end of an item matches nothing.
+_ITEM_END = -1
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 _FINDINGS = """n_words long, hits array<struct<start long, end long>>, item_ids array<string>,
@@ -39,12 +45,13 @@ _FINDINGS = """n_words long, hits array<struct<start long, end long>>, item_ids
 
 
 class _Items(NamedTuple):
-    """A block of benchmark items as one sequence of word numbers."""
+    """A block of items as one sequence of word numbers, and by length the sorted hashes and starts of its windows."""
 
     ids: list[str]
     vocabulary: dict[bytes, int]
     words: np.ndarray
     bounds: np.ndarray
+    windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def contamination(
@@ -57,171 +64,197 @@ def contamination(
     match that holds a window, with its place in the document and in the item, or null. Of equally long matches the
     first in the document counts, and then the first item.
 
-    A null text has no words, and an item without words never occurs. Items that share an id count as one, and a null
-    item id counts as the empty string. Documents are judged row by row, so null and repeated ids are simply returned.
-    A benchmark of more than ``block_bytes`` is searched block by block, with one pass over the documents for each.
+    A null text has no words, a very long one is a shard by itself, and an item without words never occurs. Items that
+    share an id count as one, and a null item id counts as the empty string. Documents are judged row by row, so null and
+    repeated ids are simply returned. Other columns are ignored. No documents give no rows, and no items no hits.
+
+    A benchmark of more than ``block_bytes`` is searched block by block. Each takes a pass over the documents, and only
+    what it finds is written down.
     """
-    merged = """aggregate(array_sort(hits), slice(hits, 1, 0), (spans, hit) -> if(
-        hit.start <= try_element_at(spans, -1).end,
-        array_append(slice(spans, 1, size(spans) - 1), named_struct(
-            'start', element_at(spans, -1).start, 'end', greatest(element_at(spans, -1).end, hit.end))),
-        array_append(spans, hit)))"""
-    return (
-        _searched(docs.select("doc_id", "text"), benchmark, window_words, block_bytes)
-        .select("row.doc_id", "found.*")
-        .withColumns({"hits": F.expr(merged), "item_ids": F.array_sort(F.array_distinct("item_ids"))})
-        .withColumn("n_hit", F.expr("aggregate(hits, 0L, (words, hit) -> words + hit.end - hit.start)"))
-    )
+    earlier, last_block = _search_blocks(docs, benchmark, window_words, block_bytes)
+    rows = docs.select("doc_id", _digest("text"), _findings("text", last_block).alias("found"))
+    found = rows.select("doc_id", "found.*") if earlier is None else _combined(rows, earlier)
+    return found.withColumn("n_hit", F.expr("aggregate(hits, 0L, (words, hit) -> words + hit.end - hit.start)"))
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows of ``docs`` in which no window of the benchmark occurs. An empty benchmark keeps all."""
-    return _searched(docs, benchmark, window_words, block_bytes).where("size(found.hits) = 0").select("row.*")
+    """The rows of ``docs``, with all their columns, for which :func:`contamination` finds no hit.
 
+    Null and empty texts therefore stay, repeated rows stay or go together, and an empty benchmark keeps all.
+    """
+    earlier, last_block = _search_blocks(docs, benchmark, window_words, block_bytes)
+    rows = docs.select(F.struct("*").alias("row"))
+    if earlier is not None:
+        rows = rows.select("row", _digest("row.text")).join(earlier, "digest", "anti")
+    return rows.where(F.size(_findings("row.text", last_block).hits) == 0).select("row.*")
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The positions of a text of word numbers, which ends with a stop, in the order of their suffixes.
 
-    Suffixes are compared up to their first stop. Each pass doubles the compared length of those that still tie.
-    """
-    size = len(text)
-    order, tied, rank = np.arange(size), np.arange(size), np.empty(size, np.int64)
-    keys, compared = np.where(text == _STOP, order - size, text), 1
-    while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = members = order[tied][by_key]
-        opens = run_starts(keys[by_key])
-        rank[members] = np.maximum.accumulate(np.where(opens, tied, 0))
-        still_tied = ~(opens & np.append(opens[1:], True))
-        tied, members = tied[still_tied], members[still_tied]
-        keys, compared = rank[members] * size + rank[members + compared], 2 * compared
-    return order
-
-
-def _searched(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
-    """Each whole ``row`` with what was ``found`` in its text."""
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
+def _search_blocks(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
+) -> tuple[DataFrame | None, Broadcast]:
+    """What the blocks before the last find, if there are any, by the ``digest`` of each affected text, and the last."""
     if window_words < 1:
         raise ValueError("A window has at least one word")
-    combined = """named_struct(
-        'n_words', found.n_words,
-        'hits', concat(found.hits, more.hits),
-        'item_ids', concat(found.item_ids, more.item_ids),
-        'longest', if(array(more.longest.words, -more.longest.start) > array(found.longest.words, -found.longest.start),
-            more.longest, found.longest)) AS found"""
-    rows = so_far = docs.select(F.struct("*").alias("row"))
-    sent = None
+    found, sent = [], None
     for items in _item_blocks(benchmark, block_bytes):
-        earlier, sent = sent, docs.sparkSession.sparkContext.broadcast(tuple(items))
-        findings = _findings(F.col("row.text"), sent, window_words)
-        if earlier is None:
-            rows = rows.withColumn("found", findings)
-        else:
-            superseded, so_far = so_far, stage(rows)
-            release(superseded)
-            earlier.destroy()
-            rows = so_far.withColumn("more", findings).selectExpr("row", combined)
-    return rows
-
-
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
+        if sent is not None:
+            searched = docs.select("text", _findings("text", sent).alias("found")).where("size(found.hits) > 0")
+            own = searched.select(_digest("text"), F.lit(len(found)).alias("block"), "found.*")
+            found.append(stage(own.dropDuplicates(["digest"])))
+            sent.destroy()
+        sent = docs.sparkSession.sparkContext.broadcast(tuple(_indexed(items, window_words)))
+    if not found:
+        return None, sent
+    merged = reduce(DataFrame.union, found).groupBy("digest")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "item_ids")]
+    earlier = stage(merged.agg(*lists, F.expr("min_by(longest, struct(-longest.words, longest.start, block)) longest")))
+    release(*found)
+    return earlier, sent
+
+
+def _combined(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What the last block ``found`` in each row, together with what the earlier ones did."""
+    hits = "concat(found.hits, coalesce(hits, array()))"
+    both = lookup(rows, earlier, ["digest"], "left").selectExpr(
+        "*", f"sort_array({hits}.start) AS starts", f"sort_array({hits}.end) AS ends"
+    )
+    # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
+    spans = """zip_with(
+        filter(starts, (start, n) -> n = 0 OR start > ends[n - 1]),
+        filter(ends, (stop, n) -> n = size(ends) - 1 OR starts[n + 1] > stop),
+        (start, stop) -> named_struct('start', start, 'end', stop))"""
+    stays = "array(longest.words, -longest.start) >= array(found.longest.words, -found.longest.start)"
+    return both.selectExpr(
+        "doc_id",
+        "found.n_words",
+        f"{spans} AS hits",
+        "sort_array(array_union(found.item_ids, coalesce(item_ids, array()))) AS item_ids",
+        f"if({stays}, longest, found.longest) AS longest",
+    )
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     """The items in the order of their ids, in one block at least."""
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(text) AS text").dropna()
     block, size = [], 0
     for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
         if block and size + len(item_id) + len(text) > block_bytes:
-            yield _number_words(block)
+            yield block
             block, size = [], 0
         block.append((item_id, bytes(text)))
         size += len(item_id) + len(text)
-    yield _number_words(block)
+    yield block
 
 
-def _number_words(items: list[tuple[str, bytes]]) -> _Items:
+def _indexed(items: list[tuple[str, bytes]], window_words: int) -> _Items:
     vocabulary, numbers, bounds = {}, [], [0]
     for _, text in items:
         numbers += [vocabulary.setdefault(word, len(vocabulary) + 1) for word in words(text.translate(_SPACED))]
         numbers.append(_ITEM_END)
         bounds.append(len(numbers))
-    return _Items([item_id for item_id, _ in items], vocabulary, np.array(numbers, np.int32), np.array(bounds))
+    numbers, bounds, windows = np.array(numbers, np.int32), np.array(bounds), {}
+    lengths = np.minimum(np.diff(bounds) - 1, window_words)
+    for length, hashes in _window_hashes(numbers, set(lengths.tolist())):
+        starts = ranges(bounds[:-1][lengths == length], bounds[1:][lengths == length] - length)[1]
+        starts = starts[np.argsort(hashes[starts])].astype(np.int32)
+        windows[length] = hashes[starts], starts
+    return _Items([item_id for item_id, _ in items], vocabulary, numbers, bounds, windows)
+
+
+def _window_hashes(numbers: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, from the least, a hash of the words from every position."""
+    hashes = np.zeros(len(numbers) + 1, np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes = (hashes[:-1] + numbers[length - 1 :].astype(np.uint64)) * _MULTIPLIER
+        if length in lengths:
+            yield length, hashes
 
 
-def _findings(text: Column, block: Broadcast, window_words: int) -> Column:
+def _findings(text: str, block: Broadcast) -> Column:
     result_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def search_shards(texts: pa.Array) -> pa.Array:
-        shards = (utf8(texts[bounds]) for bounds in slice_bounds(texts, SHARD_BYTES))
-        items = _Items(*block.value)
-        return pa.array([found for shard in shards for found in _search(shard, items, window_words)], arrow_type)
+        shards, items = (utf8(texts[bounds]) for bounds in slice_bounds(texts, SHARD_BYTES)), _Items(*block.value)
+        return pa.array([found for shard in shards for found in _search(shard, items)], arrow_type)
+
+    # Otherwise the optimizer would search once for a filter on the findings, and again for the findings themselves.
+    return search_shards.asNondeterministic()(text)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
+
 
-    return search_shards(text)
+def _worth_searching(shard: np.ndarray, items: _Items) -> dict[int, np.ndarray]:
+    """By length of window, from the least, the suffixes of items whose first window hashes like one of the shard."""
+    suffixes = {}
+    for length, hashes in _window_hashes(shard, set(items.windows)):
+        (known, starts), hashes = items.windows[length], _distinct(hashes)
+        first = np.searchsorted(known, hashes)
+        shared = known.take(first, mode="clip") == hashes
+        if shared.any():
+            suffixes[length] = starts[ranges(first[shared], np.searchsorted(known, hashes[shared], "right"))[1]]
+    return suffixes
 
 
-def _search(texts: list[bytes], items: _Items, window_words: int) -> list[dict]:
+def _search(texts: list[bytes], items: _Items) -> list[dict]:
     """The findings for each text of one shard."""
     # The added full stop is in no vocabulary, and so ends every text with a stop.
     numbered = [
-        np.fromiter(map(items.vocabulary.get, words(text.translate(_SPACED) + b" ."), repeat(_STOP)), np.int32)
+        np.fromiter(map(items.vocabulary.get, words(text.translate(_SPACED) + b" ."), repeat(STOP)), np.int32)
         for text in texts
     ]
     found = [{"n_words": len(own) - 1, "hits": [], "item_ids": [], "longest": None} for own in numbered]
     bounds, shard = offsets([len(own) for own in numbered]), np.concatenate(numbered)
-    order = suffix_array(shard)
-    item_of = np.repeat(np.arange(len(items.ids)), np.diff(items.bounds))
-    window_of = np.minimum(np.diff(items.bounds) - 1, window_words)[item_of]
+    if not (suffixes := _worth_searching(shard, items)):
+        return found
 
-    # Per position of the shard: the longest match that starts there, and the benchmark suffix that gave it.
+    # A match consists of such windows, so it ends at the word after one of them at the latest.
+    probed = _distinct(np.concatenate([own + n for window, own in suffixes.items() for n in range(window + 1)]))
+    index, item_of = SuffixIndex(shard, items.words[probed]), np.searchsorted(items.bounds, probed, "right") - 1
+    # Per position of the shard: the longest match that starts there, and the place in the probe that gave it.
     length, source = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64)
-    for depth, suffix, low, high in _narrowing_ranges(shard, order, items.words, window_words):
-        long_enough = np.flatnonzero(window_of[suffix] <= depth)
-        distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
-        which, slots = ranges(low[distinct], high[distinct])
-        length[order[slots]], source[order[slots]] = depth, suffix[distinct][which]
-
-        whole = np.flatnonzero(window_of[suffix] == depth)
-        for own in np.split(whole, np.flatnonzero(run_starts(item_of[suffix[whole]])))[1:]:
-            own = own[np.unique(low[own], return_index=True)[1]]
-            for row in np.unique(np.searchsorted(bounds, order[ranges(low[own], high[own])[1]], "right")) - 1:
-                found[row]["item_ids"].append(items.ids[item_of[suffix[own[0]]]])
-
-    for row in (row for row, own in enumerate(found) if own["item_ids"]):
+    for window, own in suffixes.items():
+        starts = np.searchsorted(probed, own)
+        depth, low, high = index.search(starts, window)
+        starts, low, high = (values[depth == window] for values in (starts, low, high))
+        if not len(starts):
+            continue
+        first_slots, one_each, window_of = np.unique(low, return_index=True, return_inverse=True)
+        occurring, slots = ranges(first_slots, high[one_each])
+        positions = index.order[slots]
+        length[positions], source[positions] = index.longest_matches(starts, slots)
+        rows = np.searchsorted(bounds, positions, "right") - 1
+        for row, owners in _owners_by_row(rows, occurring, window_of, item_of[starts]):
+            found[row]["item_ids"] += [items.ids[item] for item in owners]
+
+    for row, own in ((row, own) for row, own in enumerate(found) if own["item_ids"]):
         lengths = length[bounds[row] : bounds[row + 1]]
         starts = np.flatnonzero(lengths)
         ends = np.maximum.accumulate(starts + lengths[starts])
-        apart = starts[1:] > ends[:-1]
-        found[row]["hits"] = list(zip(starts[np.append(True, apart)], ends[np.append(apart, True)]))
-        start = lengths.argmax()
-        suffix = source[bounds[row] + start]
-        item = item_of[suffix]
-        found[row]["longest"] = lengths[start], start, items.ids[item], suffix - items.bounds[item]
+        apart, start = starts[1:] > ends[:-1], lengths.argmax()
+        own["hits"] = list(zip(starts[np.append(True, apart)], ends[np.append(apart, True)]))
+        own["item_ids"] = sorted(set(own["item_ids"]))
+        suffix, item = probed[source[bounds[row] + start]], item_of[source[bounds[row] + start]]
+        own["longest"] = lengths[start], start, items.ids[item], suffix - items.bounds[item]
     return found
 
 
-def _narrowing_ranges(
-    shard: np.ndarray, order: np.ndarray, probes: np.ndarray, window_words: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For depth 1, 2, ...: the suffixes of ``probes`` whose first words occur, and where in the suffix array."""
-
-    def first_at_least(word: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        while len(active := np.flatnonzero(low < high)):
-            middle = (low[active] + high[active]) // 2
-            is_less = shard[order[middle] + depth] < word[active]
-            low[active[is_less]], high[active[~is_less]] = middle[is_less] + 1, middle[~is_less]
-        return low
-
-    suffix, depth = np.flatnonzero(probes != _ITEM_END), 0
-    low, high = np.zeros(len(suffix), np.int64), np.full(len(suffix), len(order))
-    while len(suffix):
-        word, occurrences = probes[suffix + depth], high - low
-        low = first_at_least(word, low, high, depth)
-        high = first_at_least(word + 1, low, high, depth)
-        goes_on = low < high
-        if depth >= window_words:
-            # Where every occurrence continues a match of the previous suffix, that one finds the longer matches.
-            goes_on[1:] &= (np.diff(suffix) > 1) | ((high - low)[:-1] < occurrences[1:])
-        suffix, low, high, depth = suffix[goes_on], low[goes_on], high[goes_on], depth + 1
-        yield depth, suffix, low, high
+def _owners_by_row(
+    rows: np.ndarray, occurring: np.ndarray, windows: np.ndarray, items: np.ndarray
+) -> Iterator[tuple[int, list[int]]]:
+    """Each row with the distinct items of its windows, from pairs of row and window and pairs of window and item."""
+    rows, occurring = np.divmod(_distinct(rows * 2**32 + occurring), 2**32)
+    windows, items = np.divmod(_distinct(windows * 2**32 + items), 2**32)
+    first_item, cuts = offsets(np.bincount(windows)), np.flatnonzero(run_starts(rows))
+    for row, own in zip(rows[cuts], np.split(occurring, cuts[1:])):
+        yield row, _distinct(items[ranges(first_item[own], first_item[own + 1])[1]]).tolist()
