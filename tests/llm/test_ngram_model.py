@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.llm.corpora import frame, odd_documents, with_clashing_columns
+from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
+from touchline.llm import ngram_model
 from touchline.llm.ngram_model import COUNT_BUCKETS, is_deleted, score_corpus
 from touchline.llm.queries import language_model_scores, table
 
@@ -43,12 +44,12 @@ def chained_text(seed: int) -> str:
     return " ".join(f"{draw.choice('wW')}{word}" for word in words[1:])
 
 
-@pytest.mark.parametrize("order, block_tokens", [(3, 200), (2, 10**6)])
-def test_weights_and_scores_match_a_plain_implementation(spark, order, block_tokens):
+@pytest.mark.parametrize("order, block_tokens, fan_out", [(3, 200, 3), (2, 10**6, 256)], ids=["relayed", "direct"])
+def test_weights_and_scores_match_a_plain_implementation(spark, order, block_tokens, fan_out):
     texts = [chained_text(doc) for doc in range(120)]
     docs = frame(spark, list(enumerate(texts)))
     options = {"deleted_share": 0.3, "max_iterations": 3, "tolerance": 0, "block_tokens": block_tokens}
-    corpus = score_corpus(docs, F.col("doc_id") >= 100, order, **options)
+    corpus = score_corpus(docs, F.col("doc_id") >= 100, order, fan_out=fan_out, **options)
 
     deleted = {doc for doc, _ in rows(docs.where(is_deleted(0.3))) if doc < 100}
     vocabulary = len({token for text in texts[:100] for token in tokens_of(text)})
@@ -61,6 +62,10 @@ def test_weights_and_scores_match_a_plain_implementation(spark, order, block_tok
         for bucket, estimates in events:
             shares[bucket] += weights[bucket] * estimates / (weights[bucket] @ estimates)
         weights = shares / shares.sum(axis=1, keepdims=True)
+    learned = sorted({bucket for bucket, _ in events})
+    for bucket in range(256):
+        if alike := [other for other in learned if other // COUNT_BUCKETS == bucket // COUNT_BUCKETS]:
+            weights[bucket] = weights[min(alike, key=lambda other: abs(other - bucket))]
     assert corpus.weights == pytest.approx(weights[: len(corpus.weights)], abs=1e-6)
 
     trained, found = PlainCounts(texts[:100], order), rows(corpus.scores, "doc_id", "score", "base_score")
@@ -70,6 +75,30 @@ def test_weights_and_scores_match_a_plain_implementation(spark, order, block_tok
     assert sum(score for _, score, _ in found[100:]) > 0.9 * sum(base for *_, base in found[100:])
 
 
+def test_a_bucket_that_only_the_full_counts_reach_has_learned_weights(spark):
+    docs = frame(spark, [(doc, prose(doc, 9, vocabulary=20)) for doc in range(103)])
+    corpus = score_corpus(docs, F.lit(False), order=1)
+    below, reached = corpus.weights[COUNT_BUCKETS + 9 : COUNT_BUCKETS + 11]
+    assert corpus.totals.tokens == 2**10 + 6 and (reached == below).all() and reached[1] != 0.5
+
+
+def test_messages_grow_in_step_with_the_corpus(spark, monkeypatch):
+    answered, sent = ngram_model._answered, []
+
+    def counting(requests, *routing):
+        sent.append(requests.count())
+        return answered(requests, *routing)
+
+    def messages_by_level(n_docs: int) -> list[int]:
+        sent.clear()
+        docs = frame(spark, [(doc, prose(doc, 99)) for doc in range(n_docs)])
+        score_corpus(docs, F.lit(False), order=1, deleted_share=0, block_tokens=100, fan_out=4, max_iterations=0)
+        return list(sent)
+
+    small, large = messages_by_level(16), messages_by_level(64)
+    assert (small[0], large[0]) == (4 * 16, 4 * 64) and max(large) <= 4 * max(small) and len(large) == len(small) + 1
+
+
 def test_sample_has_exact_counts_and_beats_the_baseline_on_held_out_text(spark, samples):
     folder = str(samples / "sf0.01")
     tokens = {doc: tokens_of(text) for doc, text in rows(table(spark, folder, "documents"), "doc_id", "text")}

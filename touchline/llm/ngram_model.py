@@ -8,6 +8,10 @@ Scoring then uses the counts of both.
 No n-gram is pruned and no vocabulary is broadcast. Documents are packed into blocks. Each block sends its distinct
 n-grams, as 64-bit hashes with their counts, to the shards that own them, and gets the corpus totals back in the same
 order. However frequent an n-gram is, it thus costs one entry per block.
+
+A block sends a fixed number of messages, each with a range of hashes. Where such a range is too much for one task,
+*relays* merge the messages of some blocks each, split the range further and hand the totals back, over as many levels as
+it takes. Messages therefore stay long, and their number grows in step with the corpus.
 """
 
 import math
@@ -22,16 +26,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from touchline.llm.batches import offsets, run_starts, text_slices, utf8, word_hashes
-from touchline.llm.staging import shuffle_partitions, stage
-from touchline.sources.storage import release
+from touchline.llm.staging import stage
+from touchline.sources.storage import keeping_only, release
 
 # What a document is used for.
 RETAINED, DELETED, ONLY_SCORED = range(3)
 
-# Tokens in a block, and about as many entries in a shard. Each takes some hundred bytes in a task. Larger blocks send
-# fewer and longer messages, so raise this as far as memory allows for corpora of terabytes.
+# Tokens in a block, and about as many entries in a relay or a shard. Each takes some hundred bytes in a task.
 BLOCK_TOKENS = 2**20
 
+# The most messages that a block or a relay sends. One level of relays then serves 70 billion tokens, two 18 trillion.
+FAN_OUT = 256
+
 # Buckets for each length of context: one for every power of two that a count can reach.
 COUNT_BUCKETS = 64
 
@@ -40,7 +46,7 @@ _START, _END = np.uint64(xxh3_64_intdigest(b" ")), np.uint64(xxh3_64_intdigest(b
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCKS = "block long, role int, n_docs long, n_tokens long, doc_ids array<long>, vocabulary binary, tokens binary"
-_REQUESTS = "shard long, block long, role int, ngrams binary, counts binary"
+_REQUESTS = "shard long, block long, role int, width int, ngrams binary, counts binary"
 _REPLIES = "block long, role int, shard long, width int, trained binary, retained binary, n_distinct long"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -77,6 +83,7 @@ def score_corpus(
     max_iterations: int = 30,
     tolerance: float = 1e-3,
     block_tokens: int = BLOCK_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Train on the documents for which ``held_out`` is false, and score all.
 
@@ -84,14 +91,15 @@ def score_corpus(
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10 probability of
     the text) and ``base_score`` (the same under a unigram model that adds ``base_smoothing`` to every count). Unknown
     words share one place in the vocabulary. Learning stops once the log-likelihood per token gains less than
-    ``tolerance``.
+    ``tolerance``. A bucket that no deleted token falls into takes the weights of the nearest one that some do.
 
-    A null or empty text is its end token alone. Every row counts and is scored, whether its id is null or repeated,
-    and a row for which ``held_out`` is null is held out. Without training text all scores are 0, and without deleted
-    text all usable orders weigh the same. No rows give no scores.
+    A null or empty text is its end token alone, and a very long one is a block by itself. Every row counts and is
+    scored, whether its id is null or repeated, and a row for which ``held_out`` is null is held out. Without training
+    text all scores are 0, and without deleted text all usable orders weigh the same. Other columns are ignored, and no
+    rows give no scores.
     """
-    if order < 1:
-        raise ValueError("The order is at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("The order is at least 1, and the fan-out at least 2")
     role = F.when(~held_out, F.when(is_deleted(deleted_share), DELETED).otherwise(RETAINED)).otherwise(ONLY_SCORED)
     rows = docs.select(F.col("doc_id").cast("long"), "text", role.alias("role"), F.spark_partition_id().alias("task"))
     blocks = stage(rows.mapInArrow(partial(_pack_blocks, block_tokens=block_tokens), _BLOCKS))
@@ -99,8 +107,8 @@ def score_corpus(
     sizes = np.zeros((3, 2), np.int64)
     for number, *counts in blocks.groupBy("role").sum("n_docs", "n_tokens").collect():
         sizes[number] = counts
-    shards = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(sizes[:, 1].sum() / block_tokens))
-    replies = [stage(_corpus_counts(blocks, length, shards)) for length in range(order, 0, -1)]
+    load = sizes[:, 1].sum() / block_tokens / fan_out
+    replies = [_corpus_counts(blocks, length, load, fan_out) for length in range(order, 0, -1)]
     vocabulary = replies[-1].agg(F.sum("n_distinct")).first()[0] or 0
     replies = reduce(DataFrame.union, replies)
 
@@ -174,46 +182,92 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _unpacked(messages: pa.Table, column: str) -> np.ndarray:
+    """The counts of all messages, one after the other."""
+    parts = zip(messages[column].to_pylist(), messages["width"].to_pylist())
+    return np.concatenate([np.frombuffer(part, f"u{width}") for part, width in parts])
+
+
+def _requests(ngrams: np.ndarray, counts: np.ndarray, shards: int, sender: pa.Scalar, role: pa.Scalar) -> pa.RecordBatch:
+    """Sorted hashes with their counts, as one message for each of so many ranges that has any."""
+    shard = ((ngrams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    bounds, counts = np.append(np.flatnonzero(run_starts(shard)), len(shard)), _narrowed(counts)
+    alike = {"block": sender, "role": role, "width": pa.scalar(counts.itemsize, pa.int32())}
+    return pa.record_batch(
+        {"shard": shard[bounds[:-1]]}
+        | {name: pa.repeat(value, len(bounds) - 1) for name, value in alike.items()}
+        | {"ngrams": _packed(ngrams, bounds), "counts": _packed(counts, bounds)}
+    )
+
+
+def _corpus_counts(blocks: DataFrame, length: int, load: float, fan_out: int) -> DataFrame:
     """For every block, the corpus counts of its distinct n-grams of one length, in the order of their hashes."""
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ngrams = tokens = _tokens(batch, row)
                 for _ in range(length - 1):
                     ngrams = _extended(ngrams, tokens)
-                ngrams, counts = np.unique(ngrams, return_counts=True)
-                shard = ((ngrams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-                bounds = np.append(np.flatnonzero(run_starts(shard)), len(shard))
-                yield pa.record_batch(
-                    {
-                        "shard": shard[bounds[:-1]],
-                        **{name: pa.repeat(batch[name][row], len(bounds) - 1) for name in ("block", "role")},
-                        "ngrams": _packed(ngrams, bounds),
-                        "counts": _packed(counts.astype(np.int32), bounds),
-                    }
-                )
-
-    asked = blocks.select("block", "role", "vocabulary", "tokens").mapInArrow(requests, _REQUESTS)
-    return asked.groupBy("shard").applyInArrow(_add_up_shard, _REPLIES).withColumn("length", F.lit(length))
+                yield _requests(*np.unique(ngrams, return_counts=True), fan_out, batch["block"][row], batch["role"][row])
 
+    asked = blocks.select("block", "role", "vocabulary", "tokens").mapInArrow(ask, _REQUESTS)
+    return keeping_only(lambda: stage(_answered(asked, fan_out, load, fan_out).withColumn("length", F.lit(length))))
 
-def _add_up_shard(requests: pa.Table) -> pa.Table:
-    """Answer each request with the training counts, and those of deleted blocks with the retained counts too."""
+
+def _answered(requests: DataFrame, shards: int, load: float, fan_out: int) -> DataFrame:
+    """The replies to requests that go to so many shards, each of which gets ``load`` times what a task should hold."""
+    if load <= 1:
+        return requests.groupBy("shard").applyInArrow(_add_up_shard, _REPLIES)
+    relays, split = math.ceil(load), min(math.ceil(load), fan_out)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        ngrams, which, _ = _merged(received)
+        counts = np.bincount(which, _unpacked(received, "counts"))
+        return pa.table(_requests(ngrams, counts, shards * split, received["relay"][0], received["role"][0]))
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        totals = [_unpacked(replies.sort_by("shard"), column) for column in ("trained", "retained")]
+        return _replies(received, *_merged(received)[1:], *totals, replies["n_distinct"].to_numpy().sum())
+
+    # A relay serves senders of one role, and is a sender like any block to the next level.
+    relayed = stage(requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays)) * 3 + F.col("role")))
+    by_relay = relayed.groupBy("shard", "relay")
+    answers = _answered(by_relay.applyInArrow(pass_on, _REQUESTS), shards * split, load / split, fan_out)
+    coming_back = answers.withColumn("parent", F.expr(f"shard div {split}")).groupBy("parent", "block")
+    return by_relay.cogroup(coming_back).applyInArrow(pass_back, _REPLIES)
+
+
+def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of some requests, which of them each entry has, and the number of entries in each request."""
     ngrams = [np.frombuffer(part, np.uint64) for part in requests["ngrams"].to_pylist()]
-    sizes, roles = np.array([len(part) for part in ngrams]), requests["role"].to_numpy()
-    counts, role = np.frombuffer(b"".join(requests["counts"].to_pylist()), np.int32), np.repeat(roles, sizes)
-    which = np.unique(np.concatenate(ngrams), return_inverse=True)[1]
+    return *np.unique(np.concatenate(ngrams), return_inverse=True), np.array([len(part) for part in ngrams])
+
+
+def _add_up_shard(requests: pa.Table) -> pa.Table:
+    _, which, sizes = _merged(requests)
+    counts, role = _unpacked(requests, "counts"), np.repeat(requests["role"].to_numpy(), sizes)
     trained, retained = (np.bincount(which, counts * (role <= last)) for last in (DELETED, RETAINED))
-    narrow = np.min_scalar_type(int(trained.max()))
+    return _replies(requests, which, sizes, trained, retained, np.count_nonzero(trained))
+
+
+def _replies(
+    requests: pa.Table, which: np.ndarray, sizes: np.ndarray, trained: np.ndarray, retained: np.ndarray, n_distinct: int
+) -> pa.Table:
+    """Answer each request with the training counts, and those of deleted blocks with the retained counts too."""
+    trained, deleted = _narrowed(trained), requests["role"].to_numpy() == DELETED
+    kept = retained.astype(trained.dtype)[which[np.repeat(deleted, sizes)]]
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "role", "shard")},
-            "width": np.full(len(sizes), narrow.itemsize, np.int32),
-            "trained": _packed(trained.astype(narrow)[which], offsets(sizes)),
-            "retained": _packed(retained.astype(narrow)[which[role == DELETED]], offsets(sizes * (roles == DELETED))),
-            "n_distinct": np.where(np.arange(len(sizes)) == 0, np.count_nonzero(trained), 0),
+            "width": np.full(len(sizes), trained.itemsize, np.int32),
+            "trained": _packed(trained[which], offsets(sizes)),
+            "retained": _packed(kept, offsets(sizes * deleted)),
+            "n_distinct": np.where(np.arange(len(sizes)) == 0, n_distinct, 0),
         }
     )
 
@@ -227,14 +281,12 @@ def _estimates(
     tokens: np.ndarray, replies: pa.Table, column: str, order: int, totals: Totals
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's bucket, its probability under the uniform distribution and under every order, and its count."""
-    parts = [[] for _ in range(order + 1)]
-    for reply in replies.sort_by("shard").select(["length", "width", column]).to_pylist():
-        parts[reply["length"]].append(np.frombuffer(reply[column], f"u{reply['width']}"))
-
+    replies = replies.sort_by("shard")
     estimates = np.full((order + 1, len(tokens)), 1 / (totals.vocabulary + 1))
     buckets, ngrams, contexts = np.zeros(len(tokens), np.int16), tokens, np.full(len(tokens), float(totals.tokens))
     for length in range(1, order + 1):
-        counts = np.concatenate(parts[length], dtype=float)[np.unique(ngrams, return_inverse=True)[1]]
+        by_hash = _unpacked(replies.filter(replies["length"].to_numpy() == length), column)
+        counts = by_hash.astype(float)[np.unique(ngrams, return_inverse=True)[1]]
         if length == 1:
             token_counts = counts
         estimates[length] = counts / np.maximum(contexts, 1)
@@ -253,7 +305,7 @@ def _learn_weights(events: DataFrame, order: int, max_iterations: int, tolerance
     """Tasks share out every deleted token among the orders; the shares, summed by bucket, are the next weights."""
     # One imagined token for each order that a bucket can use keeps rare buckets from ruling anything out.
     prior = np.repeat(np.tri(order + 1), COUNT_BUCKETS, axis=0)
-    weights, likelihood = prior / prior.sum(axis=1, keepdims=True), -math.inf
+    weights, likelihood, sums = prior / prior.sum(axis=1, keepdims=True), -math.inf, []
     for _ in range(max_iterations):
         expected = events.mapInArrow(
             partial(_expected_shares, weights=weights), "bucket long, length long, share double, log_likelihood double"
@@ -266,7 +318,14 @@ def _learn_weights(events: DataFrame, order: int, max_iterations: int, tolerance
         before, likelihood = likelihood, sum(row[3] for row in sums) / max(1, sum(row[2] for row in sums))
         if likelihood - before < tolerance:
             break
-    return weights
+    # Scoring has more counts than learning had, so its contexts can be in a higher bucket than any deleted token's.
+    return weights[[_nearest_learned(bucket, {row.bucket for row in sums}) for bucket in range(len(weights))]]
+
+
+def _nearest_learned(bucket: int, learned: set[int]) -> int:
+    """The nearest learned bucket for contexts of the same length, or of two the lower; the bucket itself if none is."""
+    alike = sorted(other for other in learned if other // COUNT_BUCKETS == bucket // COUNT_BUCKETS)
+    return min(alike, key=lambda other: abs(other - bucket), default=bucket)
 
 
 def _expected_shares(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
