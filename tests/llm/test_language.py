@@ -1,5 +1,10 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ LABELLED = "lang string, text string"
 ENGLISH = "the weather is nice and we think that they should walk through the woods"
 FRENCH = "le temps est beau et nous pensons qu'ils devraient se promener à la forêt"
 GERMAN = "das Wetter ist schön und wir finden dass sie durch den Wald gehen sollten"
+ITALIAN = "oggi il tempo è bello e pensiamo che dovrebbero fare una passeggiata nel bosco con gli amici"
+JAPANESE = "今日は天気が良いので、森の中を散歩したほうがいいと思います。"
+RUSSIAN = "сегодня хорошая погода, и мы думаем, что им стоит погулять в лесу"
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +62,78 @@ def test_each_kind_of_evidence_decides_when_stronger_kinds_are_silent(spark, mod
 
 def test_a_page_is_no_evidence_for_itself_and_ties_go_to_the_first_language(spark, model):
     found = identify_languages(frame(spark, [(1, "http://a.test/", None)], PAGES), model)
-    assert rows(found, "lang", "confidence") == [("de", pytest.approx(1 / 3))]
+    assert rows(found, "lang", "confidence") == [("de", pytest.approx(1 / 4))]
     alone = [frame(spark, [(1, url, "we")], PAGES) for url in ("//a.test", None)]
     with_host, without = (identify_languages(page, model).first().confidence for page in alone)
     assert with_host == pytest.approx(without) and with_host < 0.99
 
 
+def test_languages_that_were_not_learned_are_named_by_the_page_or_not_at_all(spark, samples):
+    folder = str(samples / "sf0.01")
+    cases = [
+        ("http://a.example.jp/", f"<html lang=ja>{JAPANESE}", "ja", 0.96),
+        ("http://a.example.ru/", RUSSIAN, "ru", 0.8),
+        ("http://a.example.ru/", f"<html lang=it>{ITALIAN}", "it", 0.8),
+        ("http://b.test/", ITALIAN, "und", 1),
+        ("http://a.example.de/", f"<html lang=en>{JAPANESE}", "und", 1),
+    ]
+    added = frame(spark, [(number - 9, url, html) for number, (url, html, *_) in enumerate(cases)], PAGES)
+    found = identify_languages(table(spark, folder, "pages").union(added), TextModel.fit(table(spark, folder, "documents")))
+    assert [row[1:] for row in rows(found.where("page_id < 0"), "page_id", "lang", "confidence")] == [
+        (lang, pytest.approx(confidence, abs=0.01)) for *_, lang, confidence in cases
+    ]
+
+
+def plain_cells(text: str) -> Counter:
+    padded = [b" " + word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+    trigrams = (word[at : at + 3] for word in padded for at in range(len(word) - 2))
+    return Counter(int.from_bytes(trigram) * 0x9E3779B1 % 2**32 >> 16 for trigram in trigrams)
+
+
+def plain_vote(text: str) -> np.ndarray:
+    learned, likelihoods = [plain_cells(own) for own in (GERMAN, ENGLISH, FRENCH)], np.ones(4)
+    for cell in plain_cells(text).elements():
+        shares = np.array([counts[cell] / counts.total() for counts in learned])
+        other = shares.mean() / 2 + 2**-17
+        likelihoods *= np.append(0.99 * shares + 0.01 * other, other) ** (1 / 3)
+    return likelihoods / likelihoods.sum() * bool(text)
+
+
+def test_posteriors_equal_a_plain_fusion(spark, model):
+    draw, names = random.Random(5), ["de", "en", "fr", "und"]
+    texts = ["", "", "we", "le", "sie", "the forêt", "森", "bosco"]
+    crawl = [
+        ((draw.choice("ab"), draw.choice("xy"), draw.choice(["de", "jp", "test"])), draw.choice(["", "en", "fr", "ja"]))
+        for _ in range(120)
+    ]
+    said = [draw.choice(texts) for _ in crawl]
+    votes = list(map(plain_vote, said))
+
+    def leaning(page: int, key, broader: np.ndarray) -> np.ndarray:
+        alike = [vote for other, vote in enumerate(votes) if other != page and key(*crawl[other]) == key(*crawl[page])]
+        return (sum(alike) + 5 * broader) / (np.sum(alike) + 5)
+
+    expected = []
+    for page, (host, declared) in enumerate(crawl):
+        whole, national = leaning(page, lambda *_: 0, np.full(4, 0.25)), {"de": "de", "jp": "ja"}.get(host[2])
+        by_address, by_code = (
+            0.2 * whole + 0.8 * np.eye(4)[names.index(code) if code in names else 3] if code else whole
+            for code in (national, declared)
+        )
+        for labels in (1, 2, 3):
+            by_address = leaning(page, lambda host, _: host[-labels:], by_address)
+        by_code = leaning(page, lambda _, code: code, by_code) if declared else whole
+        posterior = by_address * by_code / whole * (votes[page] if said[page] else 1)
+        witnesses = [declared, national].count("ja") * (posterior.argmax() == 3)
+        confidence = posterior.max() / posterior.sum() * [1, 0.8, 0.96][witnesses]
+        expected.append((page, "ja" if witnesses else names[posterior.argmax()], pytest.approx(confidence, abs=1e-5)))
+
+    pages = [(n, f"//{'.'.join(host)}/", f"<html lang='{code}'>{said[n]}") for n, (host, code) in enumerate(crawl)]
+    found = identify_languages(frame(spark, pages, PAGES), model).toArrow()
+    assert rows(found, "page_id", "lang", "confidence") == expected
+    assert any(lang != by_text and by_text in model.languages for lang, by_text in rows(found, "lang", "text_lang"))
+
+
 def test_empty_tables(spark, model):
     assert rows(identify_languages(frame(spark, [], PAGES), model)) == []
     found = identify_languages(frame(spark, [(1, None, ENGLISH)], PAGES), TextModel.fit(frame(spark, [], LABELLED)))

@@ -5,6 +5,10 @@
 The text model is learned from labelled documents. Both other factors are learned from the pages themselves, by adding
 up what their texts say: how far a declared language can be trusted, and what each host writes in. A host with few pages
 leans on its site, a site on its address suffix, and a suffix on the whole crawl. No page counts as evidence for itself.
+
+Beside the learned languages stands one more hypothesis: some *other* language. Its text model is half the average of the
+learned ones and half pure chance, so it wins where much of a text is strange to each of them. Only a declaration or a
+suffix can say which language that is.
 """
 
 import html
@@ -43,7 +47,10 @@ SUFFIX_LANGUAGES = {
 # How often a suffix or a declaration is taken to name the right language, until the pages show otherwise.
 INITIAL_TRUST = 0.8
 
-# Byte trigrams are hashed into 2**16 cells. With two-letter codes, that bounds the model at 676 times 256 KB.
+# The share of another language's trigrams that are taken to be like those of the learned ones.
+FAMILIAR_SHARE = 0.5
+
+# Byte trigrams are hashed into 2**16 cells. With two-letter codes, that bounds the model at 677 times 256 KB.
 _CELL_BITS = 16
 
 _LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
@@ -59,7 +66,7 @@ _SUFFIX = r"\.([^.\d][^.]*)$"
 
 @dataclass(frozen=True)
 class TextModel:
-    """Naive Bayes over byte trigrams: the log probability of every cell, in one column for each language."""
+    """Naive Bayes over byte trigrams: the log probability of every cell, in a column for each language and one for any other."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
@@ -68,7 +75,8 @@ class TextModel:
     def fit(cls, docs: DataFrame, smoothing: float = 0.01) -> "TextModel":
         """Count the trigrams of all rows whose ``lang`` is a two-letter code, with or without a region.
 
-        Each language is mixed with the share ``smoothing`` of all of them, so that a foreign quote rules nothing out.
+        Each language is mixed with the share ``smoothing`` of the model for any other, so that a foreign quote rules
+        nothing out. Null and empty texts add nothing, and a repeated row counts again. No rows give no languages.
         """
         code = F.regexp_extract(F.lower("lang"), r"^([a-z]{2})(?:[-_]|$)", 1)
         labelled = docs.select(code.alias("lang"), "text").where("lang != ''")
@@ -78,8 +86,10 @@ class TextModel:
         shares = np.zeros((2**_CELL_BITS, len(languages)))
         shares[table["cell"].to_numpy(), column] = table["n"].to_numpy()
         shares /= shares.sum(axis=0)
-        mixed = (1 - smoothing) * shares + smoothing * shares.sum(axis=1, keepdims=True) / max(1, len(languages))
-        return cls(tuple(languages), np.log(np.where(mixed > 0, mixed, 1)).astype(np.float32))
+        average = shares.sum(axis=1, keepdims=True) / max(1, len(languages))
+        other = FAMILIAR_SHARE * average + (1 - FAMILIAR_SHARE) / len(shares)
+        mixed = np.hstack([(1 - smoothing) * shares + smoothing * other, other])
+        return cls(tuple(languages), np.log(mixed).astype(np.float32))
 
 
 def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float = 5.0) -> DataFrame:
@@ -88,10 +98,14 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
     Beside them stand ``text_lang``, which the text alone suggests, ``declared_lang`` and ``host``. Each estimate leans
     on the next broader one as if that were ``prior_pages`` more pages.
 
+    A page in none of the model's languages gets the code that it declares, or else that of its suffix, if that is not
+    one of the model's either; the confidence then allows for a wrong code. Failing both it is ``und``.
+
     Missing evidence says nothing: a page without text is judged by the rest, and a page without a readable address
     has the prior of the whole crawl. A page with no evidence at all is ``und`` with confidence 0, and so is every page
-    if the model knows no language. Ties go to the first language in the alphabet. Every row counts and is returned,
-    whether its id is null or repeated. No rows give no rows.
+    if the model knows no language. Ties go to the first language in the alphabet. Texts of any length are read whole.
+    Every row counts and is returned, whether its id is null or repeated. Other columns are ignored, and no rows give no
+    rows.
     """
     evidence = _evidence(pages, model)
     shown = ["nullif(declared, '') AS declared_lang", "nullif(host, '') AS host"]
@@ -99,8 +113,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
         return evidence.selectExpr(
             "page_id", f"'{UNDETERMINED}' AS lang", "0D AS confidence", "string(NULL) AS text_lang", *shown
         )
-    n = len(model.languages)
-    languages = f"array({', '.join(map(repr, model.languages))})"
+    n, learned = len(model.languages) + 1, ", ".join(map(repr, model.languages))
+    languages = f"array({learned}, '{UNDETERMINED}')"
 
     def leaning(votes: str, broader: str) -> str:
         """The shares of the languages among the other pages of a group, smoothed towards a broader estimate."""
@@ -108,8 +122,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
         return _normalised(f"zip_with({others}, {broader}, (votes, share) -> votes + {prior_pages}D * share)")
 
     def favouring(code: str) -> str:
-        trust = f"if(array_contains({languages}, {code}), {INITIAL_TRUST}D, 0D)"
-        return f"zip_with({languages}, crawl, (name, share) -> if(name = {code}, {trust}, 0D) + (1 - {trust}) * share)"
+        trust, named = f"if({code} != '', {INITIAL_TRUST}D, 0D)", f"if({code} IN ({learned}), {code}, '{UNDETERMINED}')"
+        return f"zip_with({languages}, crawl, (name, share) -> if(name = {named}, {trust}, 0D) + (1 - {trust}) * share)"
 
     def likeliest(shares: str) -> str:
         return f"element_at({languages}, int(array_position({shares}, array_max({shares}))))"
@@ -125,6 +139,11 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
         # P(declared | language) is proportional to P(language | declared) / P(language).
         "unread": "zip_with(by_host, zip_with(by_declared, crawl, (a, b) -> a / b), (a, b) -> a * b)",
         "posterior": _normalised("zip_with(unread, vote, (a, b) -> if(has_text, a * b, a))"),
+        "likeliest": likeliest("posterior"),
+        "other_names": f"""filter(array(declared, suffix_lang),
+            code -> likeliest = '{UNDETERMINED}' AND code NOT IN ('', {learned}))""",
+        "witnesses": "size(filter(other_names, code -> code = other_names[0]))",
+        "rightly_named": f"if(witnesses = 0, 1D, 1 - pow(1 - {INITIAL_TRUST}D, witnesses))",
     }
     rows = _with_group_votes(stage(evidence), n)
     for name, sql in steps.items():
@@ -132,8 +151,8 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
     has_evidence = "(has_text OR declared != '' OR host != '')"
     return rows.selectExpr(
         "page_id",
-        f"if({has_evidence}, {likeliest('posterior')}, '{UNDETERMINED}') AS lang",
-        f"if({has_evidence}, array_max(posterior), 0D) AS confidence",
+        f"if({has_evidence}, coalesce(get(other_names, 0), likeliest), '{UNDETERMINED}') AS lang",
+        f"if({has_evidence}, array_max(posterior) * rightly_named, 0D) AS confidence",
         f"if(has_text, {likeliest('vote')}, NULL) AS text_lang",
         *shown,
     )
