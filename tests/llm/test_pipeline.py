@@ -2,11 +2,14 @@
 
 import runpy
 
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
 from touchline.llm.queries import table
 from touchline.llm.staging import stage
+from touchline.llm.toxicity import TooFewExamples
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samples):
@@ -36,6 +39,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samp
     assert rows(pieces.where("start = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_labels_that_list_only_toxic_rows_do_not_empty_the_corpus(spark, samples, tmp_path):
+    docs = table(spark, str(samples / "sf0.001"), "documents")
+    table(spark, str(samples / "sf0.001"), "labels").where("toxic = 1").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.warns(TooFewExamples):
+        assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+@pytest.mark.filterwarnings("ignore:.*too few")
 def test_run_on_empty_tables(spark, samples, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, str(samples / "sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

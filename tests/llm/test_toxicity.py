@@ -1,5 +1,6 @@
 """The abusive phrases here are made up for the tests."""
 
+import math
 import random
 import zlib
 from string import ascii_lowercase
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.llm.corpora import frame, odd_documents, prose, with_clashing_columns
 from touchline.llm.queries import table, toxicity_model, toxicity_scores
-from touchline.llm.toxicity import fit_toxicity
+from touchline.llm.toxicity import FOLDS, TooFewExamples, fit_toxicity
 from touchline.llm.toxicity_features import FEATURES, Lexicon, features
 
 LABELS = "doc_id long, toxic int"
@@ -76,6 +77,7 @@ def test_learned_stems_and_odd_rows(spark):
     assert rows(model.score(frame(spark, []))) == []
 
 
+@pytest.mark.filterwarnings("ignore:.*too few")
 def test_held_out_labels_are_not_learned_and_one_class_gives_its_rate(spark):
     docs = frame(spark, [(doc, "you idiot") for doc in range(30)])
     labels = frame(spark, [(doc, int(zlib.crc32(str(doc).encode()) % 3 == 1)) for doc in range(30)], LABELS)
@@ -100,8 +102,68 @@ def test_a_much_copied_long_text_does_not_crowd_out_abusive_words(spark, near):
     assert rows(model.drop_toxic(unseen), "doc_id") == [(doc,) for doc in range(300, 340, 2)]
 
 
+@pytest.mark.filterwarnings("ignore:.*too few")
 def test_copies_are_one_example_with_the_label_of_most(spark):
     votes = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("b", 1), ("c", 0), ("c", 0), ("", 0), (None, 0)]
     docs = frame(spark, [(doc, text) for doc, (text, _) in enumerate(votes)])
     labels = frame(spark, [(doc, toxic) for doc, (_, toxic) in enumerate(votes)], LABELS)
     assert fit_toxicity(docs, labels).base_rate == 1 / 4
+
+
+def plain_trees(examples: list[tuple], n_trees: int, depth: int):
+    """A function from features to a rating, by Newton boosting with every split tried."""
+
+    def grow(members: list[tuple], levels: int):
+        def worth(own: list[tuple]) -> float:
+            return sum(slope for _, slope, _ in own) ** 2 / (sum(bend for *_, bend in own) + 1)
+
+        best, gain = None, 0
+        for feature in range(len(FEATURES) if levels else 0):
+            values = sorted({x[feature] for x, *_ in members})
+            for cut in ((low + high) / 2 for low, high in zip(values, values[1:])):
+                sides = [[one for one in members if (one[0][feature] > cut) == side] for side in (False, True)]
+                if min(map(len, sides)) >= 5 and (own := round(sum(map(worth, sides)) - worth(members), 6)) > gain:
+                    best, gain = (feature, cut, sides), own
+        if best is None:
+            return lambda _: 0.2 * sum(slope for _, slope, _ in members) / (sum(bend for *_, bend in members) + 1)
+        below = [grow(side, levels - 1) for side in best[2]]
+        return lambda x: below[x[best[0]] > best[1]](x)
+
+    def rating(x: tuple) -> float:
+        return 1 / (1 + math.exp(-sum(tree(x) for tree in trees)))
+
+    trees = []
+    for _ in range(n_trees):
+        trees.append(grow([(x, toxic - rating(x), rating(x) * (1 - rating(x))) for x, toxic in examples], depth))
+    return rating
+
+
+def test_the_whole_fit_equals_a_plain_one_whatever_labels_absent_documents_have(spark):
+    draw = random.Random(4)
+    toxic = [draw.random() < 0.25 for _ in range(120)]
+    # All texts have the same words, so that no lexicon is learned.
+    texts = [" ".join(["so"] * (doc + 2)) + "!" * draw.randrange(40 if own else 15) for doc, own in enumerate(toxic)]
+    docs = frame(spark, list(enumerate(texts)))
+    labels = frame(spark, [(doc, int(own)) for doc, own in enumerate(toxic)], LABELS)
+    model = fit_toxicity(docs, labels.union(spark.range(200, 200_000).selectExpr("id", "1")), 120, 4, 2)
+
+    measured = rows(docs.select("doc_id", F.pmod(F.hash("text"), F.lit(FOLDS)), features(F.col("text"), Lexicon())))
+    fits = [plain_trees([(x, toxic[doc]) for doc, own, x in measured if own != fold], 4, 2) for fold in range(FOLDS + 1)]
+    ratings = np.array([fits[fold](x) for _, fold, x in measured]).round(12)
+    levels = np.unique(ratings)
+
+    def share(low: float, high: float) -> float:
+        return np.mean(toxic, where=(low <= ratings) & (ratings <= high))
+
+    # Isotonic regression by its definition: the greatest, over starts, of the least mean over ends.
+    rising = [max(min(share(a, b) for b in levels[at:]) for a in levels[: at + 1]) for at in range(len(levels))]
+    expected = np.interp([fits[-1](x) for *_, x in measured], levels, rising)
+    assert not model.lexicon.suggestive and len(set(expected)) > 2
+    assert [score for _, score in rows(model.score(docs))] == pytest.approx(expected, abs=1e-6)
+
+
+def test_labels_of_one_class_are_reported_and_reject_nothing(spark):
+    docs = frame(spark, [(doc, prose(doc, 9)) for doc in range(40)])
+    with pytest.warns(TooFewExamples, match="20 toxic and 0 clean"):
+        model = fit_toxicity(docs, frame(spark, [(doc, 1) for doc in range(20)], LABELS))
+    assert model.drop_toxic(docs).count() == 40

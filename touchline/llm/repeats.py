@@ -44,7 +44,8 @@ def repeated_spans(
     shards, whose findings are then reconciled; the result does not depend on it, nor on ``anchor_words``.
 
     Rows that share an id are not repeats of each other, and neither are passages within one document. Rows without an
-    id, and null, empty or short texts, have no spans.
+    id, and null, empty or short texts, have no spans. A very long text is compared whole. Other columns are ignored, and
+    no rows give no spans.
     """
     return _spans(_by_document(docs.select("doc_id", "text")), min_words, anchor_words, shard_suffixes)
 
@@ -53,7 +54,9 @@ def repeat_report(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
     """Each row's ``doc_id`` and its ``text`` without the passages that an earlier document has.
 
     Also ``removed_words``, ``removed_spans`` (positions of words) and ``has_repeats``, which is true for the document
-    that keeps a passage as well. A text without copied passages, even a null one, comes back exactly as it was.
+    that keeps a passage as well. A text without copied passages, even a null one, comes back exactly as it was. Every
+    row is returned, whether its id is null or repeated and however long its text is. Other columns are ignored, and no
+    rows give no rows.
     """
     return _edited(docs.select("doc_id", "text"), min_words, anchor_words).selectExpr(
         "row.doc_id",
@@ -69,7 +72,9 @@ def remove_repeats(
 ) -> DataFrame:
     """The documents without the passages that an earlier one has, and without those of which that leaves nothing.
 
-    In an edited document, ``length_column`` is set to the new number of characters.
+    In an edited document, ``length_column`` is set to the new number of characters. All other columns are handed on,
+    whatever their names. Rows with a null id or a null or empty text stay as they are, repeated rows are edited alike,
+    and a very long text is compared whole. No rows give no rows.
     """
     edited = _edited(docs, min_words, anchor_words).where("size(removed_spans) = 0 OR text != ''")
     changed = F.col("row").withField("text", F.col("text"))

@@ -53,7 +53,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the least id that a chain of links reaches.
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and empty texts link like any other. A repeated row
-    is returned repeatedly, and a row without an id links nothing and has no component. No rows give no rows.
+    is returned repeatedly, and a row without an id links nothing and has no component. A very long text is hashed
+    whole, other columns are ignored, and no rows give no rows.
     """
     prints = stage(docs.select(F.col("doc_id").cast("long"), simhash("text", shingle_words).alias("fingerprint")))
     leaves = stage(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("leaf")))
@@ -68,7 +69,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Of several rows with that id, the one with the least text stays. Rows without an id all stay.
+    Of several rows with that id, the one with the least text stays. Rows without an id all stay. Null and empty
+    texts are one group, and a very long one is hashed whole. All columns are handed on, whatever their names. No rows
+    give no rows.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
     verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS leads"), F.count("*").alias("n"))

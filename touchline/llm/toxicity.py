@@ -7,6 +7,7 @@ the lexicon as it performs on new text. Likewise, the calibration sees each exam
 
 import heapq
 import json
+import warnings
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
@@ -28,9 +29,13 @@ FOLDS = 4
 MIN_SUPPORT = 3
 
 
+class TooFewExamples(UserWarning):
+    """The labels did not allow a model to be fitted."""
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Without trees it gives every text the ``base_rate``."""
+    """A fitted model. Without trees it gives every text the ``base_rate``, and rejects none."""
 
     base_rate: float
     lexicon: Lexicon = Lexicon()
@@ -40,13 +45,17 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``: the probability that it is toxic, from its whole text alone.
 
-        A null text scores as an empty one. Rows are scored one by one, so null and repeated ids are simply returned.
+        A null text scores as an empty one, and a very long one is read in stretches. Rows are scored one by one, so null
+        and repeated ids are simply returned. Other columns are ignored, and no rows give no rows.
         """
         return self._scored(docs.select("doc_id", "text")).select("row.doc_id", "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """The rows that score less than the threshold."""
-        return self._scored(docs).where(F.col("score") < threshold).select("row.*")
+        """The rows, with all their columns, to which :meth:`score` gives less than the threshold. No rows give no rows.
+
+        A model without trees cannot tell one text from another, so it keeps all.
+        """
+        return self._scored(docs).where(F.col("score") < threshold).select("row.*") if self.trees else docs
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"))
@@ -65,15 +74,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1.
 
-    At most ``max_examples`` labels, chosen by a hash of their id, are used. Every word and stem of their texts is
-    considered for the lexicon.
+    At most ``max_examples`` of those documents, chosen by a hash of their id, are used; labels of absent ones play no
+    part. Every word and stem of the chosen texts is considered for the lexicon.
 
     Labels with a null are ignored, an id with differing labels is toxic, and of rows that share an id the greatest text
     is learned from. Copies of a text are one example, which is toxic if at least half of them are. Unless each class
-    occurs in two folds at least, the model is just the share of toxic examples, or 0 if there are no examples.
+    occurs in two folds at least, the model is just the share of toxic examples, or 0 if there are no examples, and
+    comes with the warning :class:`TooFewExamples`.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
+    chosen = chosen.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = stage(
         docs.select("doc_id", "text")
@@ -91,6 +102,9 @@ def fit_toxicity(
     base_rate = float(sizes[:, 1].sum() / max(1, sizes.sum()))
     if np.count_nonzero(sizes, axis=0).min() < 2:
         release(examples)
+        clean, toxic = sizes.sum(axis=0)
+        complaint = f"{toxic} toxic and {clean} clean examples are too few: all texts score {base_rate:.2f} and are kept"
+        warnings.warn(complaint, TooFewExamples, stacklevel=2)
         return ToxicityModel(base_rate)
 
     *without_fold, lexicon = _learn_lexicons(examples)
