@@ -18,7 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turn numbers that share one row of output, so that no conversation has to fit a task.
+from touchline.llm.staging import stage
+from touchline.operators.sequences import number_runs
+
+# The most turns that share one row of output, so that no conversation has to fit a task.
 PART_TURNS = 512
 
 
@@ -90,15 +93,32 @@ def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     """Each turn's ``conv_id``, ``turn``, ``role`` and ``text``, ``rendered`` with the least ``escaping`` (0 to 2) under
     which it parses back. A null role or text is empty.
     """
+    return _rendered(_filled(turns), template)
+
+
+def _filled(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+
+
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
     source = "array(struct(role, text))"
     attempts = [template.render("role", "text", strength) for strength in range(3)]
     sound = [f"WHEN {template.parse(attempt)} = {source} THEN {strength}" for strength, attempt in enumerate(attempts)]
     chosen = [f"WHEN {strength} THEN {attempt}" for strength, attempt in enumerate(attempts)]
-    return (
-        turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-        .withColumn("escaping", F.expr(f"CASE {' '.join(sound)} ELSE raise_error('A turn does not parse back') END"))
-        .withColumn("rendered", F.expr(f"CASE escaping {' '.join(chosen)} END"))
-    )
+    escaping = F.expr(f"CASE {' '.join(sound)} ELSE raise_error('A turn does not parse back') END")
+    return turns.withColumn("escaping", escaping).withColumn("rendered", F.expr(f"CASE escaping {' '.join(chosen)} END"))
+
+
+def _in_sections(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``, by its number, and its ``section``, by its position in a part with too many turns."""
+    rows = turns.withColumn("part", F.expr(f"turn div {part_turns}")).withColumn("group", F.struct("conv_id", "part"))
+    crowded = stage(rows.groupBy("group").count().where(F.col("count") > part_turns))
+    if crowded.isEmpty():
+        return rows.withColumn("section", F.lit(0).cast("long"))
+    tied = stage(rows.join(crowded, "group", "semi").withColumn("copy", F.monotonically_increasing_id()))
+    placed = number_runs(tied, ["group"], ["turn", "role", "text", "copy"], {"position": "copy"})
+    sections = placed.selectExpr(*rows.columns, f"(position - 1) div {part_turns} AS section")
+    return sections.union(rows.join(crowded, "group", "anti").select(*rows.columns, F.lit(0)))
 
 
 def format_conversations(
@@ -110,16 +130,17 @@ def format_conversations(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text with a ``loss_mask``.
 
     The mask lists the ``start`` (from 0) and ``length``, in code points, of each text of a trained role. A conversation
-    has one ``part`` for every ``part_turns`` turn numbers; its parts in order, null last, join up to the whole.
-    ``escaped_turns`` counts the turns that needed escaping. The job fails rather than return a part that does not parse
-    back into its turns.
+    has one ``part`` for every ``part_turns`` turn numbers. Where numbers are missing or tied, a part has a ``section``
+    for every so many turns. Parts and sections in order, null last, join up to the whole. ``escaped_turns`` counts the
+    turns that needed escaping. The job fails rather than return a section that does not parse back into its turns.
 
     Turns without a number come last, ties are ordered by role and text, and repeated rows stay. Rows without a
-    ``conv_id`` are one conversation. No rows give no rows.
+    ``conv_id`` are one conversation. Texts may be empty or of any length, as long as a section fits a task. Other
+    columns are ignored, and no rows give no rows.
     """
-    rendered = render_turns(turns, template).select(
-        "conv_id",
-        F.expr(f"turn div {part_turns}").alias("part"),
+    section = ["conv_id", "part", "section"]
+    rendered = _rendered(_in_sections(_filled(turns), part_turns), template).select(
+        *section,
         "turn",
         "role",
         # Only a text that was escaped differs from its rendering, so only such a text is shuffled twice.
@@ -128,13 +149,13 @@ def format_conversations(
     )
     heading = F.instr("rendered", "\n")
     length = F.length("rendered") - heading - len(template.end + "\n")
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*section).orderBy(F.asc_nulls_last("turn"), "role", "text")
     before = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("rendered")
     parts = (
-        rendered.repartition("conv_id", "part")
+        rendered.repartition(*section)
         .withColumn("text", F.coalesce("original", F.col("rendered").substr(heading + 1, length)))
         .withColumns({"start": before + heading, "length": length.cast("long")})
-        .groupBy("conv_id", "part")
+        .groupBy(*section)
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "length", "role", "text", "rendered"))).alias("turns"),
             F.count("original").alias("escaped_turns"),
@@ -142,11 +163,10 @@ def format_conversations(
         .withColumn("formatted", F.array_join("turns.rendered", ""))
     )
     round_trips = F.expr(f"{template.parse('formatted')} = transform(turns, one -> struct(one.role, one.text))")
-    verified = F.when(round_trips, F.col("formatted")).otherwise(F.raise_error("A part does not parse back"))
+    verified = F.when(round_trips, F.col("formatted")).otherwise(F.raise_error("A section does not parse back"))
     trained = F.filter("turns", lambda turn: turn.role.isin(*trained_roles))
     return parts.select(
-        "conv_id",
-        "part",
+        *section,
         verified.alias("formatted"),
         F.transform(trained, lambda turn: turn.dropFields("role", "text", "rendered")).alias("loss_mask"),
         "escaped_turns",
@@ -160,5 +180,7 @@ def parsed_turns(template: Template = Template()) -> Column:
 
 def masked_text(template: Template = Template()) -> Column:
     """All text of the column ``formatted`` that lies under ``loss_mask``, unescaped."""
-    content = template.unescape("substring(formatted, int(span.start) + 1, int(span.length))")
-    return F.expr(f"array_join(transform(loss_mask, span -> {content}), '')")
+    # In UTF-32 a span is found without counting through all before it. Decoding drops the byte order mark put in front.
+    piece = "concat(X'0000FEFF', substring(wide, 4 * int(span.start) + 1, 4 * int(span.length)))"
+    spans = f"""transform(loss_mask, span -> {template.unescape(f"decode({piece}, 'UTF-32')")})"""
+    return F.expr(f"transform(array(encode(formatted, 'UTF-32')), wide -> array_join({spans}, ''))[0]")
