@@ -14,6 +14,9 @@ JOBS = [
     queries.benchmark_overlap,
     queries.archived_pages,
     queries.language_model_scores,
+    queries.embedding_clusters,
+    queries.token_digests,
+    queries.spelling_variants,
 ]
 
 main(jobs={job.__name__: job for job in JOBS})

@@ -3,14 +3,29 @@
 The tables are ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm import archive, chat, decontamination, ngram_model, packing, repeats, search, simhash, warc
+from touchline.llm import (
+    archive,
+    bpe,
+    chat,
+    clustering,
+    decontamination,
+    ngram_model,
+    packing,
+    repeats,
+    search,
+    simhash,
+    spelling,
+    warc,
+)
 from touchline.llm.language import TextModel, identify_languages
+from touchline.llm.staging import stage
 from touchline.llm.toxicity import ToxicityModel, fit_toxicity
 from touchline.sources import storage
 
@@ -56,7 +71,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read_back = F.array_join(lines, "").alias("said"), chat.masked_text().alias("loss")
     whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *read_back))).alias("parts"),
+        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "section", *read_back))).alias("parts"),
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.sum("escaped_turns").alias("escaped_turns"),
@@ -102,8 +117,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the greatest inner product."""
-    index = search.PivotTable.build(search.quantize(table(spark, folder, "embeddings")))
-    return index.search(index.rows.where("vec_id % 100 = 0").selectExpr("vec_id AS query_id", "vector"), k=10)
+    vectors = stage(search.quantize(table(spark, folder, "embeddings")))
+    asked = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    return search.PivotTable.build(vectors).search(asked, k=10)
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -144,3 +160,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     corpus = ngram_model.score_corpus(table(spark, folder, "documents"), held_out=id_remainder(10) == 0)
     train_tokens = F.lit(corpus.totals.tokens).cast("long").alias("train_tokens")
     return corpus.scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place among 16 clusters after three rounds, with inertias and a digest of its centroid."""
+    vectors = clustering.integer_vectors(table(spark, folder, "embeddings"), dimensions=64, scale=64)
+    found = clustering.cluster(vectors, clustering.initial_centroids(vectors, k=16), rounds=3)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    digest = F.get(F.lit(digests).cast("array<string>"), "cluster")
+    return clustering.with_inertia(found.assignments).withColumn("centroid_sha256", digest)
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with the SHA-256 of its ids and of the text that those decode to."""
+    codec = bpe.Codec.from_file(tokenizer_file(tokenizer_dir))
+    encoded = bpe.encode(table(spark, folder, "documents"), codec)
+    described = encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "ids")
+    return bpe.decode(described, codec).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of five letters or more that occurs three times or more, with the word that it seems to misspell."""
+    return spelling.group_variants(spelling.vocabulary(spelling.word_occurrences(table(spark, folder, "documents"))))
