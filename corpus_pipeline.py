@@ -14,33 +14,50 @@ from touchline.sources.storage import keeping_only, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model learned from the folder's ``labels`` rejects. A null text is scored as empty."""
+    """Drop the rows that a model learned from the folder's ``labels`` rejects.
+
+    If those are too few or all of one class, the stage warns and keeps every row. A null text is scored as empty, a very
+    long one whole, and repeated rows alike. Columns of any name are handed on, and no rows give no rows.
+    """
     model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
     return model.drop_toxic(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group: that with the least id. Texts without words are a group; rows without an id stay."""
+    """Keep one row of each group of near duplicates: that with the least id, once.
+
+    Texts without words are a group, a very long one is hashed whole, and rows without an id stay. Columns of any name
+    are handed on, and no rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages out of all but the first document that has them, and drop those of which nothing is left.
 
-    Other rows, with a null text or id as well, stay as they are.
+    Other rows, with a null or empty text or a null id as well, stay as they are. A very long text is compared whole, and
+    repeated rows are edited alike. Columns of any name are handed on, and no rows give no rows.
     """
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return repeats.remove_repeats(docs, queries.REPEAT_WORDS, length_column=length_column)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share a window of words with the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop the rows that share a window of words with the folder's ``benchmark``.
+
+    Null and empty texts stay, a very long one is searched whole, and repeated rows stay or go together. Columns of any
+    name are handed on, and no rows give no rows.
+    """
     benchmark = queries.table(spark, sf_dir, "benchmark")
     return decontamination.decontaminate(docs, benchmark, queries.BENCHMARK_WINDOW_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its ids and its place in a sequence. A null text is one end id."""
+    """One row for each piece of a document, with its ids and its place in a sequence.
+
+    A null or empty text is one end id, a very long one is cut into as many pieces as it takes, and a repeated row is
+    packed again. Other columns are ignored, and no rows give no pieces.
+    """
     sequences = packing.pack(docs, queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_TOKENS)
     return packing.pieces(sequences)
 
