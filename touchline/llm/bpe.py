@@ -14,7 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from touchline.errors import InputError
 from touchline.llm.batches import offsets, runs_of_size
 from touchline.llm.staging import stage, stage_bucketed
+from touchline.session import changed_settings
 from touchline.sources.storage import release
 
 # Words in a block. The larger a block, the smaller the share of its words that are distinct and have to be joined.
@@ -45,6 +46,9 @@ _WORD = f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
 # Made of cases in which a tokenizer might look beyond a word: spacing, case, punctuation, digits and combining marks.
 _PROBE = ["It's", "  the", " 'turn',", "\tisn't", " it?!", "\n\nYes.", " \n 3.14", " 15", " ́x", " ΟΔΟΣ", "\xa0語", "  "]
 
+# A row costs far more than a look into a broadcast table, so each row of the decoding join holds so many ids.
+_IDS_PER_ROW = 8
+
 _WORDS_AT_A_TIME = 2**18
 _WORDS_PER_CALL = 2_000
 
@@ -76,12 +80,12 @@ class Codec:
         return codec
 
     def pieces(self, spark: SparkSession) -> tuple[DataFrame, bytes]:
-        """Each ``id`` with the bytes of its ``piece``, and what stands between two pieces in decoded text."""
+        """Each ``id`` with the bytes of its ``piece``, and the separator that every piece but a text's first starts with."""
         tokenizer = _tokenizer(self.definition)
         tokens, ids = zip(*tokenizer.get_vocab().items())
-        pieces = map(_spelled_bytes, tokens) if tokenizer.decoder else map(str.encode, tokens)
-        table = pa.table({"id": pa.array(ids, pa.int32()), "piece": pa.array(pieces, pa.binary())})
-        return spark.createDataFrame(table), b"" if tokenizer.decoder else b" "
+        separator, spelled = (b"", _spelled_bytes) if tokenizer.decoder else (b" ", str.encode)
+        table = pa.table({"id": pa.array(ids, pa.int32()), "piece": [separator + spelled(token) for token in tokens]})
+        return stage(spark.createDataFrame(table).coalesce(1)), separator
 
 
 def encode(docs: DataFrame, codec: Codec, block_words: int = BLOCK_WORDS, join_passes: int = JOIN_PASSES) -> DataFrame:
@@ -98,7 +102,8 @@ def encode(docs: DataFrame, codec: Codec, block_words: int = BLOCK_WORDS, join_p
         F.spark_partition_id().alias("task"),
     )
     packed = split.mapInArrow(partial(_pack_blocks, block_words=block_words), _BLOCKS)
-    blocks = stage_bucketed(packed, ["block"], shuffle=False)
+    with changed_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        blocks = stage_bucketed(packed, ["block"], shuffle=False)
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
 
     def ids_by_block(words: DataFrame) -> DataFrame:
@@ -140,10 +145,15 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     pieces, separator = codec.pieces(rows.sparkSession)
     template = rows.drop("ids", "text").withColumn("text", F.lit(None).cast("string"))
     others = rows.drop("text").select(F.struct("*", F.lit("").alias("text")).dropFields("ids").alias("row"), "ids")
-    tokens = others.select("row", F.posexplode_outer("ids").alias("position", "id")).fillna({"position": 0})
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").selectExpr(
-        "if(position = 0, row, NULL) AS row", "position", "piece"
+    places = range(_IDS_PER_ROW)
+    runs = others.selectExpr(
+        f"""inline(transform(sequence(0, greatest(size(ids) - 1, 0), {len(places)}), position -> struct(
+            if(position = 0, row, NULL) AS row, position AS position,
+            {", ".join(f"get(ids, position + {n}) AS id_{n}" for n in places)})))"""
     )
+    for n in places:
+        runs = runs.join(F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}")), f"id_{n}", "left")
+    spelled = runs.select("row", "position", F.concat(*[F.nvl(f"piece_{n}", F.lit(b"")) for n in places]).alias("run"))
     return spelled.mapInArrow(partial(_joined_pieces, separator=separator), template.schema.toNullable())
 
 
@@ -164,7 +174,12 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         numbered = pc.list_flatten(docs["words"]).dictionary_encode()
         words = numbered.chunk(0).dictionary if numbered.num_chunks else pa.array([], pa.string())
         slots = np.concatenate([np.empty(0, "<i4"), *[chunk.indices.to_numpy() for chunk in numbered.chunks]])
-        lists = docs["doc_id"].combine_chunks(), pc.list_value_length(docs["words"]).cast("int64").combine_chunks(), words
+        # Frequent words get small slots, and the others stand in alphabetical order. Both then compress better.
+        rarity = -np.frexp(np.bincount(slots, minlength=len(words)) // 4)[1]
+        order = np.lexsort([pc.rank(words).to_numpy(), rarity])
+        words, slots = words.take(order), np.argsort(order).astype("<i4")[slots]
+        sizes = pc.list_value_length(docs["words"]).cast("int64")
+        lists = docs["doc_id"].combine_chunks(), sizes.combine_chunks(), words
         return pa.record_batch(
             [
                 [docs["task"][0].as_py() << 32 | number],
@@ -237,22 +252,22 @@ def _joined_pieces(batches: Iterator[pa.RecordBatch], separator: bytes) -> Itera
     """Put each row's pieces together. They follow each other, but a row may go on over any number of batches."""
 
     def finished(rows: pa.Array, texts: list[list[bytes]]) -> pa.RecordBatch:
-        decoded = pa.array([separator.join(parts).decode(errors="replace") for parts in texts], pa.string())
+        whole = (b"".join(parts).removeprefix(separator) for parts in texts)
+        decoded = pa.array([text.decode(errors="replace") for text in whole], pa.string())
         return pa.RecordBatch.from_struct_array(rows).drop_columns("text").append_column("text", decoded)
 
     open_row, texts, due = [], [[]], 0
     for batch in batches:
-        positions, pieces = batch["position"].to_numpy(), batch["piece"]
-        if ((positions > 0) & (positions != np.append(due, positions[:-1] + 1))).any():
+        positions = batch["position"].to_numpy()
+        if ((positions > 0) & (positions != np.append(due, positions[:-1] + _IDS_PER_ROW))).any():
             raise RuntimeError("The join did not keep the ids of a row in order")
-        starts, due = np.flatnonzero(positions == 0), positions[-1] + 1
-        bounds = offsets(pieces.is_valid().to_numpy(zero_copy_only=False))[[0, *starts, len(positions)]]
-        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.drop_null()), separator).to_pylist()
-        continued, *begun = ([run] if start < end else [] for run, (start, end) in zip(runs, pairwise(bounds)))
-        texts[-1] += continued
+        starts, due = np.flatnonzero(positions == 0), positions[-1] + _IDS_PER_ROW
+        by_row = pa.ListArray.from_arrays([0, *starts, len(positions)], batch["run"])
+        continued, *begun = pc.binary_join(by_row, b"").to_pylist()
+        texts[-1].append(continued)
         if begun:
             rows = pa.concat_arrays([*open_row, batch["row"].take(starts)])
-            texts = [*texts[: len(open_row)], *begun]
+            texts = [*texts[: len(open_row)], *[[part] for part in begun]]
             yield finished(rows[:-1], texts[:-1])
             open_row, texts = [rows[-1:]], texts[-1:]
     if open_row:
