@@ -5,8 +5,8 @@ to the positions at which it stands. For that join, documents are packed into bl
 its distinct words, and for every position the *slot* of its word in that list. Only those lists are shuffled, so the
 most frequent word costs one row per block, and no text moves.
 
-A *word* is a run of other characters with the white space before it. No tokenizer that is accepted here looks across
-the end of one, so the ids are exactly those that the ``tokenizers`` library gives the whole text.
+A *word* reaches to the next space or line break, and includes the white space before it. No tokenizer that is accepted
+here looks across the end of one, so the ids are exactly those that the ``tokenizers`` library gives the whole text.
 """
 
 import json
@@ -39,9 +39,8 @@ JOIN_PASSES = 4
 # The table of pieces is broadcast, so a tokenizer may have no more.
 MAX_PIECES = 2**22
 
-# Unicode's white space.
-_SPACE = r" \t-\r\x85\xA0  -     　"
-_WORD = f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+# A word starts at a space or line break that follows none of Unicode's white space.
+_WORD_START = r"(?=[ \n])(?<![ \t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])"
 
 # Made of cases in which a tokenizer might look beyond a word: spacing, case, punctuation, digits and combining marks.
 _PROBE = ["It's", "  the", " 'turn',", "\tisn't", " it?!", "\n\nYes.", " \n 3.14", " 15", " ́x", " ΟΔΟΣ", "\xa0語", "  "]
@@ -49,7 +48,7 @@ _PROBE = ["It's", "  the", " 'turn',", "\tisn't", " it?!", "\n\nYes.", " \n 3.14
 # A row costs far more than a look into a broadcast table, so each row of the decoding join holds so many ids.
 _IDS_PER_ROW = 8
 
-_WORDS_AT_A_TIME = 2**18
+_WORDS_AT_A_TIME = 2**16
 _WORDS_PER_CALL = 2_000
 
 _BLOCKS = "block long, doc_ids array<long>, doc_words array<long>, words array<string>, slots binary"
@@ -98,7 +97,7 @@ def encode(docs: DataFrame, codec: Codec, block_words: int = BLOCK_WORDS, join_p
     """
     split = docs.select(
         F.col("doc_id").cast("long"),
-        F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0).alias("words"),
+        F.split(F.coalesce("text", F.lit("")), _WORD_START).alias("words"),
         F.spark_partition_id().alias("task"),
     )
     packed = split.mapInArrow(partial(_pack_blocks, block_words=block_words), _BLOCKS)
@@ -116,7 +115,9 @@ def encode(docs: DataFrame, codec: Codec, block_words: int = BLOCK_WORDS, join_p
     part = F.pmod(F.xxhash64("word"), F.lit(join_passes))
     found = reduce(DataFrame.union, [ids_by_block(listed.where(part == number)) for number in range(join_passes)])
     answers = found.groupBy("block").agg(F.collect_list(F.struct("steps", "lengths", "ids")).alias("found"))
-    return blocks.drop("words").join(answers.hint("merge"), "block", "left").mapInArrow(_ids_by_position, _ENCODED)
+    answered = blocks.drop("words").join(answers.hint("merge"), "block", "left")
+    # The join leaves the rows grouped, so this costs no shuffle. It only keeps a batch from holding several blocks.
+    return answered.groupBy("block").applyInArrow(_ids_by_position, _ENCODED)
 
 
 def word_table(words: DataFrame, codec: Codec) -> DataFrame:
@@ -201,15 +202,23 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
                 held, size, number = [], 0, number + 1
     if held:
         yield block(held, number)
+        held.clear()
+    # The worker lives on beside those of later steps, and would keep the memory of a whole block.
+    pa.default_memory_pool().release_unused()
 
 
 def _by_byte(numbers: np.ndarray) -> bytes:
-    """32-bit integers with all their first bytes first, and so on. Small numbers then compress far better."""
-    return np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """How many bytes the greatest of some numbers needs, then all their first bytes, and so on, which compresses well."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
 
 
 def _from_bytes(data: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+    stored = np.frombuffer(data.as_buffer(), np.uint8)
+    planes = stored[1:].reshape(stored[0], -1)
+    numbers = np.zeros((planes.shape[1], 4), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<i4").ravel()
 
 
 def _id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
