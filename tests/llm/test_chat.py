@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, final_plan, rows
 from tests.llm.corpora import frame, with_clashing_columns
@@ -72,7 +73,8 @@ def test_digests_of_odd_and_long_conversations_use_no_python(spark):
         expected.append((number, len(talk), sha256(said), len(loss), sha256(loss), len(said) + 22 * len(talk), 0))
     assert rows(digests) == expected
     assert "Python" not in final_plan(digests)
-    assert chat.format_conversations(turns.where("conv_id = 2")).count() == 4
+    parts = chat.format_conversations(turns.where("conv_id = 2")).select("part", "section", F.size("loss_mask"))
+    assert sorted(rows(parts)) == [(-2, 0, 88), (-1, 0, 512), (0, 0, 512), (1, 0, 512), (2, 0, 176)]
 
 
 def test_a_forged_turn_stays_inside_its_own(spark):

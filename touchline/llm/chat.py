@@ -111,7 +111,9 @@ def _rendered(turns: DataFrame, template: Template) -> DataFrame:
 
 def _in_sections(turns: DataFrame, part_turns: int) -> DataFrame:
     """Add each turn's ``part``, by its number, and its ``section``, by its position in a part with too many turns."""
-    rows = turns.withColumn("part", F.expr(f"turn div {part_turns}")).withColumn("group", F.struct("conv_id", "part"))
+    # Rounded down, or part 0 would reach to both sides of zero.
+    part = F.expr(f"turn div {part_turns} - int(turn % {part_turns} < 0)")
+    rows = turns.withColumn("part", part).withColumn("group", F.struct("conv_id", "part"))
     crowded = stage(rows.groupBy("group").count().where(F.col("count") > part_turns))
     if crowded.isEmpty():
         return rows.withColumn("section", F.lit(0).cast("long"))
