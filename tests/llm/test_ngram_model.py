@@ -95,6 +95,7 @@ def test_messages_grow_in_step_with_the_corpus(spark, monkeypatch):
         score_corpus(docs, F.lit(False), order=1, deleted_share=0, block_tokens=100, fan_out=4, max_iterations=0)
         return list(sent)
 
+    monkeypatch.setattr(ngram_model, "_answered", counting)
     small, large = messages_by_level(16), messages_by_level(64)
     assert (small[0], large[0]) == (4 * 16, 4 * 64) and max(large) <= 4 * max(small) and len(large) == len(small) + 1
 
