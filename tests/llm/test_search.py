@@ -50,6 +50,15 @@ def test_clustered_queries_skip_most_shards_and_the_shards_are_not_shuffled(spar
     assert "Bucketed: true" in final_plan(found)
 
 
+def test_more_clusters_than_pivots_are_still_told_apart(spark):
+    draw = np.random.default_rng(4)
+    vectors = (np.repeat(draw.integers(-500, 500, (50, 32)), 60, axis=0) + draw.integers(-30, 30, (3_000, 32))).tolist()
+    table = search.quantize(frame(spark, list(enumerate(vectors)), EMBEDDINGS), 1)
+    index, queries = search.PivotTable.build(table, n_pivots=4), table.where("vec_id % 100 = 0").toDF("query_id", "vector")
+    assert rows(index.search(queries)) == brute_force(vectors, range(0, 3_000, 100), 10)
+    assert sum(n for (n,) in rows(index.visits(queries), "scored")) < 0.04 * 30 * 3_000
+
+
 def test_very_long_vectors_take_part(spark, tmp_path):
     embeddings = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e6, 0.0]), (100, [1.5e6, 0.0])]
     frame(spark, embeddings, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")

@@ -106,10 +106,11 @@ class PivotTable:
         """Index all rows of :func:`quantize`. No rows give an index in which nothing is found.
 
         The centres are the origin and vectors that lie far apart in a sample of at most ``sample_rows``: the pivots, and
-        further ones up to one for each shard's worth of vectors. A crowded cell, even of copies, just gets more shards.
+        further ones up to the square root of the number of vectors. Only a cell within one cluster has a tight bound, so
+        the sample should reach all clusters. A crowded cell, even of copies, just gets more shards.
         """
         spark, numbers = vectors.sparkSession, F.sum(F.size("vector") + n_pivots)
-        n_centres = max(n_pivots, (vectors.agg(numbers).first()[0] or 0) // shard_numbers)
+        n_centres = max(n_pivots, math.isqrt(vectors.count()))
         sample = vectors.select("vec_id", F.slice("vector", 1, MAX_CENTRE_WIDTH)).orderBy(F.xxhash64("vec_id"))
         centres = _far_apart(matrix(sample.limit(sample_rows).toArrow()[1]), n_centres)
         sent, n_pivots = spark.sparkContext.broadcast(centres), min(max(1, n_pivots), len(centres))
