@@ -53,6 +53,14 @@ def test_the_filters_keep_nearly_all_absent_edits_from_the_join(spark):
     assert 0 < passed < 0.01 * 130 * len(words)
 
 
+def test_very_long_words_send_hardly_any_absent_edit_to_the_join(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)) for _ in range(4)]
+    given = frame(spark, [(word, 1) for word in [*words, words[0][1:]]], WORDS)
+    # Of over five million edits, one is a word.
+    assert spelling.likely_edits(given).count() < 5 and spelling.near_pairs(given).count() == 1
+
+
 def test_words_by_hand(spark):
     texts = [(1, "House HOUSE house, ÉCOLE a×b×c tiny"), (None, "hause-École2École"), (2, None), (3, "")]
     docs = with_clashing_columns(frame(spark, [*texts, texts[0], (4, "hause " * 200_000)]))

@@ -30,6 +30,9 @@ LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 # With so many bits for each word, of which it sets so many, about one absent edit in 250 passes a filter.
 BITS_PER_WORD, BITS_SET = 16, 6
 
+# A longer word has more edits, and each that passes by mistake is as long. Its bits therefore grow with its length.
+_ORDINARY_LENGTH = 8
+
 # The most filter that is broadcast at a time. A larger vocabulary takes one more pass for each such part.
 FILTER_BYTES = 32 * 2**20
 
@@ -134,7 +137,8 @@ class _Layout:
         letters = words.select("word").mapInArrow(_distinct_letters, "letter long").distinct().collect()
         shards, n_blocks = {}, 0
         for length, count in counts:
-            shards[length] = range(n_blocks, n_blocks + math.ceil(count * bits_per_word / 64))
+            bits = count * bits_per_word * max(1, length / _ORDINARY_LENGTH)
+            shards[length] = range(n_blocks, n_blocks + math.ceil(bits / 64))
             n_blocks = shards[length].stop
         lone_lengths = {length for length, count in counts if count == 1}
         return cls(sorted(row.letter for row in letters), shards, lone_lengths, n_blocks)
