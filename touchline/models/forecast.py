@@ -19,8 +19,8 @@ from touchline.sources.storage import materialize
 # With so many trials, an estimate is off by 0.03 less than once in 5,000 times.
 TRIALS = 4_096
 
-# Spark compiles operators of up to a hundred columns into one loop, and a trial takes three.
-TRIALS_PER_BLOCK = 32
+# Wider rows mean fewer of them, but the loop that Spark generates for 32 trials runs several times slower.
+TRIALS_PER_BLOCK = 8
 
 # A place is shared out in so many units. Whole numbers add up alike in any order, as doubles would not.
 _UNITS = 2**40
