@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import is_crowded
 from touchline.sources.storage import materialize, release
 
 STEPS_PER_CYCLE = 10
@@ -28,12 +27,11 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> Da
     # A weightless term from each node to itself carries the node's earlier steps through the joins.
     own = constants.selectExpr("node", "node AS source", "0D AS weight", "true AS own")
     links = materialize(terms.withColumn("own", F.lit(False)).unionByName(own))
-    cycle = _cycle_sql(is_crowded(links, ["source"]))
     state = constants.selectExpr("node", "0D AS value", "double(constant) AS error_0")
 
     steps, least_error = state, np.inf
     while True:
-        earlier, steps = steps, materialize(links.sparkSession.sql(cycle, links=links, state=state))
+        earlier, steps = steps, materialize(links.sparkSession.sql(_cycle_sql(), links=links, state=state))
         release(earlier)
         shares, worst_error = _best_combination(steps)
         if not np.isfinite(worst_error):
@@ -50,19 +48,17 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> Da
             return state.drop("error_0")
 
 
-def _cycle_sql(crowded: bool) -> str:
+def _cycle_sql() -> str:
     """One cycle as one statement, so that the links are shuffled once for all its steps.
 
-    Each step's result is already partitioned for the next join. With a crowded source that is given up for a join
-    that can be split, as in ``skew.lookup``.
+    Joining on the hash as well lets Spark split a crowded source, as in ``skew.lookup``.
     """
-    splittable = "hash(link.source) = hash(state.node) AND" if crowded else ""
     sql = "SELECT * FROM {state}"
     for step in range(STEPS_PER_CYCLE):
         carried = ", ".join(f"sum({name}) FILTER (WHERE own) AS {name}" for name in ["value", *_ERRORS[: step + 1]])
         sql = f"""
             SELECT /*+ SHUFFLE_HASH(state) */ link.node, {carried}, sum(weight * error_{step}) AS error_{step + 1}
-            FROM {{links}} link JOIN ({sql}) state ON {splittable} link.source = state.node
+            FROM {{links}} link JOIN ({sql}) state ON hash(link.source) = hash(state.node) AND link.source = state.node
             GROUP BY link.node"""
     return sql
 
