@@ -64,7 +64,8 @@ def test_a_batch_that_is_in_one_table_only_is_refused_until_its_run_is_resumed(s
     assert played(spark, data, data) == 9
 
 
-def test_a_whole_write_between_listing_the_two_tables_is_noticed(spark, data, monkeypatch):
+@pytest.mark.parametrize("read_both", [Tables.history, Tables.checked_history])
+def test_a_whole_write_between_listing_the_two_tables_is_noticed(spark, data, monkeypatch, read_both):
     read, writes = Tables._read, [lambda: Tables(spark, data).append_matches(replacement(spark))]
 
     def read_and_let_a_writer_in(tables: Tables, name: str):
@@ -74,7 +75,7 @@ def test_a_whole_write_between_listing_the_two_tables_is_noticed(spark, data, mo
         return table
 
     monkeypatch.setattr(Tables, "_read", read_and_let_a_writer_in)
-    assert [table.count() for table in Tables(spark, data).history()] == [23, 23]
+    assert [table.count() for table in read_both(Tables(spark, data))] == [23, 23]
 
 
 def test_an_answer_that_an_upsert_overtakes_fails_instead_of_missing_rows(spark, data):

@@ -18,7 +18,7 @@ def validate_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``failing_rows`` in ``out_dir``.
     """
     tables = Tables(spark, data_dir)
-    games, bonus = tables.checked("games"), tables.checked("bonus")
+    games, bonus = tables.checked_history()
     (failures,) = Tables.for_output(spark, out_dir).create(failing_rows=audits.rule_failures(games, bonus))
     return audits.rule_summary(games, bonus, failures)
 

@@ -25,7 +25,9 @@ from touchline.sources.tables import HISTORY, Tables
 def _working_history(spark: SparkSession, data_dir: str, history_dir: str | None) -> Tables:
     """The history to change, checked and with both of its tables present."""
     history, source = Tables.for_history(spark, history_dir), Tables(spark, history_dir or data_dir)
-    history.create(**{name: source.checked_or_empty(name) for name in HISTORY if not history.has(name)})
+    if not all(map(history.has, HISTORY)):
+        tables = zip(HISTORY, source.checked_history(or_empty=True))
+        history.create(**{name: rows for name, rows in tables if not history.has(name)})
     return history
 
 
@@ -194,7 +196,7 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``quarantined_bonus`` with the reason. Returns the kept matches as read back.
     """
     source, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
-    games, bonus = source.checked("games"), source.checked("bonus")
+    games, bonus = source.checked_history()
     verdicts = materialize(merging.compaction_verdicts(games, bonus))
     kept, reasons = verdicts.where("reason IS NULL"), verdicts.where("reason IS NOT NULL").select("match_id", "reason")
     out.create(
@@ -214,7 +216,7 @@ def bucket_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     share of the rows. Returns control totals per match id from the new tables.
     """
     source, buckets = Tables(spark, data_dir), buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tables = {name: source.checked_or_empty(name) for name in HISTORY}
+    tables = dict(zip(HISTORY, source.checked_history(or_empty=True)))
     out = Tables.for_bucketed_history(spark, out_dir, buckets)
     out.append_together(**tables)
     for name in HISTORY:

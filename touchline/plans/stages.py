@@ -127,7 +127,7 @@ def bonus_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row of both history tables, after checking their schemas, with the ``source`` it is from."""
     tables = Tables(spark, data_dir)
-    games, bonus = (tables.checked(name).select(F.lit(name).alias("source"), "*") for name in HISTORY)
+    games, bonus = (rows.select(F.lit(name).alias("source"), "*") for name, rows in zip(HISTORY, tables.checked_history()))
     return games.unionByName(bonus, allowMissingColumns=True)
 
 

@@ -5,7 +5,7 @@ as some finished write left them, or are refused with :class:`UnfinishedWrite`.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from urllib.parse import unquote
@@ -91,11 +91,11 @@ class Tables:
         Their files are listed while no write is under way. If a later write replaces one before it has been read, the
         reading job fails instead of mixing two states.
         """
-        while True:
-            before = self._finished_writes()
-            tables = [self._read(name) for name in names or HISTORY]
-            if self._finished_writes() == before:
-                return tables
+        return self._between_writes(self._read, names or HISTORY)
+
+    def checked_history(self, or_empty: bool = False) -> list[DataFrame]:
+        """Both tables of the :meth:`history`, each as by :meth:`checked` or :meth:`checked_or_empty`."""
+        return self._between_writes(self.checked_or_empty if or_empty else self.checked, HISTORY)
 
     def pages(self, name: str = "match_pages") -> DataFrame:
         """A table of pages, ready for parsing.
@@ -232,6 +232,13 @@ class Tables:
         # They are moved out in order, so the last tells whether any is left.
         return files if files and storage.exists(self.spark, f"{self.path(name)}/{files[-1]}") else []
 
+    def _between_writes(self, read: Callable[[str], DataFrame], names: tuple[str, ...]) -> list[DataFrame]:
+        while True:
+            before = self._finished_writes()
+            tables = [read(name) for name in names]
+            if self._finished_writes() == before:
+                return tables
+
     def _finished_writes(self) -> list[str | None]:
         """What identifies the last write of each writer, after making sure that the history has all of each."""
         if self.is_writer:
