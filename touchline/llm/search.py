@@ -179,8 +179,9 @@ class PivotTable:
         last = f"get(best, {k - 1})"
         floors = first.selectExpr("query_id", "shard AS visited", f"if({last}.overflow >= 0, {last}.score, NULL) AS floor")
         every_shard = F.expr("explode(sequence(int(first_shard), int(first_shard + n_shards - 1)))")
-        further = sent_to(asked.join(floors, "query_id"), _Cells.reaching, every_shard).where("shard != visited")
-        return first.union(visiting(further))
+        # The shard that a query tried first may have been dealt no vector. Such a query goes on without a floor.
+        further = sent_to(asked.join(floors, "query_id", "left"), _Cells.reaching, every_shard)
+        return first.union(visiting(further.where("shard IS DISTINCT FROM visited")))
 
 
 def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarray:
