@@ -59,6 +59,19 @@ def test_more_clusters_than_pivots_are_still_told_apart(spark):
     assert sum(n for (n,) in rows(index.visits(queries), "scored")) < 0.04 * 30 * 3_000
 
 
+def test_noise_gets_no_further_centres_and_its_one_great_cell_is_shared_out(spark):
+    vectors = np.random.default_rng(5).integers(-500, 500, (2_500, 64)).tolist()
+    index = search.PivotTable.build(search.quantize(frame(spark, list(enumerate(vectors)), EMBEDDINGS), 1), n_pivots=4)
+    sizes = [size for (size,) in rows(index.shards.selectExpr("length(vec_ids) div 8"))]
+    assert index.directory.count() == 4 and sum(sizes) == 2_500
+    assert max(sizes) < 2_500 / spark.sparkContext.defaultParallelism
+
+
+def test_a_query_whose_first_shard_is_empty_is_still_answered(spark):
+    vectors = np.random.default_rng(6).integers(-9, 9, (12, 3)).tolist()
+    assert search_all(spark, list(enumerate(vectors)), 1, shard_numbers=2, k=3) == brute_force(vectors, range(12), 3)
+
+
 def test_very_long_vectors_take_part(spark, tmp_path):
     embeddings = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e6, 0.0]), (100, [1.5e6, 0.0])]
     frame(spark, embeddings, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")

@@ -107,12 +107,14 @@ class PivotTable:
 
         The centres are the origin and vectors that lie far apart in a sample of at most ``sample_rows``: the pivots, and
         further ones up to the square root of the number of vectors. Only a cell within one cluster has a tight bound, so
-        the sample should reach all clusters. A crowded cell, even of copies, just gets more shards.
+        the sample should reach all clusters. A crowded cell, even of copies, just gets more shards, and no shard has more
+        than ``shard_numbers`` or half a core's share of all.
         """
         spark, numbers = vectors.sparkSession, F.sum(F.size("vector") + n_pivots)
-        n_centres = max(n_pivots, math.isqrt(vectors.count()))
+        n_vectors, all_numbers = vectors.agg(F.count("*"), numbers).first()
+        shard_numbers = min(shard_numbers, (all_numbers or 1) / (2 * spark.sparkContext.defaultParallelism))
         sample = vectors.select("vec_id", F.slice("vector", 1, MAX_CENTRE_WIDTH)).orderBy(F.xxhash64("vec_id"))
-        centres = _far_apart(matrix(sample.limit(sample_rows).toArrow()[1]), n_centres)
+        centres = _far_apart(matrix(sample.limit(sample_rows).toArrow()[1]), n_pivots, math.isqrt(n_vectors))
         sent, n_pivots = spark.sparkContext.broadcast(centres), min(max(1, n_pivots), len(centres))
 
         placed = stage(vectors.select("vec_id", "vector", _cell_of("vector", sent).alias("cell")))
@@ -191,8 +193,8 @@ def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarr
     """
     apart = distances - query_distances[:, None]
     np.abs(apart, out=apart)
-    apart -= 2 * _ROUNDING * query_distances[:, None]
-    return _score_bound(query_distances[0], distances[0], apart.max(axis=0, initial=0))
+    least_apart = np.maximum(apart.max(axis=0) - 2 * _ROUNDING * query_distances.max(), 0)
+    return _score_bound(query_distances[0], distances[0], least_apart)
 
 
 def best_in_bound_order(
@@ -260,15 +262,22 @@ def _distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(squares)
 
 
-def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """The origin, and then always the vector that is farthest from all that were chosen."""
+def _far_apart(sample: np.ndarray, least: int, most: int) -> np.ndarray:
+    """The origin, and then always the vector that is farthest from all that were chosen.
+
+    Those beyond the ``least`` count only if they bring the sample a quarter nearer to a centre. In noise they do not, and
+    their cells would all have to be visited.
+    """
     sample = sample[np.abs(sample).max(axis=1, initial=0) < _MAX_CENTRE_MAGNITUDE]
-    chosen = [np.zeros(sample.shape[1])]
+    # The rest of the sample is what the centres are judged by.
+    chosen, most = [np.zeros(sample.shape[1])], min(most, len(sample) // 2)
     nearest = _distances(sample, chosen[-1][None])[0]
-    while len(chosen) < count and nearest.any():
+    spreads, least = [nearest.sum()], max(1, least)
+    while len(chosen) < max(least, most) and nearest.any():
         chosen.append(sample[nearest.argmax()])
         nearest = np.minimum(nearest, _distances(sample, chosen[-1][None])[0])
-    return np.array(chosen)
+        spreads.append(nearest.sum() * len(sample) / max(1, len(sample) - len(chosen) + 1))
+    return np.array(chosen if spreads[-1] < 0.75 * spreads[:least][-1] else chosen[:least])
 
 
 def _cell_of(vector: str, sent: Broadcast) -> Column:
