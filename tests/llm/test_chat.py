@@ -98,6 +98,11 @@ def test_sample_is_as_defined(spark, samples):
     assert_same(conversation_digests(table(spark, str(samples / "sf0.01"), "conversations")), expected)
 
 
+def test_numbered_turns_are_shuffled_once(spark, samples):
+    formatted = chat.format_conversations(table(spark, str(samples / "sf0.001"), "conversations"))
+    assert rows(formatted) and final_plan(formatted).count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_and_unsound_templates(spark):
     assert rows(conversation_digests(frame(spark, [], TURNS))) == []
     with pytest.raises(ValueError):

@@ -116,7 +116,8 @@ def _in_sections(turns: DataFrame, part_turns: int) -> DataFrame:
     rows = turns.withColumn("part", part).withColumn("group", F.struct("conv_id", "part"))
     crowded = stage(rows.groupBy("group").count().where(F.col("count") > part_turns))
     if crowded.isEmpty():
-        return rows.withColumn("section", F.lit(0).cast("long"))
+        # Spark would drop a plain 0 from the keys of a grouping, and then shuffle rows that are grouped already.
+        return rows.withColumn("section", F.expr("coalesce(0L * part, 0L)"))
     tied = stage(rows.join(crowded, "group", "semi").withColumn("copy", F.monotonically_increasing_id()))
     placed = number_runs(tied, ["group"], ["turn", "role", "text", "copy"], {"position": "copy"})
     sections = placed.selectExpr(*rows.columns, f"(position - 1) div {part_turns} AS section")
