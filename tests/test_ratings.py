@@ -11,10 +11,11 @@ import pytest
 from tests.builders import board, frame, match
 from tests.compare import assert_same, rows
 from tests.messy import MessyLeagues
-from touchline.operators import history, managers, ratings
+from touchline.operators import equations, history, managers, ratings
 from touchline.operators.components import connected_components
 from touchline.operators.equations import solve
 from touchline.session import changed_settings
+from touchline.sources import storage
 from touchline.sources.tables import Tables
 
 
@@ -92,6 +93,39 @@ def test_elo_is_the_same_when_weeks_are_split_over_tasks_and_leagues_finish_apar
     assert_same(rated, table(rated.columns, elo_by_hand(rows(results))))
 
 
+def test_elo_frees_the_tables_of_earlier_steps(spark, monkeypatch):
+    def stored() -> set[str]:
+        return set(storage.list_names(spark, storage.shared_root(spark), "intermediate-*"))
+
+    monkeypatch.setattr(ratings, "STEPS_KEPT", 2)
+    results = history.results(frame(spark, "games", [match("A", club, week, (1, 0)) for week, club in enumerate("BCDEF")]))
+    before, rated = stored(), ratings.elo(results, stretch_matches=1)
+    assert_same(rated, table(rated.columns, elo_by_hand(rows(results))))
+    # Each of the six clubs is left on disk once.
+    assert spark.read.parquet(*[f"{storage.shared_root(spark)}/{name}" for name in stored() - before]).count() == 6
+
+
+def test_only_a_division_of_several_blocks_is_iterated(spark, monkeypatch):
+    iterated = []
+
+    def counting(constants, terms, tolerance):
+        iterated.append(constants.count())
+        return solve(constants, terms, tolerance)
+
+    monkeypatch.setattr(equations, "solve", counting)
+    monkeypatch.setattr(equations, "TASK_TERMS", 10)
+    games = [match(home, visitor, 1, (2, 1)) for home, visitor in ("AB", "BC", "CD", "DE", "EA", "AC", "FA")]
+    games += [match(home, visitor, 1, (n % 3, 1), division=n) for n in range(2, 9) for home, visitor in ("XY", "YZ")[n % 2 :]]
+    results = history.results(frame(spark, "games", games))
+    rated = ratings.schedule_adjusted(results, block_teams=3)
+    assert_same(rated, table(rated.columns, colley_by_hand(rows(results))))
+    assert iterated == [6]
+
+
+def test_schedule_adjusted_ratings_without_matches(spark):
+    assert rows(ratings.schedule_adjusted(history.results(frame(spark, "games", [])))) == []
+
+
 def test_elo_without_matches(spark):
     assert rows(ratings.elo(history.results(frame(spark, "games", [])))) == []
 

@@ -1,13 +1,25 @@
 """Solving a large sparse system of linear equations with joins."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.storage import materialize, release
+from touchline.operators.skew import lookup
+from touchline.session import ship_with_tasks
+from touchline.sources.storage import keeping_only, materialize, release
+
+ship_with_tasks(__name__)
 
 STEPS_PER_CYCLE = 10
 
+# About so many unknowns are eliminated together, and so many terms and constants taken by one task at a time.
+BLOCK_NODES = 128
+TASK_TERMS = 100_000
+
 # What is left of each equation before a cycle, and after each of its steps.
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 _GAINS = [f"({before} - {after})" for before, after in zip(_ERRORS, _ERRORS[1:])]
@@ -48,6 +60,61 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9) -> Da
             return state.drop("error_0")
 
 
+def solve_in_groups(
+    constants: DataFrame, terms: DataFrame, tolerance: float = 1e-9, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """Like :func:`solve`, for numbered nodes whose rows also name a ``group`` out of which no term leads.
+
+    Every group is dealt into blocks of about ``block_nodes`` unknowns, and tasks solve each block by elimination. Only
+    the terms between blocks leave an error, which :func:`solve` then removes. A group of one block has none, so the
+    many small groups are not read again while a few large ones settle.
+    """
+
+    def solved() -> DataFrame:
+        sizes = constants.groupBy("group").agg(F.ceil(F.count("*") / block_nodes).alias("blocks"))
+        # A constant travels as a term without a source.
+        entries = terms.unionByName(constants.selectExpr("group", "node", "double(constant) AS weight"), True)
+        entries = materialize(lookup(entries, sizes, ["group"]))
+        n_entries, n_split = entries.selectExpr("count(*)", "count_if(blocks > 1)").first()
+
+        is_inside = F.expr("source IS NULL OR pmod(hash(source), blocks) = pmod(hash(node), blocks)")
+        inside = entries.where(is_inside).selectExpr(
+            "xxhash64(group, pmod(hash(node), blocks)) AS block", "node", "source", "weight"
+        )
+        tasks = inside.groupBy(F.pmod("block", F.lit(max(1, math.ceil(n_entries / TASK_TERMS)))))
+        values = materialize(tasks.applyInArrow(_eliminate, "node long, value double"))
+        if not n_split:
+            return values
+
+        split = entries.where("blocks > 1")
+        between = lookup(split.where(~is_inside), values.toDF("source", "value"), ["source"])
+        unknowns = split.where("source IS NULL").selectExpr("node", "0D AS error")
+        errors = unknowns.union(between.selectExpr("node", "weight * value")).groupBy("node")
+        corrections = solve(
+            materialize(errors.agg(F.sum("error").alias("constant"))),
+            split.where("source IS NOT NULL").select("node", "source", "weight"),
+            tolerance,
+        )
+        return materialize(values.union(corrections).groupBy("node").agg(F.sum("value").alias("value")))
+
+    return keeping_only(solved)
+
+
+def _eliminate(entries: pa.Table) -> pa.Table:
+    """The ``value`` of each ``node`` of some whole blocks. Those of one size are solved as one stack of matrices."""
+    unknowns, terms = entries.filter(pc.is_null(entries["source"])).sort_by("block"), entries.drop_null()
+    starts, sizes = np.unique(unknowns["block"].to_numpy(), return_index=True, return_counts=True)[1:]
+    place, size = np.arange(unknowns.num_rows) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    nodes, sources = (pc.index_in(terms[end], unknowns["node"]).to_numpy() for end in ("node", "source"))
+    values, weights = unknowns["weight"].to_numpy().copy(), terms["weight"].to_numpy()
+    for n in np.unique(sizes):
+        members, own = np.flatnonzero(size == n), size[nodes] == n
+        matrices = np.eye(n)[place[members]]
+        np.subtract.at(matrices, (np.searchsorted(members, nodes[own]), place[sources[own]]), weights[own])
+        values[members] = np.linalg.solve(matrices.reshape(-1, n, n), values[members].reshape(-1, n, 1)).ravel()
+    return pa.table({"node": unknowns["node"], "value": values})
+
+
 def _cycle_sql() -> str:
     """One cycle as one statement, so that the links are shuffled once for all its steps.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, SEASON, WEEK
-from touchline.operators.equations import solve
+from touchline.operators.equations import BLOCK_NODES, solve_in_groups
 from touchline.operators.sides import by_side
 from touchline.operators.skew import lookup
 from touchline.operators.standings import club_matches
@@ -30,6 +30,9 @@ ELO_SCALE = 400.0
 STRETCH_MATCHES = 4_096
 TASK_MATCHES = 250_000
 
+# After so many steps, the clubs that finished in them are copied out and the steps' tables are freed.
+STEPS_KEPT = 8
+
 _CLUB = ["league_id", "club"]
 
 
@@ -47,7 +50,7 @@ def elo(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame
     clubs = by_side(planned).groupBy(*_CLUB).agg(F.count("*").alias("played"), F.max("step").alias("last_step"))
     ratings = clubs.withColumns({"rating": F.lit(ELO_START), "peak": F.lit(ELO_START)})
 
-    finished = [ratings.limit(0)]
+    finished, recent = [ratings.limit(0)], {}
     for step, size in sorted(planned.groupBy("step").count().collect()):
         due, ratings = planned.where(F.col("step") == step), ratings.where(F.col("last_step") >= step)
         for side in "hv":
@@ -59,9 +62,13 @@ def elo(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame
         carried = [F.max(name).alias(name) for name in ("played", "last_step")]
         peak = F.greatest(F.max("peak"), F.sum("rating")).alias("peak")
         ratings = materialize(totals.agg(*carried, F.sum("rating").alias("rating"), peak))
-        finished.append(ratings.where(F.col("last_step") == step))
+        if len(recent) == STEPS_KEPT:
+            finished.append(materialize(reduce(DataFrame.union, recent.values())))
+            release(*recent)
+            recent.clear()
+        recent[ratings] = ratings.where(F.col("last_step") == step)
     release(planned)
-    return reduce(DataFrame.union, finished).drop("last_step")
+    return reduce(DataFrame.union, [*finished, *recent.values()]).drop("last_step")
 
 
 def _in_stretches(meetings: DataFrame, size: int) -> DataFrame:
@@ -104,10 +111,11 @@ def _play(due: pa.Table) -> pa.Table:
     return sides.select(_CLUB).take(first).append_column("rating", [gained]).append_column("peak", [peak])
 
 
-def schedule_adjusted(matches: DataFrame) -> DataFrame:
+def schedule_adjusted(matches: DataFrame, block_teams: int = BLOCK_NODES) -> DataFrame:
     """Each team's ``rating`` in its division by Colley's method, and its opponents' mean rating.
 
-    Ratings solve (2 + played) x rating - sum of opponents' ratings = 1 + (wins - losses) / 2.
+    Ratings solve (2 + played) x rating - sum of opponents' ratings = 1 + (wins - losses) / 2. They are solved in blocks of
+    about ``block_teams`` teams, on which the result does not depend. Only a larger division needs any iteration.
     """
 
     def team(column: str) -> Column:
@@ -119,14 +127,18 @@ def schedule_adjusted(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"), F.expr("sum(sign(goals_for - goals_against)) AS lead"))
     )
     teams = pairings.groupBy("team").agg(F.sum("times").alias("played"), F.sum("lead").alias("net_wins"))
-    teams = materialize(teams.withColumn("node", F.monotonically_increasing_id()))
+    # Should two divisions share a hash, they are merely solved together.
+    group = F.xxhash64(*[f"team.{name}" for name in DIVISION])
+    teams = materialize(teams.withColumns({"node": F.monotonically_increasing_id(), "group": group}))
     opponents = teams.selectExpr("team AS opponent", "node AS source")
     links = lookup(lookup(pairings, teams, ["team"]), opponents, ["opponent"])
-    links = materialize(links.select("node", "source", "times", "played"))
-    ratings = solve(
-        teams.selectExpr("node", "(1 + net_wins / 2) / (2 + played) AS constant"),
-        links.selectExpr("node", "source", "times / (2 + played) AS weight"),
+    links = materialize(links.select("group", "node", "source", "times", "played"))
+    release(pairings)
+    ratings = solve_in_groups(
+        teams.selectExpr("group", "node", "(1 + net_wins / 2) / (2 + played) AS constant"),
+        links.selectExpr("group", "node", "source", "times / (2 + played) AS weight"),
         tolerance=1e-11,
+        block_nodes=block_teams,
     )
     faced = (
         links.join(ratings.withColumnRenamed("node", "source"), "source")
