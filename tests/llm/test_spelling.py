@@ -61,6 +61,22 @@ def test_very_long_words_send_hardly_any_absent_edit_to_the_join(spark):
     assert spelling.likely_edits(given).count() < 5 and spelling.near_pairs(given).count() == 1
 
 
+def test_a_word_probes_only_the_parts_that_hold_its_two_lengths(spark, monkeypatch):
+    probing, probe = spark.sparkContext.accumulator(0), spelling._passing_edits
+
+    def counting(batches, **given):
+        for batch in batches:
+            probing.add(batch.num_rows)
+            yield from probe([batch], **given)
+
+    monkeypatch.setattr(spelling, "_passing_edits", counting)
+    counts = {letter + "z" * length: 2**length + ord(letter) for length in range(2, 7) for letter in "abcdefghijkl"}
+    # The twelve words of each length fill three blocks, so that no two of the five filters fit one part.
+    pairs = spelling.near_pairs(frame(spark, list(counts.items()), WORDS), filter_bytes=5 * 8)
+    assert 2 * pairs.count() == sum(is_near(word, other) for word in counts for other in counts)
+    assert probing.value == 2 * len(counts) - 12
+
+
 def test_words_by_hand(spark):
     texts = [(1, "House HOUSE house, ÉCOLE a×b×c tiny"), (None, "hause-École2École"), (2, None), (3, "")]
     docs = with_clashing_columns(frame(spark, [*texts, texts[0], (4, "hause " * 200_000)]))

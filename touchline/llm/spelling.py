@@ -10,7 +10,7 @@ The filters are *blocked*: all bits of a word lie in one 64-bit block, so a prob
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -33,7 +33,7 @@ BITS_PER_WORD, BITS_SET = 16, 6
 # A longer word has more edits, and each that passes by mistake is as long. Its bits therefore grow with its length.
 _ORDINARY_LENGTH = 8
 
-# The most filter that is broadcast at a time. A larger vocabulary takes one more pass for each such part.
+# The most filter that is broadcast at a time. Each such part is probed only by the words of the lengths that it is for.
 FILTER_BYTES = 32 * 2**20
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -99,14 +99,15 @@ def near_pairs(words: DataFrame, bits_per_word: int = BITS_PER_WORD, filter_byte
 
 def likely_edits(words: DataFrame, bits_per_word: int = BITS_PER_WORD, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Each ``word`` and its ``n`` with those of its edits, ``other``, that the filters do not rule out."""
-    spark, layout = words.sparkSession, _Layout.of(words, bits_per_word)
-    # Far more work goes into a word than its bytes suggest.
-    spread = words.select("word", "n").repartition(shuffle_partitions(spark), "word")
-    passes, step = [], max(1, filter_bytes // 8)
-    for first in range(0, max(1, layout.n_blocks), step):
-        sent = spark.sparkContext.broadcast(_filter_part(words, layout, first, min(first + step, layout.n_blocks)))
-        probe = partial(_passing_edits, layout=layout, first=first, sent=sent)
-        passes.append(stage(spread.mapInArrow(probe, "word string, n long, other string")))
+    spark, length, schema = words.sparkSession, F.length("word"), "word string, n long, other string"
+    passes = [words.selectExpr("word", "n", "word AS other").limit(0)]
+    for part in _Layout.of(words, bits_per_word).parts(max(1, filter_bytes // 8)):
+        shortest, longest = min(part.shards), max(part.shards)
+        sent = spark.sparkContext.broadcast(_filled_blocks(words.where(length.between(shortest, longest)), part))
+        probing = words.select("word", "n").where(length.between(shortest, longest + 1))
+        # Far more work goes into a word than its bytes suggest.
+        spread = probing.repartition(shuffle_partitions(spark), "word")
+        passes.append(stage(spread.mapInArrow(partial(_passing_edits, layout=part, sent=sent), schema)))
         sent.destroy()
     return reduce(DataFrame.union, passes)
 
@@ -123,12 +124,15 @@ def _with_roots(forms: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Layout:
-    """The letters in use, and for each length of word the range of blocks that is its filter."""
+    """The letters in use, and for each length of word the range of blocks that is its filter.
+
+    Only the blocks in ``held`` are at hand, and only the filters that have some of those are listed.
+    """
 
     alphabet: list[int]
     shards: dict[int, range]
     lone_lengths: set[int]
-    n_blocks: int
+    held: range
 
     @classmethod
     def of(cls, words: DataFrame, bits_per_word: int) -> "_Layout":
@@ -141,7 +145,17 @@ class _Layout:
             shards[length] = range(n_blocks, n_blocks + math.ceil(bits / 64))
             n_blocks = shards[length].stop
         lone_lengths = {length for length, count in counts if count == 1}
-        return cls(sorted(row.letter for row in letters), shards, lone_lengths, n_blocks)
+        return cls(sorted(row.letter for row in letters), shards, lone_lengths, range(n_blocks))
+
+    def parts(self, n_blocks: int) -> Iterator["_Layout"]:
+        """The layout in parts of so many blocks at most. A filter is cut only if it is larger than a part."""
+        first = self.held.start
+        while first < self.held.stop:
+            ends = (shard.stop for shard in self.shards.values() if first < shard.stop <= first + n_blocks)
+            stop = max(ends, default=first + n_blocks)
+            shards = {length: shard for length, shard in self.shards.items() if shard.start < stop and first < shard.stop}
+            yield replace(self, shards=shards, held=range(first, stop))
+            first = stop
 
     def locate(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The block of each word of a length, and the bits that it sets there."""
@@ -170,8 +184,9 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
                 yield rows, letters.reshape(-1, length).astype(np.uint64), weights
 
 
-def _filter_part(words: DataFrame, layout: _Layout, first: int, stop: int) -> np.ndarray:
-    """The blocks from ``first`` to before ``stop``. Tasks work out the bits, and Spark merges them."""
+def _filled_blocks(words: DataFrame, layout: _Layout) -> np.ndarray:
+    """The blocks that a layout holds, from the words of its lengths. Tasks work out the bits, and Spark merges them."""
+    first, stop = layout.held.start, layout.held.stop
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, letters, weights in _by_length(batches):
@@ -195,18 +210,16 @@ def _edits(letters: np.ndarray, weights: np.ndarray, layout: _Layout) -> Iterato
         cells = np.flatnonzero(np.diff(letters, axis=1, prepend=~letters[:, :1]))
         before, moved_up = np.cumsum(terms, axis=1) - terms, np.cumsum(letters * np.roll(weights, 1), axis=1)
         yield "", cells, (before + moved_up[:, -1:] - moved_up).ravel()[cells]
-    if length not in layout.lone_lengths:
+    if length in layout.shards and length not in layout.lone_lengths:
         order = np.argsort(letters, axis=None)
         present, without, weight = letters.ravel()[order], (hashes - terms).ravel()[order], weights[order % length]
         for letter, lesser in zip(layout.alphabet, np.searchsorted(present, np.array(layout.alphabet, np.uint64))):
             yield chr(letter), order[:lesser], without[:lesser] + np.uint64(letter) * weight[:lesser]
 
 
-def _passing_edits(
-    batches: Iterator[pa.RecordBatch], layout: _Layout, first: int, sent: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _passing_edits(batches: Iterator[pa.RecordBatch], layout: _Layout, sent: Broadcast) -> Iterator[pa.RecordBatch]:
     # Blocks of other passes count as empty.
-    part = np.pad(sent.value, 1)
+    part, first = np.pad(sent.value, 1), layout.held.start
     for rows, letters, weights in _by_length(batches):
         words, length, sources, others = rows["word"].to_pylist(), len(weights), [], []
         for put_in, cells, hashes in _edits(letters, weights, layout):
