@@ -67,6 +67,29 @@ def test_noise_gets_no_further_centres_and_its_one_great_cell_is_shared_out(spar
     assert max(sizes) < 2_500 / spark.sparkContext.defaultParallelism
 
 
+def test_equal_queries_share_one_search_and_each_leaves_out_its_own_id(spark):
+    vectors = [[900, -700, 800]] * 200 + np.random.default_rng(7).integers(-900, 900, (400, 3)).tolist()
+    table = search.quantize(frame(spark, list(enumerate(vectors)), EMBEDDINGS), 1)
+    index, queries = search.PivotTable.build(table, n_pivots=4), table.where("vec_id % 2 = 0").toDF("query_id", "vector")
+    assert rows(index.search(queries, k=3)) == brute_force(vectors, range(0, 600, 2), 3)
+    assert {query for (query,) in rows(index.visits(queries), "query_id")} == {0, *range(200, 600, 2)}
+    assert rows(index.search(queries.where("query_id < 4"), k=1, skip_own_id=False), "query_id", "vec_id") == [(0, 0), (2, 0)]
+    # Two bytes for each component and four for each distance.
+    assert index.shards.selectExpr("sum(length(vectors) + length(distances))").first()[0] == 600 * (3 * 2 + 4 * 4)
+
+
+@pytest.mark.parametrize("offset", [0, 10**4, 2**24 + 1, 10**15, 10**39])
+def test_bounds_hold_in_single_precision_where_they_are_tightest(offset):
+    # On a line through the pivots, the triangle inequality leaves no room for any rounding.
+    places = [int(float(offset + step)) for step in np.random.default_rng(8).integers(-999, 999, 200).tolist()]
+    distances = np.abs(np.subtract.outer(np.array([0, *places[:5], -(10**12)], float), np.array(places, float)))
+    with np.errstate(over="ignore"):
+        stored = distances.astype(np.float32)
+    for number, query in enumerate(places):
+        bounds = search.score_bounds(distances[:, number], stored).tolist()
+        assert all(bound >= query * place for bound, place in zip(bounds, places))
+
+
 def test_a_query_whose_first_shard_is_empty_is_still_answered(spark):
     vectors = np.random.default_rng(6).integers(-9, 9, (12, 3)).tolist()
     assert search_all(spark, list(enumerate(vectors)), 1, shard_numbers=2, k=3) == brute_force(vectors, range(12), 3)

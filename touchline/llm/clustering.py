@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.staging import stage
-from touchline.llm.vectors import LONG_RANGE, as_integers, exact_products, floored, magnitude, matrix
+from touchline.llm.vectors import LONG_RANGE, as_integers, exact_products, floored, magnitude, matrix, narrowed
 from touchline.sources.storage import release
 
 # Components in a block, and distances that a task works out at a time.
@@ -226,15 +226,10 @@ def _rows_and_clusters(entries: list[list[int]]) -> tuple[np.ndarray, np.ndarray
     return rows, np.repeat(np.arange(len(entries)), [len(own) for own in entries])
 
 
-def _narrowed(vectors: np.ndarray) -> np.ndarray:
-    fitting = (kind for kind in (np.int8, np.int16, np.int32) if magnitude(vectors) <= np.iinfo(kind).max)
-    return vectors.astype(next(fitting, float))
-
-
 def _first_pass(batches: Iterator[pa.RecordBatch], sent: Broadcast, block_rows: int) -> Iterator[pa.RecordBatch]:
     centres, drift = sent.value
     for some in (batch.slice(at, block_rows) for batch in batches for at in range(0, batch.num_rows, block_rows)):
-        block = _Block(some["vec_id"], _narrowed(matrix(some["vector"], centres.shape[1])), [[] for _ in centres])
+        block = _Block(some["vec_id"], narrowed(matrix(some["vector"], centres.shape[1])), [[] for _ in centres])
         rows = np.arange(some.num_rows)
         yield block.as_row(len(rows), block.sums(rows, block.scan_and_push(rows, centres, drift)))
 

@@ -6,7 +6,8 @@ Vectors are scored in the order of that bound, and the search stops when no boun
 
 The table is laid out in *cells*, each of the vectors nearest to one centre, and a cell in *shards* that fit a task. The
 ranges of a cell's distances bound all its vectors at once. A query first gets a k-th score from its most promising
-shard, and then travels only to the cells whose bound reaches that. The shards themselves never move.
+shard, and then travels only to the cells whose bound reaches that. The shards themselves never move, and of equal
+queries only one travels.
 
 How much that saves depends on the data: much for clustered vectors, little for noise in many dimensions.
 """
@@ -27,7 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from touchline.llm.staging import shuffle_partitions, stage, stage_bucketed
-from touchline.llm.vectors import LONG_RANGE, exact_products, floored, magnitude, matrix
+from touchline.llm.vectors import LONG_RANGE, exact_products, floored, magnitude, matrix, narrowed
+from touchline.operators.skew import lookup, with_group_values
 from touchline.sources.storage import release
 
 # Components and distances in a shard, and components in the block of queries that meets it at a time.
@@ -38,13 +40,14 @@ QUERY_NUMBERS = 2**18
 MAX_CENTRE_WIDTH = 2_048
 _MAX_CENTRE_MAGNITUDE = 1e100
 
-# Far more than the relative rounding error of a distance.
-_ROUNDING = 1e-9
+# Several times the relative rounding error of a distance, which a shard keeps in single precision.
+_ROUNDING = 1e-6
 
 # Vectors share a cell only if their widths have as many binary digits, so none is padded to more than twice its own.
 _WIDTH_CLASSES = 32
 
-_SHARDS = "shard int, cell int, vec_ids binary, vectors binary, distances binary, low array<double>, high array<double>"
+_SHARDS = """shard int, cell int, vec_ids binary, vectors binary, distances binary, number_type string,
+    low array<double>, high array<double>"""
 _VISITS = "query_id long, shard int, scored long, best array<struct<vec_id long, score long, overflow int>>"
 
 
@@ -144,23 +147,32 @@ class PivotTable:
         width: scores are exact, and the job fails only if one that it should return does not fit a long. Other columns
         are ignored, and no queries give no rows.
         """
-        candidates = self.visits(queries, k, skip_own_id, query_numbers).select("query_id", F.inline("best"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
-        complaint = F.format_string("The score of vector %d for query %d does not fit a long", "vec_id", "query_id")
-        score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
-        ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
-
-    def visits(
-        self, queries: DataFrame, k: int = 10, skip_own_id: bool = True, query_numbers: int = QUERY_NUMBERS
-    ) -> DataFrame:
-        """The work behind :meth:`search`: each ``shard`` that a query visits, the vectors ``scored``, and the ``best``."""
         if k < 1:
             raise ValueError("k is at least 1")
-        asked = quantize(queries.selectExpr("query_id AS vec_id", "vector AS embedding"), 1)
-        asked, cells = stage(asked.withColumnRenamed("vec_id", "query_id")), self.cells
+        # Equal queries share one search. With one answer to spare, each can then leave out its own id.
+        asked, wanted = _with_leaders(queries), k + skip_own_id
+        candidates = self._visits(asked, wanted, query_numbers).selectExpr("query_id AS leader", "inline(best)")
+        place = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+        ranked = candidates.withColumn("place", place).where(F.col("place") <= wanted).groupBy("leader")
+        shared = ranked.agg(F.expr("sort_array(collect_list(struct(place, vec_id, score, overflow))) AS best"))
+
+        own = "filter(best, found -> found.vec_id != query_id)" if skip_own_id else "best"
+        answers = lookup(asked.drop("vector"), shared, ["leader"]).selectExpr("query_id", f"posexplode(slice({own}, 1, {k}))")
+        complaint = F.format_string("The score of vector %d for query %d does not fit a long", "col.vec_id", "query_id")
+        score = F.when(F.col("col.overflow") == 0, F.col("col.score")).otherwise(F.raise_error(complaint))
+        return answers.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", score.alias("score"))
+
+    def visits(self, queries: DataFrame, k: int = 10, query_numbers: int = QUERY_NUMBERS) -> DataFrame:
+        """The work of finding the k best: each ``shard`` that a query visits, the vectors ``scored``, and the ``best``.
+
+        Of equal queries, only the one with the least id makes visits.
+        """
+        return self._visits(_with_leaders(queries), k, query_numbers)
+
+    def _visits(self, queries: DataFrame, k: int, query_numbers: int) -> DataFrame:
+        asked, cells = queries.where("query_id = leader").drop("leader"), self.cells
         blocks = math.ceil((asked.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / query_numbers)
-        work = partial(_visit, cells=cells, k=k, skip_own_id=skip_own_id, schema=to_arrow_schema(DataType.fromDDL(_VISITS)))
+        work = partial(_visit, cells=cells, k=k, schema=to_arrow_schema(DataType.fromDDL(_VISITS)))
 
         def sent_to(rows: DataFrame, choose: Callable, shards: Column) -> DataFrame:
             @F.arrow_udf("array<int>")
@@ -191,21 +203,21 @@ def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarr
 
     The first pivot is the origin, so its distances are the lengths of the vectors.
     """
-    apart = distances - query_distances[:, None]
-    np.abs(apart, out=apart)
-    least_apart = np.maximum(apart.max(axis=0) - 2 * _ROUNDING * query_distances.max(), 0)
-    return _score_bound(query_distances[0], distances[0], least_apart)
+    # A distance too great for its type is infinite, and then so is the bound.
+    with np.errstate(over="ignore", invalid="ignore"):
+        own = query_distances.astype(distances.dtype)[:, None]
+        apart = distances - own
+        np.abs(apart, out=apart)
+        apart -= 2 * _ROUNDING * own
+        return _score_bound(query_distances[0], distances[0].astype(float), apart.max(axis=0, initial=0).astype(float))
 
 
 def best_in_bound_order(
     query: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floor: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the k best vectors that reach the ``floor``, and how many had to be scored.
-
-    A bound of minus infinity rules a vector out.
-    """
+    """The ids and scores of the k best vectors that reach the ``floor``, and how many had to be scored."""
     least = -math.inf if floor is None else floor
-    order = np.flatnonzero((bounds >= least) & (bounds > -np.inf))
+    order = np.flatnonzero(bounds >= least)
     order = order[np.argsort(-bounds[order])]
     best, scores, scored, weight = order[:0], np.empty(0, np.int64), 0, magnitude(query) * max(1, len(query))
     while scored < len(order) and float(bounds[order[scored]]) >= least:
@@ -226,20 +238,23 @@ def _score_bound(length: float, lengths: np.ndarray, apart: np.ndarray) -> np.nd
     return np.where(np.isfinite(bounds), bounds, np.inf)
 
 
-def _visit(
-    batches: Iterator[pa.RecordBatch], cells: Broadcast, k: int, skip_own_id: bool, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _with_leaders(queries: DataFrame) -> DataFrame:
+    """The usable queries, each with its ``leader``: the least id of those that have the same vector."""
+    usable = quantize(queries.selectExpr("query_id AS vec_id", "vector AS embedding"), 1).toDF("query_id", "vector")
+    return stage(with_group_values(usable, ["vector"], {"leader": "min(query_id)"}))
+
+
+def _visit(batches: Iterator[pa.RecordBatch], cells: Broadcast, k: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pivots, (least, greatest) = _Cells(*cells.value).pivots, LONG_RANGE
     for batch in batches:
-        for shard, ids, *tables, queries in zip(*batch.select(["shard", "vec_ids", "vectors", "distances", "queries"])):
+        met = batch.select(["shard", "vec_ids", "vectors", "number_type", "distances", "queries"])
+        for shard, ids, vectors, kind, distances, queries in zip(*met):
             ids, visits = np.frombuffer(ids.as_py(), np.int64), []
-            vectors, distances = (np.frombuffer(table.as_py()) for table in tables)
-            vectors, distances = vectors.reshape(len(ids), -1), distances.reshape(-1, len(ids))
+            vectors = np.frombuffer(vectors.as_py(), kind.as_py()).reshape(len(ids), -1)
+            distances = np.frombuffer(distances.as_py(), np.float32).reshape(-1, len(ids))
             for asked in queries.values:
                 query_id, query = asked["query_id"].as_py(), asked["vector"].values.to_numpy()
                 bounds, width = score_bounds(_distances(query[None], pivots)[:, 0], distances), vectors.shape[1]
-                if skip_own_id:
-                    bounds[ids == query_id] = -np.inf
                 best, scores, scored = best_in_bound_order(
                     query[:width], bounds, ids, vectors[:, : len(query)], k, asked["floor"].as_py()
                 )
@@ -306,9 +321,11 @@ def _by_shard(rows: DataFrame) -> DataFrame:
 def _pack(rows: pa.Table, centres: np.ndarray, n_pivots: int) -> pa.Table:
     vectors, centre = matrix(rows["vector"]), rows["cell"][0].as_py() // _WIDTH_CLASSES
     distances = _distances(vectors, centres[[*range(n_pivots), centre]])
-    tables = {"vec_ids": rows["vec_id"].to_numpy(), "vectors": vectors, "distances": distances[:-1]}
+    with np.errstate(over="ignore"):
+        to_pivots = distances[:-1].astype(np.float32)
+    tables = {"vec_ids": rows["vec_id"].to_numpy(), "vectors": narrowed(vectors), "distances": to_pivots}
     return pa.table(
         {name: rows[name][:1] for name in ("shard", "cell")}
         | {name: [table.tobytes()] for name, table in tables.items()}
-        | {"low": [distances.min(axis=1)], "high": [distances.max(axis=1)]}
+        | {"number_type": [tables["vectors"].dtype.str], "low": [distances.min(axis=1)], "high": [distances.max(axis=1)]}
     )

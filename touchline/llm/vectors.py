@@ -41,6 +41,12 @@ def magnitude(numbers: np.ndarray) -> float:
     return max(float(numbers.max(initial=1)), -float(numbers.min(initial=0)))
 
 
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    fitting = (kind for kind in (np.int8, np.int16, np.int32) if magnitude(vectors) <= np.iinfo(kind).max)
+    return vectors.astype(next(fitting, float))
+
+
 def as_integers(numbers: np.ndarray, reach: float) -> np.ndarray:
     """Whole numbers in a type whose arithmetic is exact up to ``reach``: longs, or else Python's own integers."""
     return numbers.astype(np.int64) if reach < 2.0**62 else np.frompyfunc(int, 1, 1)(numbers)
