@@ -77,6 +77,41 @@ def test_forecast_is_close_to_the_sum_over_all_endings(spark, tmp_path):
     assert "Python" not in final_plan(result) and "collect_list" not in final_plan(result)
 
 
+def played_out(goals: dict[tuple[int, int], tuple[int, int]], size: int, trials: int) -> np.ndarray:
+    """Each team's chance of ending first and last, from playing every open match in every trial."""
+    earned = np.array([(3, 0), (1, 1), (0, 3)], np.int16)
+    outcomes = {pair: 1 - np.sign(home - visitor) for pair, (home, visitor) in goals.items()}
+    limits = np.cumsum(np.bincount(list(outcomes.values()), minlength=3))[:2] / len(outcomes)
+    draw, places, (hosts, visitors) = np.random.default_rng(1), np.zeros((2, size)), np.array(list(outcomes)).T
+    for _ in range(trials):
+        lots = draw.random((size, size), np.float32)
+        season = (lots >= limits[0]).astype(np.int8) + (lots >= limits[1])
+        season[hosts, visitors] = list(outcomes.values())
+        home, away = (earned[:, side].take(season) for side in (0, 1))
+        final = home.sum(axis=1) + away.sum(axis=0) - np.diag(home) - np.diag(away)
+        places += [(final == end) / (final == end).sum() for end in (final.max(), final.min())]
+    return places / trials
+
+
+def test_totals_drawn_at_once_agree_with_playing_every_match(spark, tmp_path):
+    # Teams 0 and 1 lead, and 2 and 3 trail. Team 4 alone has so few matches left that they are drawn one by one.
+    size, win, draw, loss = 150, (1, 0), (0, 0), (0, 1)
+    runs = {0: [win] * 36, 1: [win] * 30, 2: [loss] * 40, 3: [loss] * 36, 4: [win] * 90 + [draw] * 35 + [loss] * 20}
+    goals = {(team, size - 1 - n): score for team, scores in runs.items() for n, score in enumerate(scores)}
+    games = [match(f"T{home:03}", f"T{visitor:03}", goals=score) for (home, visitor), score in goals.items()]
+    folder = write_tables(tmp_path, games=games, fixture_list=[])
+    found = rows(season_forecast(spark, folder), "team_id", "p_first", "p_last")
+    places, expected = np.array([row[1:] for row in found]).T, played_out(goals, size, trials=6_000)
+    assert min(*expected[0, [0, 1, 4]], *expected[1, [2, 3]]) > 0.05
+    assert places == approx(expected, abs=0.03) and places.sum(axis=1) == approx([1, 1])
+
+
+def test_a_division_with_a_billion_open_matches_is_forecast_without_listing_them(spark, tmp_path):
+    games = [match(f"H{number}", f"V{number}", goals=(number % 3, 1)) for number in range(16_000)]
+    chances = season_forecast(spark, write_tables(tmp_path, games=games, fixture_list=[]), trials=32)
+    assert rows(chances.selectExpr("count(*)", "sum(p_first)", "sum(p_last)")) == [(32_000, approx(1), approx(1))]
+
+
 def test_race_and_forecast_agree_on_the_teams_whatever_size_was_requested(spark, tmp_path):
     wins = [("A", other, (1, 0)) for other in "BCD"] + [(other, "A", (0, 1)) for other in "BCD"]
     games = [match(home, visitor, goals=goals, division=number) for home, visitor, goals in wins for number in (1, 2)]

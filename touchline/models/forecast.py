@@ -1,95 +1,169 @@
 """The chances of finishing first or last, from drawing the rest of each season many times.
 
 How an open match ends in a trial follows from a hash of the pairing and the trial's number, so both of its teams come
-to the same outcome without ever meeting in a row. A row holds one team's points in a block of trials, a column for each.
+to the same outcome without ever meeting in a row. A row holds one team's points in a block of trials.
+
+A team with hundreds of matches to play has its total drawn at once instead, from the normal distribution that the sum
+of so many follows. It shares only two of them with any one opponent, too few to matter. The work therefore grows with
+the teams and results of a division, and not with its pairs of teams.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, TEAM
+from touchline.domain import DIVISION, PAIRING, TEAM
 from touchline.functions.results import DRAW_POINTS, WIN_POINTS
 from touchline.operators import outlook
-from touchline.operators.sides import by_side
-from touchline.operators.skew import lookup, with_group_values
+from touchline.operators.skew import with_group_values
 from touchline.sources.storage import materialize
 
 # With so many trials, an estimate is off by 0.03 less than once in 5,000 times.
 TRIALS = 4_096
 
-# Wider rows mean fewer of them, but the loop that Spark generates for 32 trials runs several times slower.
+# Wider rows mean fewer of them, but the loop that Spark generates for 32 columns runs several times slower.
 TRIALS_PER_BLOCK = 8
 
+# From this standard deviation on, which takes some 230 open matches, a team's points are drawn as one total.
+NORMAL_SPREAD = 20.0
+
+# A long has so many lanes of so many bits. One hash decides a match in as many trials, and one sum adds up all of them.
+_LANES, _LANE_BITS = 4, 15
+_EACH_LANE = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+_MATCHES_PER_LANE = (2**_LANE_BITS - 1) // WIN_POINTS
+_BLOCKS_PER_DRAW = 4
+
 # A place is shared out in so many units. Whole numbers add up alike in any order, as doubles would not.
 _UNITS = 2**40
-_DRAW_BITS = 53
 
 
-def forecast(results: DataFrame, schedule: DataFrame, trials: int = TRIALS) -> DataFrame:
+@dataclass(frozen=True)
+class Shares:
+    """How often the home team wins, and how often it does not lose."""
+
+    home_wins: float
+    home_unbeaten: float
+
+    @classmethod
+    def among(cls, results: DataFrame) -> "Shares":
+        outcomes = [F.expr(f"avg(int(h_total_goals {sign} v_total_goals))") for sign in (">", ">=")]
+        return cls(*(share or 0.0 for share in results.agg(*outcomes).first()))
+
+    def prospects(self) -> list[str]:
+        """The mean of a team's final points, ``expected_points``, and their standard deviation, ``spread``, in SQL."""
+        means, variances, draws = [], [], self.home_unbeaten - self.home_wins
+        for matches, wins in (("home_left", self.home_wins), ("away_left", 1 - self.home_unbeaten)):
+            mean, square = (WIN_POINTS**power * wins + DRAW_POINTS**power * draws for power in (1, 2))
+            means.append(f"{matches} * {mean!r}D")
+            variances.append(f"{matches} * {max(square - mean**2, 0.0)!r}D")
+        return [f"points + {' + '.join(means)} AS expected_points", f"sqrt({' + '.join(variances)}) AS spread"]
+
+
+def forecast(
+    results: DataFrame, schedule: DataFrame, trials: int = TRIALS, normal_spread: float = NORMAL_SPREAD
+) -> DataFrame:
     """Each team's ``points``, ``expected_points``, ``p_first`` and ``p_last`` in every division that is under way.
 
     Teams and open matches are those of :func:`outlook.season_teams`. Each open match ends as a home win, draw or visitor
     win with the shares that these have among all results. Teams level on points share a place. ``trials`` is rounded up
-    to whole blocks, and the same tables always give the same estimates.
+    to a multiple of 32, and the same tables always give the same estimates.
     """
-    outcomes = [F.expr(f"avg(int(h_total_goals {sign} v_total_goals))") for sign in (">", ">=")]
-    home_wins, home_unbeaten = (share or 0.0 for share in results.agg(*outcomes).first())
-    blocks = max(1, math.ceil(trials / TRIALS_PER_BLOCK))
+    shares, draws = Shares.among(results), max(1, math.ceil(trials / (TRIALS_PER_BLOCK * _BLOCKS_PER_DRAW)))
+    blocks = draws * _BLOCKS_PER_DRAW
 
     # Rows are about to multiply, so short numbers stand in for the ids of teams and divisions.
     under_way = outlook.season_teams(results, schedule).where("open_matches > 0")
-    teams = materialize(under_way.withColumn("team", F.monotonically_increasing_id()))
-    numbered = with_group_values(teams.select(*TEAM, "team", "points"), DIVISION, {"group": "min(team)"})
-    matches = outlook.open_matches(teams, results).selectExpr("*", "xxhash64(*) AS seed")
-    sides = lookup(numbered, by_side(matches), TEAM, "left").selectExpr(
-        "group", "team", "points", "seed", "side = 'home' AS at_home"
-    )
-    places = _places(_final_points(sides, blocks, home_wins, home_unbeaten))
-
-    draws = home_unbeaten - home_wins
-    at_home, away = (WIN_POINTS * wins + DRAW_POINTS * draws for wins in (home_wins, 1 - home_unbeaten))
-    return teams.join(places, "team").selectExpr(
+    reachable = f"points + {WIN_POINTS} * (home_left + away_left) AS reachable"
+    teams = materialize(under_way.selectExpr("*", reachable, *shares.prospects(), "monotonically_increasing_id() AS team"))
+    bounds = {"group": "min(team)", "top": "max(points)", "bottom": "min(reachable)"}
+    # A team that can end neither first nor last decides nothing, and its opponents draw their matches without it.
+    deciding = materialize(with_group_values(teams, DIVISION, bounds).where("reachable >= top OR points <= bottom"))
+
+    at_once = F.expr(f"spread = 0 OR spread >= {normal_spread!r}D OR home_left + away_left > {_MATCHES_PER_LANE}")
+    sides = outlook.open_sides(deciding.where(~at_once), teams, results)
+    finals = _match_by_match(sides, draws, shares).unionByName(_as_totals(deciding.where(at_once), blocks))
+    return teams.join(_places(finals, blocks), "team", "left").selectExpr(
         *TEAM,
         "points",
-        f"points + home_left * {at_home!r}D + away_left * {away!r}D AS expected_points",
-        *[f"{place} / {blocks * TRIALS_PER_BLOCK * _UNITS}D AS p_{place}" for place in ("first", "last")],
+        "expected_points",
+        *[f"coalesce({place}, 0) / {blocks * TRIALS_PER_BLOCK * _UNITS}D AS p_{place}" for place in ("first", "last")],
     )
 
 
-def _final_points(sides: DataFrame, blocks: int, home_wins: float, home_unbeaten: float) -> DataFrame:
-    """Each team's points at the end of each trial, from its sides of open matches, or one row without a ``seed``."""
-    trials = range(TRIALS_PER_BLOCK)
-    won_below, drawn_below = (round(share * 2**_DRAW_BITS) for share in (home_wins, home_unbeaten))
+def _by_team(rows: DataFrame) -> DataFrame:
+    """The rows over all tasks. Far more work goes into each than its bytes suggest."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "team")
+
+
+def _match_by_match(sides: DataFrame, draws: int, shares: Shares) -> DataFrame:
+    """Each team's points at the end of each trial, from its sides of open matches."""
+    draw_bits, words_per_block = _LANE_BITS - 1, TRIALS_PER_BLOCK // _LANES
+    words = range(_BLOCKS_PER_DRAW * words_per_block)
+
+    def beyond(share: float, word: int) -> str:
+        """1 in each lane whose lot is not among that share of the lowest, where the addition carries into its top bit."""
+        margin = 2**draw_bits - round(share * 2**draw_bits)
+        return f"shiftright(lots_{word} + {margin * _EACH_LANE}L, {draw_bits}) & {_EACH_LANE}L"
+
+    def earned(word: int) -> str:
+        wins = f"if(at_home, {_EACH_LANE}L ^ not_won_{word}, lost_{word})"
+        return f"{WIN_POINTS} * {wins} + {DRAW_POINTS} * (not_won_{word} ^ lost_{word})"
+
+    def block(number: int) -> str:
+        own = words[number * words_per_block : (number + 1) * words_per_block]
+        return ", ".join([f"draw * {_BLOCKS_PER_DRAW} + {number}", *[f"earned_{word}" for word in own]])
+
+    def final(n: int) -> str:
+        return f"points + (shiftright(lanes_{n // _LANES}, {n % _LANES * _LANE_BITS}) & {2**_LANE_BITS - 1}) AS final_{n}"
+
+    seeded = sides.selectExpr("group", "team", "points", "at_home", f"xxhash64({', '.join(PAIRING)}) AS seed")
+    lots = f"xxhash64(seed, draw * {len(words)} + {{0}}) & {(2**draw_bits - 1) * _EACH_LANE}L AS lots_{{0}}"
     drawn = (
-        sides.repartition(int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions")), "team")
+        _by_team(seeded)
+        .selectExpr("*", f"explode(sequence(0, {draws - 1})) AS draw")
+        .selectExpr("*", *map(lots.format, words))
         .selectExpr(
             "*",
-            f"if(at_home, {WIN_POINTS}, 0) AS for_home_win",
-            f"if(seed IS NULL, 0, {DRAW_POINTS}) AS for_draw",
-            f"if(NOT at_home, {WIN_POINTS}, 0) AS for_visitor_win",
-            f"explode(sequence(0, {blocks - 1})) AS block",
-        )
-        .selectExpr(
-            "*",
-            *[
-                f"shiftrightunsigned(xxhash64(seed, block * {len(trials)} + {n}), {64 - _DRAW_BITS}) AS draw_{n}"
-                for n in trials
-            ],
+            *[f"{beyond(shares.home_wins, word)} AS not_won_{word}" for word in words],
+            *[f"{beyond(shares.home_unbeaten, word)} AS lost_{word}" for word in words],
         )
     )
-    earned = f"if(draw_{{n}} < {won_below}, for_home_win, if(draw_{{n}} < {drawn_below}, for_draw, for_visitor_win))"
-    totals = [F.expr(f"int(points + sum({earned.format(n=n)})) AS final_{n}") for n in trials]
-    return drawn.groupBy("team", "group", "points", "block").agg(*totals).drop("points")
+    totals = drawn.groupBy("team", "group", "points", "draw").agg(
+        *[F.expr(f"sum({earned(word)}) AS earned_{word}") for word in words]
+    )
+    blocks = ", ".join(map(block, range(_BLOCKS_PER_DRAW)))
+    lanes = ", ".join(f"lanes_{word}" for word in range(words_per_block))
+    apart = totals.selectExpr("*", f"stack({_BLOCKS_PER_DRAW}, {blocks}) AS (block, {lanes})")
+    return apart.selectExpr("team", "group", "block", *map(final, range(TRIALS_PER_BLOCK)))
+
+
+def _as_totals(teams: DataFrame, blocks: int) -> DataFrame:
+    """The same from each team's mean and spread. Two halves of a hash make a normal deviate (Box and Muller, 1958)."""
+
+    def final(n: int) -> str:
+        radius, turn = (f"(({half}) + 0.5D) / {2**32}D" for half in (f"lot_{n} >>> 32", f"lot_{n} & {2**32 - 1}"))
+        drawn = f"floor(expected_points + spread * sqrt(-2 * ln({radius})) * cos(2 * pi() * {turn}) + 0.5D)"
+        return f"least(greatest({drawn}, points), reachable) AS final_{n}"
+
+    trials, kept = range(TRIALS_PER_BLOCK), ["group", "team", "points", "reachable", "expected_points", "spread"]
+    return (
+        _by_team(teams.selectExpr(*kept, f"xxhash64({', '.join(TEAM)}) AS seed"))
+        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        .selectExpr("*", *[f"xxhash64(seed, block * {len(trials)} + {n}) AS lot_{n}" for n in trials])
+        .selectExpr("team", "group", "block", *map(final, trials))
+    )
 
 
-def _places(finals: DataFrame) -> DataFrame:
+def _places(finals: DataFrame, blocks: int) -> DataFrame:
     """The units of the ``first`` and the ``last`` place that each team gets in all trials together."""
-    table, ends = "OVER (PARTITION BY group, block)", {"first": "max", "last": "min"}
+    # Spark sorts by a single number several times faster than by two. The blocks spread a large division over the tasks.
+    keyed = finals.selectExpr("* EXCEPT (group, block)", f"group * {blocks} + block AS season")
+    table, ends = "OVER (PARTITION BY season)", {"first": "max", "last": "min"}
     cases = [(place, n) for place in ends for n in range(TRIALS_PER_BLOCK)]
-    placed = finals.selectExpr(
-        "team", "group", "block", *[f"final_{n} = {ends[place]}(final_{n}) {table} AS {place}_{n}" for place, n in cases]
+    placed = keyed.selectExpr(
+        "team", "season", *[f"final_{n} = {ends[place]}(final_{n}) {table} AS {place}_{n}" for place, n in cases]
     )
     shared = placed.selectExpr(
         "team", *[f"if({place}_{n}, sum(int({place}_{n})) {table}, NULL) AS {place}_{n}" for place, n in cases]

@@ -4,7 +4,7 @@ Every team hosts each other once, so these operators count a *pairing* (a divisi
 once, under whatever weeks it was stored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import BUDGETED, BUDGETED_COUNTERS, DIVISION, PAIRING, SEASON, SIDES, TEAM
@@ -15,6 +15,8 @@ from touchline.operators.sides import by_side
 from touchline.operators.skew import count_up, lookup, with_group_values
 from touchline.sources.storage import materialize
 
+OPPONENTS_PER_PART = 64
+
 
 def season_teams(results: DataFrame, schedule: DataFrame) -> DataFrame:
     """The teams of each division that has a result: those of its ``results``, one per pairing, and of its ``schedule``.
@@ -35,13 +37,19 @@ def season_teams(results: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def open_matches(teams: DataFrame, results: DataFrame) -> DataFrame:
-    """The pairings of :func:`season_teams` that have no result. Those of a large division are made by many tasks."""
-    place = F.row_number().over(Window.partitionBy(*DIVISION).orderBy("team_id")).cast("bigint") - 1
-    visitors = teams.select(*DIVISION, place.alias("place"), F.col("team_id").alias("v_teamid"))
-    hosts = teams.where("home_left > 0").select(*DIVISION, F.col("team_id").alias("h_teamid"), "size")
-    pairings = count_up(hosts, "size", "place").join(visitors, [*DIVISION, "place"]).where("h_teamid != v_teamid")
-    return pairings.select(*PAIRING).join(results, PAIRING, "anti")
+def open_sides(chosen: DataFrame, teams: DataFrame, results: DataFrame) -> DataFrame:
+    """Each ``chosen`` row of the :func:`season_teams` once per open match, with its pairing and whether it is ``at_home``.
+
+    A team's pairings are either stored or open, so the work is that of its results and of the rows returned. The
+    opponents in a large division are met in parts, by many tasks.
+    """
+    parts = F.ceil(F.col("size") / OPPONENTS_PER_PART)
+    opponents = teams.select(*DIVISION, F.pmod(F.hash("team_id"), parts).alias("part"), F.col("team_id").alias("other"))
+    met = count_up(chosen.withColumn("parts", parts), "parts", "part").join(opponents, [*DIVISION, "part"])
+    sides = met.where("team_id != other").selectExpr(
+        "* EXCEPT (part, other)", "stack(2, true, team_id, other, false, other, team_id) AS (at_home, h_teamid, v_teamid)"
+    )
+    return sides.join(results, PAIRING, "anti")
 
 
 def title_race(results: DataFrame, schedule: DataFrame) -> DataFrame:
