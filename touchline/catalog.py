@@ -20,10 +20,10 @@ from touchline.plans import (
     standings,
     usage,
 )
-from touchline.streaming import history, monitoring, replays, scoreboards
+from touchline.streaming import history, live, monitoring, replays, scoreboards
 
 _BATCH = (files, ingestion, maintenance, budget, audits, extraction, recovery, boards, standings, usage, estimates)
-_MODULES = (*_BATCH, predictions, stages, history, scoreboards, monitoring, replays)
+_MODULES = (*_BATCH, predictions, stages, history, scoreboards, monitoring, live, replays)
 
 # A job is a public function of one of these modules that takes a session first.
 JOBS: dict[str, Callable[..., DataFrame]] = {

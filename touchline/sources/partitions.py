@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.errors import UnfinishedWrite
 from touchline.sources import storage
 from touchline.sources.tables import Tables
 
@@ -63,11 +64,35 @@ class PartitionedTable:
         return rows.agg(F.collect_set(self._part)).first()[0]
 
     def _read(self, folder: Tables, parts: list[int] | None) -> DataFrame:
-        paths = [folder.path(self.name)] if folder.has(self.name) else []
-        rows = folder.spark.read.schema(f"{self.schema}, part int").parquet(*paths)
+        rows = _with_parts(folder, self.name, self.schema)
         return (rows if parts is None else rows.where(rows.part.isin(parts))).drop("part")
 
 
+def staged_batches(out: Tables, stream: str) -> storage.Versions:
+    """The folders in which the batches of a stream stage their partitions. A stream is named after its main table."""
+    return storage.Versions(out.spark, f"{out.folder}/_upserts/{stream}")
+
+
+def read_between_batches(out: Tables, stream: str, schema: str) -> DataFrame:
+    """A stream's main table as one batch left it, for a reader beside the stream. Nothing on disk is changed.
+
+    A table that has only some of a batch's partitions is refused. If a later batch replaces a partition before it has
+    been read, the reading job fails instead of mixing two states.
+    """
+
+    def last_batch() -> str | None:
+        staged = staged_batches(out, stream).latest()
+        if staged and any(storage.list_names(out.spark, Tables(out.spark, staged).path(stream), "part=*")):
+            raise UnfinishedWrite(f"A write to {out.path(stream)} is unfinished; if it has stopped, run finish_live_tables")
+        return staged
+
+    while True:
+        before = last_batch()
+        rows = _with_parts(out, stream, schema).drop("part")
+        if last_batch() == before:
+            return rows
+
+
 def overwrite_partitions(staging: Tables, out: Tables, own: set[str]) -> None:
     """Put each partition that is still staged in the place of its namesake in ``out``. A stop is mended by calling again.
 
@@ -83,3 +108,8 @@ def overwrite_partitions(staging: Tables, out: Tables, own: set[str]) -> None:
                 storage.retire_files(spark, live, [part], f"{staging.folder}/replaced/{table}")
             storage.move(spark, f"{new}/{part}", f"{live}/{part}")
             own.add(f"{live}/{part}")
+
+
+def _with_parts(folder: Tables, name: str, schema: str) -> DataFrame:
+    paths = [folder.path(name)] if folder.has(name) else []
+    return folder.spark.read.schema(f"{schema}, part int").option("ignoreMissingFiles", False).parquet(*paths)

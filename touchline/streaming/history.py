@@ -20,6 +20,8 @@ from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import HISTORY, Tables
 from touchline.streaming.runtime import arrivals, run, run_batches, run_upserts
 
+PLAYED = ", ".join(["team_id string", *[f"{bonus} bigint" for bonus in BUDGETED]])
+
 
 def ingest_arriving_pages(
     spark: SparkSession,
@@ -79,8 +81,7 @@ def track_remaining_bonuses(
     partitions by division, once for as long as ``games`` stays the same, and a batch reads only those of its matches.
     """
     tables, out = Tables(spark, tables_dir), Tables(spark, out_dir)
-    schema = ", ".join(["team_id string", *[f"{bonus} bigint" for bonus in BUDGETED]])
-    totals, teams = PartitionedTable(out, "bonuses_played", schema, ["team_id"], ["team_id"]), _match_teams(tables, out)
+    totals, teams = PartitionedTable(out, "bonuses_played", PLAYED, ["team_id"], ["team_id"]), _match_teams(tables, out)
 
     def upsert(bonus: DataFrame, staging: Tables) -> None:
         with storage.materialized(spark, budget.bonuses_played(teams.read(near=bonus), bonus)) as added:

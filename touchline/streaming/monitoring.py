@@ -12,12 +12,12 @@ from touchline.sources.storage import materialized
 from touchline.sources.tables import Tables
 from touchline.streaming.runtime import arrivals, run_upserts
 
-_HEALTH = "hour_start timestamp, captures bigint, blank bigint, rejected bigint, bad_cards bigint, html_bytes bigint"
+HEALTH = "hour_start timestamp, captures bigint, blank bigint, rejected bigint, bad_cards bigint, html_bytes bigint"
 _VISITS = (
     "league_id string, slot bigint, game_link string, captures bigint, first_at timestamp,"
     " last struct<captured_at: timestamp, capture_id: bigint>"
 )
-_RUNS = "league_id string, started_at timestamp, ended_at timestamp, captures bigint, links bigint, last_link string"
+RUNS = "league_id string, started_at timestamp, ended_at timestamp, captures bigint, links bigint, last_link string"
 
 
 def track_capture_health(
@@ -29,7 +29,7 @@ def track_capture_health(
 ) -> DataFrame:
     """Keep ``capture_health`` current: pages, blanks and rejects per hour, to notice an expired login."""
     out = Tables(spark, out_dir)
-    health = PartitionedTable(out, "capture_health", _HEALTH, ["hour_start"], ["unix_seconds(hour_start) div 86400"])
+    health = PartitionedTable(out, "capture_health", HEALTH, ["hour_start"], ["unix_seconds(hour_start) div 86400"])
     hourly = captures.hourly_health(pages.parse_pages(arrivals(spark, inbox_dir, "match_pages"), classes))
     run_upserts(hourly, health.upsert, out, health.name, every)
     return health.read()
@@ -43,7 +43,7 @@ def track_capture_runs(spark: SparkSession, inbox_dir: str, out_dir: str, every:
     """
     out = Tables(spark, out_dir)
     visits = PartitionedTable(out, "capture_visits", _VISITS, captures.VISIT, ["league_id"])
-    runs = PartitionedTable(out, "capture_runs", _RUNS, ["league_id", "started_at"], ["league_id"])
+    runs = PartitionedTable(out, "capture_runs", RUNS, ["league_id", "started_at"], ["league_id"])
 
     def earliest(times: DataFrame) -> DataFrame:
         return times.toDF("league_id", "since").groupBy("league_id").agg(F.min("since").alias("since"))

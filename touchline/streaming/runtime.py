@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.session import changed_settings, run_together
 from touchline.sources import storage
-from touchline.sources.partitions import overwrite_partitions
+from touchline.sources.partitions import overwrite_partitions, staged_batches
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
@@ -80,7 +80,7 @@ def run_upserts(
     ``upsert`` gets a batch's rows and a folder in which to stage new partitions. It always finds the tables as the
     batch before left them, and is not called again for a batch that it has staged in full.
     """
-    batches, own_partitions = storage.Versions(out.spark, f"{out.folder}/_upserts/{name}"), set()
+    batches, own_partitions = staged_batches(out, name), set()
 
     def store(rows: DataFrame, number: int) -> None:
         is_new = batches.find(number) is None

@@ -18,11 +18,11 @@ from touchline.streaming.runtime import arrivals, run_upserts
 
 _DIVISION = "league_id string, season_nb bigint, division bigint"
 _RESULTS = f"{_DIVISION}, game_link string, h_teamid string, v_teamid string, h_score bigint, v_score bigint"
-_STANDINGS = (
+STANDINGS = (
     f"{_DIVISION}, team_id string, played bigint, goals_for bigint, goals_against bigint, points bigint, position int"
 )
 _LINK_TIMES = f"{_DIVISION}, game_season_nb bigint, game_link string, link_at timestamp"
-_WEEK_STATUS = (
+WEEK_STATUS = (
     f"{_DIVISION}, game_season_nb bigint, expected bigint, seen bigint, first_at timestamp, completed_at timestamp"
 )
 
@@ -32,7 +32,7 @@ def track_standings(spark: SparkSession, inbox_dir: str, out_dir: str, every: st
     out = Tables(spark, out_dir)
     by_link = PartitionedTable(out, "link_divisions", f"game_link string, {_DIVISION}", ["game_link"], ["game_link"])
     results = PartitionedTable(out, "live_results", _RESULTS, [*DIVISION, "game_link"], DIVISION)
-    live = PartitionedTable(out, "live_standings", _STANDINGS, DIVISION, DIVISION)
+    live = PartitionedTable(out, "live_standings", STANDINGS, DIVISION, DIVISION)
 
     def upsert(newest: DataFrame, staging: Tables) -> None:
         # A correction may name another division, and the earlier one then loses the match.
@@ -60,7 +60,7 @@ def track_week_completion(
     """
     out = Tables(spark, out_dir)
     week = captures.DIVISION_WEEK
-    status = PartitionedTable(out, "week_status", _WEEK_STATUS, week, week)
+    status = PartitionedTable(out, "week_status", WEEK_STATUS, week, week)
     links = PartitionedTable(out, "link_times", _LINK_TIMES, [*week, "game_link"], week)
     sizes = leagues.division_sizes(Tables(spark, tables_dir)["league_requests"])
 
