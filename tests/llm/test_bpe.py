@@ -4,9 +4,11 @@ import hashlib
 import json
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import final_plan, rows
@@ -46,6 +48,16 @@ def test_hostile_and_odd_texts_equal_the_library(spark, file):
     assert sorted(rows(found), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("file", [tokenizer_file, byte_level_file])
+def test_no_space_mark_or_cased_letter_reaches_across_the_end_of_a_word(spark, file):
+    passed_over, library = {"Cn", "Co", "Cs", "Lo", "So"}, Tokenizer.from_file(file())
+    signs = [sign for sign in map(chr, range(0x110000)) if unicodedata.category(sign) not in passed_over]
+    texts = ["a_ _b_\n_ _  _\n\n'_ s".replace("_", sign) for sign in signs]
+    found = bpe.encode(frame(spark, list(enumerate(texts))), bpe.Codec.from_file(file()), join_passes=1)
+    expected = [tuple(whole.ids) for whole in library.encode_batch(texts, add_special_tokens=False)]
+    assert rows(found, "doc_id", "ids") == list(enumerate(expected))
+
+
 def test_each_distinct_word_is_encoded_once(spark):
     words = frame(spark, [(" the",)] * 50 + [(" !",), (" ",), (None,)], "word string")
     found = rows(bpe.word_table(words, bpe.Codec.from_file(tokenizer_file())))
@@ -66,6 +78,16 @@ def test_decoding_odd_ids_across_batches_without_a_shuffle(spark, file):
     assert "BroadcastHashJoin" in final_plan(decoded) and "ShuffleQueryStage" not in final_plan(decoded)
 
 
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_lists_are_decoded_whole_wherever_their_stretches_end(spark, generated_code):
+    lists = [[number % 49_000 for number in range(size)] for size in (511, 512, 513, 1_024, 0, 1_025, 300_000)]
+    given = frame(spark, list(enumerate(lists)), "start long, ids array<int>", 1).withColumn("step", F.lit("kept"))
+    with changed_settings(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        found = rows(bpe.decode(given, bpe.Codec.from_file(tokenizer_file())))
+    texts = Tokenizer.from_file(tokenizer_file()).decode_batch(lists, skip_special_tokens=False)
+    assert found == [(number, "kept", text) for number, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_no_documents_or_no_words(spark, docs):
     found = bpe.encode(frame(spark, docs), bpe.Codec.from_file(tokenizer_file()), join_passes=1)

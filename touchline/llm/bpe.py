@@ -48,6 +48,10 @@ _PROBE = ["It's", "  the", " 'turn',", "\tisn't", " it?!", "\n\nYes.", " \n 3.14
 # A row costs far more than a look into a broadcast table, so each row of the decoding join holds so many ids.
 _IDS_PER_ROW = 8
 
+# Spark interprets lambdas, so one only cuts a list into stretches. Those are taken apart in generated code, and are short
+# enough to be copied into each of their rows where Spark generates none.
+_IDS_PER_STRETCH = 64 * _IDS_PER_ROW
+
 _WORDS_AT_A_TIME = 2**16
 _WORDS_PER_CALL = 2_000
 
@@ -106,7 +110,9 @@ def encode(docs: DataFrame, codec: Codec, block_words: int = BLOCK_WORDS, join_p
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
 
     def ids_by_block(words: DataFrame) -> DataFrame:
-        table = stage(word_table(words, codec))
+        # A megabyte of distinct words takes seconds to encode, so even that is worth sharing out.
+        with changed_settings(words.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}):
+            table = stage(word_table(words, codec))
         joined = words.join(table.hint("merge"), "word").drop("word").groupBy("block")
         found = stage(joined.applyInArrow(_pack_ids, "block long, steps binary, lengths binary, ids binary"))
         release(table)
@@ -147,10 +153,12 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     template = rows.drop("ids", "text").withColumn("text", F.lit(None).cast("string"))
     others = rows.drop("text").select(F.struct("*", F.lit("").alias("text")).dropFields("ids").alias("row"), "ids")
     places = range(_IDS_PER_ROW)
-    runs = others.selectExpr(
-        f"""inline(transform(sequence(0, greatest(size(ids) - 1, 0), {len(places)}), position -> struct(
-            if(position = 0, row, NULL) AS row, position AS position,
-            {", ".join(f"get(ids, position + {n}) AS id_{n}" for n in places)})))"""
+    stretches = others.selectExpr(
+        f"""inline(transform(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_STRETCH}), start -> struct(
+            if(start = 0, row, NULL) AS row, start AS start, slice(ids, start + 1, {_IDS_PER_STRETCH}) AS ids)))"""
+    )
+    runs = stretches.selectExpr("*", f"explode(sequence(0, greatest(size(ids) - 1, 0), {len(places)})) AS step").selectExpr(
+        "if(step = 0, row, NULL) AS row", "start + step AS position", *[f"get(ids, step + {n}) AS id_{n}" for n in places]
     )
     for n in places:
         runs = runs.join(F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}")), f"id_{n}", "left")
