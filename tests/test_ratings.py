@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import board, frame, match
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, final_plan, rows
 from tests.messy import MessyLeagues
 from touchline.operators import equations, history, managers, ratings
 from touchline.operators.components import connected_components
@@ -181,3 +181,16 @@ def test_components_of_long_chains_and_hubs_seen_in_small_pieces(spark):
         labels = dict(rows(connected_components(spark.createDataFrame(links, "a string, b string"), chunk_links=20)))
     expected = {node: f"{node[0]}000" for node in ordered + shuffled + spokes}
     assert labels == expected | {"🦊": "Ａ", "Ａ": "Ａ", "alone": "alone"}
+
+
+def test_no_step_of_elo_broadcasts_matches_or_ratings(spark, monkeypatch):
+    plans = []
+
+    def recording(table, **options):
+        plans.append(final_plan(table))
+        return storage.materialize(table, **options)
+
+    monkeypatch.setattr(ratings, "materialize", recording)
+    ratings.elo(history.results(frame(spark, "games", [match("A", "B", 1), match("B", "A", 2)])), stretch_matches=1)
+    steps = [plan for plan in plans if "FlatMapGroupsInArrow" in plan]
+    assert len(steps) == 2 and not any("Broadcast" in plan for plan in steps)

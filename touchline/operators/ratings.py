@@ -55,7 +55,8 @@ def elo(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame
         due, ratings = planned.where(F.col("step") == step), ratings.where(F.col("last_step") >= step)
         for side in "hv":
             own = ratings.selectExpr("league_id", f"club AS {side}_club", f"rating AS {side}_rating")
-            due = lookup(due, own, ["league_id", f"{side}_club"])
+            # Each step is small enough for Spark to broadcast, which would take the whole history through the driver.
+            due = lookup(due, own.hint("merge"), ["league_id", f"{side}_club"])
         tasks = due.groupBy(F.pmod(F.xxhash64("league_id", "shard"), F.lit(math.ceil(size / TASK_MATCHES))))
         gains = tasks.applyInArrow(_play, "league_id string, club string, rating double, peak double")
         totals = ratings.unionByName(gains, allowMissingColumns=True).groupBy(*_CLUB)
