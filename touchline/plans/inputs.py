@@ -11,7 +11,7 @@ from touchline.domain import DIVISION, LEAGUE_SIZES
 from touchline.errors import refuse_any
 from touchline.operators import budget, history, leagues, matches
 from touchline.operators.pages import accepted, rejected
-from touchline.operators.skew import gather, is_crowded, lookup
+from touchline.operators.skew import gather, is_crowded, lookup, tasks_for
 from touchline.page_classes import PageClasses
 from touchline.sources.schemas import QUARANTINE_COLUMNS
 from touchline.sources.storage import materialize
@@ -43,9 +43,12 @@ def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
 
 def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     """The clean matches of divisions with a valid size, with that size as ``nb_players``."""
-    clean, crowded = clean_matches_by_division(tables)
+    clean, games = clean_matches(tables), tables["games"]
     sizes = leagues.division_sizes(tables["league_requests"])
-    return (lookup(clean, sizes, DIVISION) if crowded else clean.join(sizes, DIVISION)), crowded
+    if is_crowded(games, DIVISION):
+        return lookup(materialize(clean), sizes, DIVISION), True
+    # The join comes first, because it would go back to the session's number of partitions.
+    return lookup(clean, sizes, DIVISION).repartition(tasks_for(games), *DIVISION), False
 
 
 def validated_captures(
