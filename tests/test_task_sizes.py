@@ -13,6 +13,7 @@ from touchline.sources.storage import materialize
 BY_DIVISION = [
     "standings_by_week",
     "bonus_balance_by_week",
+    "expected_goals_model",
 ]
 
 

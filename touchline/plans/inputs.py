@@ -37,8 +37,10 @@ def clean_matches(tables: Tables) -> DataFrame:
 
 def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     """The :func:`clean_matches`."""
-    clean, crowded = clean_matches(tables), is_crowded(tables["games"], DIVISION)
-    return (materialize(clean) if crowded else clean.repartition(*DIVISION)), crowded
+    clean, games = clean_matches(tables), tables["games"]
+    if is_crowded(games, DIVISION):
+        return materialize(clean), True
+    return clean.repartition(tasks_for(games), *DIVISION), False
 
 
 def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
