@@ -14,6 +14,7 @@ BY_DIVISION = [
     "standings_by_week",
     "bonus_balance_by_week",
     "expected_goals_model",
+    "overspent_bonuses",
 ]
 
 
