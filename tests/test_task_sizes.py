@@ -15,6 +15,7 @@ BY_DIVISION = [
     "bonus_balance_by_week",
     "expected_goals_model",
     "overspent_bonuses",
+    "team_streaks",
 ]
 
 
