@@ -7,6 +7,7 @@ from pytest import approx
 
 from tests.builders import RULES, league_request, listed, match, stored, write_tables
 from tests.compare import final_plan, rows
+from touchline.models import forecast
 from touchline.plans.budget import return_match_threats
 from touchline.plans.maintenance import repair_match_weeks
 from touchline.plans.standings import season_forecast, title_race
@@ -77,6 +78,19 @@ def test_forecast_is_close_to_the_sum_over_all_endings(spark, tmp_path):
     assert "Python" not in final_plan(result) and "collect_list" not in final_plan(result)
 
 
+def test_small_divisions_get_the_same_chances_without_shuffling_their_trials(spark, tmp_path, monkeypatch):
+    # Team A of division 1 has no match left and can still win. Division 2 fills every seat.
+    games = [match(*pair, goals=(1, 0)) for pair in ("AB", "BA", "AC", "CA")]
+    games += [match(f"T{n}", f"T{n + 1}", goals=(n % 3, 1), division=2) for n in range(11)]
+    folder = write_tables(tmp_path, games=games, fixture_list=[])
+    side_by_side = season_forecast(spark, folder, trials=256)
+    assert "hashpartitioning(season#" not in final_plan(side_by_side)
+    monkeypatch.setattr(forecast, "SEATS", 2)
+    shuffled = season_forecast(spark, folder, trials=256)
+    assert "hashpartitioning(season#" in final_plan(shuffled)
+    assert rows(side_by_side) == rows(shuffled)
+
+
 def played_out(goals: dict[tuple[int, int], tuple[int, int]], size: int, trials: int) -> np.ndarray:
     """Each team's chance of ending first and last, from playing every open match in every trial."""
     earned = np.array([(3, 0), (1, 1), (0, 3)], np.int16)
