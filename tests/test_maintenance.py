@@ -6,10 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, capture, frame, match, page, stored, write_tables
-from tests.compare import assert_same, duck, rows
+from tests.compare import assert_same, duck, final_plan, rows
 from tests.messy import MessyLeagues
 from touchline.domain import FIXTURE
 from touchline.errors import InputError, SchemaMismatch
+from touchline.operators import merging
 from touchline.plans import maintenance
 from touchline.plans.audits import validate_history
 from touchline.sources import storage
@@ -139,6 +140,21 @@ def test_new_keys_are_equal_exactly_when_what_they_identify_is(spark, tmp_path):
     assert_same(maintenance.rekey_history(spark, write_tables(tmp_path / "reversed", games=games[::-1])), keys)
 
 
+def test_the_match_table_is_built_without_shuffling_its_keys(spark):
+    games = [match("A", "B", goals=(2, 0), match_id="x"), match("A", "B", goals=(1, 1), match_id="y")]
+    keys = storage.materialize(merging.key_map(frame(spark, "games", games)))
+    matches, names = merging.keyed_matches(keys), ["match_key", "h_team_key", "v_team_key"]
+    assert rows(matches, *names, "h_total_goals", "v_total_goals") == [(*rows(keys, *names)[0], 2, 1)]
+    assert "_key" not in final_plan(matches).split("Exchange", 1)[1]
+
+
+def test_rekeying_refuses_a_match_whose_team_was_not_written(spark, tmp_path, monkeypatch):
+    keyed_teams = merging.keyed_teams
+    monkeypatch.setattr(merging, "keyed_teams", lambda keys: keyed_teams(keys).where("club != 'B'"))
+    with pytest.raises(InputError, match="team that was not written: .*match_key="):
+        maintenance.rekey_history(spark, write_tables(tmp_path, games=[match("A", "B")]))
+
+
 def test_validation_writes_the_failing_rows_and_refuses_a_wrong_schema(spark, tmp_path):
     data = write_tables(tmp_path / "data", games=[match("Same", "Same", week=0)], bonus=[])
     summary = validate_history(spark, data, str(tmp_path / "out"))

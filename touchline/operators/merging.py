@@ -108,12 +108,17 @@ def compaction_verdicts(games: DataFrame, bonus: DataFrame) -> DataFrame:
     return games.join(bonus, "match_id", "full").select(*MATCH_COLUMNS, reason.alias("reason"))
 
 
+def _with_keys(fixtures: DataFrame) -> DataFrame:
+    """Add ``match_key`` and both team keys. They are long and do not compress, so they are made after any shuffle."""
+    team_keys = {f"{p}_team_key": ids.surrogate_key(*DIVISION, f"{p}_teamid") for p in SIDES.values()}
+    # With a division's rows side by side, a file stores each of its team keys about once.
+    return fixtures.sortWithinPartitions(*DIVISION).withColumns({"match_key": ids.surrogate_key(*FIXTURE), **team_keys})
+
+
 def key_map(games: DataFrame) -> DataFrame:
     """Each match id and fixture with its new keys, its ``games_rows`` and its greatest goal totals."""
     goals = [F.max(name).alias(name) for name in ("h_total_goals", "v_total_goals")]
-    team_keys = {f"{p}_team_key": ids.surrogate_key(*DIVISION, f"{p}_teamid") for p in SIDES.values()}
-    fixtures = games.groupBy("match_id", *FIXTURE).agg(F.count("*").alias("games_rows"), *goals)
-    return fixtures.withColumns({"match_key": ids.surrogate_key(*FIXTURE), **team_keys})
+    return _with_keys(games.groupBy("match_id", *FIXTURE).agg(F.count("*").alias("games_rows"), *goals))
 
 
 def keyed_teams(keys: DataFrame) -> DataFrame:
@@ -124,5 +129,11 @@ def keyed_teams(keys: DataFrame) -> DataFrame:
 
 def keyed_matches(keys: DataFrame) -> DataFrame:
     """One row per match key of a :func:`key_map`, with its final score."""
-    matches = keys.groupBy("match_key", *DIVISION, WEEK, "h_team_key", "v_team_key")
-    return matches.agg(*[F.max(name).alias(name) for name in ("h_total_goals", "v_total_goals")])
+    goals = ("h_total_goals", "v_total_goals")
+    matches = _with_keys(keys.groupBy(*FIXTURE).agg(*[F.max(name).alias(name) for name in goals]))
+    return matches.select("match_key", *DIVISION, WEEK, "h_team_key", "v_team_key", *goals)
+
+
+def unknown_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each ``team_key`` that one of the :func:`keyed_matches` refers to and that is not among the ``teams``."""
+    return by_side(matches).select("team_key").distinct().join(teams, "team_key", "anti")

@@ -7,11 +7,12 @@ Given a ``history_dir``, a job changes the history kept there. Without one it le
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import FIXTURE, RULES_IN_FORCE
+from touchline.domain import DIVISION, FIXTURE, RULES_IN_FORCE
 from touchline.errors import SchemaMismatch, UnfinishedWrite, refuse_any
 from touchline.operators import audits, budget, matches, merging, schedules
 from touchline.operators.pages import accepted
 from touchline.operators.sides import by_side
+from touchline.operators.skew import gather
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.plans.budget import remaining_bonuses
 from touchline.plans.ingestion import league_batch
@@ -239,10 +240,14 @@ def rekey_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     which leads from the old ids to the new keys.
     """
     out = Tables.for_output(spark, out_dir)
-    (keys,) = out.create(key_map=merging.key_map(Tables(spark, data_dir)["games"]))
-    teams, written = out.create(teams=merging.keyed_teams(keys), matches=merging.keyed_matches(keys))
-    references = by_side(written).select("match_key", "team_key")
-    refuse_any(references.join(teams, "team_key", "anti"), "A match refers to a team that was not written")
+    games, _ = gather(Tables(spark, data_dir)["games"], DIVISION)
+    (keys,) = out.create(key_map=merging.key_map(games))
+    by_division, _ = gather(keys, DIVISION)
+    teams, written = out.create(teams=merging.keyed_teams(keys), matches=merging.keyed_matches(by_division))
+    unknown = merging.unknown_teams(written, teams)
+    if not unknown.isEmpty():
+        references = by_side(written).join(unknown, "team_key", "semi")
+        refuse_any(references.select("match_key", "team_key"), "A match refers to a team that was not written")
     return keys.select("match_id", *FIXTURE, "games_rows", "match_key", "h_team_key", "v_team_key")
 
 
