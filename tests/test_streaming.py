@@ -63,6 +63,18 @@ def test_partners_pair_whichever_comes_first(spark, tmp_path):
     assert "RocksDB" in (feed.out / "_checkpoints/complete_matches/offsets/0").read_text()
 
 
+def test_many_versions_pair_once_each_while_the_state_only_tells_repeats(spark, tmp_path):
+    feed = Feed(spark, tmp_path, history.pair_arriving_rows)
+    versions = [match("A", "B", goals=(number, 0), h_zahia=number) for number in range(80)]
+    feed.deliver(games=versions[:70], bonus=[])
+    feed.deliver(games=versions[60:75], bonus=versions[:70])
+    feed.deliver(games=versions, bonus=versions)
+    expected = [(goals, cards) for goals in range(80) for cards in range(80)]
+    assert rows(feed.repeat_last_batch(), "h_total_goals", "h_zahia") == expected
+    state = spark.read.format("state-metadata").load(str(feed.out / "_checkpoints/complete_matches"))
+    assert set(rows(state, "operatorName")) == {("dedupe",)}
+
+
 def test_played_totals_add_up_once_per_arriving_row(spark, tmp_path):
     played = match("A", "B", h_ubereats=1)
     still = write_tables(tmp_path, games=[played] * 2, team_requests=[team_request(1, "A")], bonus_rules=RULES)

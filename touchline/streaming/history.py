@@ -7,21 +7,26 @@ import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import BUDGETED
 from touchline.functions.columns import sums
 from touchline.operators import budget, matches
 from touchline.operators.pages import accepted, rejected
+from touchline.operators.skew import lookup, possibly_among
 from touchline.page_classes import DEFAULT_CLASSES, PageClasses
 from touchline.session import run_together
 from touchline.sources import storage
 from touchline.sources.partitions import PartitionedTable
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, no_rows
 from touchline.sources.tables import HISTORY, Tables
 from touchline.streaming.runtime import arrivals, run, run_batches, run_upserts
 
 PLAYED = ", ".join(["team_id string", *[f"{bonus} bigint" for bonus in BUDGETED]])
 
+# With up to so many new rows per match id, a batch's pairs are a small multiple of the rows that it joins.
+FEW_VERSIONS = 64
+
 
 def ingest_arriving_pages(
     spark: SparkSession,
@@ -55,21 +60,51 @@ def pair_arriving_rows(
 ) -> DataFrame:
     """Pair ``games`` and ``bonus`` rows that arrive separately into ``complete_matches``.
 
-    Each pair of distinct rows with one match id is appended once, however long either waited. Each row gets one of
-    ``salts`` values and is kept once for every value of the other side, which spreads the pairs of one match id over
-    the square of that many partitions. Keep the number for as long as you keep the checkpoint.
-    """
+    Each pair of distinct rows with one match id is appended once, however long either waited. The stream's state tells
+    which rows are new. They wait in ``arrived_games`` and ``arrived_bonus``, which each batch scans for its partners.
 
-    def salted(table: str, other: str) -> DataFrame:
-        rows = arrivals(spark, inbox_dir, table).dropDuplicates()
+    If a batch brings many versions of one match id, each row gets one of ``salts`` values and meets every value of the
+    other side, which spreads the pairs of that id over the square of that many partitions.
+    """
+    out, name = Tables(spark, out_dir), "complete_matches"
+    schema = no_rows(spark, SCHEMAS["games"]).join(no_rows(spark, SCHEMAS["bonus"]), "match_id").schema
+
+    def unseen(table: str) -> DataFrame:
+        return arrivals(spark, inbox_dir, table).dropDuplicates().withColumn("source", F.lit(table))
+
+    def earlier(table: str, batch: int, partners: DataFrame) -> DataFrame:
+        if batch == 0:
+            return no_rows(spark, SCHEMAS[table])
+        arrived = spark.read.schema(f"{SCHEMAS[table].toDDL()}, batch bigint").parquet(out.path(f"arrived_{table}"))
+        return possibly_among(arrived.where(F.col("batch") < batch).drop("batch"), partners.select("match_id"))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        games, bonus = (rows.where(F.col("source") == table).select(SCHEMAS[table].names) for table in HISTORY)
+        is_even = rows.groupBy("match_id").count().where(F.col("count") > FEW_VERSIONS).isEmpty()
+        pair = partial(_pairs, salts=1 if is_even else salts)
+        with_new_games = pair(games, earlier("bonus", batch, games).union(bonus))
+        contents = {
+            name: with_new_games.union(pair(earlier("games", batch, bonus), bonus)),
+            "arrived_games": games.selectExpr("*", f"{batch}L AS batch"),
+            "arrived_bonus": bonus.selectExpr("*", f"{batch}L AS batch"),
+        }
+        run_together(spark, *[partial(out.append_once, table, new, name, batch) for table, new in contents.items()])
+
+    storage.make_folder(spark, out.path(name))
+    run_batches(unseen("games").unionByName(unseen("bonus"), allowMissingColumns=True), store, out, name, every)
+    return spark.read.schema(schema).parquet(out.path(name))
+
+
+def _pairs(games: DataFrame, bonus: DataFrame, salts: int) -> DataFrame:
+    """Every pair of rows with one match id, each found in one of ``salts`` times ``salts`` cells."""
+
+    def salted(rows: DataFrame, table: str, other: str) -> DataFrame:
         own, each = f"pmod(hash(*), {salts})", f"explode(sequence(0, {salts - 1}))"
         return rows.selectExpr("*", f"{own} AS {table}_salt", f"{each} AS {other}_salt")
 
-    out, cell = Tables(spark, out_dir), ["games_salt", "bonus_salt"]
-    pairs = salted("games", "bonus").join(salted("bonus", "games"), ["match_id", *cell]).drop(*cell)
-    path = out.path("complete_matches")
-    run(pairs.writeStream.format("parquet").option("path", path), out, "complete_matches", every)
-    return spark.read.schema(pairs.schema).parquet(path)
+    # Counters compress so well that Spark would broadcast a million rows of them.
+    cell, counters = ["games_salt", "bonus_salt"], salted(bonus, "bonus", "games").hint("merge")
+    return lookup(salted(games, "games", "bonus"), counters, ["match_id", *cell]).drop(*cell)
 
 
 def track_remaining_bonuses(
