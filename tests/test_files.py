@@ -8,6 +8,7 @@ from tests.builders import ALLOWANCES, CONTEXT, capture, league_request, page, r
 from tests.compare import assert_as_defined, rows
 from touchline.cli import main
 from touchline.errors import InputError
+from touchline.functions import markup
 from touchline.plans import files
 from touchline.sources.schemas import SCHEMAS
 
@@ -143,3 +144,24 @@ def test_awkward_names_and_texts_survive_the_files(spark, tmp_path):
     requests = [league_request(1, None, [None, 2, 2], league_id=' "\n\\ ')]
     folder = write_tables(tmp_path, bonus_rules=rules, league_requests=requests, team_requests=[])
     assert_as_defined(files.load_settings_files(spark, folder), "load_settings_files", folder)
+
+
+def test_loose_pages_reach_the_parser_in_batches_of_bounded_bytes(spark, tmp_path, monkeypatch):
+    padding, split = f"<!--{'x' * 400_000}-->", markup._split
+
+    def bounded(pages):
+        if pages.nbytes > 2_000_000:
+            raise MemoryError(f"{pages.nbytes} bytes of pages at once")
+        return split(pages)
+
+    links = [f"link/{number}" for number in range(8 * spark.sparkContext.defaultParallelism)]
+    folder = write_tables(
+        tmp_path,
+        match_pages=[capture(number, page(f"T{number}") + padding) for number in range(len(links))],
+        result_pages=[results_page(1, "J.1", links)],
+        league_requests=[league_request(1, 2 * len(links), [1])],
+    )
+    monkeypatch.setattr(markup, "_split", bounded)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert rows(files.ingest_leagues_from_files(spark, folder), "ingested") == [(len(links),)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

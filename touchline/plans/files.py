@@ -127,12 +127,14 @@ def ingest_leagues_from_files(spark: SparkSession, data_dir: str, out_dir: str |
     """Save results pages, match pages and league requests as plain files, and ingest the leagues from those alone."""
     tables, saved = Tables(spark, data_dir), Tables(spark, storage.new_folder(spark, "files"))
     no_teams = given_rows(spark, "team_requests")
-    run_together(
-        spark,
-        lambda: page_folder.write_pages(tables.pages(), saved),
-        lambda: page_folder.write_pages(tables.pages("result_pages"), saved, RESULT_PAGES),
-        lambda: settings.write_settings(tables["league_requests"], no_teams, f"{saved.folder}/settings"),
-    )
+    # The writers share one session, so the first to finish must not take the small batches from the other.
+    with page_folder.small_batches(spark):
+        run_together(
+            spark,
+            lambda: page_folder.write_pages(tables.pages(), saved),
+            lambda: page_folder.write_pages(tables.pages("result_pages"), saved, RESULT_PAGES),
+            lambda: settings.write_settings(tables["league_requests"], no_teams, f"{saved.folder}/settings"),
+        )
     return ingest_saved_leagues(spark, saved.folder, f"{saved.folder}/settings", out_dir)
 
 
@@ -246,10 +248,11 @@ def _ingest_saved(
     results, captures = (page_folder.read_manifest(saved, kind) for kind in (RESULT_PAGES, MATCH_PAGES))
     out = Tables.for_history(saved.spark, out_dir)
 
-    result_pages = page_folder.open_pages(results.join(requests, DIVISION, "semi"), pages_dir, RESULT_PAGES)
-    slots = storage.materialize(requested_slots(requests, result_pages, captures, classes))
-    match_pages = page_folder.open_pages(captures.join(slots, "capture_id", "semi"), pages_dir)
-    rows, reports = slot_matches(requests, slots, *validated_captures(match_pages, classes, strict))
+    with page_folder.small_batches(saved.spark):
+        result_pages = page_folder.open_pages(results.join(requests, DIVISION, "semi"), pages_dir, RESULT_PAGES)
+        slots = storage.materialize(requested_slots(requests, result_pages, captures, classes))
+        match_pages = page_folder.open_pages(captures.join(slots, "capture_id", "semi"), pages_dir)
+        rows, reports = slot_matches(requests, slots, *validated_captures(match_pages, classes, strict))
 
     absent = page_folder.absent_files(results, pages_dir, RESULT_PAGES)
     absent = absent.union(page_folder.absent_files(captures, pages_dir, MATCH_PAGES))
@@ -277,7 +280,8 @@ def _answer(
     if not _unreadable(rules).isEmpty():
         log.warning("%s is not a JSON object, so every allowance is 0", rules_file)
     entries = page_folder.read_manifest(Tables(spark, pages_dir))
-    captures, rejects = validated_captures(page_folder.read_pages(entries, pages_dir), classes)
+    with page_folder.small_batches(spark):
+        captures, rejects = validated_captures(page_folder.read_pages(entries, pages_dir), classes)
     missing = entries.join(captures.select("capture_id").union(rejects.select("capture_id")), "capture_id", "anti")
     out.append_matches(captures, rejected_pages=rejects, missing_pages=missing, **reports)
     return budget.remaining(requests, bonuses_played(out), rules)

@@ -11,16 +11,17 @@ Executors open the files that the lists name, so the pages are never listed and
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import DIVISION, WEEK
 from touchline.errors import refuse_any
-from touchline.session import ship_with_tasks
+from touchline.session import changed_settings, ship_with_tasks
 from touchline.sources import addresses, storage
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
@@ -46,10 +47,21 @@ RESULT_PAGES = PageKind("result_pages", "results_manifest", "results.json", "res
 # Files in one subfolder, and files that one task opens.
 FILES_PER_PART = 5_000
 
+# Bytes of pages that a Python worker is handed at a time.
+BATCH_BYTES = 2**20
+
 _FILES_AT_A_TIME = 250
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark hands rows to Python about ``BATCH_BYTES`` at a time.
+
+    Each task on loose pages keeps two Python workers busy, and parsing takes many times the bytes of a batch.
+    """
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def write_pages(pages: DataFrame, folder: Tables, kind: PageKind = MATCH_PAGES) -> None:
     """Have the executors write one UTF-8 file per capture that has HTML, then write the list of all captures."""
     spark, root = folder.spark, addresses.for_tasks(folder.spark, folder.folder)
@@ -67,7 +79,8 @@ def write_pages(pages: DataFrame, folder: Tables, kind: PageKind = MATCH_PAGES)
             yield batch.select(columns)
 
     listed = entries.mapInArrow(save, SCHEMAS[kind.list_schema]).distinct()
-    listed.write.option("timeZone", "UTC").json(f"{folder.folder}/{kind.list_file}", timestampFormat=_EXACT_TIME)
+    with small_batches(spark):
+        listed.write.option("timeZone", "UTC").json(f"{folder.folder}/{kind.list_file}", timestampFormat=_EXACT_TIME)
 
 
 def _save_batch(files: FileSystem, base: str, batch: pa.RecordBatch) -> None:
