@@ -18,6 +18,7 @@ BY_DIVISION = [
     "team_streaks",
     "match_outcome_model",
     "opponent_bonuses_left",
+    "bonus_play_model",
 ]
 
 
