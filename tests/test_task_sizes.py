@@ -1,14 +1,19 @@
 """Jobs that work division by division give each task a bounded share of the history, however long that is."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import RULES, league_request, match, write_tables
+from tests.compare import assert_as_defined, final_plan
 from touchline.catalog import JOBS
 from touchline.operators import skew
-from touchline.plans import predictions
+from touchline.plans import inputs, maintenance, predictions
+from touchline.session import changed_settings
 from touchline.sources.storage import materialize
+from touchline.sources.tables import Tables
 
 BY_DIVISION = [
     "standings_by_week",
@@ -42,3 +47,57 @@ def test_a_long_history_takes_more_tasks_than_the_session_has_partitions(spark,
     result = JOBS[job](spark, folder)
     # A model goes through the divisions when it builds its examples. The session has eight partitions.
     assert largest_share(examples[0] if examples else result) < 1 / 12
+
+
+@pytest.fixture
+def long_history(spark, tmp_path, monkeypatch):
+    """A folder of 400 matches that take 20 tasks, in a session that finds no table small enough to broadcast."""
+    divisions = [{"season_nb": 1 + number % 2, "division": number} for number in range(200)]
+    history = [
+        match(*pair, week, h_valise=division["division"] % 3, **division)
+        for division in divisions
+        for week, pair in enumerate(["AB", "BA"], 1)
+    ]
+    requests = [league_request(number, 4, **division) for number, division in enumerate(divisions)]
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield write_tables(tmp_path, history=history, league_requests=requests, bonus_rules=RULES)
+
+
+def shuffles_of_history(rows: DataFrame) -> list[tuple[str, int]]:
+    """The keys and the number of tasks of each planned shuffle of rows that come from more than settings."""
+
+    def shuffles(node) -> list[tuple[str, int]]:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        own = re.findall(r"^Exchange hashpartitioning\((.*), (\d+)\)", re.sub(r"#\d+L?", "", node.simpleString(99)))
+        found = [(keys, int(tasks)) for keys, tasks in own if "match_id" in node.toString()]
+        return found + [one for child in children for one in shuffles(child)]
+
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return shuffles(rows.select("*")._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("job", ["overspent_bonuses", "bonus_effect"])
+def test_games_and_bonus_rows_are_dealt_over_bounded_tasks_before_any_is_held(spark, long_history, job):
+    result = JOBS[job](spark, long_history)
+    by_match_id = [tasks for keys, tasks in shuffles_of_history(result) if "match_id" in keys]
+    assert len(by_match_id) == 2 and min(by_match_id) >= 20
+    reading = re.findall(r"Exchange hashpartitioning\(match_id.*?FileScan", final_plan(result), re.DOTALL)
+    assert len(reading) == 2 and not any(re.search("Aggregate|Sort", steps) for steps in reading)
+    assert_as_defined(result, job, long_history)
+
+
+def test_a_hot_match_id_collapses_in_slices_that_miss_no_odd_copy(spark, tmp_path, long_history, monkeypatch):
+    copied, disputed = (match(home, "A", 3, division=0, h_valise=2) for home in "CD")
+    write_tables(tmp_path, history=[copied] * 200 + [disputed] * 200 + [disputed | {"v_zahia": 1}])
+    monkeypatch.setattr(skew, "SMALL_GROUP", 10)
+    clean = inputs.clean_matches(Tables(spark, long_history))
+    assert [keys for keys, _ in shuffles_of_history(clean)] == ["match_id", "match_id, slice"] * 2
+    assert [row.match_id for row in clean.where("game_season_nb = 3").collect()] == [copied["match_id"]]
+    assert_as_defined(JOBS["overspent_bonuses"](spark, long_history), "overspent_bonuses", long_history)
+
+
+def test_a_bucketed_history_is_paired_in_its_buckets(spark, tmp_path, long_history):
+    maintenance.bucket_history(spark, long_history, str(tmp_path / "bucketed"), 4)
+    clean = inputs.clean_matches(Tables(spark, str(tmp_path / "bucketed")))
+    assert shuffles_of_history(clean) == [] and clean.count() == 400

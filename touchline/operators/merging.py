@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.domain import DIVISION, FIXTURE, SIDES, STORED_COUNTERS, WEEK
 from touchline.functions import ids
 from touchline.functions.columns import first_name_where, row_total
-from touchline.operators.history import all_equal, per_match_id
+from touchline.operators.history import all_equal, both_per_match_id
 from touchline.operators.pages import CAPTURE_ORDER
 from touchline.operators.sides import by_side
 from touchline.operators.skew import latest, lookup, possibly_among
@@ -93,10 +93,10 @@ def repairs(orphaned: DataFrame, captures: DataFrame) -> DataFrame:
     return matched.select("match_id", "games_rows", status.alias("status"), "capture_id", *STORED_COUNTERS)
 
 
-def compaction_verdicts(games: DataFrame, bonus: DataFrame) -> DataFrame:
+def compaction_verdicts(games: DataFrame, bonus: DataFrame, bucketed: bool = False) -> DataFrame:
     """One row per match id with both tables' columns, and the ``reason`` if it cannot be kept."""
-    games = per_match_id(games).withColumnRenamed("alike", "one_game")
-    bonus = per_match_id(bonus).withColumnRenamed("alike", "one_bonus")
+    games, bonus = both_per_match_id(games, bonus, bucketed)
+    games, bonus = games.withColumnRenamed("alike", "one_game"), bonus.withColumnRenamed("alike", "one_bonus")
     reason = first_name_where(
         {
             "no_bonus": F.isnull("one_bonus"),

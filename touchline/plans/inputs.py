@@ -32,7 +32,7 @@ def bonuses_played(tables: Tables) -> DataFrame:
 
 def clean_matches(tables: Tables) -> DataFrame:
     """The matches that have exactly one distinct row in each history table."""
-    return history.clean_matches(*tables.history())
+    return history.clean_matches(*tables.history(), bucketed=bool(tables.n_buckets))
 
 
 def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:

@@ -198,7 +198,7 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     source, out = Tables(spark, data_dir), Tables.for_output(spark, out_dir)
     games, bonus = source.checked_history()
-    verdicts = materialize(merging.compaction_verdicts(games, bonus))
+    verdicts = materialize(merging.compaction_verdicts(games, bonus, bucketed=bool(source.n_buckets)))
     kept, reasons = verdicts.where("reason IS NULL"), verdicts.where("reason IS NOT NULL").select("match_id", "reason")
     out.create(
         games=kept.select(*games.columns),
