@@ -101,3 +101,11 @@ def test_a_bucketed_history_is_paired_in_its_buckets(spark, tmp_path, long_histo
     maintenance.bucket_history(spark, long_history, str(tmp_path / "bucketed"), 4)
     clean = inputs.clean_matches(Tables(spark, str(tmp_path / "bucketed")))
     assert shuffles_of_history(clean) == [] and clean.count() == 400
+
+
+@pytest.mark.parametrize("job", ["opponent_bonuses_left", "overspent_bonuses", "unspent_bonuses"])
+def test_matches_get_their_league_size_in_the_bounded_tasks_that_balance_them(spark, long_history, job):
+    result = JOBS[job](spark, long_history)
+    by_division = [tasks for keys, tasks in shuffles_of_history(result) if "division" in keys]
+    assert len(by_division) == 1 and by_division[0] >= 20
+    assert_as_defined(result, job, long_history)

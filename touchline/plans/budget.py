@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import DIVISION, LEAGUE_SIZES, RULES_IN_FORCE
+from touchline.domain import LEAGUE_SIZES, RULES_IN_FORCE
 from touchline.errors import RejectedInput
 from touchline.operators import allowances, budget, leagues, ledger, outlook, suggestions
-from touchline.operators.skew import lookup
-from touchline.plans.inputs import bonuses_played, clean_matches, sized_matches_by_division, validated_requests
+from touchline.plans.inputs import bonuses_played, sized_matches_by_division, validated_requests
 from touchline.sources.schemas import given_rows
 from touchline.sources.tables import Tables
 
@@ -116,5 +115,5 @@ def overspent_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def unspent_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many bonuses go unused by the end of a complete season, by league size."""
     tables = Tables(spark, data_dir)
-    matches = lookup(clean_matches(tables), leagues.division_sizes(tables["league_requests"]), DIVISION)
+    matches, _ = sized_matches_by_division(tables)
     return ledger.unspent(matches, tables["bonus_rules"])

@@ -45,12 +45,17 @@ def clean_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
 
 def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     """The clean matches of divisions with a valid size, with that size as ``nb_players``."""
-    clean, games = clean_matches(tables), tables["games"]
-    sizes = leagues.division_sizes(tables["league_requests"])
+    return joined_by_division(tables, clean_matches(tables), leagues.division_sizes(tables["league_requests"]))
+
+
+def joined_by_division(tables: Tables, clean: DataFrame, divisions: DataFrame) -> tuple[DataFrame, bool]:
+    """Those of the folder's ``clean`` matches whose division has a row in ``divisions``, with that row's columns."""
+    games = tables["games"]
     if is_crowded(games, DIVISION):
-        return lookup(materialize(clean), sizes, DIVISION), True
-    # The join comes first, because it would go back to the session's number of partitions.
-    return lookup(clean, sizes, DIVISION).repartition(tasks_for(games), *DIVISION), False
+        return lookup(materialize(clean), divisions, DIVISION), True
+    # Both sides are dealt alike, or the join would go back to the session's number of partitions.
+    tasks = tasks_for(games)
+    return clean.repartition(tasks, *DIVISION).join(divisions.repartition(tasks, *DIVISION), DIVISION), False
 
 
 def validated_captures(
