@@ -109,3 +109,19 @@ def test_matches_get_their_league_size_in_the_bounded_tasks_that_balance_them(sp
     by_division = [tasks for keys, tasks in shuffles_of_history(result) if "division" in keys]
     assert len(by_division) == 1 and by_division[0] >= 20
     assert_as_defined(result, job, long_history)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_the_held_out_season_is_the_latest_with_a_clean_match_and_a_size(spark, tmp_path, monkeypatch, crowded):
+    history = [match("A", "B", season_nb=season) for season in (1, 2, 3, 4)] + [match("A", "B", 2, season_nb=3)]
+    requests = [league_request(season, 5 if season == 4 else 4, season_nb=season) for season in (1, 2, 3, 4, 5)]
+    folder = write_tables(tmp_path, history=history, league_requests=requests, bonus_rules=RULES)
+    monkeypatch.setattr(inputs, "is_crowded", lambda *_: crowded)
+    assert [row.match_id for row in predictions.bonus_play_model(spark, folder).collect()] == ["L_2_1_A_B"] * 2
+
+
+def test_the_examples_of_one_league_never_meet_in_one_task(spark, long_history, monkeypatch):
+    examples = []
+    monkeypatch.setattr(predictions, "materialize", lambda rows: examples.append(rows) or materialize(rows))
+    assert predictions.bonus_play_model(spark, long_history).count() == 400
+    assert max(map(largest_share, examples)) < 1 / 8

@@ -6,7 +6,7 @@ No feature of a test example depends on what it is to predict.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import BUDGETED, DIVISION, FIXTURE, SEASON, SIDES, STORED_COUNTERS, TEAM, WEEK
+from touchline.domain import BUDGETED, DIVISION, FIXTURE, SIDES, STORED_COUNTERS, TEAM, WEEK
 from touchline.functions.calendar import season_weeks
 from touchline.models.fitting import hold_out_latest
 from touchline.operators import ledger
@@ -69,7 +69,7 @@ def goal_examples(matches: DataFrame, crowded: bool = True) -> DataFrame:
 
 
 def play_examples(matches: DataFrame, bonus_rules: DataFrame, crowded: bool = True) -> DataFrame:
-    """One example per side of a sized match, not yet split; the label is 1 if it played a budgeted bonus.
+    """One example per side of a sized match that carries ``is_test``; the label is 1 if it played a budgeted bonus.
 
     Features describe the team before the match's week.
     """
@@ -82,7 +82,7 @@ def play_examples(matches: DataFrame, bonus_rules: DataFrame, crowded: bool = Tr
             "match_id",
             "side",
             "team_id",
-            *SEASON,
+            "is_test",
             "label",
             "int(side = 'home') AS at_home",
             "int(bonuses_left = 0) AS empty_handed",

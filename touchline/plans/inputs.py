@@ -7,7 +7,7 @@ from a written table, because the operators that split a crowded group read thei
 
 from pyspark.sql import DataFrame
 
-from touchline.domain import DIVISION, LEAGUE_SIZES
+from touchline.domain import BUDGETED_COUNTERS, DIVISION, FIXTURE, LEAGUE_SIZES
 from touchline.errors import refuse_any
 from touchline.operators import budget, history, leagues, matches
 from touchline.operators.pages import accepted, rejected
@@ -48,6 +48,13 @@ def sized_matches_by_division(tables: Tables) -> tuple[DataFrame, bool]:
     return joined_by_division(tables, clean_matches(tables), leagues.division_sizes(tables["league_requests"]))
 
 
+def matches_and_sized_divisions(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Each clean match's fixture and budgeted counters, and ``nb_players`` of their divisions where it is valid."""
+    clean = materialize(clean_matches(tables).select("match_id", *FIXTURE, *BUDGETED_COUNTERS))
+    sizes = leagues.division_sizes(tables["league_requests"])
+    return clean, materialize(clean.select(*DIVISION).distinct().join(sizes, DIVISION))
+
+
 def joined_by_division(tables: Tables, clean: DataFrame, divisions: DataFrame) -> tuple[DataFrame, bool]:
     """Those of the folder's ``clean`` matches whose division has a row in ``divisions``, with that row's columns."""
     games = tables["games"]

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from touchline.domain import FIXTURE
 from touchline.models import examples, fitting, recommendations, styles
 from touchline.operators import scorers
-from touchline.plans.inputs import clean_matches_by_division, results_by_division, sized_matches_by_division
+from touchline.plans.inputs import (
+    clean_matches_by_division,
+    joined_by_division,
+    matches_and_sized_divisions,
+    results_by_division,
+)
 from touchline.sources.storage import materialize
 from touchline.sources.tables import Tables
 
@@ -47,9 +52,11 @@ def bonus_play_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Learns from earlier seasons and predicts both sides of the matches in each league's latest one.
     """
     tables = Tables(spark, data_dir)
-    matches, crowded = sized_matches_by_division(tables)
-    sides = materialize(examples.play_examples(matches, tables["bonus_rules"], crowded))
-    rows = materialize(fitting.hold_out_latest(sides, ["league_id"], "season_nb"))
+    clean, divisions = matches_and_sized_divisions(tables)
+    # Whole divisions are held out, so the examples of a league never have to meet in one task.
+    divisions = fitting.hold_out_latest(divisions, ["league_id"], "season_nb")
+    matches, crowded = joined_by_division(tables, clean, divisions)
+    rows = materialize(examples.play_examples(matches, tables["bonus_rules"], crowded))
     predicted = fitting.classify(rows, examples.PLAY_FEATURES, labels=2)
     _publish(spark, out_dir, fitting.log_loss_report(rows, predicted, labels=2))
     return predicted.selectExpr("match_id", "side", "team_id", "label = 1 AS played", "chances[1] AS probability")
